@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.cascade import with_cascade_mean, with_seen_flags
 from shelfcast.operators.effects import fit_additive_effects
 from shelfcast.operators.joins import match_join
+from shelfcast.operators.metrics import rmse
 from shelfcast.operators.ranking import category_share
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.stored import Outputs
@@ -32,6 +33,25 @@ def mean_cascade_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.select("request_id", "week", "prediction", "basis")
 
 
+def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the latest week from the means of earlier weeks, and give the error per basis.
+
+    `rmsle` compares log(1 + units), with negative units as zero, so a few huge sales cannot rule it.
+    """
+    sales = Inputs(spark, data_dir).sales.where("demand IS NOT NULL")
+    latest = sales.select(F.max("week")).first()[0]
+    tested, earlier = sales.where(F.col("week") == latest), sales.where(F.col("week") < latest)
+    scored = baseline_forecast(tested, earlier, row_key="row_id").withColumns(
+        {f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in ("demand", "prediction")}
+    )
+    return scored.groupBy(F.col("week").alias("test_week"), "basis").agg(
+        F.count("*").alias("n_rows"),
+        F.expr("avg(prediction - demand) AS bias"),
+        rmse("demand", "prediction").alias("rmse"),
+        rmse("log_demand", "log_prediction").alias("rmsle"),
+    )
+
+
 def stock_plan(forecast: DataFrame, sales: DataFrame) -> DataFrame:
     """Sum any forecast per week, depot and product, beside the demand of the latest week."""
     planned = forecast.groupBy("week", "depot_id", "product_id").agg(

@@ -16,6 +16,7 @@ from shelfcast.plans.forecast.model import (
 )
 from shelfcast.plans.prepare.dimensions import Lookups, build_products, enrich_sales
 from shelfcast.plans.prepare.features import FORECAST_FEATURES
+from shelfcast.session import small_table
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.stored import Outputs
 
@@ -38,10 +39,15 @@ def forecast(requests: DataFrame, lookups: Lookups, model: DemandModel) -> DataF
 
 def train_forecast_model(
     spark: SparkSession, data_dir: str, model_dir: str, settings: Boosting = FORECASTING
-) -> None:
-    """Train a forecasting model on the whole history and save it with its means and codes."""
-    cells = history_cells(enrich_sales(Inputs(spark, data_dir)))
-    TrainingSet.of(cells, FORECAST_FEATURES).fit(settings).save(spark, model_dir)
+) -> DataFrame:
+    """Train a forecasting model on the whole history and save it with its means and codes.
+
+    Returns one row on what it learned from: the labelled sales, their cells and their mean demand.
+    """
+    training = TrainingSet.of(history_cells(enrich_sales(Inputs(spark, data_dir))), FORECAST_FEATURES)
+    training.fit(settings).save(spark, model_dir)
+    learned = (training.totals.n_rows, training.totals.n_cells, training.totals.mean)
+    return small_table(spark, [learned], "n_rows bigint, n_cells bigint, mean_demand double")
 
 
 def score_requests(

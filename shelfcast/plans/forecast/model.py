@@ -18,8 +18,9 @@ MEDIUM = Boosting(max_depth=4, n_rounds=50)
 DEEP = Boosting(max_depth=32, n_rounds=50, max_bins=64)
 DEEPEST = Boosting(max_depth=128, n_rounds=200, max_bins=64)
 
-# For weeks not yet seen; chosen by the error on held-out weeks.
-FORECASTING = Boosting(max_depth=8, n_rounds=8)
+# For weeks not yet seen. Each level of each tree is a pass over the cells, and for the same number
+# of passes a few deeper trees did better on held-out weeks than many shallow ones.
+FORECASTING = Boosting(max_depth=10, n_rounds=6, learning_rate=0.7, max_bins=128, min_leaf_share=1e-4)
 
 MODEL_FOLDER = "demand_model"
 

@@ -1,5 +1,6 @@
--- The sales history with null in place of NaN.
+-- The sales history with null in place of NaN. The test is on the text, because DuckDB may answer
+-- isnan() from Parquet statistics, which leave NaN out.
 SELECT * REPLACE (
-    if(isnan(sold_amount), NULL, sold_amount) AS sold_amount,
-    if(isnan(returned_amount), NULL, returned_amount) AS returned_amount)
+    if(sold_amount::VARCHAR LIKE '%nan', NULL, sold_amount) AS sold_amount,
+    if(returned_amount::VARCHAR LIKE '%nan', NULL, returned_amount) AS returned_amount)
 FROM weekly_sales

@@ -7,12 +7,7 @@ from shelfcast.functions.numbers import adjusted_demand
 from shelfcast.operators.joins import lookup_join, match_join
 from shelfcast.operators.profiling import count_values
 from shelfcast.operators.stacking import stack_tables
-from shelfcast.plans.prepare.dimensions import (
-    PRODUCT_ATTRIBUTES,
-    build_products,
-    first_client_rows,
-    with_client_type,
-)
+from shelfcast.plans.prepare.dimensions import first_client_rows, with_client_type
 from shelfcast.plans.prepare.history import demand_totals
 from shelfcast.sources.inputs import Inputs
 
@@ -85,21 +80,3 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {"client_list": "client_id", "products": "product_id", "depots": "depot_id"}
     audits = {name: join_coverage(inputs.sales, inputs.read(name), key) for name, key in keys.items()}
     return stack_tables(audits, "lookup_name")
-
-
-def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find articles that are listed under several product ids, with their combined demand."""
-    inputs = Inputs(spark, data_dir)
-    named = build_products(inputs.product_list.dropna(subset=["product_id", "product_name"]))
-    articles = named.select(*PRODUCT_ATTRIBUTES, "product_id").distinct()
-    return (
-        articles.join(demand_totals(inputs.sales, "product_id"), "product_id", "left")
-        .groupBy(*PRODUCT_ATTRIBUTES)
-        .agg(
-            F.expr("count(*) AS n_ids"),
-            F.expr("min(product_id) AS lowest_id"),
-            F.expr("coalesce(sum(n_sales), 0) AS n_sales"),
-            F.expr("coalesce(sum(total_demand), 0) AS total_demand"),
-        )
-        .where("n_ids > 1")
-    )

@@ -10,7 +10,7 @@ from shelfcast.operators.profiling import (
 )
 from shelfcast.operators.sketches import estimate_distinct_counts
 from shelfcast.operators.stacking import stack_tables
-from shelfcast.plans.prepare.dimensions import enrich_sales
+from shelfcast.plans.prepare.dimensions import Lookups, enrich_sales
 from shelfcast.plans.prepare.features import ATTRIBUTES, WEIGHT_STAGES, fit_weight_means, impute
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import CORE_TABLES, ID_COLUMNS
@@ -29,6 +29,18 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_value_counts(Inputs(spark, data_dir).sales, ID_COLUMNS)
 
 
+def lookup_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the derived categories cut down the ids and names that they replace."""
+    lookups = Lookups.build(Inputs(spark, data_dir))
+    clients = materialize(lookups.clients)
+    counts = {
+        "clients": distinct_value_counts(clients, ["client_id", "client_name", "client_type"]),
+        "products": distinct_value_counts(lookups.products, ["product_id", "short_name"]),
+        "depots": distinct_value_counts(lookups.depots, ["depot_id", "town", "state"]),
+    }
+    return stack_tables(counts, "lookup_name")
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct ids, and client and product pairs, in one pass over the sales."""
     keys = {name: [name] for name in ID_COLUMNS} | {"client_product": ["client_id", "product_id"]}

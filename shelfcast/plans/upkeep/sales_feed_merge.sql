@@ -9,6 +9,6 @@ merged AS (
     SELECT * EXCLUDE (message_id, sent_at, received_at, cancelled) FROM winners WHERE NOT cancelled
 )
 SELECT * REPLACE (
-    if(isnan(sold_amount), NULL, sold_amount) AS sold_amount,
-    if(isnan(returned_amount), NULL, returned_amount) AS returned_amount)
+    if(sold_amount::VARCHAR LIKE '%nan', NULL, sold_amount) AS sold_amount,
+    if(returned_amount::VARCHAR LIKE '%nan', NULL, returned_amount) AS returned_amount)
 FROM merged

@@ -6,7 +6,13 @@ from shelfcast.functions.csv_fields import MISSING_TEXT
 from shelfcast.operators.ranking import number_runs
 from shelfcast.sources.schemas import HEADER_NAMES, Columns, MissingColumnsError, ddl
 
-DIALECT = {"header": True, "escape": '"', "nullValue": MISSING_TEXT, "emptyValue": MISSING_TEXT}
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "nullValue": MISSING_TEXT,
+    "emptyValue": MISSING_TEXT,
+}
 
 # A file whose text may hold line breaks cannot be split between tasks, so files are kept small.
 MAX_ROWS_PER_FILE = 2_000_000

@@ -28,8 +28,8 @@ def file_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:
-    """Turn `file_blocks` into a table of lines; `line_id` is the line's number in its file."""
-    return number_runs(blocks, ["block"], "line_id", within=["file_name"]).select(*DELIVERED_LINE)
+    """Turn `file_blocks` into a table of lines, numbered through the files in name order."""
+    return number_runs(blocks, ["file_name", "block"], "line_id").select(*DELIVERED_LINE)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

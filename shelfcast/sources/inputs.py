@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.schemas import POSITION_COLUMNS, TABLES, Columns, MissingColumnsError, ddl
+from shelfcast.sources.deliveries import read_lines
+from shelfcast.sources.schemas import (
+    DELIVERED_LINE,
+    POSITION_COLUMNS,
+    TABLES,
+    Columns,
+    MissingColumnsError,
+    ddl,
+)
 from shelfcast.workspace import describe_location, exists
 
 
@@ -21,7 +29,8 @@ def without_nans(df: DataFrame, columns: Columns) -> DataFrame:
 class Inputs:
     """A folder with a file or sub-folder ``<table>.parquet`` or ``<table>.csv`` per table.
 
-    Only the tables that a job uses need to be there.
+    Only the tables that a job uses need to be there. A table of delivered lines may also be given
+    as the delivered files themselves, in a sub-folder ``<table>.csv``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,10 +45,12 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         """Read a table with its declared schema, NaN as null."""
         columns, path = TABLES[table], self._require(table)
-        if path.endswith(".csv"):
-            df = read_csv(self.spark, path, columns, POSITION_COLUMNS.get(table))
-        else:
+        if path.endswith(".parquet"):
             df = self.spark.read.schema(ddl(columns)).parquet(path)
+        elif columns is DELIVERED_LINE:
+            df = read_lines(self.spark, path)
+        else:
+            df = read_csv(self.spark, path, columns, POSITION_COLUMNS.get(table))
         return without_nans(df, columns)
 
     def check_columns(self, *tables: str) -> None:

@@ -20,6 +20,10 @@ MARKER_FILE = "_finished.json"
 MARKER_PATH = re.compile(r"(?P<path>.*/part=(?P<number>[0-9]+)-(?P<label>\w+)-\w+)/[^/]+")
 
 
+class NothingWrittenError(FileNotFoundError):
+    """A folder holds no finished write."""
+
+
 @dataclass(frozen=True, order=True)
 class Part:
     """One finished write. Its label says what it holds, such as a stream's batch number."""
@@ -46,7 +50,7 @@ class PartFolder:
         """The part that was finished last."""
         parts = self.parts()
         if not parts:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder}")
+            raise NothingWrittenError(self.folder)
         return parts[-1]
 
     def add(self, write: Callable[[str], object], note: dict, label: str = "all") -> Part:
@@ -77,7 +81,7 @@ class StoredTable(PartFolder):
         """The rows of the given parts, by default of all."""
         parts = self.parts() if parts is None else parts
         if not parts:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder}")
+            raise NothingWrittenError(self.folder)
         return self._read(parts, StructType.fromJson(self.note(parts[-1])))
 
     def read_newest(self) -> DataFrame:

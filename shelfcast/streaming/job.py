@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from shelfcast.sources.deliveries import file_blocks
 from shelfcast.sources.inputs import without_nans
 from shelfcast.sources.schemas import TABLES, ddl
-from shelfcast.sources.stored import Outputs
+from shelfcast.sources.stored import NothingWrittenError, Outputs
 
 
 def watch_table(
@@ -67,10 +67,15 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Work through everything that has arrived, then stop and return the result."""
-        self.start(stream).awaitTermination()
-        return self.result()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """`start`, wait for the stream to end or be stopped, and return the result."""
+        self.start(stream, every).awaitTermination()
+        try:
+            return self.result()
+        except NothingWrittenError:
+            # Nothing has ever arrived. An empty batch gives the tables their columns.
+            self.store(self.outputs.spark.createDataFrame([], self.prepare(stream).schema), "empty")
+            return self.result()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before `store`."""

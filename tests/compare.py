@@ -1,7 +1,9 @@
 """Comparing a DataFrame with expected rows, or with the result of a SQL statement."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,13 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns), strict=True))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Assert equal rows in any order; doubles may differ in their last digits."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
