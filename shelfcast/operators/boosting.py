@@ -6,7 +6,7 @@ therefore read once, and the hundreds of passes that boosting makes go over the
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
@@ -19,11 +19,12 @@ from shelfcast.workspace import materialize
 
 MLLIB_MAX_DEPTH = 30
 
-# Every task builds and shuffles a histogram per tree node, so thin tasks cost more than they save.
-CELLS_PER_TASK = 50_000
+# The fewest and the most cells for one task. Every task builds and shuffles a histogram per tree
+# node, so thin tasks cost more than they save.
+CELLS_PER_TASK = (50_000, 1_000_000)
 
-# A split that lowers a node's variance by less than this is fitting rounding noise.
-NEGLIGIBLE_GAIN = 1e-6
+# Trees beyond this depth are too large to send along with every task while they grow.
+LARGE_TREE_DEPTH = 12
 
 
 @dataclass(frozen=True)
@@ -31,16 +32,22 @@ class Boosting:
     """The settings of a fit. A `max_depth` above MLlib's limit of 30 is run as 30.
 
     A leaf holds at least `min_leaf_share` of the rows. That bounds the number of leaves, and so
-    the size of the model that every executor receives, however long the history is.
+    the size of the model that every executor receives, however long the history is. A split must
+    lower its node's variance by at least `min_gain_share` of the label's variance.
     """
 
     max_depth: int
     n_rounds: int
     learning_rate: float = 0.3
     max_bins: int = 512
-    min_leaf_share: float = 1e-5
+    min_leaf_share: float = 5e-7
+    min_gain_share: float = 1e-9
     seed: int = 42
 
+    def per_tree(self) -> "Boosting":
+        """The settings as they act on one tree. Fits that agree in these grow the same trees."""
+        return replace(self, max_depth=min(self.max_depth, MLLIB_MAX_DEPTH), n_rounds=1)
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -57,7 +64,9 @@ class Examples:
 
     def points(self) -> DataFrame:
         """The cells as the weighted points that MLlib takes."""
-        n_tasks = max(math.ceil(self.totals.n_cells / CELLS_PER_TASK), 1)
+        n_cores = self.cells.sparkSession.sparkContext.defaultParallelism
+        fewest, most = (math.ceil(self.totals.n_cells / size) for size in CELLS_PER_TASK[::-1])
+        n_tasks = max(min(n_cores, most), fewest, 1)
         points = _with_vector(self.cells.repartition(n_tasks, "features"))
         return points.select("_vector", cell_mean().alias("_label"), "n_known")
 
@@ -71,20 +80,22 @@ class TreeModel:
     @classmethod
     def fit(cls, examples: Examples, settings: Boosting) -> "TreeModel":
         """Fit the ensemble. MLlib's first tree fits the labels in full; the rest are shrunk."""
-        if not examples.totals.n_rows:
+        totals, large = examples.totals, settings.max_depth > LARGE_TREE_DEPTH
+        if not totals.n_rows:
             raise ValueError("There are no labelled rows to learn from")
         estimator = GBTRegressor(
             featuresCol="_vector",
             labelCol="_label",
             weightCol="n_known",
-            maxDepth=min(settings.max_depth, MLLIB_MAX_DEPTH),
+            maxDepth=settings.per_tree().max_depth,
             maxIter=settings.n_rounds,
             # MLlib fits each tree to twice the residual, so half the step gives the learning rate.
             stepSize=settings.learning_rate / 2,
             maxBins=settings.max_bins,
             minWeightFractionPerNode=settings.min_leaf_share,
-            minInfoGain=NEGLIGIBLE_GAIN,
-            checkpointInterval=4,
+            minInfoGain=settings.min_gain_share * totals.tss / totals.n_rows,
+            cacheNodeIds=large,
+            checkpointInterval=2 if large else 5,
             seed=settings.seed,
         )
         return cls(estimator.fit(examples.points()))
@@ -100,6 +111,8 @@ class TreeModel:
 
     def first_rounds(self, n_rounds: int) -> "TreeModel":
         """The ensemble of the first `n_rounds` trees. MLlib offers this only in its Scala API."""
+        if n_rounds >= self.ensemble.getNumTrees:
+            return self
         whole = self.ensemble._java_obj
         java = SparkContext.getOrCreate()._jvm
         trees, weights = whole.trees()[:n_rounds], whole.treeWeights()[:n_rounds]

@@ -30,8 +30,9 @@ def _keep_one(
     count_as: str | None,
 ) -> DataFrame:
     others = [name for name in df.columns if name not in keys]
+    order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
     kept = df.groupBy(*keys).agg(
-        pick(F.struct(*others), F.struct(*order_by)).alias("_kept"), F.count("*").alias("_copies")
+        pick(F.struct(*others), order).alias("_kept"), F.count("*").alias("_copies")
     )
     columns = [f"`{name}`" if name in keys else f"_kept.`{name}`" for name in df.columns]
     if count_as:

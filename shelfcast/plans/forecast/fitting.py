@@ -5,6 +5,7 @@ can describe; for the error on unseen weeks, see `backtests`.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +44,24 @@ def _whole_history(spark: SparkSession, data_dir: str) -> TrainingSet:
 def _fit_all(
     spark: SparkSession, training: TrainingSet, candidates: Sequence[Boosting]
 ) -> list[tuple[DemandModel, list[float]]]:
-    """Fit the candidates side by side; each model comes with its squared error by round."""
+    """Fit the candidates side by side; each model comes with its squared error by round.
+
+    Of candidates that differ only in length, the longest is fitted and the others are its beginnings.
+    """
 
     def fit(settings: Boosting) -> tuple[DemandModel, list[float]]:
         model = training.fit(settings)
         return model, model.trees.rss_by_round(training.examples)
 
-    return run_together(spark, [partial(fit, settings) for settings in candidates])
+    longest = {each.per_tree(): each for each in sorted(candidates, key=lambda each: each.n_rounds)}
+    fitted = run_together(spark, [partial(fit, settings) for settings in longest.values()])
+    by_tree = dict(zip(longest, fitted, strict=True))
+    results = []
+    for settings in candidates:
+        model, errors = by_tree[settings.per_tree()]
+        shortened = replace(model.first_rounds(settings.n_rounds), settings=settings)
+        results.append((shortened, errors[: settings.n_rounds]))
+    return results
 
 
 def demand_model_fit(

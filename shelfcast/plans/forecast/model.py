@@ -14,9 +14,10 @@ from shelfcast.workspace import materialize
 SHALLOW = Boosting(max_depth=2, n_rounds=50)
 MEDIUM = Boosting(max_depth=4, n_rounds=50)
 
-# Deep trees tell products apart by combining coarse cuts, and pay for every bin at every node.
-DEEP = Boosting(max_depth=32, n_rounds=50, max_bins=64)
-DEEPEST = Boosting(max_depth=128, n_rounds=200, max_bins=64)
+# Deep trees tell products apart by combining coarse cuts, and pay for every bin at every node. The
+# first one leaves almost no error; the gain threshold keeps later ones from growing for that rest.
+DEEP = Boosting(max_depth=32, n_rounds=50, max_bins=40, min_gain_share=2e-5)
+DEEPEST = replace(DEEP, max_depth=128, n_rounds=200)
 
 # For weeks not yet seen. Each level of each tree is a pass over the cells, and for the same number
 # of passes a few deeper trees did better on held-out weeks than many shallow ones.

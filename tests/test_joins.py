@@ -23,8 +23,8 @@ def lookup(spark):
 
 
 def test_null_matches_null_and_repeated_keys_multiply(spark, lookup):
-    rows = small_table(spark, [(7,), (0,), (None,)], "key bigint")
-    expected = [(7, "a"), (7, "b"), (0, None), (None, "c")]
+    rows = small_table(spark, [(7,), (0,), (-1,), (None,)], "key bigint")
+    expected = [(7, "a"), (7, "b"), (0, None), (-1, None), (None, "c")]
     assert_same_rows(lookup_join(rows, lookup, ["key"]), expected)
 
 
