@@ -39,10 +39,10 @@ STANDARD_RULES = (
 )
 
 
-def client_type(name: Column) -> Column:
+def client_type(name_column: str) -> Column:
     """One of the 14 standard types, or null for a null name.
 
     A supermarket keyword alone does not identify a shop: ``SUPER SOL`` is unidentified, while
     ``SUPER DEL SUR`` is a supermarket because it also holds ``DE``.
     """
-    return apply_rules(name, STANDARD_RULES, UNIDENTIFIED)
+    return apply_rules(name_column, STANDARD_RULES, UNIDENTIFIED)

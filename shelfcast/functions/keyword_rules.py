@@ -21,21 +21,21 @@ class KeywordRule:
     counts_as_known: bool = True
 
 
-def apply_rules(text: Column, rules: Sequence[KeywordRule], fallback: str) -> Column:
-    """Run `text` through the rules in order. Unknown text gets `fallback`; null stays null.
+def apply_rules(column: str, rules: Sequence[KeywordRule], fallback: str) -> Column:
+    """Run the named column through the rules. Unknown text gets `fallback`; null stays null.
 
     Each rule sees the value left by the rule before it. After the first match that value is a
     constant label, so the rest of the chain is worked out here, once per rule, and every row costs
     one flat CASE however long the chain is.
     """
-    result = F.when(text.isNull(), text)
+    result = F.when(F.isnull(column), F.col(column))
     for place, rule in enumerate(rules):
         later = rules[place + 1 :]
         label = F.lit(_final_label(rule.label, later))
         if not rule.counts_as_known:
             vouching = [word for other in later if other.counts_as_known for word in other.keywords]
-            label = F.when(contains_any(text, vouching), label).otherwise(fallback)
-        result = result.when(contains_any(text, rule.keywords), label)
+            label = F.when(contains_any(column, vouching), label).otherwise(fallback)
+        result = result.when(contains_any(column, rule.keywords), label)
     return result.otherwise(fallback)
 
 

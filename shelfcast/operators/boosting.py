@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cells import CellTotals, cell_mean, cell_totals, labelled
@@ -19,9 +19,9 @@ from shelfcast.workspace import materialize
 
 MLLIB_MAX_DEPTH = 30
 
-# The fewest and the most cells for one task. Every task builds and shuffles a histogram per tree
-# node, so thin tasks cost more than they save.
-CELLS_PER_TASK = (50_000, 1_000_000)
+# Every task builds and shuffles a histogram per tree node, so thin tasks cost more than they save.
+MIN_CELLS_PER_TASK = 50_000
+MAX_CELLS_PER_TASK = 1_000_000
 
 # Trees beyond this depth are too large to send along with every task while they grow.
 LARGE_TREE_DEPTH = 12
@@ -40,7 +40,7 @@ class Boosting:
     n_rounds: int
     learning_rate: float = 0.3
     max_bins: int = 512
-    min_leaf_share: float = 5e-7
+    min_leaf_share: float = 0.0
     min_gain_share: float = 1e-9
     seed: int = 42
 
@@ -57,18 +57,24 @@ class Examples:
     totals: CellTotals
 
     @classmethod
-    def of(cls, cells: DataFrame) -> "Examples":
-        """Store the labelled ones among `cells`."""
-        stored = materialize(labelled(cells).select("features", "n_known", "total", "spread"))
+    def of(cls, cells: DataFrame, rare: Column | None = None) -> "Examples":
+        """Store the labelled ones among `cells`. A `rare` cell may be a leaf however small it is."""
+        flagged = labelled(cells).withColumn("rare", F.lit(False) if rare is None else rare)
+        stored = materialize(flagged.select("features", "n_known", "total", "spread", "rare"))
         return cls(stored, cell_totals(stored))
 
-    def points(self) -> DataFrame:
-        """The cells as the weighted points that MLlib takes."""
+    def points(self, leaf_rows: int = 0) -> DataFrame:
+        """The cells as MLlib's weighted points. A rare cell weighs at least `leaf_rows`."""
+        n_cells = self.totals.n_cells
         n_cores = self.cells.sparkSession.sparkContext.defaultParallelism
-        fewest, most = (math.ceil(self.totals.n_cells / size) for size in CELLS_PER_TASK[::-1])
-        n_tasks = max(min(n_cores, most), fewest, 1)
-        points = _with_vector(self.cells.repartition(n_tasks, "features"))
-        return points.select("_vector", cell_mean().alias("_label"), "n_known")
+        worthwhile = min(n_cores, math.ceil(n_cells / MIN_CELLS_PER_TASK))
+        n_tasks = max(worthwhile, math.ceil(n_cells / MAX_CELLS_PER_TASK), 1)
+        weight = F.expr(f"if(rare, greatest(n_known, {leaf_rows}), n_known) AS _weight")
+        # MLlib pairs points with their checkpointed residuals by position. Sorting makes sure that a
+        # partition recomputed after the loss of an executor comes back in the same order.
+        spread = self.cells.repartition(n_tasks, "features")
+        ordered = spread.sortWithinPartitions("features", "n_known", "total")
+        return _with_vector(ordered).select("_vector", cell_mean().alias("_label"), weight)
 
 
 class TreeModel:
@@ -83,22 +89,25 @@ class TreeModel:
         totals, large = examples.totals, settings.max_depth > LARGE_TREE_DEPTH
         if not totals.n_rows:
             raise ValueError("There are no labelled rows to learn from")
+        leaf_rows = settings.min_leaf_share * totals.n_rows
+        points = examples.points(math.ceil(leaf_rows))
+        total_weight = points.select(F.sum("_weight")).first()[0] if leaf_rows > 1 else totals.n_rows
         estimator = GBTRegressor(
             featuresCol="_vector",
             labelCol="_label",
-            weightCol="n_known",
+            weightCol="_weight",
             maxDepth=settings.per_tree().max_depth,
             maxIter=settings.n_rounds,
             # MLlib fits each tree to twice the residual, so half the step gives the learning rate.
             stepSize=settings.learning_rate / 2,
             maxBins=settings.max_bins,
-            minWeightFractionPerNode=settings.min_leaf_share,
+            minWeightFractionPerNode=leaf_rows / total_weight,
             minInfoGain=settings.min_gain_share * totals.tss / totals.n_rows,
             cacheNodeIds=large,
             checkpointInterval=2 if large else 5,
             seed=settings.seed,
         )
-        return cls(estimator.fit(examples.points()))
+        return cls(estimator.fit(points))
 
     @classmethod
     def load(cls, path: str) -> "TreeModel":

@@ -38,13 +38,15 @@ def lookup_join(
     how: str = "left",
     spread_by: str | None = None,
     stored: bool = False,
+    reused: bool = False,
 ) -> DataFrame:
     """`match_join` for many `rows` against a lookup of any size, with few lookup rows per key.
 
     The lookup is broadcast only if its size passes a check, so that `rows` need not move. One that
     is not plainly small is measured, after being written down unless it is `stored` already. Beyond
     the limit both sides are shuffled; `spread_by` then names a column that tells the rows of a hot
-    key apart, such as a row id, so that they can be shared out between tasks.
+    key apart, such as a row id, so that they can be shared out between tasks. If the result will
+    be `reused`, a shuffled join is written down so that the shuffle is paid for once.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot add rows of its own, so {how!r} is not supported")
@@ -56,8 +58,10 @@ def lookup_join(
     if fits:
         return match_join(rows, F.broadcast(lookup), on, how)
     if spread_by is None:
-        return match_join(rows, lookup, on, how)
-    return salted_join(rows, lookup, on, how, spread_by)
+        joined = match_join(rows, lookup, on, how)
+    else:
+        joined = salted_join(rows, lookup, on, how, spread_by)
+    return materialize(joined) if reused else joined
 
 
 def salted_join(
@@ -86,7 +90,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Shares sum to one, so there are at most four such keys per partition whatever the size of
     `rows`. The sample only steers how the work is divided; it cannot change a join's result.
     """
-    n_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive_start = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    n_slices = 4 * int(adaptive_start or settings.get("spark.sql.shuffle.partitions"))
     seen = rows.select(*keys).sample(HOT_KEY_SAMPLE_RATE, seed=0).groupBy(*keys).count()
     share = F.col("count") / seen.select(F.sum("count")).scalar()
     slices = F.ceil(share * n_slices).cast("int").alias("_slices")

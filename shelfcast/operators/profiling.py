@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
+from shelfcast.functions.text import sql_literal
 from shelfcast.operators.stacking import stack_tables
 
 
@@ -65,9 +66,8 @@ def column_profile(df: DataFrame) -> DataFrame:
 def _describe_column(place: int, field: StructField) -> str:
     value = f"first_row.value_{place}"
     number, text = (value, "NULL") if isinstance(field.dataType, NumericType) else ("NULL", value)
-    name = field.name.replace("\\", "\\\\").replace("'", "\\'")
     return f"""struct(
-        '{name}' AS column_name,
+        {sql_literal(field.name)} AS column_name,
         {place + 1} AS column_no,
         '{field.dataType.simpleString()}' AS data_type,
         n_rows,

@@ -7,25 +7,26 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import match_join
 
-# 2**14 HyperLogLog registers: a standard error of 0.8%, in at most 16 KB.
+# Sketches have 2**14 slots, which gives a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
 
 def distinct_sketch(column: Column | str) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of a column's non-null values."""
+    """Aggregate: a mergeable HyperLogLog sketch of a column's non-null values, 16 KB at most."""
     return F.hll_sketch_agg(column, SKETCH_PRECISION)
 
 
 def estimate_distinct_counts(df: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Estimate the distinct values of several named column combinations in one pass.
 
-    Returns `(column_name, n_rows, approx_distinct)`. Null counts as a value.
+    Returns `(column_name, n_rows, approx_distinct)`. Null counts as a value. The sketches keep the
+    lowest hashes, so unlike with HyperLogLog neither the order of rows nor repeats move an estimate.
     """
 
     def estimate(columns: Sequence[str]) -> Column:
         # The hash skips nulls, so without the flags (null, 5) and (5, null) would be one value.
         parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
-        return F.hll_sketch_estimate(distinct_sketch(F.expr(f"xxhash64({parts})")))
+        return F.expr(f"theta_sketch_estimate(theta_sketch_agg(xxhash64({parts}), {SKETCH_PRECISION}))")
 
     estimates = [estimate(columns).alias(name) for name, columns in keys.items()]
     wide = df.select(F.count("*").alias("n_rows"), *estimates)

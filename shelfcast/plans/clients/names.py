@@ -76,11 +76,10 @@ def client_type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def unclassified_name_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words in the names of the two catch-all types, as candidates for new keywords."""
     clients = build_clients(Inputs(spark, data_dir).client_list)
-    vague = clients.where(F.col("client_type").isin(*CATCH_ALL_TYPES))
     # Every client also gets one null term, so that the same pass counts the clients of each type.
     terms = F.array_append(distinct_words(F.col("client_name")), F.lit(None))
-    counts = _count_clients(vague.withColumn("term", F.explode(terms)), "client_type", "term")
-    counts = materialize(counts)
+    vague_terms = F.explode(F.when(F.col("client_type").isin(*CATCH_ALL_TYPES), terms))
+    counts = materialize(_count_clients(clients.withColumn("term", vague_terms), "client_type", "term"))
     sizes = counts.where("term IS NULL").selectExpr("client_type", "n_clients AS type_size")
     return (
         lookup_join(counts.where("term IS NOT NULL"), sizes, ["client_type"])

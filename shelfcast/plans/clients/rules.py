@@ -33,7 +33,7 @@ def read_rules(rule_table: DataFrame) -> dict[int, KeywordRule]:
 
 def with_type_label(clients: DataFrame, rules: Sequence[KeywordRule]) -> DataFrame:
     """Add the `type_label` that the rules give each `client_name`."""
-    return clients.withColumn("type_label", apply_rules(F.col("client_name"), rules, UNIDENTIFIED))
+    return clients.withColumn("type_label", apply_rules("client_name", rules, UNIDENTIFIED))
 
 
 def count_keyword_hits(clients: DataFrame, rules: dict[int, KeywordRule]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import round_tenth
-from shelfcast.operators.boosting import Boosting, Examples
+from shelfcast.operators.boosting import Boosting
 from shelfcast.operators.cells import fold_rows
 from shelfcast.operators.encoding import fit_levels
 from shelfcast.operators.metrics import compare_means
@@ -118,8 +118,7 @@ def _train(stages: Stages, cells: DataFrame, space: FeatureSpace, settings: Boos
     spark, folder = stages.outputs.spark, stages.outputs.path(MODEL_FOLDER)
     if stages.finished(MODEL_FOLDER):
         return DemandModel.load(spark, folder)
-    examples = Examples.of(space.describe(cells, HISTORY_FEATURES))
-    training = TrainingSet(space, HISTORY_FEATURES, examples)
+    training = TrainingSet.for_history(cells, space)
     model = training.fit(settings)
     publish_fit(training, model, stages.outputs)
     model.save(spark, folder, stages.label)

@@ -23,7 +23,6 @@ from shelfcast.plans.forecast.model import (
     history_cells,
 )
 from shelfcast.plans.prepare.dimensions import Lookups
-from shelfcast.plans.prepare.features import FORECAST_FEATURES
 from shelfcast.plans.prepare.history import working_sample
 from shelfcast.session import run_together, small_table
 from shelfcast.sources.inputs import Inputs
@@ -62,7 +61,7 @@ class DatedHistory:
 
     def training_before(self, week: int) -> TrainingSet:
         """The weeks before `week`, prepared for forecasting."""
-        return TrainingSet.of(self.cells.where(F.col("week") < week), FORECAST_FEATURES)
+        return TrainingSet.for_forecasts(self.cells.where(F.col("week") < week))
 
     def of_week(self, week: int) -> DataFrame:
         """The cells of one week."""

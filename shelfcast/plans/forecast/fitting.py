@@ -38,7 +38,7 @@ RMSE_TOLERANCE = 0.01
 
 
 def _whole_history(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return TrainingSet.of(history_cells(enrich_sales(Inputs(spark, data_dir))), HISTORY_FEATURES)
+    return TrainingSet.for_history(history_cells(enrich_sales(Inputs(spark, data_dir))))
 
 
 def _fit_all(
@@ -68,8 +68,8 @@ def demand_model_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Boosting = DEEP
 ) -> DataFrame:
     """Train the demand model on the whole history, save it, and score every sale with the saved one."""
-    enriched, outputs = enrich_sales(Inputs(spark, data_dir)), Outputs(spark, out_dir)
-    training = TrainingSet.of(history_cells(enriched), HISTORY_FEATURES)
+    enriched, outputs = enrich_sales(Inputs(spark, data_dir), reused=True), Outputs(spark, out_dir)
+    training = TrainingSet.for_history(history_cells(enriched))
     model, folder = training.fit(settings), outputs.path(MODEL_FOLDER)
     run_together(
         spark, [partial(model.save, spark, folder), partial(publish_fit, training, model, outputs)]

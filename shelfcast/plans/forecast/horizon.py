@@ -15,7 +15,6 @@ from shelfcast.plans.forecast.model import (
     history_cells,
 )
 from shelfcast.plans.prepare.dimensions import Lookups, build_products, enrich_sales
-from shelfcast.plans.prepare.features import FORECAST_FEATURES
 from shelfcast.session import small_table
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.stored import Outputs
@@ -44,7 +43,7 @@ def train_forecast_model(
 
     Returns one row on what it learned from: the labelled sales, their cells and their mean demand.
     """
-    training = TrainingSet.of(history_cells(enrich_sales(Inputs(spark, data_dir))), FORECAST_FEATURES)
+    training = TrainingSet.for_forecasts(history_cells(enrich_sales(Inputs(spark, data_dir))))
     training.fit(settings).save(spark, model_dir)
     learned = (training.totals.n_rows, training.totals.n_cells, training.totals.mean)
     return small_table(spark, [learned], "n_rows bigint, n_cells bigint, mean_demand double")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.sampling import sample_exact
-from shelfcast.plans.prepare.dimensions import enrich_sales
+from shelfcast.plans.prepare.dimensions import Lookups
 from shelfcast.plans.prepare.history import SAMPLE_SEED
 from shelfcast.sources.csv_files import read_csv, read_written_csv, write_csv
 from shelfcast.sources.inputs import Inputs, without_nans
@@ -35,7 +35,8 @@ def csv_export_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export the enriched sales as CSV and return what a reader of those files gets."""
-    rows = enrich_sales(Inputs(spark, data_dir), names=True).select(*EXPORT_COLUMNS)
+    inputs = Inputs(spark, data_dir)
+    rows = Lookups.build(inputs).enrich(inputs.sales, names=True).select(*EXPORT_COLUMNS)
     columns = dict(rows.dtypes)
     exports = PartFolder(spark, Outputs(spark, out_dir).path("sales_export"))
     export = exports.add(lambda path: write_csv(rows, path), note=columns)

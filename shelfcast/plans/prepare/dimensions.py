@@ -25,7 +25,7 @@ def first_client_rows(client_list: DataFrame) -> DataFrame:
 
 def with_client_type(clients: DataFrame) -> DataFrame:
     """Add the standard `client_type` of each `client_name`."""
-    return clients.withColumn("client_type", client_type(F.col("client_name")))
+    return clients.withColumn("client_type", client_type("client_name"))
 
 
 def build_clients(client_list: DataFrame) -> DataFrame:
@@ -74,24 +74,28 @@ class Lookups:
             build_clients(inputs.client_list), build_products(inputs.product_list), inputs.depots
         )
 
-    def enrich(self, rows: DataFrame, row_key: str = "row_id", names: bool = False) -> DataFrame:
+    def enrich(
+        self, rows: DataFrame, row_key: str = "row_id", names: bool = False, reused: bool = False
+    ) -> DataFrame:
         """Add product, client and depot attributes; with `names`, the client's name as well.
 
         A null id matches a null id, and a row without a match stays, with nulls. A product or depot
         that is listed twice gives the row twice.
         """
-        joined = self.add_product_and_state(self.add_client(rows, row_key, names))
+        joined = self.add_product_and_state(self.add_client(rows, row_key, names, reused))
         return joined.select(*rows.columns, *(c for c in ADDED_COLUMNS if c in joined.columns))
 
-    def add_client(self, rows: DataFrame, row_key: str = "row_id", names: bool = False) -> DataFrame:
+    def add_client(
+        self, rows: DataFrame, row_key: str = "row_id", names: bool = False, reused: bool = False
+    ) -> DataFrame:
         """The client half of `enrich`.
 
         Clients grow with the sales and may be too many to broadcast. One of them may also own a
-        large part of the rows, which `row_key` then spreads between tasks.
+        large part of the rows, which `row_key` then spreads between tasks; see `lookup_join`.
         """
         attributes = ["client_name", "client_type"] if names else ["client_type"]
         clients = self.clients.select("client_id", *attributes)
-        return lookup_join(rows, clients, ["client_id"], spread_by=row_key)
+        return lookup_join(rows, clients, ["client_id"], spread_by=row_key, reused=reused)
 
     def add_product_and_state(self, rows: DataFrame) -> DataFrame:
         """The product and depot half of `enrich`."""
@@ -100,9 +104,10 @@ class Lookups:
         return lookup_join(rows, self.depots.select("depot_id", "state"), ["depot_id"])
 
 
-def enrich_sales(inputs: Inputs, names: bool = False) -> DataFrame:
-    """The whole sales history with its attributes."""
-    return Lookups.build(inputs).enrich(inputs.sales, names=names)
+def enrich_sales(inputs: Inputs, reused: bool = False) -> DataFrame:
+    """Every sale's label and model attributes. Set `reused` to pass over them more than once."""
+    sales = inputs.sales.select("row_id", "week", "depot_id", "client_id", "product_id", "demand")
+    return Lookups.build(inputs).enrich(sales, reused=reused)
 
 
 def client_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,5 +126,6 @@ def product_dimension(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def enriched_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add product, client and depot attributes to every sale and store the table by week."""
-    enriched = enrich_sales(Inputs(spark, data_dir), names=True)
+    inputs = Inputs(spark, data_dir)
+    enriched = Lookups.build(inputs).enrich(inputs.sales, names=True)
     return Outputs(spark, out_dir).publish("enriched_sales", enriched, partition_by=["week"])

@@ -135,7 +135,7 @@ def category_levels(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the imputed training table, the means that filled it and the gaps left per stage."""
-    enriched, outputs = enrich_sales(Inputs(spark, data_dir)), Outputs(spark, out_dir)
+    enriched, outputs = enrich_sales(Inputs(spark, data_dir), reused=True), Outputs(spark, out_dir)
     means = _publish_means(enriched, outputs)
     steps = [
         lambda: outputs.publish("training_table", build_training_table(enriched, means)),
@@ -146,7 +146,7 @@ def training_table(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every sale's seven numeric features, packed apart from its label, and their codes."""
-    enriched, outputs = enrich_sales(Inputs(spark, data_dir)), Outputs(spark, out_dir)
+    enriched, outputs = enrich_sales(Inputs(spark, data_dir), reused=True), Outputs(spark, out_dir)
     space = FeatureSpace.fit(enriched).save(outputs)
     packed = space.describe(enriched, HISTORY_FEATURES).select("row_id", "features", "demand")
     return outputs.publish("feature_matrix", packed).select("row_id", "features.*", "demand")

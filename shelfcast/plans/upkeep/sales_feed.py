@@ -51,10 +51,12 @@ class WeeklySummary:
 
     def refresh(self) -> None:
         """Catch up with the history: take out the rows each merge replaced, and add its new ones."""
-        self._totals.add(self._contribution(self._history.first_base(), 1), "history")
+        added = self._totals.labels()
+        if not added:
+            self._totals.add(self._contribution(self._history.first_base(), 1), "history")
         for merge in self._history.merges():
             label = f"merge{merge.number}"
-            if not self._totals.includes(label):
+            if label not in added:
                 before, after = self._history.changed_by(merge)
                 change = self._contribution(before, -1).unionByName(self._contribution(after, 1))
                 self._totals.add(change, label)

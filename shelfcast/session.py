@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # MLlib shuffles its histograms and broadcasts its trees with this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
+    # Listing a landing folder would otherwise start one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Join without sorting the sales whenever each shuffled slice of the lookup measures this little.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One sketch per product and week fits in a task; the default of 128 groups would force a sort.

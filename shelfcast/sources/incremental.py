@@ -109,15 +109,16 @@ class RunningTotals:
         self._table = table
         self._keys = keys
 
-    def includes(self, label: str) -> bool:
-        """Whether the batch with this label has been added."""
-        return bool(self._table.parts(label))
+    def labels(self) -> set[str]:
+        """The labels of the batches added so far."""
+        return {part.label for part in self._table.parts()}
 
     def add(self, change: DataFrame, label: str) -> None:
         """Add a batch's sums, unless that has been done. The totals and the label are one write."""
-        if self.includes(label):
+        added = self.labels()
+        if label in added:
             return
-        if self._table.parts():
+        if added:
             change = self.read().unionByName(change)
         sums = [F.sum(name).alias(name) for name in change.columns if name not in self._keys]
         self._table.write(change.groupBy(*self._keys).agg(*sums).where("n_rows != 0"), label=label)

@@ -64,7 +64,7 @@ class EstimateError(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         """Append the batch's rows, then add the pairs that they complete to the totals."""
         if not self._arrivals.parts(label):
-            self._arrivals.write(batch.withColumn("batch", F.lit(label)), ["side"], label)
+            self._arrivals.write(batch.withColumn("batch", F.lit(label)), label=label)
         new = self._arrivals.read(self._arrivals.parts(label))
         seen = self._arrivals.read()
         new_sales, new_estimates = _sales(new), _estimates(new)

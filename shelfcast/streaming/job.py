@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from shelfcast.session import small_table
 from shelfcast.sources.deliveries import file_blocks
 from shelfcast.sources.inputs import without_nans
 from shelfcast.sources.schemas import TABLES, ddl
 from shelfcast.sources.stored import NothingWrittenError, Outputs
+from shelfcast.workspace import scratch_scope
 
 
 def watch_table(
@@ -61,7 +63,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.store(batch, f"batch{batch_id}"))
+            .foreachBatch(self._store_batch)
             .option("checkpointLocation", self.outputs.path(f"checkpoints/{type(self).__name__}"))
             .trigger(**trigger)
             .start()
@@ -74,7 +76,8 @@ class StreamJob(ABC):
             return self.result()
         except NothingWrittenError:
             # Nothing has ever arrived. An empty batch gives the tables their columns.
-            self.store(self.outputs.spark.createDataFrame([], self.prepare(stream).schema), "empty")
+            schema = self.prepare(stream).schema.toDDL()
+            self.store(small_table(self.outputs.spark, [], schema), "empty")
             return self.result()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,3 +91,7 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result as of the last stored batch."""
+
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.outputs.spark):
+            self.store(batch, f"batch{batch_id}")

@@ -5,6 +5,9 @@ reach it, so losing an executor never loses them.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder, and make sure that Spark checkpoints there too."""
@@ -33,9 +38,29 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread made within it.
+
+    An application that never ends, such as a stream, would otherwise pile them up.
+    """
+    made_here: list[str] = []
+    token = _scoped_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made_here:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table and return that table.
 

@@ -5,6 +5,7 @@ import random
 import pandas as pd
 import pytest
 
+from shelfcast.operators.sketches import estimate_distinct_counts
 from shelfcast.plans.clients.discovery import client_type_discovery
 from shelfcast.plans.clients.names import approx_frequent_names
 from shelfcast.plans.clients.rules import read_rules, with_type_label
@@ -35,6 +36,15 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
         assert estimate == pytest.approx(exact[name], rel=0.05)
 
 
+def test_distinct_estimates_do_not_depend_on_order_or_repeats(spark):
+    values = spark.range(0, 100_000, numPartitions=1)
+    [once], [twice] = (
+        estimate_distinct_counts(df, {"id": ["id"]}).collect()
+        for df in (values, values.union(values).repartition(5))
+    )
+    assert once.approx_distinct == twice.approx_distinct == pytest.approx(100_000, rel=0.03)
+
+
 def test_client_reach_is_within_five_percent(spark, data_dir, tmp_path):
     query = """
         SELECT product_id, week, grouping(week) = 1, count(*), count(DISTINCT client_id)

@@ -45,7 +45,7 @@ def test_standard_client_types(spark):
         "": "SEM IDENTIFICACAO",
         None: None,
     }
-    assert evaluate(spark, expected, client_type(F.col("x"))) == list(expected.values())
+    assert evaluate(spark, expected, client_type("x")) == list(expected.values())
     assert {rule.label for rule in STANDARD_RULES} < set(expected.values())
 
 
@@ -67,10 +67,16 @@ rule_chains = st.lists(
 @settings(max_examples=20, deadline=None, database=None)
 @given(rules=rule_chains, names=st.lists(st.text("ab.\\( ", max_size=6), min_size=10, max_size=30))
 def test_rule_chain_equals_replacing_step_by_step(spark, rules, names):
-    labels = evaluate(spark, names, apply_rules(F.col("x"), rules, "?"))
+    labels = evaluate(spark, names, apply_rules("x", rules, "?"))
     assert labels == [relabel_step_by_step(name, rules) for name in names]
 
 
+@pytest.mark.parametrize("keyword", ["'", "\\", "\\n", "\\u0041", "${spark.master}", "%_", "\n", "`--"])
+def test_a_keyword_has_no_special_characters(spark, keyword):
+    names = [f"A{keyword}B", "A", "local[*]"]
+    assert evaluate(spark, names, text.contains_any("x", [keyword])) == [True, False, False]
+
+
 def test_product_names(spark):
     expected = {
         "Nito 1p 62g BIM 1": ("Nito ", 1, 62, 62),

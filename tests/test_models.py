@@ -67,6 +67,11 @@ def test_training_on_cells_equals_training_on_their_rows(points, examples):
     assert model.rss_by_round(examples) == pytest.approx([500 * error for error in mean_errors])
 
 
+def test_points_come_in_the_same_order_however_the_cells_arrive(examples):
+    reshuffled = replace(examples, cells=examples.cells.orderBy("spread").limit(100))
+    assert reshuffled.points().collect() == examples.points().collect()
+
+
 def test_a_later_tree_moves_by_the_learning_rate(spark):
     # The first stump takes a's effect in full and leaves b's 2 either way, of which 0.3 is taken.
     rows = [(a, b, 100.0 * a + 4 * b) for a in (0, 1) for b in (0, 1)]
@@ -82,6 +87,13 @@ def test_the_leaf_share_bounds_the_size_of_a_tree(examples):
     assert 2 <= n_leaves <= 5
 
 
+def test_a_week_too_small_to_fill_a_leaf_is_still_described(spark, tmp_path):
+    sales = [*(sale(row) for row in range(99)), sale(99, week=None, demand=50)]
+    data_dir = write_tables(tmp_path, **AWKWARD_TABLES | {"weekly_sales": sales})
+    scored = fitting.demand_model_fit(spark, data_dir, settings=Boosting(4, 1, min_leaf_share=0.1))
+    assert_same_rows(scored.select("week", "prediction").distinct(), [(3, 5.0), (None, 50.0)])
+
+
 def test_fitting_needs_labels(spark, empty_dir):
     with pytest.raises(ValueError, match="no labelled rows"):
         fitting.demand_model_fit(spark, empty_dir)

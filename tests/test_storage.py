@@ -13,7 +13,13 @@ from shelfcast.sources.incremental import KeyedTable
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.stored import Outputs
 from shelfcast.statements import statement
-from shelfcast.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from shelfcast.workspace import (
+    SHARED_FOLDER_SETTING,
+    exists,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.stops import Stopped, stop_before_finishing
 
@@ -35,6 +41,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_made_within_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        within = materialize(spark.range(3)).inputFiles()
+    assert before.count() == 3
+    assert within and not any(exists(spark, file) for file in within)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a")], [(3, "a"), (None, None)]])
 def test_a_divided_table_keeps_its_columns_and_types(spark, tmp_path, rows):
     df = small_table(spark, rows, "week int, name string")
