@@ -129,14 +129,17 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="DIR", help="write the result here, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, and print the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
-    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
-    spark = spark or build_session()
+    job, save, show, conf = (options.pop(name) for name in ("job", "save", "show", "conf"))
+    spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in conf))
     if "data_dir" in options:
         inputs = Inputs(spark, options["data_dir"])
         inputs.check_columns(*filter(inputs.locate, TABLES))

@@ -15,14 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cells import CellTotals, cell_mean, cell_totals, labelled
+from shelfcast.session import tasks_for_iterating
 from shelfcast.workspace import materialize
 
 MLLIB_MAX_DEPTH = 30
 
-# Every task builds and shuffles a histogram per tree node, so thin tasks cost more than they save.
-MIN_CELLS_PER_TASK = 50_000
-MAX_CELLS_PER_TASK = 1_000_000
-
 # Trees beyond this depth are too large to send along with every task while they grow.
 LARGE_TREE_DEPTH = 12
 
@@ -65,10 +62,7 @@ class Examples:
 
     def points(self, leaf_rows: int = 0) -> DataFrame:
         """The cells as MLlib's weighted points. A rare cell weighs at least `leaf_rows`."""
-        n_cells = self.totals.n_cells
-        n_cores = self.cells.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(n_cores, math.ceil(n_cells / MIN_CELLS_PER_TASK))
-        n_tasks = max(worthwhile, math.ceil(n_cells / MAX_CELLS_PER_TASK), 1)
+        n_tasks = tasks_for_iterating(self.cells.sparkSession, self.totals.n_cells)
         weight = F.expr(f"if(rare, greatest(n_known, {leaf_rows}), n_known) AS _weight")
         # MLlib pairs points with their checkpointed residuals by position. Sorting makes sure that a
         # partition recomputed after the loss of an executor comes back in the same order.

@@ -2,13 +2,19 @@
 
 An update sets a value's effect to the mean, over its rows, of the centred label minus the row's
 other two effects. Summed over rows, the other effects depend only on how often two values occur
-together. So the rows are read once, to count pairs, and the iterations run on those counts.
+together. So the rows are read once, to count pairs, and the sweeps run on those counts:
+
+- the *grid* holds the pairs of the two outer factors, which have few values each;
+- the *links* hold the pairs of the middle factor with either outer one, and may be very many.
+
+An outer factor's value is called a level, and is identified by `(factor, value)`.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup_join, match_join
+from shelfcast.session import tasks_for_iterating
 from shelfcast.workspace import materialize
 
 LEVEL = ["factor", "value"]
@@ -20,33 +26,21 @@ def fit_additive_effects(
     """Return `(factor, factor_value, n_rows, adjusted_mean)` after `n_sweeps` over the factors.
 
     Effects start at zero and are updated in the order of `factors`; `adjusted_mean` is the overall
-    mean plus the effect. The middle factor may have any number of values: its pairs stay
+    mean plus the effect. The middle factor may have any number of values: its links stay
     partitioned by it throughout, and its effects are never joined or shuffled.
     """
     if n_sweeps < 1:
         raise ValueError("At least one sweep is needed")
     first, middle, last = factors
     pairs = _count_pairs(df.dropna(subset=label), label, factors)
-    outer_pairs = pairs.where(F.col("without") == middle)
-    mean = F.lit(outer_pairs.selectExpr("sum(total) / sum(n)").first()[0]).cast("double")
-    pairs = pairs.withColumn("total", F.col("total") - F.col("n") * mean)
-    grid = pairs.where(F.col("without") == middle)
-    links = (
-        pairs.where(F.col("without") != middle)
-        .selectExpr(
-            f"`{middle}` AS middle",
-            f"if(without = '{last}', '{first}', '{last}') AS factor",
-            f"coalesce(`{first}`, `{last}`) AS value",
-            "n",
-            "total",
-        )
-        .repartition("middle")
-        .sortWithinPartitions("middle")
-        .persist()
-    )
+    n_pairs, overall = pairs.selectExpr("count(*)", "sum(total) / sum(n)").first()
+    mean = F.lit(overall).cast("double")
+    centred = pairs.withColumn("total", F.col("total") - F.col("n") * mean)
+    grid = materialize(centred.where(F.col("without") == middle).hint("rebalance"))
+    links = _links(centred, factors, tasks_for_iterating(df.sparkSession, n_pairs)).persist()
     try:
         links.count()
-        effects = materialize(_means(_levels(grid, first)))
+        effects = materialize(_mean_per_level(_as_levels(grid, first)))
         for sweep in range(1, n_sweeps + 1):
             linked = _with_middle_effect(links, effects)
             taken = materialize(linked.groupBy(*LEVEL).agg(F.expr("-sum(n * effect) AS total")))
@@ -80,6 +74,19 @@ def _count_pairs(rows: DataFrame, label: str, factors: tuple[str, str, str]) ->
     )
 
 
+def _links(pairs: DataFrame, factors: tuple[str, str, str], n_tasks: int) -> DataFrame:
+    """One row per middle value and level that occur together, so never more than there are levels."""
+    first, middle, last = factors
+    links = pairs.where(F.col("without") != middle).selectExpr(
+        f"`{middle}` AS middle",
+        f"if(without = '{last}', '{first}', '{last}') AS factor",
+        f"coalesce(`{first}`, `{last}`) AS value",
+        "n",
+        "total",
+    )
+    return links.repartition(n_tasks, "middle").sortWithinPartitions("middle")
+
+
 def _with_middle_effect(links: DataFrame, effects: DataFrame) -> DataFrame:
     """Give each link its middle value's `effect`. A value's links count each of its rows twice."""
     linked = lookup_join(links, effects.drop("n"), LEVEL, stored=True)
@@ -95,12 +102,12 @@ def _update(
     others = other_effects.where(F.col("factor") == other).select(F.col("value").alias(other), "effect")
     remainder = match_join(grid, others, [other]).withColumn("total", F.expr("total - n * effect"))
     own_taken = taken.where(F.col("factor") == factor)
-    return _means(_levels(remainder, factor).unionByName(own_taken, allowMissingColumns=True))
+    return _mean_per_level(_as_levels(remainder, factor).unionByName(own_taken, allowMissingColumns=True))
 
 
-def _levels(pairs: DataFrame, factor: str) -> DataFrame:
+def _as_levels(pairs: DataFrame, factor: str) -> DataFrame:
     return pairs.selectExpr(f"'{factor}' AS factor", f"`{factor}` AS value", "n", "total")
 
 
-def _means(levels: DataFrame) -> DataFrame:
+def _mean_per_level(levels: DataFrame) -> DataFrame:
     return levels.groupBy(*LEVEL).agg(F.expr("sum(n) AS n"), F.expr("sum(total) / sum(n) AS effect"))

@@ -1,5 +1,6 @@
 """Starting a Spark session, and small helpers for working with one."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -27,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 4_000_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,6 +42,16 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tasks_for_iterating(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions suit a table that an algorithm passes over again and again.
+
+    Enough to use the cores and to keep each task's share in memory, but none so thin that starting
+    it, on every pass, costs more than it saves.
+    """
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     inherit = inheritable_thread_target(spark)

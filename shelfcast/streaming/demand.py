@@ -1,7 +1,6 @@
 """Keeping demand figures current while sales stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup_join
 from shelfcast.plans.prepare.dimensions import build_clients
@@ -12,25 +11,21 @@ from shelfcast.workspace import materialize
 
 
 class WeeklyDemand(StreamJob):
-    """Keep each week's mean demand current. Spark's state holds one row per week."""
+    """Keep each week's total and mean demand current."""
 
-    output_mode = "complete"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Aggregate the sales by week."""
-        return stream.groupBy("week").agg(
-            F.count("*").alias("n_rows"),
-            F.sum("demand").alias("total_demand"),
-            F.avg("demand").alias("mean_demand"),
-        )
+    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        super().__init__(spark, out_dir)
+        self._totals = RunningTotals(self.outputs.table("weekly_demand"), ["week"])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        """Publish the weeks as they stand after the batch."""
-        self.outputs.publish("weekly_demand", batch.repartition(1))
+        """Add the batch's sales to the totals."""
+        sums = ("1L AS n_rows", "nvl2(demand, 1L, 0) AS n_known", "demand AS total_demand")
+        self._totals.add(batch.selectExpr("week", *sums), label)
 
     def result(self) -> DataFrame:
         """One row per week."""
-        return self.outputs.read("weekly_demand")
+        mean = "try_divide(total_demand, n_known) AS mean_demand"
+        return self._totals.read().selectExpr("week", "n_rows", "total_demand", mean)
 
 
 class SegmentDemand(StreamJob):

@@ -52,8 +52,6 @@ class StreamJob(ABC):
     happens, which together with the checkpoint in the output folder makes each row count once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.outputs = Outputs(spark, out_dir)
 
@@ -61,9 +59,7 @@ class StreamJob(ABC):
         """Start or resume: a batch `every` so often (``"1 minute"``), or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._store_batch)
+            stream.writeStream.foreachBatch(self._store_batch)
             .option("checkpointLocation", self.outputs.path(f"checkpoints/{type(self).__name__}"))
             .trigger(**trigger)
             .start()
@@ -76,14 +72,9 @@ class StreamJob(ABC):
             return self.result()
         except NothingWrittenError:
             # Nothing has ever arrived. An empty batch gives the tables their columns.
-            schema = self.prepare(stream).schema.toDDL()
-            self.store(small_table(self.outputs.spark, [], schema), "empty")
+            self.store(small_table(self.outputs.spark, [], stream.schema.toDDL()), "empty")
             return self.result()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations that come before `store`."""
-        return stream
-
     @abstractmethod
     def store(self, batch: DataFrame, label: str) -> None:
         """Bring the stored tables up to date with one batch. A replayed batch has the same label."""
