@@ -5,6 +5,7 @@ Spark's CSV reader assumes one layout for all files, drops blank lines and accep
 """
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ MISSING_TEXT = "NA"
 WHOLE_NUMBER_PATTERN = "-?[0-9]+"
 DECIMAL_NUMBER_PATTERN = "-?[0-9]+(?:[.][0-9]+)?"
 
+# A decimal number below 1e308, which a double can hold.
+FINITE_DECIMAL_PATTERN = "-?(?=[0-9])0*+[0-9]{0,308}+(?:[.][0-9]+)?"
+
 # The shapes of a field that can be read without guessing: bare, or quoted with inner quotes doubled.
 WELL_FORMED_FIELD_PATTERN = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
@@ -51,13 +55,28 @@ def is_decimal_number(field: str) -> Column:
     return F.expr(_matches(field, DECIMAL_NUMBER_PATTERN))
 
 
-def parse_number(field: str, data_type: str) -> Column:
-    """The named field as an ``int``, ``bigint`` or ``double``; null unless it fits exactly."""
+def parse_whole_number(field: str, data_type: str) -> Column:
+    """The named field as an ``int`` or a ``bigint``; null unless it fits exactly."""
     value = f"""try_cast(btrim(`{field}`, '"') AS {data_type})"""
-    if data_type != "double":
-        return F.expr(f"if({_matches(field, WHOLE_NUMBER_PATTERN)}, {value}, NULL)")
-    in_range = f"abs({value}) < double('infinity')"
-    return F.expr(f"if({_matches(field, DECIMAL_NUMBER_PATTERN)} AND {in_range}, {value}, NULL)")
+    return F.expr(f"if({_matches(field, WHOLE_NUMBER_PATTERN)}, {value}, NULL)")
+
+
+def parse_numbers(record: Column, types: Mapping[str, str]) -> Column:
+    """A comma-separated record as a struct of the named ``int``, ``bigint`` and ``double`` values.
+
+    The struct is null unless every field is missing or written as a plain number. Its extra field
+    `overflow` is null unless a whole number is too large for its type.
+    """
+
+    def field_pattern(data_type: str) -> str:
+        number = FINITE_DECIMAL_PATTERN if data_type == "double" else WHOLE_NUMBER_PATTERN
+        value = f"(?:{number}|{MISSING_TEXT})?"
+        return f'(?:{value}|"{value}")'
+
+    plain = record.rlike(r"\A" + ",".join(map(field_pattern, types.values())) + r"\z")
+    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
+    options = {"nullValue": MISSING_TEXT, "emptyValue": MISSING_TEXT, "columnNameOfCorruptRecord": "overflow"}
+    return F.from_csv(F.when(plain, record), f"{schema}, overflow string", options)
 
 
 def parse_text(field: str) -> Column:

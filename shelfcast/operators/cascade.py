@@ -31,11 +31,11 @@ def with_cascade_mean(
     mean = F.expr("sum(total) / sum(n)")
     joined = rows
     for level, keys in levels.items():
-        if keys is finest:
+        if keys == finest:
             means = groups.select(*keys, F.expr("total / n").alias(f"_{level}"))
         else:
             means = groups.groupBy(*keys).agg(mean.alias(f"_{level}"))
-        joined = lookup_join(joined, means, keys, spread_by=row_key, stored=keys is finest)
+        joined = lookup_join(joined, means, keys, spread_by=row_key)
     prediction = F.coalesce(*(f"_{level}" for level in levels), groups.select(mean).scalar())
     bases = ", ".join(f"nvl2(_{level}, '{level}', NULL)" for level in levels)
     basis = F.expr(f"coalesce({bases}, 'overall')")
@@ -47,7 +47,7 @@ def with_seen_flags(rows: DataFrame, history: DataFrame, levels: Levels, row_key
     finest = next(iter(levels.values()))
     groups = materialize(history.select(*finest).distinct())
     for level, keys in levels.items():
-        seen = groups if keys is finest else groups.select(*keys).distinct()
+        seen = groups if keys == finest else groups.select(*keys).distinct()
         flags = seen.withColumn(f"{level}_seen", F.lit(True))
-        rows = lookup_join(rows, flags, keys, spread_by=row_key, stored=keys is finest)
+        rows = lookup_join(rows, flags, keys, spread_by=row_key)
     return rows.fillna(False, subset=[f"{level}_seen" for level in levels])

@@ -89,7 +89,7 @@ def _links(pairs: DataFrame, factors: tuple[str, str, str], n_tasks: int) -> Dat
 
 def _with_middle_effect(links: DataFrame, effects: DataFrame) -> DataFrame:
     """Give each link its middle value's `effect`. A value's links count each of its rows twice."""
-    linked = lookup_join(links, effects.drop("n"), LEVEL, stored=True)
+    linked = lookup_join(links, effects.drop("n"), LEVEL)
     own = Window.partitionBy("middle")
     left_over = F.sum(F.expr("total / 2 - n * coalesce(effect, 0)")).over(own)
     return linked.withColumn("effect", left_over / F.sum(F.expr("n / 2")).over(own))

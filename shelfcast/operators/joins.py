@@ -37,23 +37,23 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     spread_by: str | None = None,
-    stored: bool = False,
     reused: bool = False,
 ) -> DataFrame:
     """`match_join` for many `rows` against a lookup of any size, with few lookup rows per key.
 
-    The lookup is broadcast only if its size passes a check, so that `rows` need not move. One that
-    is not plainly small is measured, after being written down unless it is `stored` already. Beyond
-    the limit both sides are shuffled; `spread_by` then names a column that tells the rows of a hot
-    key apart, such as a row id, so that they can be shared out between tasks. If the result will
-    be `reused`, a shuffled join is written down so that the shuffle is paid for once.
+    The lookup is broadcast, so that `rows` need not move, only if its size passes a check. One that
+    is not plainly small by Spark's estimate is first computed once and measured.
+
+    Beyond the limit both sides are shuffled. `spread_by` then names a column that tells the rows of
+    a hot key apart, such as a row id, so that they can be shared out between tasks. If the result
+    will be `reused`, it is then also written down, so that the shuffle is paid for once.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot add rows of its own, so {how!r} is not supported")
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     fits = _estimated_bytes(lookup) * ESTIMATE_MARGIN <= limit
     if not fits:
-        lookup = lookup if stored else materialize(lookup)
+        lookup = lookup if _is_plain_scan(lookup) else materialize(lookup)
         fits = _estimated_bytes(lookup) <= limit and _measured_bytes(lookup) <= limit
     if fits:
         return match_join(rows, F.broadcast(lookup), on, how)
@@ -99,6 +99,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.select(*keys, slices).where("_slices > 1")
 
 
+def overlapping(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows that could match the batch on `column`: those in its range, and the nulls.
+
+    The filter reaches the Parquet scan. As batches come mostly in order, a batch then opens the few
+    row groups near it instead of reading everything that ever arrived.
+    """
+    low, high = (batch.select(bound(column)).scalar() for bound in (F.min, F.max))
+    return stored.where(F.col(column).between(low, high) | F.isnull(column))
+
+
 def _same_value(left: str, right: str) -> str:
     return f"{left} <=> {right}"
 
@@ -117,6 +127,14 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _is_plain_scan(df: DataFrame) -> bool:
+    """Whether `df` only picks rows and columns from a table, so that a copy would gain nothing."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def _measured_bytes(df: DataFrame) -> int:
     row_bytes = " + ".join([str(HASH_TABLE_BYTES_PER_ROW), *map(_field_bytes, df.schema)])
     return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

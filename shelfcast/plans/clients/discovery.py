@@ -138,7 +138,7 @@ def telling_words(segmented: DataFrame, segments: DataFrame) -> DataFrame:
         .withColumn("carriers", F.sum("keyword_clients").over(Window.partitionBy("keyword")))
     )
     expected = segments.selectExpr("segment", "pct / 100 AS share")
-    judged = lookup_join(counts, expected, ["segment"], stored=True).selectExpr(
+    judged = lookup_join(counts, expected, ["segment"]).selectExpr(
         "segment",
         "keyword",
         "keyword_clients",
@@ -183,7 +183,7 @@ def client_type_discovery(
     proposals = outputs.publish("proposed_types", with_keywords.drop("segment"))
 
     names = segments.select("segment", "proposed_type")
-    members = lookup_join(segmented.where("vague"), names, ["segment"], stored=True)
+    members = lookup_join(segmented.where("vague"), names, ["segment"])
     outputs.publish("proposed_members", members.select("client_id", "client_type", "proposed_type"))
     outputs.publish("proposed_rules", draft_rules(proposals))
     return proposals

@@ -58,8 +58,8 @@ def infer_column_types(lines: DataFrame, separator: str = ",") -> DataFrame:
         .where(~csv_fields.is_missing("field"))
     )
     needed_type = (
-        F.when(csv_fields.parse_number("field", "int").isNotNull(), INFERRED_TYPES.index("int"))
-        .when(csv_fields.parse_number("field", "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
+        F.when(csv_fields.parse_whole_number("field", "int").isNotNull(), INFERRED_TYPES.index("int"))
+        .when(csv_fields.parse_whole_number("field", "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
         .when(csv_fields.is_decimal_number("field"), INFERRED_TYPES.index("double"))
         .otherwise(INFERRED_TYPES.index("string"))
     )

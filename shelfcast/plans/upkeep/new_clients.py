@@ -1,6 +1,6 @@
 """Adding delivered clients to the stored client table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.plans.prepare.dimensions import build_clients, with_client_type
@@ -23,7 +23,7 @@ class ClientTable:
     def start_from(self, client_list: DataFrame) -> None:
         """Store the classified client list, unless the table exists already."""
         clients = build_clients(client_list)
-        self._table.start_from(clients.selectExpr(*CLIENT_COLUMNS, "false delivered", "row_id line_id"))
+        self._table.start_from(clients.selectExpr(*CLIENT_COLUMNS, "false AS delivered", "row_id AS line_id"))
 
     def merge(self, lines: DataFrame) -> None:
         """Add the clients of accepted lines. Merging the same lines again changes nothing."""
@@ -37,9 +37,9 @@ class ClientTable:
 
 
 def file_ranges(lines: DataFrame, n_batches: int) -> list[tuple[str, str]]:
-    """Cut a backlog of files into batches of equally many: each one's first and last file name."""
-    batch_no = F.ntile(n_batches).over(Window.orderBy("file_name"))
-    batches = lines.select("file_name").distinct().withColumn("batch_no", batch_no).groupBy("batch_no")
+    """Cut a backlog of files into up to `n_batches` similar batches: each one's first and last name."""
+    names = lines.select("file_name").distinct().repartitionByRange(n_batches, "file_name")
+    batches = names.withColumn("batch_no", F.spark_partition_id()).groupBy("batch_no")
     return sorted(batches.agg(F.min("file_name"), F.max("file_name")).drop("batch_no").collect())
 
 

@@ -59,8 +59,12 @@ def split_lines(lines: DataFrame, headers: DataFrame, separator: str = ",") -> D
     joined = lookup_join(lines, headers, ["file_name"], spread_by="line_id")
     marked = joined.withColumns({"is_header": F.expr("line_id = header_id"), "text": _text()})
     fields = csv_fields.split_fields(F.col("text"), separator)
-    # Coming out of a generator, the line is split once, not again in every filter on a field.
-    return marked.withColumn("fields", F.explode(F.array(fields)))
+    return marked.withColumn("fields", _evaluated_once(fields))
+
+
+def _evaluated_once(value: Column) -> Column:
+    """Spark would copy a costly expression into every filter on it, but not out of a generator."""
+    return F.explode(F.array(value))
 
 
 def _text() -> Column:
@@ -81,22 +85,20 @@ def judge_sales_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
         f"cast(array({places}) AS array<int>) AS places",
         f"coalesce(least({places}) > 0, false) AS complete",
     )
-    picked = split_lines(lines, layouts, separator).selectExpr(
-        "*", *(f"get(fields, places[{i}] - 1) AS raw_{name}" for i, name in enumerate(SALE_VALUES))
+    in_schema_order = ", ".join(f"get(fields, places[{i}] - 1)" for i in range(len(SALE_VALUES)))
+    typed = (
+        split_lines(lines, layouts, separator)
+        .withColumn("record", F.expr(f"concat_ws(',', {in_schema_order})"))
+        .withColumn("sale", _evaluated_once(csv_fields.parse_numbers(F.col("record"), SALE_VALUES)))
     )
-    typed = picked.withColumns(
-        {name: csv_fields.parse_number(f"raw_{name}", kind) for name, kind in SALE_VALUES.items()}
-        | {f"missing_{name}": csv_fields.is_missing(f"raw_{name}") for name in SALE_VALUES}
-    )
-    all_fit = " AND ".join(f"({name} IS NOT NULL OR missing_{name})" for name in SALE_VALUES)
-    outcome = f"""CASE
+    outcome = """CASE
         WHEN is_header THEN 'header'
         WHEN fields IS NULL THEN 'blank'
         WHEN NOT complete THEN 'bad_header'
         WHEN array_size(fields) != n_names THEN 'field_count'
-        WHEN {all_fit} THEN 'accepted'
+        WHEN sale IS NOT NULL AND sale.overflow IS NULL THEN 'accepted'
         ELSE 'bad_value' END"""
-    return typed.withColumn("outcome", F.expr(outcome)).select(*JUDGED_LINE, *SALE_VALUES)
+    return typed.withColumn("outcome", F.expr(outcome)).select(*JUDGED_LINE, "sale.*").drop("overflow")
 
 
 def judge_client_lines(lines: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def judge_client_lines(lines: DataFrame) -> DataFrame:
     field = csv_fields.WELL_FORMED_FIELD_PATTERN
     typed = picked.withColumns(
         {
-            "client_id": csv_fields.parse_number("raw_id", "bigint"),
+            "client_id": csv_fields.parse_whole_number("raw_id", "bigint"),
             "client_name": csv_fields.parse_text("raw_name"),
             "missing_id": csv_fields.is_missing("raw_id"),
             "well_formed": F.col("text").rlike(rf"\A{field}(?:,{field})*+\z"),

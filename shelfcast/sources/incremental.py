@@ -1,4 +1,4 @@
-"""Stored tables that are kept current batch by batch, at a cost in proportion to the batch."""
+"""Stored tables that are kept current batch by batch, without rewriting the history."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.dedup import keep_first, keep_last
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import lookup_join, overlapping
 from shelfcast.sources.stored import Part, StoredTable
 
 BASE, CHANGES = "base", "changes"
@@ -65,7 +65,7 @@ class KeyedTable:
         if len(live) == 1:
             return base
         changed = self._table.read(live[1:])
-        kept = lookup_join(base, changed.select(self._key), [self._key], "left_anti", stored=True)
+        kept = lookup_join(base, changed.select(self._key), [self._key], "left_anti")
         return kept.unionByName(self._best(changed))
 
     def compact(self) -> None:
@@ -84,7 +84,8 @@ class KeyedTable:
         """The rows that a merge replaced, and the rows that it put in."""
         after = self._table.read([merge])
         earlier = self._table.read(_live([part for part in self._table.parts() if part < merge]))
-        touched = lookup_join(earlier, after.select(self._key), [self._key], "left_semi", stored=True)
+        nearby = overlapping(earlier, after, self._key)
+        touched = lookup_join(nearby, after.select(self._key), [self._key], "left_semi")
         return self._best(touched), after
 
     def _best(self, rows: DataFrame) -> DataFrame:

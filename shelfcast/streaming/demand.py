@@ -47,7 +47,7 @@ class SegmentDemand(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         """Enrich the batch's sales and add them to the totals."""
-        typed = lookup_join(batch, self._clients, ["client_id"], spread_by="row_id", stored=True)
+        typed = lookup_join(batch, self._clients, ["client_id"], spread_by="row_id")
         sales = add_state(typed, self._depots)
         self._totals.add(sales.selectExpr(*self.KEYS, "1L AS n_rows", "demand total_demand"), label)
 

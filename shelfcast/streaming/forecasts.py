@@ -5,12 +5,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import overlapping
 from shelfcast.plans.forecast.estimates import usable_estimates
 from shelfcast.plans.forecast.horizon import forecast, scoring_lookups
 from shelfcast.plans.forecast.model import DemandModel
 from shelfcast.sources.incremental import RunningTotals
 from shelfcast.sources.inputs import Inputs
-from shelfcast.streaming.job import StreamJob, overlapping
+from shelfcast.streaming.job import StreamJob
 from shelfcast.workspace import materialize
 
 

@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfcast.session import small_table
@@ -35,16 +34,6 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def overlapping(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the batch's range of `column`.
-
-    The filter reaches the Parquet scan. As streams come mostly in order, a batch then opens the
-    few row groups near it instead of reading everything that ever arrived.
-    """
-    low, high = (batch.select(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(column).between(low, high))
-
-
 class StreamJob(ABC):
     """A job that folds a stream into tables in an output folder.
 

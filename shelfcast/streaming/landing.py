@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import overlapping
 from shelfcast.plans.prepare.dimensions import with_client_type
 from shelfcast.sources.deliveries import number_lines, sales_deliveries
 from shelfcast.sources.incremental import KeyedTable
-from shelfcast.streaming.job import StreamJob, overlapping
+from shelfcast.streaming.job import StreamJob
 
 LATE_AFTER_HOURS = 24
 

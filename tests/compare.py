@@ -35,10 +35,10 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns), strict=True))
 
 
-def physical_plan(df: DataFrame) -> str:
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
     """The text that `explain` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
+        df.explain(mode)
     return printed.getvalue()
 
 

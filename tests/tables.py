@@ -142,6 +142,13 @@ SALES_FILES = {
         "4,1,10,100,1,1,5,50,0,0,5\n",
         "4,1,10,100,1,1,5,50,0,0,5,",
         "4,1,10",
+        "," * 10,
+        ",".join(['""'] * 11),
+        f"4,1,10,100,1,1,5,{'9' * 400},0,0,5",
+        f"4,1,10,100,1,1,{'0' * 400}5,{'0' * 400}.5,0,0,5",
+        "4,1,10,100,1,1,5,.5,0,0,5",
+        "4,1,10,100,1,1,5,-,0,0,5",
+        '4,1,10,100,1,1,5,"1,5",0,0,5',
         SALES_HEADER,
         None,
         "",

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import BROADCAST_LIMIT_SETTING, hot_keys, lookup_join, salted_join
+from shelfcast.operators.joins import BROADCAST_LIMIT_SETTING, hot_keys, lookup_join, overlapping, salted_join
 from shelfcast.session import small_table
 from shelfcast.workspace import materialize
 from tests.compare import assert_same_rows, physical_plan, rows_of
@@ -61,6 +61,13 @@ def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, skewed_rows,
     assert "BroadcastHashJoin" not in plan_with(text_length=500)
 
 
+def test_a_batchs_range_is_pushed_down_to_the_stored_table(spark):
+    stored = materialize(spark.range(10).selectExpr("nullif(id, 0) AS key"))
+    nearby = overlapping(stored, small_table(spark, [(4,), (6,)], "key bigint"), "key")
+    assert_same_rows(nearby.collect(), [(None,), (4,), (5,), (6,)])
+    assert "GreaterThanOrEqual(key" in physical_plan(nearby, "formatted")
+
+
 def test_a_lookup_cannot_be_the_outer_side(skewed_rows, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed_rows, lookup, ["key"], "full")

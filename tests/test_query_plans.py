@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfcast.plans.clients.names import client_name_frequency
+from shelfcast.plans.clients.names import client_name_frequency, client_type_frequency
 from shelfcast.plans.forecast.baselines import mean_cascade_forecast
 from shelfcast.plans.ingest.querying import csv_sql_query
 from shelfcast.plans.prepare.dimensions import enrich_sales
@@ -52,7 +52,12 @@ def test_features_are_added_without_a_window_or_a_shuffle_join(spark, small_dir)
     assert not re.search("Window|SortMergeJoin|ShuffledHashJoin", plan)
 
 
-def test_a_delivered_line_is_not_split_again_in_a_filter(spark, small_dir):
-    lines = physical_plan(csv_sql_query(spark, small_dir)).splitlines()
-    assert any("Generate" in line and "split(" in line for line in lines)
-    assert not any("Filter" in line and "split(" in line and "RLIKE" in line for line in lines)
+def test_a_delivered_line_is_parsed_once(spark, small_dir):
+    assert physical_plan(csv_sql_query(spark, small_dir)).count("from_csv(") == 1
+
+
+@pytest.mark.parametrize("job", [csv_sql_query, demand_by_client_type, client_type_frequency])
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, small_dir, session_setting, job):
+    session_setting("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall("maxMethodCodeSize:([0-9]+)", physical_plan(job(spark, small_dir), "codegen"))
+    assert max(map(int, sizes)) <= 8000
