@@ -1,7 +1,7 @@
 """Strict reading of CSV fields, for files that cannot be trusted.
 
 Spark's CSV reader assumes one layout for all files, drops blank lines and accepts numbers such as
-``+5`` or ``1e3``. Judging a delivery line by line needs the exact text of each field instead.
+``+5`` or ``1e3``. Validating a delivery line by line needs the exact text of each field instead.
 """
 
 import re

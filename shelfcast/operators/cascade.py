@@ -1,7 +1,8 @@
 """Looking rows up in their history at several levels of detail.
 
 `levels` maps each level's name to its key columns, finest first; the finest has all the keys. The
-history is grouped once at that level, and the coarser levels are rolled up from the result.
+history is grouped once at that level, and the coarser levels are rolled up from the result. The
+first join counts as reused, because the later ones look through its rows for hot keys.
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,7 +36,7 @@ def with_cascade_mean(
             means = groups.select(*keys, F.expr("total / n").alias(f"_{level}"))
         else:
             means = groups.groupBy(*keys).agg(mean.alias(f"_{level}"))
-        joined = lookup_join(joined, means, keys, spread_by=row_key)
+        joined = lookup_join(joined, means, keys, spread_by=row_key, reused=keys == finest)
     prediction = F.coalesce(*(f"_{level}" for level in levels), groups.select(mean).scalar())
     bases = ", ".join(f"nvl2(_{level}, '{level}', NULL)" for level in levels)
     basis = F.expr(f"coalesce({bases}, 'overall')")
@@ -49,5 +50,5 @@ def with_seen_flags(rows: DataFrame, history: DataFrame, levels: Levels, row_key
     for level, keys in levels.items():
         seen = groups if keys == finest else groups.select(*keys).distinct()
         flags = seen.withColumn(f"{level}_seen", F.lit(True))
-        rows = lookup_join(rows, flags, keys, spread_by=row_key)
+        rows = lookup_join(rows, flags, keys, spread_by=row_key, reused=keys == finest)
     return rows.fillna(False, subset=[f"{level}_seen" for level in levels])

@@ -99,14 +99,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return seen.select(*keys, slices).where("_slices > 1")
 
 
-def overlapping(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows that could match the batch on `column`: those in its range, and the nulls.
+def overlapping(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that could match the batch on an id: those in its range, and the nulls.
 
-    The filter reaches the Parquet scan. As batches come mostly in order, a batch then opens the few
-    row groups near it instead of reading everything that ever arrived.
+    The bounds are fetched first, because as constants they reach the Parquet scan. Where ids come
+    mostly in order, a batch then opens the few row groups near it instead of the whole table.
     """
-    low, high = (batch.select(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(column).between(low, high) | F.isnull(column))
+    low, high = batch.select(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(low, high) | F.isnull(key))
 
 
 def _same_value(left: str, right: str) -> str:
@@ -128,9 +128,9 @@ def _estimated_bytes(df: DataFrame) -> int:
 
 
 def _is_plain_scan(df: DataFrame) -> bool:
-    """Whether `df` only picks rows and columns from a table, so that a copy would gain nothing."""
+    """Whether `df` only picks columns from a table, so that a copy would gain nothing."""
     plan = df._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
+    while plan.nodeName() == "Project":
         plan = plan.child()
     return plan.children().isEmpty()
 

@@ -1,4 +1,4 @@
-"""Judging a column of predictions against a label, row by row."""
+"""Scoring a column of predictions against a label, row by row."""
 
 from collections.abc import Sequence
 

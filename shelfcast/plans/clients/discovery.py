@@ -138,14 +138,14 @@ def telling_words(segmented: DataFrame, segments: DataFrame) -> DataFrame:
         .withColumn("carriers", F.sum("keyword_clients").over(Window.partitionBy("keyword")))
     )
     expected = segments.selectExpr("segment", "pct / 100 AS share")
-    judged = lookup_join(counts, expected, ["segment"]).selectExpr(
+    scored = lookup_join(counts, expected, ["segment"]).selectExpr(
         "segment",
         "keyword",
         "keyword_clients",
         "keyword_clients / carriers AS keyword_precision",
         "try_divide(keyword_clients - carriers * share, sqrt(carriers * share * (1 - share))) AS z",
     )
-    telling = judged.where(
+    telling = scored.where(
         (F.col("keyword_clients") >= MIN_KEYWORD_CLIENTS)
         & (F.col("keyword_precision") > MIN_KEYWORD_PRECISION)
         & (F.col("z") >= MIN_KEYWORD_Z_SCORE)

@@ -1 +1 @@
-"""Jobs that train, judge and apply demand forecasts."""
+"""Jobs that train, evaluate and apply demand forecasts."""

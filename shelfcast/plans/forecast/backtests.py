@@ -119,8 +119,8 @@ def model_vs_staff(spark: SparkSession, data_dir: str, settings: Boosting = FORE
     history = DatedHistory.of(inputs.sales, lookups)
     week = history.latest_test_week()
     training = history.training_before(week)
-    judged = lookups.enrich(estimated_sales(inputs).where(F.col("week") == week))
-    scored = training.fit(settings).score(judged).withColumn("mean", F.lit(training.totals.mean))
+    compared = lookups.enrich(estimated_sales(inputs).where(F.col("week") == week))
+    scored = training.fit(settings).score(compared).withColumn("mean", F.lit(training.totals.mean))
     errors = scored.groupBy("client_type").agg(
         F.count("*").alias("n_rows"),
         rmse("demand", "estimate").alias("staff_rmse"),

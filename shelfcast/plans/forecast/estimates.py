@@ -1,4 +1,4 @@
-"""Judging predictions made outside the library: the delivery staff's own estimates."""
+"""Scoring predictions made outside the library: the delivery staff's own estimates."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -35,9 +35,9 @@ def client_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def csv_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each delivered sales file how many lines would load, and why the others would not."""
-    judged = deliveries.judge_sales_lines(Inputs(spark, data_dir).read("sales_csv_lines"))
+    validated = deliveries.validate_sales_lines(Inputs(spark, data_dir).read("sales_csv_lines"))
     counts = (
-        judged.where("NOT is_header")
+        validated.where("NOT is_header")
         .groupBy("file_name", "outcome")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
     )

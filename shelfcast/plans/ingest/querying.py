@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.deliveries import judge_sales_lines, read_lines
+from shelfcast.sources.deliveries import validate_sales_lines, read_lines
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import HEADER_NAMES, SALE_VALUES
 
@@ -21,7 +21,7 @@ def query_sales_lines(lines: DataFrame, query: str, separator: str = ",") -> Dat
     query, so no view of the session is touched.
     """
     columns = [f"{name} AS {HEADER_NAMES[name]}" for name in SALE_VALUES]
-    accepted = judge_sales_lines(lines, separator).where("outcome = 'accepted'")
+    accepted = validate_sales_lines(lines, separator).where("outcome = 'accepted'")
     literal_query = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     text = "WITH file AS (SELECT * FROM {sales}) (\n" + literal_query + "\n)"
     return lines.sparkSession.sql(text, sales=accepted.selectExpr(*columns))

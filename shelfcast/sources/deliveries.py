@@ -1,7 +1,7 @@
 """Loading delivered CSV files, whose layout differs from file to file and whose lines may be bad.
 
 Deliveries are handled as a table of lines, `(line_id, file_name, line_text)`, in which a file's
-lowest `line_id` is its header. Only the headers are gathered per file; the lines are judged where
+lowest `line_id` is its header. Only the headers are gathered per file; the lines are validated where
 they lie, so one huge file is shared between tasks like any other data.
 """
 
@@ -17,7 +17,7 @@ from shelfcast.operators.ranking import number_runs
 from shelfcast.sources.schemas import DELIVERED_LINE, HEADER_NAMES, SALE_VALUES
 from shelfcast.sources.stored import Outputs, StoredTable
 
-JUDGED_LINE = (*DELIVERED_LINE, "is_header", "outcome")
+VALIDATED_LINE = (*DELIVERED_LINE, "is_header", "outcome")
 
 
 def file_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -71,7 +71,7 @@ def _text() -> Column:
     return F.nullif(csv_fields.without_carriage_return("line_text"), F.lit(""))
 
 
-def judge_sales_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
+def validate_sales_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
     """Add the eleven typed sales values, found by header name, and an `outcome` to every line.
 
     The outcome is the first that applies: ``header``, ``blank``, ``bad_header`` (the file lacks a
@@ -98,10 +98,10 @@ def judge_sales_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
         WHEN array_size(fields) != n_names THEN 'field_count'
         WHEN sale IS NOT NULL AND sale.overflow IS NULL THEN 'accepted'
         ELSE 'bad_value' END"""
-    return typed.withColumn("outcome", F.expr(outcome)).select(*JUDGED_LINE, "sale.*").drop("overflow")
+    return typed.withColumn("outcome", F.expr(outcome)).select(*VALIDATED_LINE, "sale.*").drop("overflow")
 
 
-def judge_client_lines(lines: DataFrame) -> DataFrame:
+def validate_client_lines(lines: DataFrame) -> DataFrame:
     """Add `client_id`, `client_name` and an `outcome` to every line of the client files.
 
     The outcome is the first that applies: ``header``, ``blank``, ``bad_quoting``, ``field_count``,
@@ -126,8 +126,8 @@ def judge_client_lines(lines: DataFrame) -> DataFrame:
         WHEN array_size(fields) != 2 THEN 'field_count'
         WHEN client_id IS NOT NULL OR missing_id THEN 'accepted'
         ELSE 'bad_value' END"""
-    judged = typed.withColumn("outcome", F.expr(outcome))
-    return judged.select(*JUDGED_LINE, "client_id", "client_name")
+    validated = typed.withColumn("outcome", F.expr(outcome))
+    return validated.select(*VALIDATED_LINE, "client_id", "client_name")
 
 
 class LoadedDeliveries:
@@ -141,11 +141,11 @@ class LoadedDeliveries:
     def __init__(
         self,
         table: StoredTable,
-        judge: Callable[[DataFrame], DataFrame],
+        validate: Callable[[DataFrame], DataFrame],
         partition_by: Sequence[str] = (),
     ):
         self._table = table
-        self._judge = judge
+        self._validate = validate
         self._partition_by = ["zone", *partition_by]
 
     def load(self, lines: DataFrame) -> None:
@@ -153,9 +153,9 @@ class LoadedDeliveries:
         if self._table.parts():
             loaded = self._zone("header").select("file_name")
             lines = lookup_join(lines, loaded, ["file_name"], "left_anti", spread_by="line_id")
-        judged = self._judge(lines)
-        values = [name for name in judged.columns if name not in JUDGED_LINE]
-        zoned = judged.selectExpr(
+        validated = self._validate(lines)
+        values = [name for name in validated.columns if name not in VALIDATED_LINE]
+        zoned = validated.selectExpr(
             "line_id",
             "file_name",
             *(f"if(outcome = 'accepted', {name}, NULL) AS {name}" for name in values),
@@ -181,9 +181,9 @@ class LoadedDeliveries:
 
 def sales_deliveries(outputs: Outputs) -> LoadedDeliveries:
     """The sales files loaded into an output folder, divided by week."""
-    return LoadedDeliveries(outputs.table("sales_deliveries"), judge_sales_lines, ["week"])
+    return LoadedDeliveries(outputs.table("sales_deliveries"), validate_sales_lines, ["week"])
 
 
 def client_deliveries(outputs: Outputs) -> LoadedDeliveries:
     """The client files loaded into an output folder."""
-    return LoadedDeliveries(outputs.table("client_deliveries"), judge_client_lines)
+    return LoadedDeliveries(outputs.table("client_deliveries"), validate_client_lines)

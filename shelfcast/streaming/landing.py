@@ -40,10 +40,10 @@ class FeedLanding(StreamJob):
         self.messages = self.outputs.table("feed_messages")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        """Append the new messages. A repeat has its original's `sent_at`, which narrows the search."""
+        """Append the messages that are not stored yet."""
         new = batch.dropDuplicates(["message_id"])
         if self.messages.parts():
-            seen = overlapping(self.messages.read(), batch, "sent_at").select("message_id")
+            seen = overlapping(self.messages.read(), batch, "message_id").select("message_id")
             new = new.join(seen, "message_id", "left_anti")
         self.messages.write(new, label=label)
 

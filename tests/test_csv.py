@@ -100,7 +100,7 @@ def test_rejected_sales_lines_are_quarantined_once_however_often_the_job_runs(
     assert_matches_sql(again, awkward_dir, statement("sales_csv_load"))
     rejected = f"""
         SELECT file_name, line_id, outcome AS reason, line_text
-        FROM ({statement("judged_sales_lines")}) JOIN sales_csv_lines USING (file_name, line_id)
+        FROM ({statement("validated_sales_lines")}) JOIN sales_csv_lines USING (file_name, line_id)
         WHERE outcome NOT IN ('accepted', 'blank')"""
     assert_matches_sql(sales_deliveries(Outputs(spark, tmp_path)).quarantine(), awkward_dir, rejected)
     assert list(tmp_path.glob("sales_deliveries/*/zone=accepted/week=3"))

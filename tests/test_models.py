@@ -160,7 +160,7 @@ def test_a_test_week_cannot_leak_into_its_predictions(spark, tmp_path):
     assert_same_rows(result, [(4, 20, 20, 900.0, 900.0)])
 
 
-def test_sample_and_full_history_are_judged_on_the_same_week(spark, small_dir):
+def test_sample_and_full_history_are_compared_on_the_same_week(spark, small_dir):
     rows = rows_of(backtests.sample_vs_full_fit(spark, small_dir, QUICK))
     sampled = f"row_id IN (SELECT row_id FROM ({statement('sample_reproducible')}))"
     expected = [
@@ -180,7 +180,7 @@ def test_a_single_week_leaves_nothing_to_learn_from(spark, tmp_path):
         backtests.early_stopped_fit(spark, data_dir)
 
 
-def test_model_and_staff_are_judged_on_the_same_rows(spark, awkward_dir):
+def test_model_and_staff_are_compared_on_the_same_rows(spark, awkward_dir):
     rows = backtests.model_vs_staff(spark, awkward_dir, QUICK).collect()
     expected = f"""
         WITH dated AS {DATED_SALES}
