@@ -4,8 +4,10 @@ Intermediate results go under the folder named by ``spark.checkpoint.dir``. Ever
 reach it, so losing an executor never loses them.
 """
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -27,18 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """Make a new, empty folder in the shared folder. It is removed when the application ends.
+
+    Unless it is `lasting`, an enclosing `scratch_scope` removes it sooner.
+    """
     folder = f"{shared_folder(spark)}/shelfcast-{uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    if (scoped := _scoped_folders.get()) is not None:
+    if not lasting and (scoped := _scoped_folders.get()) is not None:
         scoped.append(folder)
     return folder
 
@@ -67,12 +73,24 @@ def materialize(df: DataFrame) -> DataFrame:
     Besides cutting the lineage, this gives Spark the true size of the result and lets later steps
     read only the columns they need, neither of which `DataFrame.checkpoint` does.
     """
-    spark = df.sparkSession
+    return materialize_result(df.sparkSession, lambda: df)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and free the scratch tables that it made on the way."""
     path = f"{scratch_folder(spark)}/table"
-    df.write.parquet(path)
+    with scratch_scope(spark):
+        df = build()
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and host that Spark would assume for it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     file_system, path = _locate(spark, location)
@@ -95,11 +113,16 @@ def describe_location(spark: SparkSession, location: str) -> str:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new text file. Fails if one exists already."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small new file. Fails if one exists already."""
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
