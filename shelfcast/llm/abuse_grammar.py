@@ -42,7 +42,7 @@ TOKEN = re.compile(rf'{WORD.pattern}|["“”„«»,:.!?;]')
 THREAT_WEIGHT = 5.0
 UNINTENDED, PILED_UP, TARGETED, NEGATED, REPORTED = 0.2, 1.2, 1.6, 0.05, 0.15
 
-# For how many further words a word of intent, a target or a negation stays in force.
+# For how many further words a target or a negation stays in force.
 REACH = 4
 
 
@@ -52,13 +52,13 @@ def _insult(after_insult: bool, role: int) -> tuple[bool, int, float]:
     return False, role, 1.0
 
 
-def _threat(state: tuple[int, int], role: int) -> tuple[tuple[int, int], int, float]:
-    """A verb of harm with a person as its object; in full only after a word of intent."""
-    intent, harm = state
+def _threat(state: tuple[bool, int], role: int) -> tuple[tuple[bool, int], int, float]:
+    """A verb of harm with a person as its object; in full only in a clause that states an intent."""
+    intended, harm = state
     if role == Role.TARGET and harm:
-        return (0, 0), Role.MATCH, THREAT_WEIGHT * (1.0 if intent else UNINTENDED)
-    intent = REACH if role == Role.HARM and intent else _countdown(intent, role, Role.INTENT, REACH)
-    return (intent, _countdown(harm, role, Role.HARM, 2)), role, 1.0
+        return (intended, 0), Role.MATCH, THREAT_WEIGHT * (1.0 if intended else UNINTENDED)
+    intended = role == Role.INTENT or (intended and role not in CLAUSE_ENDS)
+    return (intended, _countdown(harm, role, Role.HARM, 2)), role, 1.0
 
 
 def _target(in_force: int, role: int) -> tuple[int, int, float]:
