@@ -14,7 +14,7 @@ import numpy as np
 from shelfcast.llm.learning import Binning, Tree, logistic_residuals, sigmoid
 
 FEATURE_BINS = 128
-PAIR_BINS = 16
+PAIR_BINS = 32
 TREE_DEPTH = 2
 
 
