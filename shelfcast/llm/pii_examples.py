@@ -63,6 +63,7 @@ HARMLESS_FORMS = (
     "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%",
 )
 
+SEPARATORS = (" ", " ", " ", ". ", ", ", "\n")
 LINKS = (" ", ": ", " is ", " number ", "=", ' = "', " me on ")
 ASSIGNMENTS = (": ", "=", ' = "', '="')
 
@@ -81,24 +82,24 @@ def annotated_examples(spark: SparkSession, n_passages: int = 6000, seed: int =
 
 
 def made_up_passage(draw: random.Random) -> tuple[str, list[Span]]:
-    """One to three values among random words, now and then right after each other."""
-    text, spans = "", []
-    for _ in range(draw.randint(1, 3)):
-        text += _fill("~ " * draw.choice((0, 1, 3, 5, 8)), draw)
-        kind, lead, value = _item(draw)
+    """One to three values among random words, or now and then a row of values side by side."""
+    text, spans, is_row = "", [], draw.random() < 0.15
+    for _ in range(6 if is_row else draw.randint(1, 3)):
+        text += "" if is_row and text else _fill("~ " * draw.choice((0, 1, 3, 5, 8)), draw)
+        kind, lead, value = _item(draw, is_row)
         if kind:
             spans.append(Span(kind, len(text + lead), len(text + lead + value)))
-        text += lead + value + '"' * lead.count('"') + draw.choice((" ", " ", " ", ". ", ", ", "\n"))
+        text += lead + value + '"' * lead.count('"') + (" " if is_row else draw.choice(SEPARATORS))
     return text + _fill("~ " * draw.randint(0, 4), draw), spans
 
 
-def _item(draw: random.Random) -> tuple[str | None, str, str]:
+def _item(draw: random.Random, in_row: bool) -> tuple[str | None, str, str]:
     """A kind, or None for a harmless value; the words that lead up to the value; and the value."""
     kind, case = draw.choice(list(TELLING_FORMS)), draw.random()
     harmless_cue = draw.choice(HARMLESS_CUES.split())
     harmless_lead = draw.choice(("", harmless_cue + draw.choice(LINKS)))
-    if case < 0.35:
-        lead = draw.choice(("", "", draw.choice(CUES[kind].split()) + draw.choice(LINKS)))
+    if case < (0.7 if in_row else 0.35):
+        lead = draw.choice(CUES[kind].split()) + draw.choice(LINKS) if case < 0.1 else ""
         return kind, lead, _with_check_digits(kind, _fill(draw.choice(TELLING_FORMS[kind]), draw))
     if case < 0.6:
         return None, harmless_lead, _fill(draw.choice(HARMLESS_FORMS), draw)

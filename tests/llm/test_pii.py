@@ -74,6 +74,7 @@ def test_unseen_passages_are_redacted_precisely_and_nearly_in_full(detector):
         ("set password=9fe87309f41074dfa9 first", "set password=[SECRET] first"),
         ("see commit 9fe87309f41074dfa9 first", None),
         ("from 10.0.0.7 4242424242424242 again", "from [IP] [CARD] again"),
+        ("then, 4242424242424242 4012888888881881 again", "then, [CARD] [CARD] again"),
         ("SPDX-License-Identifier: Apache-2.0", None),
         ("Licensed under CC BY-NC 4.0.", None),
     ],
