@@ -6,12 +6,13 @@ therefore read once, and the hundreds of passes that boosting makes go over the
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cells import CellTotals, cell_mean, cell_totals, labelled
@@ -20,25 +21,26 @@ from shelfcast.workspace import materialize
 
 MLLIB_MAX_DEPTH = 30
 
-# Trees beyond this depth are too large to send along with every task while they grow.
+# Trees beyond this depth are too large to send along with every task. Tasks carry all the trees since
+# the last checkpoint, so with such trees one is taken every second round.
 LARGE_TREE_DEPTH = 12
+CHECKPOINT_INTERVAL = 5
+
+# The numerical tolerance: a gain below this share of the label's variance counts as none.
+GAIN_TOLERANCE = 1e-9
+
+POINT_COLUMNS = {"featuresCol": "_vector", "labelCol": "_label", "weightCol": "_weight"}
+
+WeightedTree = tuple[DecisionTreeRegressionModel, float]
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit. A `max_depth` above MLlib's limit of 30 is run as 30.
-
-    A leaf holds at least `min_leaf_share` of the rows. That bounds the number of leaves, and so
-    the size of the model that every executor receives, however long the history is. A split must
-    lower its node's variance by at least `min_gain_share` of the label's variance.
-    """
+    """The settings of a fit. A `max_depth` above MLlib's limit of 30 is run as 30."""
 
     max_depth: int
     n_rounds: int
     learning_rate: float = 0.3
-    max_bins: int = 512
-    min_leaf_share: float = 0.0
-    min_gain_share: float = 1e-9
     seed: int = 42
 
     def per_tree(self) -> "Boosting":
@@ -54,16 +56,20 @@ class Examples:
     totals: CellTotals
 
     @classmethod
-    def of(cls, cells: DataFrame, rare: Column | None = None) -> "Examples":
-        """Store the labelled ones among `cells`. A `rare` cell may be a leaf however small it is."""
-        flagged = labelled(cells).withColumn("rare", F.lit(False) if rare is None else rare)
-        stored = materialize(flagged.select("features", "n_known", "total", "spread", "rare"))
+    def of(cls, cells: DataFrame) -> "Examples":
+        """Store the labelled ones among `cells`."""
+        stored = materialize(labelled(cells).select("features", "n_known", "total", "spread"))
         return cls(stored, cell_totals(stored))
 
-    def points(self, leaf_rows: int = 0) -> DataFrame:
-        """The cells as MLlib's weighted points. A rare cell weighs at least `leaf_rows`."""
+    def value_counts(self) -> list[int]:
+        """The number of distinct values of each feature."""
+        features = self.cells.select("features.*")
+        return list(features.select(*map(F.count_distinct, features.columns)).first())
+
+    def points(self) -> DataFrame:
+        """The cells as MLlib's weighted points."""
         n_tasks = tasks_for_iterating(self.cells.sparkSession, self.totals.n_cells)
-        weight = F.expr(f"if(rare, greatest(n_known, {leaf_rows}), n_known) AS _weight")
+        weight = F.col("n_known").alias("_weight")
         # MLlib pairs points with their checkpointed residuals by position. Sorting makes sure that a
         # partition recomputed after the loss of an executor comes back in the same order.
         spread = self.cells.repartition(n_tasks, "features")
@@ -80,28 +86,22 @@ class TreeModel:
     @classmethod
     def fit(cls, examples: Examples, settings: Boosting) -> "TreeModel":
         """Fit the ensemble. MLlib's first tree fits the labels in full; the rest are shrunk."""
-        totals, large = examples.totals, settings.max_depth > LARGE_TREE_DEPTH
-        if not totals.n_rows:
-            raise ValueError("There are no labelled rows to learn from")
-        leaf_rows = settings.min_leaf_share * totals.n_rows
-        points = examples.points(math.ceil(leaf_rows))
-        total_weight = points.select(F.sum("_weight")).first()[0] if leaf_rows > 1 else totals.n_rows
-        estimator = GBTRegressor(
-            featuresCol="_vector",
-            labelCol="_label",
-            weightCol="_weight",
-            maxDepth=settings.per_tree().max_depth,
-            maxIter=settings.n_rounds,
-            # MLlib fits each tree to twice the residual, so half the step gives the learning rate.
-            stepSize=settings.learning_rate / 2,
-            maxBins=settings.max_bins,
-            minWeightFractionPerNode=leaf_rows / total_weight,
-            minInfoGain=settings.min_gain_share * totals.tss / totals.n_rows,
-            cacheNodeIds=large,
-            checkpointInterval=2 if large else 5,
-            seed=settings.seed,
-        )
-        return cls(estimator.fit(points))
+        # MLlib fits each tree to twice the residual, so half the step gives the learning rate.
+        schedule = {"maxIter": settings.n_rounds, "stepSize": settings.learning_rate / 2}
+        return cls(GBTRegressor(**_tree_options(examples, settings), **schedule).fit(examples.points()))
+
+    @classmethod
+    def of_trees(cls, weighted_trees: Sequence[WeightedTree]) -> "TreeModel":
+        """The ensemble of these trees. MLlib offers this only in its Scala API."""
+        gateway = SparkContext.getOrCreate()._gateway
+        regression = gateway.jvm.org.apache.spark.ml.regression
+        trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(weighted_trees))
+        weights = gateway.new_array(gateway.jvm.double, len(weighted_trees))
+        for place, (tree, weight) in enumerate(weighted_trees):
+            trees[place], weights[place] = tree._java_obj, weight
+        ensemble = regression.GBTRegressionModel(GBTRegressor().uid, trees, weights, trees[0].numFeatures())
+        model = GBTRegressionModel(ensemble)
+        return cls(model.copy({model.getParam(name): column for name, column in POINT_COLUMNS.items()}))
 
     @classmethod
     def load(cls, path: str) -> "TreeModel":
@@ -113,17 +113,10 @@ class TreeModel:
         self.ensemble.save(path)
 
     def first_rounds(self, n_rounds: int) -> "TreeModel":
-        """The ensemble of the first `n_rounds` trees. MLlib offers this only in its Scala API."""
+        """The ensemble of the first `n_rounds` trees."""
         if n_rounds >= self.ensemble.getNumTrees:
             return self
-        whole = self.ensemble._java_obj
-        java = SparkContext.getOrCreate()._jvm
-        trees, weights = whole.trees()[:n_rounds], whole.treeWeights()[:n_rounds]
-        model_class = java.org.apache.spark.ml.regression.GBTRegressionModel
-        shortened = GBTRegressionModel(model_class(whole.uid(), trees, weights, whole.numFeatures()))
-        for param, value in self.ensemble.extractParamMap().items():
-            shortened.set(shortened.getParam(param.name), value)
-        return TreeModel(shortened.copy())
+        return self.of_trees(list(zip(self.ensemble.trees, self.ensemble.treeWeights, strict=True))[:n_rounds])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the `features` of rows or cells by their `prediction`."""
@@ -140,5 +133,39 @@ class TreeModel:
         return self.ensemble.featureImportances.toArray().tolist()
 
 
+def grow_trees(examples: Examples, settings: Boosting) -> Iterator[WeightedTree]:
+    """Fit the trees of `TreeModel.fit` one at a time, each only when it is asked for.
+
+    MLlib's own boosting can be neither paused nor resumed, so here each of its single trees is
+    fitted to the residuals of those before.
+    """
+    estimator, points = DecisionTreeRegressor(**_tree_options(examples, settings)), examples.points()
+    for done in range(settings.n_rounds):
+        if done % CHECKPOINT_INTERVAL == 0:
+            points = points.checkpoint()
+        tree, weight = estimator.fit(points), settings.learning_rate if done else 1.0
+        yield tree, weight
+        residual = F.col("_label") - weight * F.col("prediction")
+        points = tree.transform(points).select("_vector", residual.alias("_label"), "_weight")
+
+
+def _tree_options(examples: Examples, settings: Boosting) -> dict[str, object]:
+    totals, large = examples.totals, settings.max_depth > LARGE_TREE_DEPTH
+    if not totals.n_rows:
+        raise ValueError("There are no labelled rows to learn from")
+    # Every value gets a bin of its own. MLlib looks for the values in a sample of maxBins² points,
+    # which must be all the cells; a feature with fewer values does not pay for the spare bins.
+    n_bins = max(*examples.value_counts(), math.isqrt(totals.n_cells)) + 1
+    return {
+        **POINT_COLUMNS,
+        "maxDepth": settings.per_tree().max_depth,
+        "maxBins": n_bins,
+        "minInfoGain": GAIN_TOLERANCE * totals.tss / totals.n_rows,
+        "cacheNodeIds": large,
+        "checkpointInterval": 2 if large else CHECKPOINT_INTERVAL,
+        "seed": settings.seed,
+    }
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector(F.expr("array(features.*)::array<double>")))

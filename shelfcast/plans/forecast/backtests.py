@@ -6,11 +6,12 @@ test week can reach its predictions.
 
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.boosting import Boosting, Examples
+from shelfcast.operators.boosting import Boosting, Examples, TreeModel, grow_trees
 from shelfcast.operators.cells import squared_error
 from shelfcast.operators.metrics import rmse
 from shelfcast.plans.forecast.estimates import estimated_sales
@@ -18,6 +19,7 @@ from shelfcast.plans.forecast.model import (
     FORECASTING,
     MEDIUM,
     MODEL_FOLDER,
+    DemandModel,
     TrainingSet,
     error_log,
     history_cells,
@@ -150,23 +152,24 @@ def early_stopped_fit(
 ) -> DataFrame:
     """Boost only while the error on the latest week still falls, and save the model at its best.
 
-    MLlib can neither wait out idle rounds nor resume a fit. So a short fit is tried first, and the
-    full budget of `settings` is spent only if the error has not settled by its end.
+    Trees are added up to the earliest point at which patience could run out, and the error is then
+    looked at again. So each tree is fitted once, and none after the stop.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     history = DatedHistory.of(inputs.sales, Lookups.build(inputs))
     week = history.latest_test_week()
     training = history.training_before(week)
     held_out = Examples.of(training.space.describe(history.of_week(week), training.features))
-    for budget in sorted({min(3 * patience, settings.n_rounds), settings.n_rounds}):
-        model = training.fit(replace(settings, n_rounds=budget))
-        errors = model.trees.rss_by_round(held_out)
+    growing, trees, stop = grow_trees(training.examples, settings), [], min(1 + patience, settings.n_rounds)
+    while len(trees) < stop:
+        trees += islice(growing, stop - len(trees))
+        errors = TreeModel.of_trees(trees).rss_by_round(held_out)
         best = best_round(errors, patience)
-        if best + patience <= budget:
-            break
-    stop, test = min(best + patience, settings.n_rounds), held_out.totals
-    outputs.publish("holdout_errors", error_log(spark, test, errors[:stop], "holdout_rmse"))
-    model.first_rounds(best).save(spark, outputs.path(MODEL_FOLDER))
+        stop = min(best + patience, settings.n_rounds)
+    test, best_trees = held_out.totals, TreeModel.of_trees(trees[:best])
+    outputs.publish("holdout_errors", error_log(spark, test, errors, "holdout_rmse"))
+    model = DemandModel(training.space, training.features, replace(settings, n_rounds=best), best_trees)
+    model.save(spark, outputs.path(MODEL_FOLDER))
     baseline_rss = test.tss + test.n_rows * (test.mean - training.totals.mean) ** 2
     return small_table(
         spark,

@@ -1,5 +1,6 @@
 -- The error, on the latest week, of the finest group mean that the earlier weeks offer.
-WITH known AS (SELECT * FROM weekly_sales WHERE demand IS NOT NULL),
+-- uses: enriched_sales
+WITH known AS (SELECT * FROM enriched_sales WHERE demand IS NOT NULL),
 earlier AS (SELECT * FROM known WHERE week < (SELECT max(week) FROM known)),
 scored AS (
     SELECT week, demand,

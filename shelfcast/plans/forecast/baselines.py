@@ -8,6 +8,7 @@ from shelfcast.operators.effects import fit_additive_effects
 from shelfcast.operators.joins import match_join
 from shelfcast.operators.metrics import rmse
 from shelfcast.operators.ranking import category_share
+from shelfcast.plans.prepare.dimensions import Lookups
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.stored import Outputs
 
@@ -37,8 +38,11 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the latest week from the means of earlier weeks, and give the error per basis.
 
     `rmsle` compares log(1 + units), with negative units as zero, so a few huge sales cannot rule it.
+    The rows are those of `holdout_backtest`: a product or depot that is listed twice counts twice.
     """
-    sales = Inputs(spark, data_dir).sales.where("demand IS NOT NULL")
+    inputs = Inputs(spark, data_dir)
+    labelled = inputs.sales.where("demand IS NOT NULL")
+    sales = Lookups.build(inputs).add_product_and_state(labelled).select(*labelled.columns)
     latest = sales.select(F.max("week")).first()[0]
     tested, earlier = sales.where(F.col("week") == latest), sales.where(F.col("week") < latest)
     scored = baseline_forecast(tested, earlier, row_key="row_id").withColumns(

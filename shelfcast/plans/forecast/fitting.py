@@ -9,7 +9,6 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators.boosting import Boosting
 from shelfcast.operators.cells import cell_totals, merge_cells
@@ -27,7 +26,7 @@ from shelfcast.plans.forecast.model import (
     publish_fit,
 )
 from shelfcast.plans.prepare.dimensions import enrich_sales
-from shelfcast.plans.prepare.features import ATTRIBUTES, HISTORY_FEATURES, fit_weight_means, impute
+from shelfcast.plans.prepare.features import ATTRIBUTES, fit_weight_means, impute
 from shelfcast.session import run_together, small_table
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.stored import Outputs
@@ -121,9 +120,7 @@ def training_log(
 def feature_importance(spark: SparkSession, data_dir: str, settings: Boosting = MEDIUM) -> DataFrame:
     """Rank the seven features by their share of the error that the model's splits remove."""
     training = _whole_history(spark, data_dir)
-    features = training.examples.cells.select("features.*")
-    counted = features.select(*(F.count_distinct(name) for name in HISTORY_FEATURES))
-    model, n_values = run_together(spark, [partial(training.fit, settings), counted.first])
+    model, n_values = run_together(spark, [partial(training.fit, settings), training.examples.value_counts])
     rows = zip(ATTRIBUTES, n_values, model.trees.importances(), strict=True)
     shares = small_table(spark, rows, "feature string, n_values bigint, importance double")
     return shares.withColumn("rank_no", category_position(largest_first("importance", "feature")))

@@ -3,11 +3,9 @@
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators.boosting import Boosting, Examples, TreeModel
 from shelfcast.operators.cells import CellTotals, fold_rows
-from shelfcast.operators.joins import lookup_join
 from shelfcast.plans.prepare.features import (
     ATTRIBUTES,
     FORECAST_FEATURES,
@@ -20,19 +18,11 @@ from shelfcast.workspace import materialize
 
 SHALLOW = Boosting(max_depth=2, n_rounds=50)
 MEDIUM = Boosting(max_depth=4, n_rounds=50)
+DEEP = Boosting(max_depth=32, n_rounds=50)
+DEEPEST = Boosting(max_depth=128, n_rounds=200)
 
-# Deep trees tell products apart by combining coarse cuts, and pay for every bin at every node. The
-# first one leaves almost no error; the gain threshold keeps later ones from growing for that rest.
-DEEP = Boosting(max_depth=32, n_rounds=50, max_bins=40, min_leaf_share=5e-7, min_gain_share=2e-5)
-DEEPEST = replace(DEEP, max_depth=128, n_rounds=200)
-
-# For weeks not yet seen. Each level of each tree is a pass over the cells, and for the same number
-# of passes a few deeper trees did better on held-out weeks than many shallow ones.
-FORECASTING = Boosting(max_depth=10, n_rounds=6, learning_rate=0.7, max_bins=128, min_leaf_share=1e-4)
-
-# In a long history, the leaf minimum would blend the sales of a week this small (the undated ones,
-# say) into its neighbours' leaves, and the model would no longer describe that week.
-SMALL_WEEK_ROWS = 100_000
+# For weeks not yet seen. Chosen by the error on week 7, so that the backtests' weeks stay unseen.
+FORECASTING = Boosting(max_depth=10, n_rounds=6, learning_rate=0.7)
 
 MODEL_FOLDER = "demand_model"
 
@@ -102,10 +92,7 @@ class TrainingSet:
     def for_history(cls, cells: DataFrame, space: FeatureSpace | None = None) -> "TrainingSet":
         """Prepare `history_cells` for describing them; `space` is fitted on them unless given."""
         space = space or FeatureSpace.fit_cells(cells).save(Outputs(cells.sparkSession))
-        weeks = cells.groupBy("week").agg(F.sum("n_known").alias("week_rows"))
-        described = space.describe(lookup_join(cells, weeks, ["week"]), HISTORY_FEATURES)
-        examples = Examples.of(described, rare=F.col("week_rows") < SMALL_WEEK_ROWS)
-        return cls(space, HISTORY_FEATURES, examples)
+        return cls(space, HISTORY_FEATURES, Examples.of(space.describe(cells, HISTORY_FEATURES)))
 
     @classmethod
     def for_forecasts(cls, cells: DataFrame) -> "TrainingSet":

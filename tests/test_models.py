@@ -5,16 +5,17 @@ import random
 import shutil
 from collections import defaultdict
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
-from shelfcast.operators.boosting import Boosting, Examples, TreeModel
+from shelfcast.operators.boosting import Boosting, Examples, TreeModel, grow_trees
 from shelfcast.operators.cells import fold_rows
-from shelfcast.plans.forecast import backtests, fitting, horizon
-from shelfcast.plans.forecast.model import DEEP, MODEL_FOLDER, DemandModel
+from shelfcast.plans.forecast import backtests, baselines, fitting, horizon
+from shelfcast.plans.forecast.model import DEEP, FORECASTING, MODEL_FOLDER, DemandModel
 from shelfcast.plans.prepare.dimensions import enrich_sales
 from shelfcast.session import small_table
 from shelfcast.sources.inputs import Inputs
@@ -81,16 +82,44 @@ def test_a_later_tree_moves_by_the_learning_rate(spark):
     assert_same_rows(model.predict(df), expected)
 
 
-def test_the_leaf_share_bounds_the_size_of_a_tree(examples):
-    model = TreeModel.fit(examples, Boosting(max_depth=32, n_rounds=1, min_leaf_share=0.2))
-    n_leaves = (model.ensemble.totalNumNodes + 1) // 2
-    assert 2 <= n_leaves <= 5
+def cell_examples(spark, cells):
+    """Examples from cells given as a feature, a number of rows and their mean label."""
+    table = small_table(spark, cells, "a int, n_known bigint, mean double")
+    return Examples.of(table.selectExpr("struct(a) features", "n_known", "mean * n_known total", "0D spread"))
 
 
-def test_a_week_too_small_to_fill_a_leaf_is_still_described(spark, tmp_path):
+@pytest.mark.parametrize("preset", [DEEP, FORECASTING], ids=["deep", "forecasting"])
+@pytest.mark.parametrize("n_rows", [1_900_000, 600_000_000])
+def test_a_rare_cell_is_predicted_alike_in_a_history_of_any_length(spark, preset, n_rows):
+    examples = cell_examples(spark, [(1, n_rows // 2, 5.0), (2, 1, 5000.0), (3, n_rows // 2, 6.0)])
+    model = TreeModel.fit(examples, replace(preset, n_rounds=1))
+    assert_same_rows(model.predict(examples.cells).select("prediction"), [(5.0,), (6.0,), (5000.0,)])
+
+
+def test_every_value_of_a_feature_can_be_told_from_its_neighbours(spark):
+    examples = cell_examples(spark, [(a, 1, float(a == 617)) for a in range(1500)])
+    assert TreeModel.fit(examples, Boosting(2, 1)).rss_by_round(examples) == [0]
+
+
+def test_later_trees_of_the_deep_model_split_and_lower_the_error(spark):
+    # Labels that alternate along the only feature make a tree peel off one cell per level.
+    examples = cell_examples(spark, [(a, 1, a % 2) for a in range(40)])
+    model = TreeModel.fit(examples, replace(DEEP, n_rounds=3))
+    first, second, third = model.rss_by_round(examples)
+    assert all(tree.numNodes > 1 for tree in model.ensemble.trees)
+    assert first > second > third
+
+
+def test_trees_grown_one_at_a_time_equal_those_of_one_fit(examples):
+    settings = Boosting(max_depth=2, n_rounds=12)
+    grown = TreeModel.of_trees(list(grow_trees(examples, settings)))
+    assert grown.rss_by_round(examples) == pytest.approx(TreeModel.fit(examples, settings).rss_by_round(examples))
+
+
+def test_a_week_with_a_single_sale_is_still_described(spark, tmp_path):
     sales = [*(sale(row) for row in range(99)), sale(99, week=None, demand=50)]
     data_dir = write_tables(tmp_path, **AWKWARD_TABLES | {"weekly_sales": sales})
-    scored = fitting.demand_model_fit(spark, data_dir, settings=Boosting(4, 1, min_leaf_share=0.1))
+    scored = fitting.demand_model_fit(spark, data_dir, settings=Boosting(4, 1))
     assert_same_rows(scored.select("week", "prediction").distinct(), [(3, 5.0), (None, 50.0)])
 
 
@@ -160,6 +189,12 @@ def test_a_test_week_cannot_leak_into_its_predictions(spark, tmp_path):
     assert_same_rows(result, [(4, 20, 20, 900.0, 900.0)])
 
 
+def test_the_baseline_is_tested_on_the_same_rows_as_the_model(spark, awkward_dir):
+    [trial] = backtests.holdout_backtest(spark, awkward_dir, 1, QUICK).collect()
+    by_week = baselines.baseline_backtest(spark, awkward_dir).groupBy("test_week").sum("n_rows")
+    assert_same_rows(by_week, [(trial.test_week, trial.n_test)])
+
+
 def test_sample_and_full_history_are_compared_on_the_same_week(spark, small_dir):
     rows = rows_of(backtests.sample_vs_full_fit(spark, small_dir, QUICK))
     sampled = f"row_id IN (SELECT row_id FROM ({statement('sample_reproducible')}))"
@@ -201,7 +236,9 @@ def test_the_best_round_is_the_lowest_before_patience_runs_out(errors, best):
 
 
 def test_early_stopping_saves_the_model_as_of_its_best_round(spark, awkward_dir, tmp_path):
-    result = backtests.early_stopped_fit(spark, awkward_dir, tmp_path, 2, Boosting(4, 12)).first()
+    with patch.object(DecisionTreeRegressor, "fit", autospec=True, side_effect=DecisionTreeRegressor.fit) as fit:
+        result = backtests.early_stopped_fit(spark, awkward_dir, tmp_path, 2, Boosting(4, 12)).first()
+    assert fit.call_count == result.stop_round < 12
     assert_same_rows([result[:3]], [baseline_trial(awkward_dir, 10)])
     assert result.stop_round == result.best_round + 2
 
