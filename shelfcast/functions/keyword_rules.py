@@ -29,13 +29,15 @@ def apply_rules(column: str, rules: Sequence[KeywordRule], fallback: str) -> Col
     one flat CASE however long the chain is.
     """
     result = F.when(F.isnull(column), F.col(column))
+    doubtful = [place for place, rule in enumerate(rules) if not rule.counts_as_known]
     for place, rule in enumerate(rules):
         later = rules[place + 1 :]
-        label = F.lit(_final_label(rule.label, later))
-        if not rule.counts_as_known:
+        if [place] == doubtful[:1]:
+            # One test serves all the rules that do not count as known.
+            matching = [word for other in doubtful for word in rules[other].keywords]
             vouching = [word for other in later if other.counts_as_known for word in other.keywords]
-            label = F.when(contains_any(column, vouching), label).otherwise(fallback)
-        result = result.when(contains_any(column, rule.keywords), label)
+            result = result.when(contains_any(column, matching) & ~contains_any(column, vouching), fallback)
+        result = result.when(contains_any(column, rule.keywords), _final_label(rule.label, later))
     return result.otherwise(fallback)
 
 

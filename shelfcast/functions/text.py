@@ -35,3 +35,15 @@ def distinct_words(text: Column) -> Column:
 def number_in(text: Column, pattern: str) -> Column:
     """The first group of the pattern's first match as a double; null if there is no number."""
     return F.regexp_extract(text, pattern, 1).try_cast("double")
+
+
+def patterns_in(text: Column, patterns: Sequence[str]) -> Column:
+    """The array of those regular expressions that match anywhere in `text`, each once."""
+    matched = (F.when(text.rlike(pattern), pattern) for pattern in dict.fromkeys(patterns))
+    return F.array_compact(F.array(*matched).cast("array<string>"))
+
+
+def natural_order(text: str) -> Column:
+    """A sort key for the named column in which runs of digits count as numbers: day9 before day10."""
+    padded = F.regexp_replace(text, "[0-9]+", "0" * 20 + "$0")
+    return F.struct(F.regexp_replace(padded, "0*([0-9]{20,})", "$1"), text)

@@ -2,12 +2,13 @@
 
 Many of those clients have only a placeholder for a name, so they are first grouped by how they buy.
 Their names are then searched for words that give a group away, which could become new keywords.
+A word is kept only if it also holds on other clients, matched as a rule would match it.
 """
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.client_types import CATCH_ALL_TYPES
@@ -39,7 +40,17 @@ DEVIATIONS_PER_UNIT = 5
 MIN_KEYWORD_CLIENTS = 5
 MIN_KEYWORD_PRECISION = 0.5
 MIN_KEYWORD_Z_SCORE = 5.0
-KEYWORDS_PER_TYPE = 10
+
+# The third of the clients that proposes no keywords, and on which they are measured.
+HELD_OUT = "pmod(xxhash64(client_id), 3) = 0"
+
+# What a type is called whose habit lies below, near or above that of the median vague client.
+HABIT_WORDS = {
+    "mean_demand": ("small drops", "medium drops", "large drops"),
+    "sales_per_week": ("seldom", "regular", "frequent"),
+    "return_pct": ("few returns", "usual returns", "many returns"),
+}
+NOTABLE_RATIO = 1.25
 
 
 def buying_habits(sales: DataFrame) -> DataFrame:
@@ -113,9 +124,12 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
         .groupBy("segment")
         .agg(F.expr("max_by(client_type, struct(`count`, client_type)) AS resembles"))
     )
-    idle = F.col("segment") == NO_SALES_SEGMENT
-    number = category_position([idle, *largest_first("n_clients", "segment")])
-    name = F.when(idle, "NO SALES").otherwise(F.format_string("SEGMENT %d", number))
+    usual = segmented.where("vague").select(*(F.percentile_approx(h, 0.5) for h in HABIT_WORDS)).first()
+    habits = map(_habit_word, HABIT_WORDS, usual)
+    described = F.concat_ws(", ", F.expr("'channel ' || main_channel"), *habits)
+    name = F.when(F.col("segment") == NO_SALES_SEGMENT, "no sales").otherwise(described)
+    namesake_no = F.row_number().over(Window.partitionBy(name).orderBy(*largest_first("n_clients", "segment")))
+    name = F.when(namesake_no == 1, name).otherwise(F.format_string("%s (%d)", name, namesake_no))
     return profiles.join(nearest, "segment", "left").select(
         "segment",
         name.alias("proposed_type"),
@@ -127,9 +141,15 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
     )
 
 
-def telling_words(segmented: DataFrame, segments: DataFrame) -> DataFrame:
-    """The best keywords of each segment, with the clients they would catch and their precision."""
-    words = segmented.where("vague").select(
+def _habit_word(habit: str, usual: float | None) -> Column:
+    low, ordinary, high = HABIT_WORDS[habit]
+    ratio = (1 + F.col(habit)) / (1 + max(usual or 0, 0))
+    return F.when(ratio < 1 / NOTABLE_RATIO, low).when(ratio > NOTABLE_RATIO, high).otherwise(ordinary)
+
+
+def telling_words(clients: DataFrame, segments: DataFrame) -> DataFrame:
+    """All the words that mark a segment among these clients, as its `keyword`s."""
+    words = clients.select(
         "segment", F.explode(distinct_words(F.col("client_name"))).alias("keyword")
     )
     counts = (
@@ -150,9 +170,30 @@ def telling_words(segmented: DataFrame, segments: DataFrame) -> DataFrame:
         & (F.col("keyword_precision") > MIN_KEYWORD_PRECISION)
         & (F.col("z") >= MIN_KEYWORD_Z_SCORE)
     )
-    keyword_no = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("z"), "keyword"))
-    best = telling.withColumn("keyword_no", keyword_no).where(F.col("keyword_no") <= KEYWORDS_PER_TYPE)
-    return best.select("segment", "keyword_no", "keyword", "keyword_clients", "keyword_precision")
+    return telling.select("segment", "keyword")
+
+
+def proven_keywords(keywords: DataFrame, clients: DataFrame) -> DataFrame:
+    """The keywords that mark their segment among these clients too, ranked by the clients they catch.
+
+    A rule also matches within words, so a keyword is measured as a substring. Each name is cut into
+    its substrings of the keywords' lengths, which makes the search an ordinary join.
+    """
+    lengths = F.lit(keywords.select(F.collect_set(F.length("keyword"))).first()[0]).cast("array<int>")
+    words = distinct_words(F.col("client_name"))
+    substrings = """explode(array_distinct(flatten(transform(words, word -> flatten(transform(
+        filter(lengths, n -> n <= length(word)),
+        n -> transform(sequence(1, length(word) - n + 1), at -> substr(word, at, n)))))))) AS keyword"""
+    names = clients.groupBy("segment", "client_name").count().withColumns({"words": words, "lengths": lengths})
+    parts = names.selectExpr("segment AS found_in", "client_name", "`count`", substrings)
+    caught = lookup_join(parts, keywords, ["keyword"], "inner", spread_by="client_name")
+    measured = caught.groupBy("segment", "keyword").agg(
+        F.expr("sum(if(found_in = segment, `count`, 0)) AS keyword_clients"),
+        F.expr("sum(if(found_in = segment, `count`, 0)) / sum(`count`) AS keyword_precision"),
+    )
+    keyword_no = category_position(largest_first("keyword_clients", "keyword"), ["segment"])
+    proven = measured.where(F.col("keyword_precision") > MIN_KEYWORD_PRECISION)
+    return proven.select(keyword_no.alias("keyword_no"), "*")
 
 
 def draft_rules(proposals: DataFrame) -> DataFrame:
@@ -172,18 +213,23 @@ def client_type_discovery(
     """Break up the catch-all client types by buying habits, and propose keywords for the parts.
 
     Returns one row per proposed type and keyword, with a null keyword for a type that no word gives
-    away. Habits are those of the type's median client. Each vague client's proposed type and a draft
-    rule table are stored as well.
+    away. Types are named after the habits of their median client, and a keyword's figures are those
+    on the held-out clients. Each vague client's proposed type and a draft rule table are stored too.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     clients = build_clients(inputs.client_list)
     segmented = segment_clients(clients, buying_habits(inputs.sales), n_segments)
     segments = materialize(describe_segments(segmented))
-    with_keywords = segments.join(telling_words(segmented, segments), "segment", "left")
+    vague = segmented.where("vague")
+    # Each rule sees the label left by the one before, so a keyword within a label would undo that rule.
+    labels = F.lit(" ".join(row.proposed_type for row in segments.collect()))
+    words = telling_words(vague.where(f"NOT {HELD_OUT}"), segments).where(~labels.contains(F.col("keyword")))
+    keywords = proven_keywords(materialize(words), vague.where(HELD_OUT))
+    with_keywords = segments.join(keywords, "segment", "left")
     proposals = outputs.publish("proposed_types", with_keywords.drop("segment"))
 
     names = segments.select("segment", "proposed_type")
-    members = lookup_join(segmented.where("vague"), names, ["segment"])
+    members = lookup_join(vague, names, ["segment"])
     outputs.publish("proposed_members", members.select("client_id", "client_type", "proposed_type"))
     outputs.publish("proposed_rules", draft_rules(proposals))
     return proposals

@@ -14,20 +14,14 @@ from shelfcast.plans.prepare.history import demand_totals
 from shelfcast.session import small_table
 from shelfcast.sources.inputs import Inputs
 
-# Rules are written by hand and become one expression; a longer table is refused as a mistake.
-MAX_RULES = 1000
-
 
 def read_rules(rule_table: DataFrame) -> dict[int, KeywordRule]:
     """The rules of a rule table by ascending `rule_no`, without null, empty or repeated keywords."""
-    rows = rule_table.orderBy("rule_no").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES} rules")
     return {
         row.rule_no: KeywordRule(
             row.type_label, tuple(dict.fromkeys(filter(None, row.keywords))), row.counts_as_known
         )
-        for row in rows
+        for row in rule_table.orderBy("rule_no").collect()
     }
 
 

@@ -95,23 +95,26 @@ def test_id_effects_equal_backfitting_row_by_row(spark, request, tables, n_sweep
 def test_discovered_keywords_classify_clients_that_were_not_seen(spark, tmp_path):
     draw = random.Random(4)
     # Three made-up kinds of shop that no standard keyword catches: their word, channel and demand.
-    kinds = [("KIOSCO", 20, 40), ("FOND", 30, 6), ("", 10, 3), ("", 10, 3)]
+    # CRUZ marks the second kind as a word, but a rule would also find it in the others' CRUZITO.
+    kiosk_words = ["KIOSCO", *(f"K{n}" for n in range(10))]
+    kinds = [(" ".join(kiosk_words), 20, 40), ("FOND CRUZ", 30, 6), *[("CRUZITO{}", 10, 3)] * 2]
     clients, sales = [], []
     for client in range(400):
         word, channel, demand = kinds[client % 4]
-        clients.append((client, client, f"{word} {draw.choice(['ROSA', 'LUZ', 'SOL'])}"))
+        clients.append((client, client, f"{word.format(client)} {draw.choice(['ROSA', 'LUZ', 'SOL'])}"))
         for _ in range(4 if client < 380 else 0):
             units = demand + draw.randint(0, 2)
             sales.append(sale(len(sales), client_id=client, channel_id=channel, demand=units))
     data_dir = write_tables(tmp_path / "in", client_list=clients, weekly_sales=sales)
 
     proposals = client_type_discovery(spark, data_dir, tmp_path / "out", n_segments=3)
-    expected = [(10, 190, None), (20, 95, "KIOSCO"), (30, 95, "FOND"), (None, 20, None)]
+    expected = [(10, 190, None), *((20, 95, word) for word in kiosk_words), (30, 95, "FOND"), (None, 20, None)]
     assert_same_rows(proposals.select("main_channel", "n_clients", "keyword"), expected)
 
     rules = list(read_rules(Outputs(spark, tmp_path / "out").read("proposed_rules")).values())
     unseen = small_table(spark, [("KIOSCO NUEVO",), ("OTRA FOND",), ("ROSA",)], "client_name string")
     types = dict(rows_of(proposals.select("main_channel", "proposed_type")))
+    assert (types[20], types[None]) == ("channel 20, large drops, regular, usual returns", "no sales")
     expected = [("KIOSCO NUEVO", types[20]), ("OTRA FOND", types[30]), ("ROSA", "SEM IDENTIFICACAO")]
     assert_same_rows(with_type_label(unseen, rules), expected)
 

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import csv_fields, numbers, product_names, text
 from shelfcast.functions.client_types import STANDARD_RULES, client_type
 from shelfcast.functions.keyword_rules import KeywordRule, apply_rules
+from shelfcast.plans.clients.rules import read_rules
 from shelfcast.session import small_table
 
 
@@ -71,6 +73,17 @@ def test_rule_chain_equals_replacing_step_by_step(spark, rules, names):
     assert labels == [relabel_step_by_step(name, rules) for name in names]
 
 
+def test_a_rule_table_may_be_of_any_length(spark):
+    draw = random.Random(1)
+    words = [f"<{n}>" for n in range(1200)]
+    table = [(n, draw.choice(words), [words[n]], n % 2 == 0) for n in range(1001)]
+    schema = "rule_no bigint, type_label string, keywords array<string>, counts_as_known boolean"
+    rules = list(read_rules(small_table(spark, table, schema)).values())
+    names = ["".join(draw.choices(words, k=2)) for _ in range(200)]
+    assert len(rules) == 1001
+    assert evaluate(spark, names, apply_rules("x", rules, "?")) == [relabel_step_by_step(n, rules) for n in names]
+
+
 @pytest.mark.parametrize("keyword", ["'", "\\", "\\n", "\\u0041", "${spark.master}", "%_", "\n", "`--"])
 def test_a_keyword_has_no_special_characters(spark, keyword):
     names = [f"A{keyword}B", "A", "local[*]"]
