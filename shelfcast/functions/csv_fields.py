@@ -15,8 +15,8 @@ MISSING_TEXT = "NA"
 WHOLE_NUMBER_PATTERN = "-?[0-9]+"
 DECIMAL_NUMBER_PATTERN = "-?[0-9]+(?:[.][0-9]+)?"
 
-# A decimal number below 1e308, which a double can hold.
-FINITE_DECIMAL_PATTERN = "-?(?=[0-9])0*+[0-9]{0,308}+(?:[.][0-9]+)?"
+# From narrowest to widest; a column takes the widest type that any of its values needs.
+INFERRED_TYPES = ("empty", "int", "bigint", "double", "string")
 
 # The shapes of a field that can be read without guessing: bare, or quoted with inner quotes doubled.
 WELL_FORMED_FIELD_PATTERN = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -50,9 +50,17 @@ def is_missing(field: str) -> Column:
     return F.expr(f"""`{field}` IN ('', '{MISSING_TEXT}', '""', '"{MISSING_TEXT}"')""")
 
 
-def is_decimal_number(field: str) -> Column:
-    """Whether the named field, quoted or not, is digits with an optional minus and fraction."""
-    return F.expr(_matches(field, DECIMAL_NUMBER_PATTERN))
+def needed_type(value: Column) -> Column:
+    """The place in `INFERRED_TYPES` of the narrowest type that holds an unquoted value."""
+    whole = value.rlike(rf"\A{WHOLE_NUMBER_PATTERN}\z")
+    number = F.when(whole, value.try_cast("bigint"))
+    return (
+        F.when(value.isNull(), INFERRED_TYPES.index("empty"))
+        .when(number.try_cast("int").isNotNull(), INFERRED_TYPES.index("int"))
+        .when(number.isNotNull(), INFERRED_TYPES.index("bigint"))
+        .when(value.rlike(rf"\A{DECIMAL_NUMBER_PATTERN}\z"), INFERRED_TYPES.index("double"))
+        .otherwise(INFERRED_TYPES.index("string"))
+    )
 
 
 def parse_whole_number(field: str, data_type: str) -> Column:
@@ -65,11 +73,11 @@ def parse_numbers(record: Column, types: Mapping[str, str]) -> Column:
     """A comma-separated record as a struct of the named ``int``, ``bigint`` and ``double`` values.
 
     The struct is null unless every field is missing or written as a plain number. Its extra field
-    `overflow` is null unless a whole number is too large for its type.
+    `overflow` is null unless a whole number is too large for its type; such a decimal is infinite.
     """
 
     def field_pattern(data_type: str) -> str:
-        number = FINITE_DECIMAL_PATTERN if data_type == "double" else WHOLE_NUMBER_PATTERN
+        number = DECIMAL_NUMBER_PATTERN if data_type == "double" else WHOLE_NUMBER_PATTERN
         value = f"(?:{number}|{MISSING_TEXT})?"
         return f'(?:{value}|"{value}")'
 

@@ -80,18 +80,24 @@ def number_rows(
 
 
 def number_runs(
-    df: DataFrame, run: Sequence[str], name: str, within: Sequence[str] = ()
+    df: DataFrame,
+    run: Sequence[str],
+    name: str,
+    within: Sequence[str] = (),
+    run_order: Sequence[Column] = (),
 ) -> DataFrame:
     """Number rows that already come in order, without shuffling them.
 
-    The `run` columns identify and order stretches of consecutive rows that one task produces, such
-    as the blocks of a file. A row's number is its place in its run plus the rows of earlier runs.
+    The `run` columns identify stretches of consecutive rows that one task produces, such as the blocks
+    of a file, and order them unless there is a `run_order`. A row's number is its place in its run
+    plus the rows of earlier runs.
     The places are written down before they are counted, so a retried task cannot shift them.
     """
     placed = materialize(df.withColumn("_place", F.monotonically_increasing_id()))
     keys = [*within, *run]
     runs = placed.groupBy(*keys).agg(F.min("_place").alias("_start"), F.count("*").alias("_size"))
-    rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy(*run)) - F.col("_size")
+    in_order = Window.partitionBy(*within).orderBy(*run_order, *run)
+    rows_before = F.sum("_size").over(in_order) - F.col("_size")
     shifts = runs.select(*keys, (rows_before + 1 - F.col("_start")).alias("_shift"))
     numbered = lookup_join(placed, shifts, keys).withColumn(name, F.expr("_place + _shift"))
     return numbered.drop("_place", "_shift")

@@ -70,7 +70,6 @@ def demand_analysis_run(
     settings, the job skips the finished stages; if either has changed, it publishes new versions.
     """
     inputs = Inputs(spark, data_dir)
-    inputs.check_columns(*CORE_TABLES)
     identity = f"{inputs.describe_files(*CORE_TABLES)} {settings}"
     stages = Stages(Outputs(spark, out_dir), sha256(identity.encode()).hexdigest()[:16])
 

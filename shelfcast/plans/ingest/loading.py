@@ -1,16 +1,49 @@
 """Loading and examining delivered CSV files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import csv_fields
 from shelfcast.operators.ranking import category_share
+from shelfcast.operators.stacking import stack_tables
+from shelfcast.session import run_together
 from shelfcast.sources import deliveries
+from shelfcast.sources.csv_files import csv_blocks, number_blocks, only_new_files
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.stored import Outputs
+from shelfcast.sources.schemas import CORE_TABLES, TABLES
+from shelfcast.sources.stored import Outputs, StoredTable
+
+
+def load_source_files(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Load the four core inputs from folders ``<table>.csv`` of files without row ids.
+
+    Records are numbered in file order, new files after all that are stored, so a `row_id` never
+    changes. `out_dir` can then be the data folder of any job. Returns all stored records, each with
+    its `table_name` and `record_no`.
+    """
+    outputs = Outputs(spark, out_dir)
+    values = {name: kind for table in CORE_TABLES for name, kind in TABLES[table].items() if name != "row_id"}
 
-# From narrowest to widest; a column takes the widest type that any of its values needs.
-INFERRED_TYPES = ("empty", "int", "bigint", "double", "string")
+    def load(table: str) -> DataFrame:
+        stored = outputs.table(table)
+        _append_new_records(stored, f"{source_dir}/{table}.csv", table)
+        padded = (name if name in TABLES[table] else f"NULL::{kind} AS {name}" for name, kind in values.items())
+        return stored.read().selectExpr("row_id AS record_no", *padded)
+
+    loaded = run_together(spark, [partial(load, table) for table in CORE_TABLES])
+    return stack_tables(dict(zip(CORE_TABLES, loaded, strict=True)), "table_name")
+
+
+def _append_new_records(stored: StoredTable, path: str, table: str) -> None:
+    columns = {name: kind for name, kind in TABLES[table].items() if name != "row_id"}
+    blocks = csv_blocks(stored.spark, path, columns)
+    if stored.parts():
+        blocks = only_new_files(blocks, path, stored.read())
+        if blocks.isEmpty():
+            return
+    stored.write(number_blocks(blocks, "row_id", after=stored.last_number("row_id")))
 
 
 def sales_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,7 +52,7 @@ def sales_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Columns are found by header name. Files that an earlier run loaded are skipped.
     """
     loaded = deliveries.sales_deliveries(Outputs(spark, out_dir))
-    loaded.load(Inputs(spark, data_dir).read("sales_csv_lines"))
+    Inputs(spark, data_dir).deliver("sales_csv_lines", loaded)
     return loaded.accepted()
 
 
@@ -29,7 +62,7 @@ def client_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Names keep their case and white space. Files that an earlier run loaded are skipped.
     """
     loaded = deliveries.client_deliveries(Outputs(spark, out_dir))
-    loaded.load(Inputs(spark, data_dir).read("client_csv_lines"))
+    Inputs(spark, data_dir).deliver("client_csv_lines", loaded)
     return loaded.accepted()
 
 
@@ -57,12 +90,7 @@ def infer_column_types(lines: DataFrame, separator: str = ",") -> DataFrame:
         .selectExpr("file_name", "posexplode(fields) AS (place, field)")
         .where(~csv_fields.is_missing("field"))
     )
-    needed_type = (
-        F.when(csv_fields.parse_whole_number("field", "int").isNotNull(), INFERRED_TYPES.index("int"))
-        .when(csv_fields.parse_whole_number("field", "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
-        .when(csv_fields.is_decimal_number("field"), INFERRED_TYPES.index("double"))
-        .otherwise(INFERRED_TYPES.index("string"))
-    )
+    needed_type = csv_fields.needed_type(csv_fields.without_enclosing_quotes(F.col("field")))
     seen = values.groupBy("file_name", "place").agg(
         F.count("*").alias("n_values"), F.max(needed_type).alias("widest")
     )
@@ -75,7 +103,7 @@ def infer_column_types(lines: DataFrame, separator: str = ",") -> DataFrame:
             F.expr("place + 1 AS column_no"),
             "column_name",
             "n_values",
-            F.get(F.lit(list(INFERRED_TYPES)), "widest").alias("inferred_type"),
+            F.get(F.lit(list(csv_fields.INFERRED_TYPES)), "widest").alias("inferred_type"),
         )
     )
 

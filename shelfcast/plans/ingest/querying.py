@@ -1,8 +1,15 @@
-"""Running SQL over sales files without loading them first."""
+"""Running SQL over CSV files without loading them first."""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.deliveries import validate_sales_lines, read_lines
+from shelfcast.session import run_together
+from shelfcast.sources.csv_files import read_inferred_csv
+from shelfcast.sources.deliveries import read_lines, validate_sales_lines
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import HEADER_NAMES, SALE_VALUES
 
@@ -13,18 +20,49 @@ DEMAND_BY_WEEK_AND_CHANNEL = """
     GROUP BY Semana, Canal_ID
 """
 
+# Views belong to the session, so statements of different threads take turns with their names.
+_VIEW_LOCK = Lock()
+
+
+class CsvTable(NamedTuple):
+    """A CSV file, or a folder of them with one header, and what a statement calls it."""
+
+    name: str
+    path: str
+    separator: str = ","
+
+
+def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run any Spark SQL statement, DESCRIBE and EXPLAIN included, with `tables` under their names.
+
+    The views exist only while the statement is analysed. Fails if the session has one of that name.
+    """
+    with _VIEW_LOCK:
+        made = []
+        try:
+            for name, table in tables.items():
+                table.createTempView(name)
+                made.append(name)
+            return spark.sql(statement)
+        finally:
+            for name in made:
+                spark.catalog.dropTempView(name)
+
+
+def query_csv_tables(spark: SparkSession, query: str, tables: Sequence[CsvTable]) -> DataFrame:
+    """Run a SQL statement across CSV tables of any layout, typed by their own headers and values."""
+    frames = run_together(spark, [partial(read_inferred_csv, spark, *place) for _, *place in tables])
+    return run_statement(spark, query, {name: df for (name, *_), df in zip(tables, frames, strict=True)})
+
 
 def query_sales_lines(lines: DataFrame, query: str, separator: str = ",") -> DataFrame:
-    """Run a Spark SQL query in which the table ``file`` holds the acceptable sales lines.
+    """Run a Spark SQL statement in which the table ``file`` holds the acceptable sales lines.
 
-    The table's columns are typed and carry the files' header names. It exists only within this
-    query, so no view of the session is touched.
+    The table's columns are typed and carry the files' header names.
     """
     columns = [f"{name} AS {HEADER_NAMES[name]}" for name in SALE_VALUES]
     accepted = validate_sales_lines(lines, separator).where("outcome = 'accepted'")
-    literal_query = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    text = "WITH file AS (SELECT * FROM {sales}) (\n" + literal_query + "\n)"
-    return lines.sparkSession.sql(text, sales=accepted.selectExpr(*columns))
+    return run_statement(lines.sparkSession, query, {"file": accepted.selectExpr(*columns)})
 
 
 def query_sales_files(spark: SparkSession, path: str, query: str, separator: str = ",") -> DataFrame:

@@ -53,8 +53,7 @@ def client_dimension_merge(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     clients, loaded = ClientTable(outputs), client_deliveries(outputs)
     clients.start_from(inputs.client_list)
-    lines = inputs.read("client_csv_lines")
-    loaded.load(lines)
-    for first, last in file_ranges(lines, n_batches):
+    inputs.deliver("client_csv_lines", loaded)
+    for first, last in file_ranges(loaded.accepted(), n_batches):
         clients.merge(loaded.accepted().where(F.col("file_name").between(first, last)))
     return clients.read()

@@ -16,7 +16,7 @@ MESSAGE_ORDER = ("sent_at", "message_id")
 
 
 class SalesHistory:
-    """The stored sales, divided by week.
+    """The stored sales, divided by ranges of `row_id` and by week.
 
     A cancelled sale is kept, hidden, so that an older message cannot bring it back.
     """

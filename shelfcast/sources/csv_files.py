@@ -1,8 +1,12 @@
 """Reading and writing CSV files: a header, ``NA`` for missing values, inner quotes doubled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.functions.csv_fields import MISSING_TEXT
+from shelfcast.functions.csv_fields import INFERRED_TYPES, MISSING_TEXT, needed_type
+from shelfcast.functions.text import natural_order
 from shelfcast.operators.ranking import number_runs
 from shelfcast.sources.schemas import HEADER_NAMES, Columns, MissingColumnsError, ddl
 
@@ -17,6 +21,11 @@ DIALECT = {
 # A file whose text may hold line breaks cannot be split between tasks, so files are kept small.
 MAX_ROWS_PER_FILE = 2_000_000
 
+# Session setting: "true" promises that no input record spans lines, so that tasks can share a file.
+SINGLE_LINE_SETTING = "spark.shelfcast.singleLineCsv"
+
+FILE_AND_BLOCK = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS block")
+
 
 def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
     """Write a new folder of UTF-8 CSV files, each with a header. Text is never trimmed."""
@@ -32,7 +41,7 @@ def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
 
 def read_written_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read back what `write_csv` wrote. Only empty text and the text ``NA`` change: to null."""
-    options = {**_strict_options(columns), "lineSep": "\n"}
+    options = {**_strict_options("string" in columns.values()), "lineSep": "\n"}
     return spark.read.schema(ddl(columns)).options(**options).csv(path)
 
 
@@ -47,30 +56,72 @@ def read_csv(
 
     `columns` are found by their own name or their delivered header name, in any order; others are
     ignored. Without `columns`, all are read and their types inferred. If the files lack
-    `position_column`, it becomes each row's place from 1, taking the files in name order.
+    `position_column`, it becomes each row's place from 1, taking the files in natural order.
     `options` go to Spark's CSV reader, for example `sep` or `encoding`.
     """
     if columns is None:
         return spark.read.options(**{**DIALECT, "inferSchema": True, **options}).csv(path)
-    options = {**_strict_options(columns), **options}
+    blocks = csv_blocks(spark, path, columns, [position_column], **options)
+    if position_column and position_column not in blocks.columns:
+        blocks = number_blocks(blocks, position_column)
+    return blocks.select(*columns)
+
+
+def csv_blocks(
+    spark: SparkSession, path: str, columns: Columns, optional: Sequence[str] = (), **options: str
+) -> DataFrame:
+    """The typed `columns` that the files have, and each record's `file_name` and `block`."""
+    options = {**_strict_options("string" in columns.values() and not _single_line(spark)), **options}
     header = spark.read.options(**options).csv(path).columns
     written_as = {name: name if name in header else HEADER_NAMES.get(name) for name in columns}
     found = {name: written for name, written in written_as.items() if written in header}
-    missing = [name for name in columns if name not in found and name != position_column]
-    if missing:
+    if missing := [name for name in columns if name not in found and name not in optional]:
         raise MissingColumnsError(path, missing)
-
     layout = dict.fromkeys(header, "string") | {found[name]: columns[name] for name in found}
     files = spark.read.schema(ddl(layout)).options(**options).csv(path)
-    renamed = [f"`{written}` AS `{name}`" for name, written in found.items()]
-    if position_column is None or position_column in found:
-        return files.selectExpr(*renamed)
-    blocks = files.selectExpr(
-        *renamed, "_metadata.file_path AS _file", "_metadata.file_block_start AS _block"
-    )
-    return number_runs(blocks, ["_file", "_block"], position_column).select(*columns)
-
-
-def _strict_options(columns: Columns) -> dict[str, object]:
-    has_text = "string" in columns.values()
-    return {**DIALECT, "mode": "FAILFAST", "enforceSchema": False, "multiLine": has_text}
+    return files.selectExpr(*(f"`{written}` AS `{name}`" for name, written in found.items()), *FILE_AND_BLOCK)
+
+
+def number_blocks(blocks: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number rows read from files without gaps, from ``after + 1``, taking day9 before day10."""
+    numbered = number_runs(blocks, ["file_name", "block"], name, run_order=[natural_order("file_name")])
+    return numbered.withColumn(name, F.col(name) + after).drop("block")
+
+
+def only_new_files(blocks: DataFrame, path: str, known: DataFrame) -> DataFrame:
+    """Restrict rows read from `path` to the files whose `file_name` is not `known`.
+
+    The names come from the listing and reach the scan as constants, so old files are not opened.
+    """
+    files = blocks.sparkSession.read.load(path, "binaryFile", recursiveFileLookup=True)
+    new = files.selectExpr(FILE_AND_BLOCK[0]).subtract(known.select("file_name").distinct())
+    return blocks.where(F.col("file_name").isin([row.file_name for row in new.collect()]))
+
+
+def read_inferred_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Read CSV files of any layout, giving each column the narrowest type that all its values fit.
+
+    Only plain digits make a number, so codes such as ``+5`` or ``1e3`` stay text. A column without
+    values is text. The files are first read split between tasks; only if that finds text, which may
+    hold line breaks, are they read whole.
+    """
+
+    def typed(options: dict[str, object]) -> DataFrame:
+        texts = spark.read.options(**options, sep=separator).csv(path)
+        values = [F.col(f"`{name.replace('`', '``')}`") for name in texts.columns]
+        widest = texts.select(*(F.max(needed_type(value)) for value in values)).first()
+        types = [INFERRED_TYPES[place] if place else "string" for place in widest]
+        return texts.select(*(value.cast(kind) for value, kind in zip(values, types, strict=True)))
+
+    by_line = typed({**_strict_options(False), "mode": "PERMISSIVE"})
+    has_text = any(kind == "string" for _, kind in by_line.dtypes)
+    return typed(_strict_options(True)) if has_text and not _single_line(spark) else by_line
+
+
+def _single_line(spark: SparkSession) -> bool:
+    return spark.conf.get(SINGLE_LINE_SETTING, "false").lower() == "true"
+
+
+def _strict_options(line_breaks: bool) -> dict[str, object]:
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "recursiveFileLookup": True}
+    return {**DIALECT, **strict, "multiLine": line_breaks}

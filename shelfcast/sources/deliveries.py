@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions import csv_fields
 from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.ranking import number_runs
+from shelfcast.sources.csv_files import FILE_AND_BLOCK, number_blocks, only_new_files
 from shelfcast.sources.schemas import DELIVERED_LINE, HEADER_NAMES, SALE_VALUES
 from shelfcast.sources.stored import Outputs, StoredTable
 
@@ -22,14 +22,13 @@ VALIDATED_LINE = (*DELIVERED_LINE, "is_header", "outcome")
 
 def file_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Read text files, at once or as a stream, noting the file and block of each line."""
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value line_text"
-    )
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(*FILE_AND_BLOCK, "value AS line_text")
 
 
-def number_lines(blocks: DataFrame) -> DataFrame:
-    """Turn `file_blocks` into a table of lines, numbered through the files in name order."""
-    return number_runs(blocks, ["file_name", "block"], "line_id").select(*DELIVERED_LINE)
+def number_lines(blocks: DataFrame, after: int = 0) -> DataFrame:
+    """Turn `file_blocks` into a table of lines, numbered through the files from ``after + 1``."""
+    return number_blocks(blocks, "line_id", after).select(*DELIVERED_LINE)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -96,6 +95,7 @@ def validate_sales_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
         WHEN fields IS NULL THEN 'blank'
         WHEN NOT complete THEN 'bad_header'
         WHEN array_size(fields) != n_names THEN 'field_count'
+        WHEN greatest(abs(sale.sold_amount), abs(sale.returned_amount)) = double('inf') THEN 'bad_value'
         WHEN sale IS NOT NULL AND sale.overflow IS NULL THEN 'accepted'
         ELSE 'bad_value' END"""
     return typed.withColumn("outcome", F.expr(outcome)).select(*VALIDATED_LINE, "sale.*").drop("overflow")
@@ -167,6 +167,15 @@ class LoadedDeliveries:
         )
         self._table.write(zoned, self._partition_by)
 
+    def load_blocks(self, blocks: DataFrame) -> None:
+        """`load` real files, given as `file_blocks`. Their lines are numbered after all stored ones."""
+        self.load(number_lines(blocks, after=self._table.last_number("line_id")))
+
+    def load_folder(self, path: str) -> None:
+        """`load_blocks` for the files at `path`, without opening those that are loaded already."""
+        blocks = file_blocks(self._table.spark.read, path)
+        self.load_blocks(only_new_files(blocks, path, self._zone("header")) if self._table.parts() else blocks)
+
     def accepted(self) -> DataFrame:
         """The typed rows of all loaded files, with their `line_id` and `file_name`."""
         return self._zone("accepted").drop("reason", "line_text", "zone")

@@ -11,6 +11,11 @@ from shelfcast.sources.stored import Part, StoredTable
 
 BASE, CHANGES = "base", "changes"
 
+# Runs of so many consecutive keys share a bucket. The buckets repeat, which bounds the number of
+# folders however sparse the keys are. Stored tables depend on both figures.
+BUCKET_KEYS = 1 << 20
+N_BUCKETS = 256
+
 
 class KeyedTable:
     """A table with one row per key, in which a row is replaced only by one of a better version.
@@ -19,6 +24,9 @@ class KeyedTable:
     base; after `compact_after` batches the two are folded into a new base. Because versions decide,
     and a row does not beat its own copy, batches may come in any order and any number of times.
     A base row with a null version loses to every other.
+
+    Rows lie in folders by ranges of their whole-number key, and a batch reads only the folders that
+    its own keys fall in. Rows for which the condition `retired` holds are left out of a new base.
     """
 
     def __init__(
@@ -29,6 +37,7 @@ class KeyedTable:
         highest_wins: bool,
         partition_by: Sequence[str] = (),
         compact_after: int = 50,
+        retired: str = "false",
     ):
         self._table = table
         self._key = key
@@ -36,45 +45,51 @@ class KeyedTable:
         self._highest_wins = highest_wins
         self._partition_by = partition_by
         self._compact_after = compact_after
+        self._retired = retired
+        self._bucket = F.expr(f"int(pmod(coalesce(`{key}`, 0) div {BUCKET_KEYS}, {N_BUCKETS}))")
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the first base, with one row per key. Does nothing if the table exists."""
         if not self._table.parts():
-            self._table.write(rows, self._partition_by, BASE)
+            self._write(rows, BASE)
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys, and replace the stored rows that it has better versions of."""
-        best, live = self._best(batch), _live(self._table.parts())
+        live = _live(self._table.parts())
         if not live:
-            self.start_from(best)
+            self.start_from(self._best(batch))
             return
         version = f"struct({', '.join(self._version)})"
-        versioned = self._table.read(live).where(F.col(self._version[0]).isNotNull())
-        rivals = lookup_join(versioned, best.select(self._key), [self._key], "left_semi")
+        rivals = self._stored_versions(live, batch).where(F.col(self._version[0]).isNotNull())
         rivals = rivals.selectExpr(f"{self._key} AS _key", f"{version} AS _version")
         as_good = ">=" if self._highest_wins else "<="
         beaten = F.expr(f"_key <=> {self._key} AND _version {as_good} {version}")
-        self._table.write(best.join(rivals, beaten, "left_anti"), self._partition_by, CHANGES)
+        self._write(self._best(batch).join(rivals, beaten, "left_anti"), CHANGES)
         if len(live) >= self._compact_after:
             self.compact()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = _live(self._table.parts())
-        base = self._table.read(live[:1])
-        if len(live) == 1:
-            return base
-        changed = self._table.read(live[1:])
-        kept = lookup_join(base, changed.select(self._key), [self._key], "left_anti")
-        return kept.unionByName(self._best(changed))
+        rows = self._read(live[:1])
+        if len(live) > 1:
+            changed = self._read(live[1:])
+            kept = lookup_join(rows, changed.select(self._key), [self._key], "left_anti")
+            rows = kept.unionByName(self._best(changed))
+        return rows.where(f"NOT ({self._retired})")
+
+    def rows_for(self, batch: DataFrame) -> DataFrame | None:
+        """The current rows of the batch's keys; None if nothing is stored yet."""
+        live = _live(self._table.parts())
+        return self._best(self._stored_versions(live, batch)).where(f"NOT ({self._retired})") if live else None
 
     def compact(self) -> None:
         """Write the current rows as a new base, so that reading needs no join."""
-        self._table.write(self.read(), self._partition_by, BASE)
+        self._write(self.read(), BASE)
 
     def first_base(self) -> DataFrame:
         """The rows that the table started from."""
-        return self._table.read(self._table.parts()[:1])
+        return self._read(self._table.parts()[:1])
 
     def merges(self) -> list[Part]:
         """All merges so far, oldest first."""
@@ -82,11 +97,21 @@ class KeyedTable:
 
     def changed_by(self, merge: Part) -> tuple[DataFrame, DataFrame]:
         """The rows that a merge replaced, and the rows that it put in."""
-        after = self._table.read([merge])
-        earlier = self._table.read(_live([part for part in self._table.parts() if part < merge]))
-        nearby = overlapping(earlier, after, self._key)
-        touched = lookup_join(nearby, after.select(self._key), [self._key], "left_semi")
-        return self._best(touched), after
+        after, earlier = self._read([merge]), _live([part for part in self._table.parts() if part < merge])
+        return self._best(self._stored_versions(earlier, after)), after
+
+    def _stored_versions(self, parts: Sequence[Part], batch: DataFrame) -> DataFrame:
+        """All rows in these parts with a key of the batch, read from that key's bucket alone."""
+        buckets = batch.select(F.collect_set(self._bucket)).first()[0]
+        near = self._read(parts, f"key_bucket={{{','.join(map(str, buckets))}}}")
+        return lookup_join(overlapping(near, batch, self._key), batch.select(self._key), [self._key], "left_semi")
+
+    def _read(self, parts: Sequence[Part], folders: str | None = None) -> DataFrame:
+        return self._table.read(parts, folders).drop("key_bucket")
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        folders = ["key_bucket", *self._partition_by]
+        self._table.write(rows.withColumn("key_bucket", self._bucket).hint("rebalance", *folders), folders, label)
 
     def _best(self, rows: DataFrame) -> DataFrame:
         keep = keep_last if self._highest_wins else keep_first

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources.csv_files import read_csv
-from shelfcast.sources.deliveries import read_lines
+from shelfcast.sources.deliveries import LoadedDeliveries, read_lines
 from shelfcast.sources.schemas import (
     DELIVERED_LINE,
     POSITION_COLUMNS,
@@ -15,6 +15,7 @@ from shelfcast.sources.schemas import (
     MissingColumnsError,
     ddl,
 )
+from shelfcast.sources.stored import StoredTable
 from shelfcast.workspace import describe_location, exists
 
 
@@ -30,7 +31,8 @@ class Inputs:
     """A folder with a file or sub-folder ``<table>.parquet`` or ``<table>.csv`` per table.
 
     Only the tables that a job uses need to be there. A table of delivered lines may also be given
-    as the delivered files themselves, in a sub-folder ``<table>.csv``.
+    as the delivered files themselves, in a sub-folder ``<table>.csv``. The output folder of
+    `load_source_files`, with a stored table ``<table>`` each, serves as well.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,31 +41,33 @@ class Inputs:
 
     def locate(self, table: str) -> str | None:
         """The path of a table, or None if the folder does not hold it."""
-        paths = (f"{self.folder}/{table}.{extension}" for extension in ("parquet", "csv"))
+        paths = (f"{self.folder}/{table}{extension}" for extension in (".parquet", ".csv", ""))
         return next((path for path in paths if exists(self.spark, path)), None)
 
     def read(self, table: str) -> DataFrame:
-        """Read a table with its declared schema, NaN as null."""
+        """Read a table with its declared schema, NaN as null. Fails if it lacks a column."""
         columns, path = TABLES[table], self._require(table)
         if path.endswith(".parquet"):
+            # With the schema imposed, Spark would silently read a missing column as all null.
+            present = {name.lower() for name in self.spark.read.parquet(path).columns}
+            if missing := [name for name in columns if name not in present]:
+                raise MissingColumnsError(path, missing)
             df = self.spark.read.schema(ddl(columns)).parquet(path)
+        elif not path.endswith(".csv"):
+            df = StoredTable(self.spark, path).read().select(*columns)
         elif columns is DELIVERED_LINE:
             df = read_lines(self.spark, path)
         else:
             df = read_csv(self.spark, path, columns, POSITION_COLUMNS.get(table))
         return without_nans(df, columns)
 
-    def check_columns(self, *tables: str) -> None:
-        """Fail if a Parquet table lacks a column, which Spark would silently read as all null.
-
-        CSV tables are checked whenever they are read.
-        """
-        for table in tables:
-            path = self._require(table)
-            if path.endswith(".parquet"):
-                present = self.spark.read.parquet(path).columns
-                if missing := [name for name in TABLES[table] if name not in present]:
-                    raise MissingColumnsError(path, missing)
+    def deliver(self, table: str, loaded: LoadedDeliveries) -> None:
+        """Load a table of delivered lines, or the real files that stand in for it."""
+        path = self._require(table)
+        if path.endswith(".csv"):
+            loaded.load_folder(path)
+        else:
+            loaded.load(self.read(table))
 
     def describe_files(self, *tables: str) -> str:
         """A text that changes when the files of these tables change."""

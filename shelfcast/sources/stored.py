@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.workspace import find_written_files, read_text, scratch_folder, write_text
+from shelfcast.workspace import find_folders, find_written_files, read_text, scratch_folder, write_text
 
 MARKER_FILE = "_finished.json"
 MARKER_PATH = re.compile(r"(?P<path>.*/part=(?P<number>[0-9]+)-(?P<label>\w+)-\w+)/[^/]+")
@@ -75,22 +75,33 @@ class StoredTable(PartFolder):
         """Write `df` as a new part and return that part, read back."""
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         part = self.add(writer.parquet, df.schema.jsonValue(), label)
-        return self._read([part], df.schema)
+        return self._read([part.path], df.schema)
 
-    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The rows of the given parts, by default of all."""
+    def read(self, parts: Sequence[Part] | None = None, folders: str | None = None) -> DataFrame:
+        """The rows of the given parts, by default of all.
+
+        With `folders`, a glob pattern, only those sub-folders of each part are listed and read.
+        """
         parts = self.parts() if parts is None else parts
         if not parts:
             raise NothingWrittenError(self.folder)
-        return self._read(parts, StructType.fromJson(self.note(parts[-1])))
+        paths = [part.path for part in parts]
+        if folders:
+            paths = [found for path in paths for found in find_folders(self.spark, f"{path}/{folders}")]
+        return self._read(paths, StructType.fromJson(self.note(parts[-1])))
+
+    def last_number(self, column: str) -> int:
+        """The highest value of a column that rises from part to part; 0 if there are no rows."""
+        highest = (self.read([part]).selectExpr(f"max(`{column}`)").first()[0] for part in self.parts()[::-1])
+        return next((number for number in highest if number is not None), 0)
 
     def read_newest(self) -> DataFrame:
         """The rows of the part that was finished last."""
         return self.read([self.newest()])
 
-    def _read(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        rows = reader.parquet(*(part.path for part in parts))
+        rows = reader.parquet(*paths)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 

@@ -5,11 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import overlapping
 from shelfcast.plans.forecast.estimates import usable_estimates
 from shelfcast.plans.forecast.horizon import forecast, scoring_lookups
 from shelfcast.plans.forecast.model import DemandModel
-from shelfcast.sources.incremental import RunningTotals
+from shelfcast.sources.incremental import KeyedTable, RunningTotals
 from shelfcast.sources.inputs import Inputs
 from shelfcast.streaming.job import StreamJob
 from shelfcast.workspace import materialize
@@ -41,40 +40,37 @@ class RequestScoring(StreamJob):
 
 def sales_and_estimates(sales: DataFrame, estimates: DataFrame) -> DataFrame:
     """Combine the two streams for `EstimateError`, leaving out rows that can never count."""
-    known = sales.where("demand IS NOT NULL")
-    return known.selectExpr("'sale' AS side", "row_id", "week", "depot_id", "demand").unionByName(
-        usable_estimates(estimates).selectExpr("'estimate' AS side", "row_id", "estimate"),
-        allowMissingColumns=True,
-    )
+    known = sales.where("demand IS NOT NULL").select("row_id", "week", "depot_id", "demand")
+    return known.unionByName(usable_estimates(estimates).select("row_id", "estimate"), allowMissingColumns=True)
 
 
 class EstimateError(StreamJob):
     """Track each depot's weekly error while sales and their estimates arrive apart.
 
     A row may wait for its partner for ever, and half of the sales never get one. A stream-to-stream
-    join would hold them all in executor state; here they wait in a table that is only appended to.
+    join would hold them all in executor state; here they wait in a keyed table, and leave it when
+    their partner comes.
     """
 
     KEYS = ("week", "depot_id")
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self._arrivals = self.outputs.table("sales_and_estimates")
+        waiting = self.outputs.table("waiting_rows")
+        self.waiting = KeyedTable(waiting, "row_id", ["paired"], highest_wins=True, retired="paired")
         self._totals = RunningTotals(self.outputs.table("estimate_error"), self.KEYS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        """Append the batch's rows, then add the pairs that they complete to the totals."""
-        if not self._arrivals.parts(label):
-            self._arrivals.write(batch.withColumn("batch", F.lit(label)), label=label)
-        new = self._arrivals.read(self._arrivals.parts(label))
-        seen = self._arrivals.read()
-        new_sales, new_estimates = _sales(new), _estimates(new)
-        waiting_sales = _sales(seen.where(F.col("batch") != label))
-        pairs = new_sales.join(overlapping(_estimates(seen), new_sales, "row_id"), "row_id").union(
-            overlapping(waiting_sales, new_estimates, "row_id").join(new_estimates, "row_id")
-        )
+        """Add the pairs that the batch completes to the totals, and only then retire their rows."""
+        rows, partners = batch.withColumn("waited", F.lit(False)), self.waiting.rows_for(batch)
+        if partners is not None:
+            rows = rows.unionByName(partners.drop("paired").withColumn("waited", F.lit(True)))
+        halves = (F.max(name).alias(name) for name in rows.columns if name != "row_id")
+        paired = F.expr("demand IS NOT NULL AND estimate IS NOT NULL")
+        met = materialize(rows.groupBy("row_id").agg(*halves).withColumn("paired", paired))
         sums = ("1L AS n_rows", "demand", "estimate", "pow(demand - estimate, 2) AS squared_error")
-        self._totals.add(pairs.selectExpr(*self.KEYS, *sums), label)
+        self._totals.add(met.where("paired").selectExpr(*self.KEYS, *sums), label)
+        self.waiting.merge(met.where("waited OR NOT paired").drop("waited"))
 
     def result(self) -> DataFrame:
         """The means and the RMSE of the pairs so far, per week and depot."""
@@ -85,11 +81,3 @@ class EstimateError(StreamJob):
             "estimate / n_rows AS mean_estimate",
             "sqrt(squared_error / n_rows) AS rmse",
         )
-
-
-def _sales(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("side = 'sale'").select("row_id", "week", "depot_id", "demand")
-
-
-def _estimates(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("side = 'estimate'").select("row_id", "estimate")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import overlapping
 from shelfcast.plans.prepare.dimensions import with_client_type
-from shelfcast.sources.deliveries import number_lines, sales_deliveries
+from shelfcast.sources.deliveries import sales_deliveries
 from shelfcast.sources.incremental import KeyedTable
 from shelfcast.streaming.job import StreamJob
 
@@ -21,7 +20,7 @@ class SalesFileLoader(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         """Load the batch's files; on a replay they are found to be loaded already."""
-        self.deliveries.load(number_lines(batch))
+        self.deliveries.load_blocks(batch)
 
     def result(self) -> DataFrame:
         """The accepted rows and their demand per file and week."""
@@ -37,15 +36,12 @@ class FeedLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.messages = self.outputs.table("feed_messages")
+        table = self.outputs.table("feed_messages")
+        self.messages = KeyedTable(table, "message_id", ["message_id"], highest_wins=False)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        """Append the messages that are not stored yet."""
-        new = batch.dropDuplicates(["message_id"])
-        if self.messages.parts():
-            seen = overlapping(self.messages.read(), batch, "message_id").select("message_id")
-            new = new.join(seen, "message_id", "left_anti")
-        self.messages.write(new, label=label)
+        """Append the messages that are not stored yet; a repeat never beats the stored copy."""
+        self.messages.merge(batch)
 
     def result(self) -> DataFrame:
         """Per day of sending: the messages, the cancellations and those that came late."""

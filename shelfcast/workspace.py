@@ -104,6 +104,13 @@ def find_written_files(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found if status.getLen() > 0]
 
 
+def find_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """List the folders that match a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    found = file_system.globStatus(path) or []
+    return [status.getPath().toString() for status in found if status.isDirectory()]
+
+
 def describe_location(spark: SparkSession, location: str) -> str:
     """Return a text that changes when the file or folder is rewritten or gains files."""
     file_system, path = _locate(spark, location)

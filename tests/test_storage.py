@@ -9,7 +9,7 @@ from shelfcast.plans.reports.exploratory import OVERVIEW_SECTIONS, demand_report
 from shelfcast.plans.upkeep.new_clients import client_dimension_merge
 from shelfcast.plans.upkeep.sales_feed import SalesHistory, WeeklySummary, arrival_batches
 from shelfcast.session import small_table
-from shelfcast.sources.incremental import KeyedTable
+from shelfcast.sources.incremental import BUCKET_KEYS, KeyedTable
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.stored import Outputs
 from shelfcast.statements import statement
@@ -78,6 +78,33 @@ def test_compaction_keeps_the_rows_and_what_beats_them(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 7), (2, 2), (None, 9)])
 
 
+def test_a_batch_with_one_old_key_reads_only_the_buckets_it_touches(spark, tmp_path):
+    table = KeyedTable(Outputs(spark, tmp_path).table("keyed"), "key", ["version"], highest_wins=True)
+    table.start_from(spark.range(10).selectExpr(f"id * {BUCKET_KEYS} AS key", "1 AS version"))
+    batch = small_table(spark, [(0, 2), (9 * BUCKET_KEYS, 0), (11 * BUCKET_KEYS, 2)], "key bigint, version int")
+    stored = table.rows_for(batch)
+    assert_same_rows(stored, [(0, 1), (9 * BUCKET_KEYS, 1)])
+    assert {Path(file).parent.name for file in stored.inputFiles()} == {"key_bucket=0", "key_bucket=9"}
+
+    # Files spoilt on purpose: the merge would fail if it opened them.
+    for file in tmp_path.glob("keyed/*/key_bucket=[1-8]/*.parquet"):
+        file.write_bytes(b"spoilt")
+    table.merge(batch)
+    before, after = table.changed_by(table.merges()[-1])
+    assert_same_rows(before, [(0, 1)])
+    assert_same_rows(after, [(0, 2), (11 * BUCKET_KEYS, 2)])
+
+
+def test_retired_rows_are_hidden_and_leave_with_the_next_compaction(spark, tmp_path):
+    stored = Outputs(spark, tmp_path).table("keyed")
+    table = KeyedTable(stored, "key", ["done"], highest_wins=True, retired="done")
+    for batch in [[(1, False), (2, False)], [(1, True)]]:
+        table.merge(small_table(spark, batch, "key int, done boolean"))
+    assert_same_rows(table.read(), [(2, False)])
+    table.compact()
+    assert_same_rows(stored.read_newest().drop("key_bucket"), [(2, False)])
+
+
 def test_feed_gives_the_same_tables_in_any_order_with_replays_and_stops(spark, awkward_dir, tmp_path):
     inputs, outputs = Inputs(spark, awkward_dir), Outputs(spark, tmp_path)
     early, middle, late = arrival_batches(inputs.read("sales_feed"), 3)

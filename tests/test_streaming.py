@@ -112,6 +112,12 @@ def test_rows_wait_for_their_partner_across_restarts(spark, awkward_dir, tmp_pat
         SELECT week, depot_id, count(*), avg(demand), avg(estimate), sqrt(avg(squared_residual))
         FROM ({statement("estimated_sales")}) GROUP BY ALL"""
     assert_same_rows(run(), sql_rows(awkward_dir, expected))
+    unpaired = """
+        SELECT row_id FROM (SELECT row_id FROM weekly_sales WHERE demand IS NOT NULL
+                            UNION ALL SELECT row_id FROM staff_estimates WHERE isfinite(estimate))
+        GROUP BY row_id HAVING count(*) = 1"""
+    waiting = EstimateError(spark, f"{tmp_path}/out").waiting.read()
+    assert_same_rows(waiting.select("row_id"), sql_rows(awkward_dir, unpaired))
 
 
 def test_streamed_forecasts_equal_those_scored_at_once(spark, awkward_dir, tmp_path):
@@ -146,5 +152,7 @@ def test_each_landed_file_is_loaded_once_by_its_own_header(spark, tmp_path):
     loaded = run().selectExpr("right(file_name, 5)", "week", "n_rows", "total_demand")
     assert_same_rows(loaded, [("a.csv", 3, 1, 4), ("b.csv", None, 2, 14)])
     quarantine = SalesFileLoader(spark, f"{tmp_path}/out").deliveries.quarantine()
-    rejected = [("field_count", "3,cut"), ("bad_header", SALES_HEADER)]
-    assert_same_rows(quarantine.select("reason", "line_text"), rejected)
+    rejected = [(4, "field_count", "3,cut"), (9, "bad_header", SALES_HEADER)]
+    assert_same_rows(quarantine.select("line_id", "reason", "line_text"), rejected)
+    accepted = SalesFileLoader(spark, f"{tmp_path}/out").deliveries.accepted()
+    assert_same_rows(accepted.select("line_id"), [(2,), (6,), (7,)])
