@@ -9,26 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.boosting import Boosting
 from shelfcast.plans.clients import discovery, names, rules
-from shelfcast.plans.forecast import analysis, backtests, baselines, estimates, fitting, horizon
+from shelfcast.plans.forecast import analysis, backtests, baselines, estimates, fitting, horizon, lagged
 from shelfcast.plans.ingest import exporting, loading, querying
 from shelfcast.plans.prepare import dimensions, features, history
 from shelfcast.plans.quality import audits, catalogue, profiles
-from shelfcast.plans.reports import brands, charts, exploratory, products, shares
+from shelfcast.plans.reports import brands, charts, exploratory, measures, patterns, products, shares
 from shelfcast.plans.upkeep import new_clients, sales_feed
-from shelfcast.session import build_session
-from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.schemas import TABLES
+from shelfcast.session import build_session, changed_settings
+from shelfcast.sources.csv_files import SINGLE_LINE_SETTING
 from shelfcast.streaming import launch
 
 Job = Callable[..., DataFrame]
 
 JOBS: tuple[Job, ...] = (
+    loading.load_source_files,
     loading.sales_csv_load,
     loading.client_csv_load,
     loading.csv_reject_summary,
     loading.csv_type_inference,
     querying.csv_sql_query,
     querying.query_sales_files,
+    querying.query_csv_tables,
     exporting.extract_sample,
     exporting.csv_export_round_trip,
     dimensions.client_dimension,
@@ -71,6 +72,8 @@ JOBS: tuple[Job, ...] = (
     brands.brand_demand_by_client_type,
     brands.brand_mix_vs_overall,
     brands.brand_drill_down,
+    patterns.pattern_demand_search,
+    measures.grouped_measure_summary,
     charts.weekly_mean_demand,
     charts.share_bar_series,
     charts.correlation_matrix,
@@ -101,6 +104,10 @@ JOBS: tuple[Job, ...] = (
     horizon.train_forecast_model,
     horizon.score_requests,
     horizon.horizon_forecast,
+    lagged.lagged_demand_features,
+    lagged.train_lagged_model,
+    lagged.score_lagged_requests,
+    lagged.lagged_demand_forecast,
     analysis.demand_analysis_run,
     sales_feed.sales_feed_merge,
     sales_feed.weekly_summary_refresh,
@@ -132,6 +139,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
         )
+        command.add_argument(
+            "--single-line-csv", action="store_true", help="no CSV record spans lines, so files can be split"
+        )
     return parser
 
 
@@ -140,10 +150,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(build_parser().parse_args(argv))
     job, save, show, conf = (options.pop(name) for name in ("job", "save", "show", "conf"))
     spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in conf))
-    if "data_dir" in options:
-        inputs = Inputs(spark, options["data_dir"])
-        inputs.check_columns(*filter(inputs.locate, TABLES))
-    result = job(spark, **options)
+    with changed_settings(spark, {SINGLE_LINE_SETTING: "true"} if options.pop("single_line_csv") else {}):
+        result = job(spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
@@ -153,6 +161,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _option(parameter: inspect.Parameter) -> dict:
     """How to read one of a job's parameters from the command line."""
     default = parameter.default
+    if parameter.annotation == Sequence[querying.CsvTable]:
+        return {"required": True, "action": "append", "nargs": 3, "metavar": ("NAME", "PATH", "SEPARATOR")}
     if default is parameter.empty:
         return {"required": True}
     if default is None:

@@ -10,18 +10,20 @@ from collections import Counter
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from shelfcast.cli import main
 from shelfcast.plans.ingest.exporting import extract_sample
-from shelfcast.plans.ingest.loading import client_csv_load, sales_csv_load
-from shelfcast.plans.ingest.querying import query_sales_files
+from shelfcast.plans.ingest.loading import client_csv_load, load_source_files, sales_csv_load
+from shelfcast.plans.ingest.querying import CsvTable, query_csv_tables, query_sales_files
+from shelfcast.plans.upkeep.new_clients import client_dimension_merge
 from shelfcast.session import small_table
-from shelfcast.sources.csv_files import read_csv, read_written_csv, write_csv
+from shelfcast.sources.csv_files import SINGLE_LINE_SETTING, read_csv, read_written_csv, write_csv
 from shelfcast.sources.deliveries import client_deliveries, read_lines, sales_deliveries
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import MissingColumnsError
 from shelfcast.sources.stored import Outputs
 from shelfcast.statements import statement
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import SALES_HEADER
+from tests.tables import SALES_HEADER, write_tables
 
 HARD_TEXTS = [
     'A "B", C', "Nito ", " ", "\t", "a\\", '\\"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "b\r",
@@ -124,11 +126,78 @@ def test_rejected_client_lines_say_what_is_wrong(spark, awkward_dir, tmp_path):
 def test_only_new_files_of_a_delivery_folder_are_loaded(spark, tmp_path):
     folder = tmp_path / "in" / "sales_csv_lines.csv"
     folder.mkdir(parents=True)
-    (folder / "b.csv").write_text(f"{SALES_HEADER}\n3,1,1,1,1,1,1,1,0,0,1\n")
+    (folder / "day9.csv").write_text(f"{SALES_HEADER}\n3,1,1,1,1,1,1,1,0,0,1\n")
     sales_csv_load(spark, tmp_path / "in", tmp_path / "out")
-    (folder / "a.csv").write_text(f"{SALES_HEADER}\n4,1,1,1,1,1,2,2,0,0,2\n")
+    sales_csv_load(spark, tmp_path / "in", tmp_path / "out")
+    (folder / "day 10.csv").write_text(f"{SALES_HEADER}\n4,1,1,1,1,1,2,2,0,0,2\n")
     loaded = sales_csv_load(spark, tmp_path / "in", tmp_path / "out")
-    assert_same_rows(loaded.select("week", "demand"), [(3, 1), (4, 2)])
+    assert_same_rows(loaded.select("line_id", "week", "demand"), [(2, 3, 1), (4, 4, 2)])
+
+
+def test_a_later_delivery_never_replaces_a_stored_client(spark, tmp_path):
+    data_dir, folder = write_tables(tmp_path, client_list=[]), tmp_path / "client_csv_lines.csv"
+    folder.mkdir()
+    for name, line in (("day9.csv", "7,FARMACIA FIRST"), ("day10.csv", "7,OXXO LATER")):
+        (folder / name).write_text(f"Cliente_ID,NombreCliente\n{line}\n")
+        clients = client_dimension_merge(spark, data_dir, tmp_path / "out")
+        assert_same_rows(clients, [(7, "FARMACIA FIRST", "HOSPITAL", "delivery")])
+    loaded = client_csv_load(spark, data_dir, tmp_path / "out")
+    assert_same_rows(loaded.select("line_id", "client_name"), [(2, "FARMACIA FIRST"), (4, "OXXO LATER")])
+
+
+def test_an_amount_is_accepted_exactly_if_a_double_can_hold_it(spark, tmp_path):
+    lines = [SALES_HEADER, *(f"3,1,1,1,1,1,1,{first}{'0' * 308},0,0,1" for first in (1, 2))]
+    (tmp_path / "sales.csv").write_text("\n".join(lines))
+    assert rows_of(query_sales_files(spark, str(tmp_path), "SELECT Venta_hoy FROM file")) == [(1e308,)]
+
+
+def test_source_records_keep_their_numbers_and_serve_as_inputs(spark, tmp_path):
+    def deliver(name, text):
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+
+    deliver("weekly_sales.csv/a.csv", f"{SALES_HEADER}\n")
+    deliver("products.csv/a.csv", "NombreProducto,Producto_ID\nPan,4\n")
+    deliver("depots.csv/a.csv", "Agencia_ID,Town,State\n1,NA,SUR\n")
+    deliver("client_list.csv/day10.csv", "Cliente_ID,NombreCliente\n7,B\n")
+    deliver("client_list.csv/day9.csv", 'Cliente_ID,NombreCliente\n7,"A\nA"\n')
+    load_source_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    deliver("client_list.csv/day1.csv", "Cliente_ID,NombreCliente\n7,LATE\n")
+    assert load_source_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 5
+
+    loaded = Inputs(spark, tmp_path / "out")
+    assert_same_rows(loaded.client_list, [(1, 7, "A\nA"), (2, 7, "B"), (3, 7, "LATE")])
+    assert_same_rows(loaded.product_list, [(4, "Pan")])
+    assert len(Outputs(spark, tmp_path / "out").table("products").parts()) == 1
+
+
+def test_tasks_share_a_text_file_whose_records_are_single_lines(spark, tmp_path, session_setting):
+    session_setting("spark.sql.files.maxPartitionBytes", "4096")
+    records = "".join(f"{n},{n},TIENDA {n}\n" for n in range(1000))
+    (tmp_path / "client_list.csv").write_text(f"row_id,Cliente_ID,NombreCliente\n{records}")
+    assert Inputs(spark, tmp_path).client_list.rdd.getNumPartitions() == 1
+    session_setting(SINGLE_LINE_SETTING, "true")
+    clients = Inputs(spark, tmp_path).client_list
+    assert clients.rdd.getNumPartitions() > 1
+    assert_same_rows(clients, [(n, n, f"TIENDA {n}") for n in range(1000)])
+
+
+def test_a_parquet_input_fails_on_a_missing_column(spark, tmp_path):
+    small_table(spark, [(1, "Villa")], "depot_id bigint, town string").write.parquet(f"{tmp_path}/depots.parquet")
+    with pytest.raises(MissingColumnsError, match="state"):
+        Inputs(spark, tmp_path).read("depots")
+
+
+def test_statements_describe_explain_and_join_tables_of_any_layout(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('id;big;x.y;code;none\n1;3000000000;-3;+5;NA\n2;1;4.5;"a\nb";\n')
+    (tmp_path / "b.csv").write_text("id,units\n2,7\n")
+    tables = [CsvTable("a", f"{tmp_path}/a.csv", ";"), CsvTable("b", f"{tmp_path}/b.csv")]
+    types = [("id", "int"), ("big", "bigint"), ("x.y", "double"), ("code", "string"), ("none", "string")]
+    assert [row[:2] for row in query_csv_tables(spark, "DESCRIBE a", tables).collect()] == types
+    assert rows_of(query_csv_tables(spark, "SELECT code, units FROM a JOIN b USING (id)", tables)) == [("a\nb", 7)]
+    assert query_sales_files(spark, tables[1].path, "DESCRIBE file").first()[:2] == ("Semana", "int")
+    main(["query_csv_tables", "--query", "EXPLAIN SELECT * FROM b", "--tables", *tables[1]], spark)
+    assert "Physical Plan" in capsys.readouterr().out
 
 
 def test_any_query_runs_over_files_with_another_separator(spark, tmp_path):

@@ -17,6 +17,7 @@ JOBS_WITH_LARGE_LOOKUPS = [
     "enriched_sales",
     "mean_cascade_forecast",
     "horizon_cold_start",
+    "lagged_demand_features",
     "repeated_client_ids",
     "sales_csv_load",
     "sales_feed_merge",
