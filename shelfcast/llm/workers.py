@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from shelfcast.workspace import scratch_folder, write_bytes
 
 PACKAGE_FOLDER = Path(__file__).resolve().parents[1]
 PACKAGE_ARCHIVE = "shelfcast-code.zip"
+_SHIPPING = Lock()
 
 # Work arrays take some thirty times the text they describe, so this bounds a worker's memory.
 SLICE_BYTES = 3 << 20
@@ -24,16 +26,19 @@ SLICE_BYTES = 3 << 20
 
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed."""
-    context = spark.sparkContext
-    if any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
+            location = f"{scratch_folder(spark, lasting=True)}/{PACKAGE_ARCHIVE}"
+            write_bytes(spark, location, _zipped_package())
+            spark.sparkContext.addPyFile(location)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for file in sorted(PACKAGE_FOLDER.rglob("*.py")):
             archive.write(file, file.relative_to(PACKAGE_FOLDER.parent))
-    location = f"{scratch_folder(spark, lasting=True)}/{PACKAGE_ARCHIVE}"
-    write_bytes(spark, location, content.getvalue())
-    context.addPyFile(location)
+    return content.getvalue()
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
