@@ -26,9 +26,6 @@ MLLIB_MAX_DEPTH = 30
 LARGE_TREE_DEPTH = 12
 CHECKPOINT_INTERVAL = 5
 
-# The numerical tolerance: a gain below this share of the label's variance counts as none.
-GAIN_TOLERANCE = 1e-9
-
 POINT_COLUMNS = {"featuresCol": "_vector", "labelCol": "_label", "weightCol": "_weight"}
 
 WeightedTree = tuple[DecisionTreeRegressionModel, float]
@@ -36,11 +33,16 @@ WeightedTree = tuple[DecisionTreeRegressionModel, float]
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit. A `max_depth` above MLlib's limit of 30 is run as 30."""
+    """The settings of a fit. A `max_depth` above MLlib's limit of 30 is run as 30.
+
+    A split whose gain is below `tolerance` times the label's variance is not made. With 0, a fit
+    that has converged goes on growing full trees for the last digits of its error.
+    """
 
     max_depth: int
     n_rounds: int
     learning_rate: float = 0.3
+    tolerance: float = 1e-9
     seed: int = 42
 
     def per_tree(self) -> "Boosting":
@@ -160,7 +162,7 @@ def _tree_options(examples: Examples, settings: Boosting) -> dict[str, object]:
         **POINT_COLUMNS,
         "maxDepth": settings.per_tree().max_depth,
         "maxBins": n_bins,
-        "minInfoGain": GAIN_TOLERANCE * totals.tss / totals.n_rows,
+        "minInfoGain": settings.tolerance * totals.tss / totals.n_rows,
         "cacheNodeIds": large,
         "checkpointInterval": 2 if large else CHECKPOINT_INTERVAL,
         "seed": settings.seed,

@@ -22,7 +22,7 @@ DEEP = Boosting(max_depth=32, n_rounds=50)
 DEEPEST = Boosting(max_depth=128, n_rounds=200)
 
 # For weeks not yet seen. Chosen by the error on week 7, so that the backtests' weeks stay unseen.
-FORECASTING = Boosting(max_depth=10, n_rounds=6, learning_rate=0.7)
+FORECASTING = Boosting(max_depth=12, n_rounds=4, learning_rate=0.7)
 
 MODEL_FOLDER = "demand_model"
 
