@@ -129,9 +129,9 @@ class WarcArchive:
         responses = self.index.where("record_type = 'response'").dropDuplicates(["payload_digest"])
         needed = responses.join(selected.select("payload_digest").distinct(), "payload_digest")
         payloads = self.read_records(store(needed)).selectExpr("payload_digest", "string(payload) AS html")
-        return selected.select("page_id", "url", "payload_digest").join(payloads, "payload_digest").drop(
-            "payload_digest"
-        )
+        # Spark estimates the payloads' size from their few index bytes, and might broadcast them.
+        pages = selected.select("page_id", "url", "payload_digest").join(payloads.hint("merge"), "payload_digest")
+        return pages.drop("payload_digest")
 
 
 def coalesce_ranges(
