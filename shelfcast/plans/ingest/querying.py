@@ -35,18 +35,20 @@ class CsvTable(NamedTuple):
 def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run any Spark SQL statement, DESCRIBE and EXPLAIN included, with `tables` under their names.
 
-    The views exist only while the statement is analysed. Fails if the session has one of that name.
+    The views exist only while the statement is analysed. Views that they hide are then put back.
     """
     with _VIEW_LOCK:
-        made = []
+        existing = map(spark.catalog.getTable, filter(spark.catalog.tableExists, tables))
+        hidden = {view.name: spark.table(view.name) for view in existing if view.isTemporary}
         try:
             for name, table in tables.items():
-                table.createTempView(name)
-                made.append(name)
+                table.createOrReplaceTempView(name)
             return spark.sql(statement)
         finally:
-            for name in made:
+            for name in tables:
                 spark.catalog.dropTempView(name)
+            for name, table in hidden.items():
+                table.createTempView(name)
 
 
 def query_csv_tables(spark: SparkSession, query: str, tables: Sequence[CsvTable]) -> DataFrame:

@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from shelfcast.cli import main
 from shelfcast.plans.ingest.exporting import extract_sample
 from shelfcast.plans.ingest.loading import client_csv_load, load_source_files, sales_csv_load
-from shelfcast.plans.ingest.querying import CsvTable, query_csv_tables, query_sales_files
+from shelfcast.plans.ingest.querying import CsvTable, query_csv_tables, query_sales_files, run_statement
 from shelfcast.plans.upkeep.new_clients import client_dimension_merge
 from shelfcast.session import small_table
 from shelfcast.sources.csv_files import SINGLE_LINE_SETTING, read_csv, read_written_csv, write_csv
@@ -209,3 +209,10 @@ def test_any_query_runs_over_files_with_another_separator(spark, tmp_path):
         ;"""
     assert rows_of(query_sales_files(spark, str(tmp_path), query, ";")) == [("{4}", 9), ("{3}", 4)]
     assert not spark.catalog.tableExists("file")
+
+
+def test_a_statement_leaves_the_views_of_the_session_as_they_were(spark):
+    spark.range(1).createTempView("numbers")
+    assert run_statement(spark, "SELECT * FROM numbers", {"numbers": spark.range(5)}).count() == 5
+    assert spark.table("numbers").count() == 1
+    spark.catalog.dropTempView("numbers")
