@@ -15,8 +15,6 @@ LEAN_STORAGE = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-GROUP_SLICES = 4096
-
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the file or folder ``<table>.parquet`` of a data folder."""
@@ -49,11 +47,11 @@ def with_group_extreme(
 ) -> DataFrame:
     """Add to every row the `extreme` (`F.min` or `F.max`) of `value` in its group.
 
-    A window would send a whole group to one task. Here each group is cut into slices by a hash of
-    `spread_by`, and only the slices' own extremes meet. The keys must not be null.
+    A window would send a whole group to one task. Here a hash of `spread_by` cuts each group into two
+    slices per shuffle partition, and only the slices' own extremes meet. The keys must not be null.
     """
-    keys = [*by, "_slice"]
-    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(GROUP_SLICES)))
+    keys, n_slices = [*by, "_slice"], 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(n_slices)))
     by_slice = sliced.groupBy(*keys).agg(extreme(value).alias(name))
     by_group = by_slice.withColumn(name, extreme(F.col(name)).over(Window.partitionBy(*by)))
     return sliced.join(by_group, keys).drop("_slice")
