@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, with_component
 from shelfcast.llm.tables import store, store_result, with_group_extreme
-from shelfcast.llm.workers import dense_matrix, expand_ranges, list_array, ship_package
+from shelfcast.llm.workers import dense_matrix, expand_ranges, list_array, prepare_workers
 from shelfcast.operators.joins import lookup_join
 
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
@@ -82,7 +82,7 @@ class EmbeddingDedup:
         `n_links` counts the other rows linked directly. The component is named by the smallest id
         reachable by links, and the row with that id is kept.
         """
-        ship_package(embeddings.sparkSession)
+        prepare_workers(embeddings.sparkSession)
         rows = embeddings.select("vec_id", "label", "embedding")
         comparable = F.coalesce(F.expr(COMPARABLE), F.lit(False))
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from shelfcast.llm.packing_plan import PackingPlan
 from shelfcast.llm.tables import store, whole_text
 from shelfcast.llm.tokens import Encoder
-from shelfcast.llm.workers import cut_bytes, expand_ranges, offsets_of, ship_package, text_slices
+from shelfcast.llm.workers import cut_bytes, expand_ranges, offsets_of, prepare_workers, text_slices
 from shelfcast.operators.ranking import number_rows
 
 PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, token_ids binary"
@@ -90,7 +90,7 @@ class Packing:
 
     def _cut(self, docs: DataFrame, order: Column | str) -> DataFrame:
         spark, window, end_id = docs.sparkSession, self.window, self.end_id
-        ship_package(spark)
+        prepare_workers(spark)
         encoder = spark.sparkContext.broadcast(self.encoder)
         rows = docs.select("doc_id", order, whole_text("text")).toDF("doc_id", "turn", "text")
         schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(PIECE_COLUMNS)])

@@ -26,7 +26,7 @@ from shelfcast.llm.pii_candidates import (
 )
 from shelfcast.llm.pii_examples import SPANS, SPANS_TYPE
 from shelfcast.llm.tables import store, whole_text
-from shelfcast.llm.workers import dense_matrix, map_texts, ship_package
+from shelfcast.llm.workers import dense_matrix, map_texts, prepare_workers
 from shelfcast.operators.sampling import sample_exact
 from shelfcast.workspace import scratch_scope
 
@@ -136,7 +136,7 @@ def mask_spans(text: str, spans: Sequence[Span]) -> str:
 
 
 def _labelled_candidates(annotated: DataFrame) -> DataFrame:
-    ship_package(annotated.sparkSession)
+    prepare_workers(annotated.sparkSession)
 
     def examples_of(text: str, truth: list[dict] | None) -> list[tuple[list[float], float]]:
         return [

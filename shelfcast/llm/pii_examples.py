@@ -20,7 +20,7 @@ from shelfcast.llm.pii_candidates import (
     iban_remainder,
     luhn_remainder,
 )
-from shelfcast.llm.workers import ship_package
+from shelfcast.llm.workers import prepare_workers
 
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -70,7 +70,7 @@ ASSIGNMENTS = (": ", "=", ' = "', '="')
 
 def annotated_examples(spark: SparkSession, n_passages: int = 6000, seed: int = 0) -> DataFrame:
     """A table of made-up passages: `text`, and the `spans` that are personal."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.workers import dense_matrix, ship_package
+from shelfcast.llm.workers import dense_matrix, prepare_workers
 
 # Two vectors with squared lengths below this have an inner product that fits in 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
@@ -51,7 +51,7 @@ class TopKSearch:
 
     def search(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Rows of `query_id`, `rank` from 1, `vec_id` and `score`. No query finds its own id."""
-        ship_package(queries.sparkSession)
+        prepare_workers(queries.sparkSession)
         n_blocks = max(1, math.ceil(queries.count() / self.block_rows))
         n_shards = max(1, math.ceil(candidates.count() / self.shard_rows))
         distinct = self._quantised(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))

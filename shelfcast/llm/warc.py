@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.llm.tables import store, whole_text, with_group_extreme
 from shelfcast.llm.warc_records import base32, info_record, page_record, parse_page_record
-from shelfcast.llm.workers import ship_package
+from shelfcast.llm.workers import prepare_workers
 from shelfcast.workspace import full_uri
 
 INDEX_COLUMNS = (
@@ -77,7 +77,7 @@ class WarcArchive:
         that Spark committed. So a lost executor can leave a stray file, but never a wrong record.
         """
         spark = pages.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         records = full_uri(spark, f"{folder}/records")
         date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         schema = to_arrow_schema(StructType.fromDDL(INDEX_COLUMNS))
@@ -103,7 +103,7 @@ class WarcArchive:
         A revisit has the size and digest of the full payload, but a null `payload`. Fails if a
         record is damaged.
         """
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         wanted = (self.index if selected is None else selected).select(
             "file", "offset", "length", "payload_digest"
         )

@@ -22,10 +22,16 @@ _SHIPPING = Lock()
 
 # Work arrays take some thirty times the text they describe, so this bounds a worker's memory.
 SLICE_BYTES = 3 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and have them pass rows to Python a slice at a time.
+
+    A batch is held several times over outside the JVM's heap. A size that the session sets is kept.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     with _SHIPPING:
         if not any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
             location = f"{scratch_folder(spark, lasting=True)}/{PACKAGE_ARCHIVE}"
@@ -43,7 +49,7 @@ def _zipped_package() -> bytes:
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column with one value of `compute` per whole text. A null text is passed as an empty one."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
