@@ -6,6 +6,8 @@ idiot" outweighs "idiot", while "you are not an idiot" and "he called me an idio
 """
 
 import re
+import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from enum import IntEnum
@@ -16,16 +18,19 @@ import ahocorasick
 from shelfcast.llm.transducers import Transducer
 
 Role = IntEnum(
-    "Role", "OTHER INSULT HARM INTENT TARGET NEGATION REPORT QUOTE PAUSE STOP MATCH", start=0
+    "Role", "OTHER INSULT HARM FATE INTENT TARGET SPEAKER NEGATION ONLY REPORT QUOTE PAUSE STOP MATCH", start=0
 )
 
 # The English words and the signs that have a fixed role. Insults are in the `Lexicon`.
 ROLE_WORDS = {
     Role.HARM: "kill murder shoot stab strangle hurt beat punch slap burn drown torture destroy",
-    Role.INTENT: "will shall gonna going i'll we'll i'd should want wanna hope go",
+    Role.FATE: "die rot killed murdered shot stabbed strangled hanged beaten tortured",
+    Role.INTENT: "will shall gonna going i'll we'll i'd should want wanna hope go deserve deserves",
     Role.TARGET: "you your you're yours yourself yourselves u ur him her them he's she's they're",
+    Role.SPEAKER: "i we",
     Role.NEGATION: "not no never nobody hardly isn't aren't wasn't weren't don't doesn't didn't won't "
     "wouldn't can't cannot shouldn't ain't",
+    Role.ONLY: "only just merely",
     Role.REPORT: "said says wrote writes called calls claimed claims shouted yelled posted quoted "
     "reported alleged testified according",
     Role.QUOTE: '" “ ” „ « »',
@@ -34,14 +39,21 @@ ROLE_WORDS = {
 }
 ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 CLAUSE_ENDS = (Role.PAUSE, Role.STOP)
+VIOLENT_WORDS = (*ROLE_WORDS[Role.HARM].split(), *ROLE_WORDS[Role.FATE].split())
 
 WORD = re.compile(r"\w+(?:'\w+)?")
 TOKEN = re.compile(rf'{WORD.pattern}|["“”„«»,:.!?;]')
 
+# The soft hyphen and the characters of no width, which can split a word without showing.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+
 # The evidence of a threat, and the factors by which context changes the evidence of any match.
 THREAT_WEIGHT = 5.0
 UNINTENDED, PILED_UP, TARGETED, NEGATED, REPORTED = 0.2, 1.2, 1.6, 0.05, 0.15
 
+# A match loses this share of the evidence that its word has already given in the text.
+REPEATED = 0.5
+
 # For how many further words a target or a negation stays in force.
 REACH = 4
 
@@ -52,13 +64,13 @@ def _insult(after_insult: bool, role: int) -> tuple[bool, int, float]:
     return False, role, 1.0
 
 
-def _threat(state: tuple[bool, int], role: int) -> tuple[tuple[bool, int], int, float]:
-    """A verb of harm with a person as its object; in full only in a clause that states an intent."""
-    intended, harm = state
-    if role == Role.TARGET and harm:
-        return (intended, 0), Role.MATCH, THREAT_WEIGHT * (1.0 if intended else UNINTENDED)
+def _threat(state: tuple[bool, int, int], role: int) -> tuple[tuple[bool, int, int], int, float]:
+    """Harm done to a person, or a person's violent fate; in full only in a clause that states an intent."""
+    intended, harm, person = state
+    if (role == Role.TARGET and harm) or (role == Role.FATE and person):
+        return (intended, 0, 0), Role.MATCH, THREAT_WEIGHT * (1.0 if intended else UNINTENDED)
     intended = role == Role.INTENT or (intended and role not in CLAUSE_ENDS)
-    return (intended, _countdown(harm, role, Role.HARM, 2)), role, 1.0
+    return (intended, _countdown(harm, role, Role.HARM, 2), _countdown(person, role, Role.TARGET, 3)), role, 1.0
 
 
 def _target(in_force: int, role: int) -> tuple[int, int, float]:
@@ -67,16 +79,18 @@ def _target(in_force: int, role: int) -> tuple[int, int, float]:
 
 
 def _negation(in_force: int, role: int) -> tuple[int, int, float]:
+    """A negation denies what follows, but "not only" affirms it."""
     weight = NEGATED if role == Role.MATCH and in_force else 1.0
-    return _countdown(in_force, role, Role.NEGATION, REACH), role, weight
+    affirmed = role == Role.ONLY and in_force == REACH
+    return 0 if affirmed else _countdown(in_force, role, Role.NEGATION, REACH), role, weight
 
 
-def _reported_speech(state: tuple[bool, bool], role: int) -> tuple[tuple[bool, bool], int, float]:
-    """From a verb of saying to the end of its sentence, and between quotation marks."""
-    reported, quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], role: int) -> tuple[tuple[bool, bool, bool], int, float]:
+    """From someone else's verb of saying to the end of its sentence, and between quotation marks."""
+    reported, quoted, after_speaker = state
     weight = REPORTED if role == Role.MATCH and (reported or quoted) else 1.0
-    reported = role == Role.REPORT or (reported and role != Role.STOP)
-    return (reported, quoted != (role == Role.QUOTE)), role, weight
+    reported = (role == Role.REPORT and not after_speaker) or (reported and role != Role.STOP)
+    return (reported, quoted != (role == Role.QUOTE), role == Role.SPEAKER), role, weight
 
 
 def _countdown(in_force: int, role: int, trigger: int, reach: int) -> int:
@@ -89,17 +103,19 @@ def compose_grammar() -> Transducer:
     """The five transducers as one, which reads roles and marks the weighted matches."""
     parts = (
         (_insult, False),
-        (_threat, (0, 0)),
+        (_threat, (False, 0, 0)),
         (_target, 0),
         (_negation, 0),
-        (_reported_speech, (False, False)),
+        (_reported_speech, (False, False, False)),
     )
     return reduce(Transducer.compose, (Transducer.tabulate(*part, len(Role)) for part in parts))
 
 
 def normalise(text: str) -> str:
-    """Lower case, with one kind of apostrophe."""
-    return text.lower().replace("’", "'")
+    """Lower case in plain letter forms, with one kind of apostrophe and nothing invisible."""
+    for character in INVISIBLE:
+        text = text.replace(character, "")
+    return unicodedata.normalize("NFKC", text).lower().replace("’", "'")
 
 
 @dataclass(frozen=True)
@@ -114,7 +130,7 @@ class Lexicon:
         return [term for term in (word, *stems) if term in self.weights]
 
     def suspect_words(self, text: str) -> set[str]:
-        """The words of a normalised text that start like an insult or a verb of harm."""
+        """The words of a normalised text that start like an insult or a violent word."""
         starts = (end + 1 - length for end, length in self._beginnings.iter(text))
         found = (WORD.match(text, start) for start in starts if not text[start - 1 : start].isalnum())
         return {word[0] for word in found if word}
@@ -126,7 +142,7 @@ class Lexicon:
     @cached_property
     def _beginnings(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for term in (*self.weights, *ROLE_WORDS[Role.HARM].split()):
+        for term in (*self.weights, *VIOLENT_WORDS):
             automaton.add_word(term.rstrip("*"), len(term.rstrip("*")))
         automaton.make_automaton()
         return automaton
@@ -135,25 +151,37 @@ class Lexicon:
 def matched_clauses(text: str, lexicon: Lexicon, grammar: Transducer) -> Iterator[tuple[str, float]]:
     """The normalised clauses of a text in which the grammar matches, each with its evidence.
 
-    Every line starts afresh, and a match needs an insult or a verb of harm. So lines without either
-    are passed over, which changes nothing.
+    Every line starts afresh, and a match needs an insult or a violent word. So lines without either
+    are passed over, which changes nothing. Repeating a word at most doubles its strongest evidence,
+    so a doubtful word in a much-repeated line does not add up to abuse.
     """
+    given: defaultdict[str, float] = defaultdict(float)
     for line in normalise(text).splitlines():
         if suspects := lexicon.suspect_words(line):
             known = ((word, lexicon.terms_of(word)) for word in suspects - ROLES.keys())
             insults = {word: lexicon.weights[terms[0]] for word, terms in known if terms}
-            yield from _clauses_of_line(f"{line}.", insults, grammar)
+            yield from _clauses_of_line(f"{line}.", insults, grammar, given)
+
+
+def _roles(line: str, insults: Mapping[str, float]) -> Iterator[int]:
+    """The role of each token. A quotation mark that nothing closes has none, and so excuses nothing."""
+    n_paired = sum(map(line.count, ROLE_WORDS[Role.QUOTE].split())) // 2 * 2
+    for token in TOKEN.finditer(line):
+        role = Role.INSULT if token[0] in insults else ROLES.get(token[0], Role.OTHER)
+        if role == Role.QUOTE:
+            role, n_paired = role if n_paired else Role.OTHER, n_paired - 1
+        yield role
 
 
 def _clauses_of_line(
-    line: str, insults: Mapping[str, float], grammar: Transducer
+    line: str, insults: Mapping[str, float], grammar: Transducer, given: defaultdict[str, float]
 ) -> Iterator[tuple[str, float]]:
-    words = (token[0] for token in TOKEN.finditer(line))
-    roles = (Role.INSULT if word in insults else ROLES.get(word, Role.OTHER) for word in words)
     start, evidence = 0, 0.0
-    for token, (output, weight) in zip(TOKEN.finditer(line), grammar.run(roles), strict=True):
+    for token, (output, weight) in zip(TOKEN.finditer(line), grammar.run(_roles(line, insults)), strict=True):
         if output == Role.MATCH:
-            evidence += weight * insults.get(token[0], 1.0)
+            added = max(weight * insults.get(token[0], 1.0) - REPEATED * given[token[0]], 0.0)
+            given[token[0]] += added
+            evidence += added
         elif output in CLAUSE_ENDS:
             if evidence:
                 yield line[start : token.start()].strip(), evidence

@@ -48,6 +48,13 @@ def test_a_composed_transducer_equals_running_its_parts_in_turn():
         "It is not late, you idiot.",
         "He said so. You idiot.",
         "It isn't hard but you are an idiot",
+        "I hope you die.",
+        "You should be shot.",
+        "I said you are an idiot.",
+        "You are not only an idiot.",
+        'The pipe is 5" long. You idiot.',
+        "You id\u200biot",
+        "You ｉｄｉｏｔ",
     ],
 )
 def test_insults_and_threats_are_strong_evidence(text):
@@ -64,6 +71,10 @@ def test_insults_and_threats_are_strong_evidence(text):
         "She wrote: I will kill you.",
         "This will kill the process.",
         "Smoking can kill you.",
+        "You will not die.",
+        "Nice that you shot the film.",
+        "The battery will die soon.",
+        "He said I called her an idiot.",
         "An idiotproof antistupid design.",
     ],
 )
@@ -72,8 +83,14 @@ def test_negated_reported_and_harmless_uses_are_weak_evidence(text):
 
 
 def test_a_match_is_reported_with_its_clause_and_weighs_more_with_a_target():
-    clauses = list(matched_clauses("Fine. An idiot, and you idiot!\nBye", Lexicon({"idiot": 1}), GRAMMAR))
-    assert clauses == [("an idiot", 1.0), ("and you idiot", 1.6)]
+    clauses = list(matched_clauses("Fine. An idiot, and you fool!\nBye", Lexicon({"idiot": 1, "fool": 1}), GRAMMAR))
+    assert clauses == [("an idiot", 1.0), ("and you fool", 1.6)]
+
+
+def test_repeating_a_word_at_most_doubles_its_evidence():
+    assert evidence("An idiot.\n" * 2) == 6
+    assert evidence("An idiot.\n" * 5000) == pytest.approx(8)
+    assert evidence("Not an idiot. " * 20 + "You idiot.") >= evidence("You idiot.")
 
 
 def test_labels_teach_a_stem_but_not_the_other_words_of_a_copied_text(spark):
