@@ -12,7 +12,7 @@ both follow from the wanted recall, which is thus the same for a label of any si
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -44,7 +44,8 @@ class EmbeddingDedup:
 
     No pair below the threshold is linked. A pair right at it is found with probability `recall`, a
     closer one more surely. Cells hold about `cell_rows` vectors; one that is crowded by near copies
-    is cut into chunks of about `chunk_rows`, and each two chunks meet in a task of their own.
+    is cut into chunks of about `chunk_rows`, and each two chunks meet in a task of their own. Every
+    division shuffles the vectors once, so only `divisions_per_pass` are on disk at a time.
 
     Input rows need `vec_id`, `embedding` and `label`; other columns play no part, whatever their
     names. A row links with nothing if its label is null, or its vector is null, empty, zero, or has
@@ -58,11 +59,14 @@ class EmbeddingDedup:
     n_projections: int = 20
     cell_rows: int = 256
     chunk_rows: int = 512
+    divisions_per_pass: int = 2
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1):
             raise ValueError("min_cosine and recall must lie between 0 and 1")
+        if min(self.n_projections, self.cell_rows, self.chunk_rows, self.divisions_per_pass) < 1:
+            raise ValueError("Counts must be positive")
 
     @property
     def min_collisions(self) -> int:
@@ -88,7 +92,7 @@ class EmbeddingDedup:
 
         def build() -> DataFrame:
             points = self._points(rows.where(comparable))
-            found = store(self._links_by_tile(points))
+            found = self._links(points)
             partners = found.groupBy("point_id").agg(F.sum("n_partners").alias("n_partners"))
             components = connected_components(found.select("point_id", "root"))
             members = with_component(points.select("point_id", "first_id"), "point_id", components)
@@ -134,12 +138,23 @@ class EmbeddingDedup:
             cells.update(zip(rows.tolist(), np.column_stack(codes), strict=True))
         return list_array([cells[row] for row in range(len(vectors))], np.int64)
 
-    def _links_by_tile(self, points: DataFrame) -> DataFrame:
+    def _links(self, points: DataFrame) -> DataFrame:
+        """The rows of `_links_by_tile` for all divisions, stored pass by pass."""
+        n_divisions = points.select(F.max(F.size("cells"))).first()[0] or 1
+        placed = points.select("*", F.posexplode("cells").alias("division", "cell"))
+        members = placed.withColumn("cells", F.slice("cells", 1, F.col("division")))
+        passes = [
+            store(self._links_by_tile(members.where(f"division div {self.divisions_per_pass} = {number}")))
+            for number in range(math.ceil(n_divisions / self.divisions_per_pass))
+        ]
+        return reduce(DataFrame.union, passes)
+
+    def _links_by_tile(self, members: DataFrame) -> DataFrame:
         """For each linked point of each tile, the rows it links with there and its smallest companion.
 
-        That keeps the counts and the components whole without ever listing the pairs.
+        That keeps the counts and the components whole without ever listing the pairs. A member is a
+        point in one `division`, with its `cell` there and its `cells` in the divisions before.
         """
-        members = points.select("*", F.posexplode("cells").alias("division", "cell"))
         sizes = members.groupBy(*CELL).count().where(F.col("count") > self.chunk_rows)
         crowded = store(sizes.selectExpr(*CELL, f"ceil(count / {self.chunk_rows}) AS n_chunks"))
         chunked = lookup_join(members, crowded, CELL, spread_by="point_id").selectExpr(
@@ -157,7 +172,7 @@ class EmbeddingDedup:
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         ids, copies, chunks = (tile[name].to_numpy() for name in ("point_id", "n_copies", "chunk"))
-        division, low, high = (tile[name][0].as_py() for name in ("division", "low", "high"))
+        low, high = (tile[name][0].as_py() for name in ("low", "high"))
         vectors = _scaled_matrix(tile["embedding"])
         norms = np.linalg.norm(vectors, axis=1)
         sides = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
@@ -165,7 +180,7 @@ class EmbeddingDedup:
 
         # A pair counts only in the first division that puts it in one cell, and there only once.
         is_new = (ones < others) | (low != high)
-        for earlier in dense_matrix(tile["cells"], np.int64).T[:division]:
+        for earlier in dense_matrix(tile["cells"], np.int64).T:
             is_new &= earlier[ones] != earlier[others]
         ones, others = ones[is_new], others[is_new]
         close = _dot_products(vectors, ones, others) / (norms[ones] * norms[others]) >= self.min_cosine
