@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, with_component
-from shelfcast.llm.tables import store, store_result, with_group_extreme
+from shelfcast.llm.tables import join_copies, store, store_result, with_group_extreme
 from shelfcast.llm.workers import dense_matrix, expand_ranges, list_array, prepare_workers
 from shelfcast.operators.joins import lookup_join
 
@@ -35,6 +35,9 @@ VERIFIED_COMPONENTS = 1 << 20
 COMPARABLE = (
     "label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 )
+
+# 128 bits that stand for a label and a vector, so that the copies get their results without moving.
+VECTOR_KEY = "array(xxhash64(label, embedding), xxhash64(embedding, label, 1)) AS vector_key"
 CELL = ["label", "dimensions", "division", "cell"]
 
 
@@ -99,8 +102,9 @@ class EmbeddingDedup:
             named = with_group_extreme(
                 members, "component_id", F.min, F.col("first_id"), ["component"], "point_id"
             )
-            by_vector = points.join(named, "point_id").join(partners, "point_id", "left")
-            linked = rows.where(comparable).join(by_vector, ["label", "embedding"])
+            keys = points.selectExpr("point_id", "n_copies", VECTOR_KEY)
+            by_vector = keys.join(named, "point_id").join(partners, "point_id", "left")
+            linked = join_copies(rows.where(comparable).selectExpr("vec_id", VECTOR_KEY), by_vector, "vector_key")
             n_links = "coalesce(n_partners, 0) + n_copies - 1 AS n_links"
             alone = rows.where(~comparable).selectExpr("vec_id", "0L", "vec_id")
             return linked.selectExpr("vec_id", n_links, "component_id").union(alone)

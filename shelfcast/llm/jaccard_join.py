@@ -14,7 +14,8 @@ Four savings choose which pairs are counted. None can change the result:
 4. Where only groups are wanted, sets already known to be connected are not compared. A crowd of
    near copies is first compared with one leader, which connects it in linear work.
 
-Shingles are compared by 57-bit hashes.
+Shingles are compared by 57-bit hashes. Joins on a text, a shingle or a leader are salted, since any
+of these may be shared by a large part of the corpus.
 """
 
 from dataclasses import dataclass
@@ -25,10 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, with_component
-from shelfcast.llm.tables import store, store_result, whole_text, with_group_extreme
+from shelfcast.llm.tables import join_copies, store, store_result, whole_text, with_group_extreme
 from shelfcast.llm.words import SHINGLE_BITS, shingle_sets
 from shelfcast.llm.workers import list_array, map_texts
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import lookup_join, salted_join
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -68,7 +69,7 @@ class JaccardJoin:
         smallest id with exactly the same text.
         """
         rows = docs.select("doc_id", _text_key().alias("text_key"))
-        joined = rows.join(self._grouped_texts(docs), "text_key")
+        joined = join_copies(rows, self._grouped_texts(docs), "text_key")
         return joined.selectExpr("doc_id", "size AS n_shingles", "component_id", "representative_id")
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ class JaccardJoin:
         order = classed.selectExpr("shingle", f"shiftleft(frequency_class, {SHINGLE_BITS}) + shingle rank")
         pivots = _even_pivots(classed, self.n_fragments)
         fragment = sum(((F.col("rank") >= pivot).cast("int") for pivot in pivots), F.lit(0))
-        ranked = occurrences.join(order, "shingle").drop("shingle").repartition("set_id")
+        ranked = salted_join(occurrences, order, ["shingle"], "inner", "set_id").drop("shingle").repartition("set_id")
         segments = ranked.withColumn("fragment", fragment).groupBy("set_id", "size", "fragment").agg(
             F.expr("sort_array(collect_list(rank)) AS ranks")
         )
@@ -188,7 +189,8 @@ class JaccardJoin:
         """Count each pair's overlap fragment by fragment, sum it, and keep the pairs that link."""
         own = segments.select("set_id", "fragment", "size", "ranks")
         theirs = own.toDF("partner_id", "fragment", "partner_size", "partner_ranks")
-        side_by_side = pairs.distinct().join(own, "set_id").join(theirs, ["partner_id", "fragment"])
+        waiting = store(pairs.distinct()).join(own, "set_id")
+        side_by_side = salted_join(waiting, theirs, ["partner_id", "fragment"], "inner", "set_id")
         overlaps = side_by_side.groupBy("set_id", "partner_id").agg(
             F.expr("sum(cardinality(array_intersect(ranks, partner_ranks))) AS n_shared"),
             F.expr("max(size + partner_size) AS sizes"),
@@ -206,7 +208,7 @@ class JaccardJoin:
             leaders = store(_leaders_of_crowds(entries))
             if not leaders.count():
                 break
-            led = entries.join(leaders, "rank", "left")
+            led = salted_join(entries, leaders, ["rank"], "left", "set_id")
             followers = led.where(f"component != partner.component AND {FITS_PARTNER}")
             components = connect(components, followers.selectExpr("set_id", "partner.set_id partner_id"))
             # A leader has now met every set that shares its shingle, so that entry is finished.
@@ -258,14 +260,13 @@ def _unconnected_pairs(entries: DataFrame) -> DataFrame:
     meets the members only if those bounds allow a link.
     """
     members = _indexed(entries).selectExpr(
-        "rank", "component AS partner_component", "struct(set_id, size, reach) AS partner"
+        "rank", "component AS partner_component", "set_id AS partner_id", "struct(size, reach) AS partner"
     )
     bounds = members.groupBy("rank", "partner_component").agg(
         F.expr("struct(min(partner.size) AS size, max(partner.reach) AS reach) AS partner")
     )
-    hopeful = entries.join(bounds, "rank").where(f"component != partner_component AND {FITS_PARTNER}")
-    met = hopeful.drop("partner").join(members, ["rank", "partner_component"])
-    partner_is_smaller = "partner.size < size OR partner.size = size AND partner.set_id < set_id"
-    return met.where(FITS_PARTNER).where(partner_is_smaller).selectExpr(
-        "set_id", "partner.set_id AS partner_id"
-    )
+    bounded = salted_join(entries, bounds, ["rank"], "inner", "set_id")
+    hopeful = bounded.where(f"component != partner_component AND {FITS_PARTNER}").drop("partner")
+    met = salted_join(members, hopeful, ["rank", "partner_component"], "inner", "partner_id")
+    partner_is_smaller = "partner.size < size OR partner.size = size AND partner_id < set_id"
+    return met.where(FITS_PARTNER).where(partner_is_smaller).select("set_id", "partner_id")

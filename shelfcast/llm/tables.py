@@ -1,10 +1,11 @@
-"""Reading corpus tables, storing intermediate ones, and aggregates that tolerate a hot key."""
+"""Reading corpus tables, storing intermediate ones, and aggregates and joins that tolerate a hot key."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import salted_join
 from shelfcast.session import changed_settings
 from shelfcast.workspace import materialize_result
 
@@ -37,6 +38,15 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def join_copies(rows: DataFrame, shared: DataFrame, key: str) -> DataFrame:
+    """Give narrow `rows` the columns that all copies with their `key` share, however many they are.
+
+    The rows are numbered and stored first, so that even wholly equal ones spread over many tasks.
+    """
+    numbered = store(rows.withColumn("_row", F.monotonically_increasing_id()))
+    return salted_join(numbered, shared, [key], "inner", "_row").drop("_row")
+
+
 def with_group_extreme(
     df: DataFrame,
     name: str,

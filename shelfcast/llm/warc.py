@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.tables import store, whole_text, with_group_extreme
+from shelfcast.llm.tables import join_copies, store, whole_text, with_group_extreme
 from shelfcast.llm.warc_records import base32, info_record, page_record, parse_page_record
 from shelfcast.llm.workers import prepare_workers
 from shelfcast.workspace import full_uri
@@ -129,9 +129,9 @@ class WarcArchive:
         responses = self.index.where("record_type = 'response'").dropDuplicates(["payload_digest"])
         needed = responses.join(selected.select("payload_digest").distinct(), "payload_digest")
         payloads = self.read_records(store(needed)).selectExpr("payload_digest", "string(payload) AS html")
+        pages = selected.select("page_id", "url", "payload_digest")
         # Spark estimates the payloads' size from their few index bytes, and might broadcast them.
-        pages = selected.select("page_id", "url", "payload_digest").join(payloads.hint("merge"), "payload_digest")
-        return pages.drop("payload_digest")
+        return join_copies(pages, payloads.hint("merge"), "payload_digest").drop("payload_digest")
 
 
 def coalesce_ranges(

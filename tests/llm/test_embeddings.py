@@ -62,6 +62,11 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     assert_same_rows(EmbeddingDedup().groups(embeddings(spark, alone + close)), expected)
 
 
+def test_copies_that_differ_in_the_sign_of_a_zero_are_one_group(spark):
+    rows = [(1, [0.0, 1.0], 1), (2, [-0.0, 1.0], 1)]
+    assert_same_rows(EmbeddingDedup().groups(embeddings(spark, rows)), [(1, 1, 1, True), (2, 1, 1, False)])
+
+
 def test_empty_tables_give_empty_results(spark):
     empty, one = embeddings(spark, []), embeddings(spark, [(1, [1.0], 1)])
     assert rows_of(EmbeddingDedup().groups(empty)) == []
