@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -12,6 +12,9 @@ from shelfcast.workspace import materialize
 BROADCAST_LIMIT_SETTING = "spark.shelfcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
+# A broadcast is held as rows, as a hash table and as blocks, so by default it gets this share of a heap at most.
+BROADCAST_HEAP_SHARE = 1 / 8
+
 # Spark estimates sizes from compressed files, so an estimate is trusted only this far below the limit.
 ESTIMATE_MARGIN = 32
 HASH_TABLE_BYTES_PER_ROW = 48
@@ -50,7 +53,7 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot add rows of its own, so {how!r} is not supported")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(rows.sparkSession)
     fits = _estimated_bytes(lookup) * ESTIMATE_MARGIN <= limit
     if not fits:
         lookup = lookup if _is_plain_scan(lookup) else materialize(lookup)
@@ -64,6 +67,13 @@ def lookup_join(
     return materialize(joined) if reused else joined
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit in bytes, or else the default, lowered where a JVM's heap is small."""
+    if (chosen := spark.conf.get(BROADCAST_LIMIT_SETTING, None)) is not None:
+        return int(chosen)
+    return min(DEFAULT_BROADCAST_LIMIT, int(BROADCAST_HEAP_SHARE * _smallest_heap(spark)))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:
@@ -122,6 +132,11 @@ def _same_number(left: str, right: str) -> str:
     return f"coalesce({left}, -1) = coalesce({right}, -1) AND {both_or_neither_null}"
 
 
+def _smallest_heap(spark: SparkSession) -> int:
+    own, executors = spark._jvm.java.lang.Runtime.getRuntime().maxMemory(), spark._jsc.sc().executorMemory() << 20
+    return own if spark._jsc.isLocal() else min(own, executors)
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     """The size that `explain("cost")` shows, which costs no job."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

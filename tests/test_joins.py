@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import joins
 from shelfcast.operators.joins import BROADCAST_LIMIT_SETTING, hot_keys, lookup_join, overlapping, salted_join
 from shelfcast.session import small_table
 from shelfcast.workspace import materialize
@@ -71,3 +72,11 @@ def test_a_batchs_range_is_pushed_down_to_the_stored_table(spark):
 def test_a_lookup_cannot_be_the_outer_side(skewed_rows, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed_rows, lookup, ["key"], "full")
+
+
+def test_a_small_heap_lowers_the_default_broadcast_limit_but_not_a_chosen_one(spark, monkeypatch, session_setting):
+    assert joins.broadcast_limit(spark) == joins.DEFAULT_BROADCAST_LIMIT
+    monkeypatch.setattr(joins, "_smallest_heap", lambda _: 800)
+    assert joins.broadcast_limit(spark) == 100
+    session_setting(BROADCAST_LIMIT_SETTING, "500")
+    assert joins.broadcast_limit(spark) == 500
