@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from shelfcast.llm.packing_plan import PackingPlan
 from shelfcast.llm.tables import store, whole_text
 from shelfcast.llm.tokens import Encoder
-from shelfcast.llm.workers import cut_bytes, expand_ranges, offsets_of, prepare_workers, text_slices
+from shelfcast.llm.workers import BATCH_BYTES, cut_bytes, expand_ranges, offsets_of, prepare_workers, text_slices
 from shelfcast.operators.ranking import number_rows
 
 PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, token_ids binary"
@@ -96,7 +96,7 @@ class Packing:
         schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(PIECE_COLUMNS)])
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[span] for batch in batches for span in text_slices(batch["text"])):
+            for part in (batch[span] for batch in batches for span in text_slices(batch["text"], BATCH_BYTES)):
                 ids, bounds = encoder.value.encode(part["text"])
                 ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
                 n_pieces = -(-doc_tokens // window)

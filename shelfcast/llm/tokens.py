@@ -22,7 +22,7 @@ from tokenizers.models import BPE
 
 from shelfcast.llm.pretokens import pretoken_bounds
 from shelfcast.llm.tables import whole_text
-from shelfcast.llm.workers import cut_bytes, joined_bytes, map_texts, offsets_of
+from shelfcast.llm.workers import BATCH_BYTES, cut_bytes, joined_bytes, map_texts, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -124,7 +124,7 @@ def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
     columns of those two names are replaced. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    n_tokens = map_texts("text", lambda texts: pa.array(shared.value.count(texts)), "bigint")
+    n_tokens = map_texts("text", lambda texts: pa.array(shared.value.count(texts)), "bigint", BATCH_BYTES)
     n_bytes = F.octet_length(whole_text("text")).cast("bigint")
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens})
 

@@ -21,17 +21,20 @@ PACKAGE_ARCHIVE = "shelfcast-code.zip"
 _SHIPPING = Lock()
 
 # Work arrays take some thirty times the text they describe, so this bounds a worker's memory.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
+
+# Tokenisers take a batch in one slice, because they pay for each distinct word of a slice.
+BATCH_BYTES = 3 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, and have them pass rows to Python a slice at a time.
+    """Send the library to the executors, and have them pass rows to Python in small batches.
 
     A batch is held several times over outside the JVM's heap. A size that the session sets is kept.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     with _SHIPPING:
         if not any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
             location = f"{scratch_folder(spark, lasting=True)}/{PACKAGE_ARCHIVE}"
@@ -47,20 +50,22 @@ def _zipped_package() -> bytes:
     return content.getvalue()
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column with one value of `compute` per whole text. A null text is passed as an empty one."""
     prepare_workers(SparkSession.active())
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(by_slices, result_type)(whole_text(text))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts, each of about `SLICE_BYTES` plus its last text."""
+def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts, each of about `slice_bytes` plus its last text."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // slice_bytes)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 

@@ -51,10 +51,10 @@ def test_other_kinds_of_tokenizer_are_refused():
         Encoder.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def test_slices_hold_whole_texts_and_cover_the_batch(monkeypatch):
-    monkeypatch.setattr(workers, "SLICE_BYTES", 4)
+def test_slices_hold_whole_texts_and_cover_the_batch():
     texts = pa.array(["ab", "", "cdefghijk", "l", "m"])
-    assert [texts[rows].to_pylist() for rows in workers.text_slices(texts)] == [["ab", "", "cdefghijk"], ["l"], ["m"]]
+    slices = workers.text_slices(texts, slice_bytes=4)
+    assert [texts[rows].to_pylist() for rows in slices] == [["ab", "", "cdefghijk"], ["l"], ["m"]]
 
 
 def test_odd_rows_are_all_counted(spark, encoder, tokenizer):
