@@ -43,6 +43,7 @@ VIOLENT_WORDS = (*ROLE_WORDS[Role.HARM].split(), *ROLE_WORDS[Role.FATE].split())
 
 WORD = re.compile(r"\w+(?:'\w+)?")
 TOKEN = re.compile(rf'{WORD.pattern}|["“”„«»,:.!?;]')
+ANY_TARGET = re.compile(rf"\b(?:{'|'.join(ROLE_WORDS[Role.TARGET].split())})\b")
 
 # The soft hyphen and the characters of no width, which can split a word without showing.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
@@ -151,7 +152,7 @@ class Lexicon:
 def matched_clauses(text: str, lexicon: Lexicon, grammar: Transducer) -> Iterator[tuple[str, float]]:
     """The normalised clauses of a text in which the grammar matches, each with its evidence.
 
-    Every line starts afresh, and a match needs an insult or a violent word. So lines without either
+    Every line starts afresh, and a match needs an insult, or a violent word and a target. Other lines
     are passed over, which changes nothing. Repeating a word at most doubles its strongest evidence,
     so a doubtful word in a much-repeated line does not add up to abuse.
     """
@@ -160,7 +161,8 @@ def matched_clauses(text: str, lexicon: Lexicon, grammar: Transducer) -> Iterato
         if suspects := lexicon.suspect_words(line):
             known = ((word, lexicon.terms_of(word)) for word in suspects - ROLES.keys())
             insults = {word: lexicon.weights[terms[0]] for word, terms in known if terms}
-            yield from _clauses_of_line(f"{line}.", insults, grammar, given)
+            if insults or ANY_TARGET.search(line):
+                yield from _clauses_of_line(f"{line}.", insults, grammar, given)
 
 
 def _roles(line: str, insults: Mapping[str, float]) -> Iterator[int]:
