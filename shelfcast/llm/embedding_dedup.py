@@ -8,6 +8,9 @@ A window holds a fixed share of all vectors, so on its own this would still be q
 label is therefore divided, several times over, into small cells by the signs of further
 projections, and collisions are counted within cells. The required count and the number of divisions
 both follow from the wanted recall, which is thus the same for a label of any size.
+
+No division can split a crowd of near copies. Its core is linked throughout by the triangle inequality
+(`crowds`), so the core's vectors meet only the others of their cell, and not each other.
 """
 
 import math
@@ -22,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, with_component
+from shelfcast.llm.crowds import CELL, crowd_cores, in_cells
 from shelfcast.llm.tables import join_copies, store, store_result, with_group_extreme
-from shelfcast.llm.workers import dense_matrix, expand_ranges, list_array, prepare_workers
+from shelfcast.llm.workers import dense_matrix, expand_ranges, list_array, prepare_workers, scaled_matrix
 from shelfcast.operators.joins import lookup_join
 
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
@@ -38,7 +42,6 @@ COMPARABLE = (
 
 # 128 bits that stand for a label and a vector, so that the copies get their results without moving.
 VECTOR_KEY = "array(xxhash64(label, embedding), xxhash64(embedding, label, 1)) AS vector_key"
-CELL = ["label", "dimensions", "division", "cell"]
 
 
 @dataclass(frozen=True)
@@ -47,8 +50,9 @@ class EmbeddingDedup:
 
     No pair below the threshold is linked. A pair right at it is found with probability `recall`, a
     closer one more surely. Cells hold about `cell_rows` vectors; one that is crowded by near copies
-    is cut into chunks of about `chunk_rows`, and each two chunks meet in a task of their own. Every
-    division shuffles the vectors once, so only `divisions_per_pass` are on disk at a time.
+    is cut into chunks of about `chunk_rows`, and each two chunks that are not both of its core meet
+    in a task of their own. Every division shuffles the vectors once, so only `divisions_per_pass`
+    are on disk at a time.
 
     Input rows need `vec_id`, `embedding` and `label`; other columns play no part, whatever their
     names. A row links with nothing if its label is null, or its vector is null, empty, zero, or has
@@ -134,7 +138,7 @@ class EmbeddingDedup:
         cells = {}
         for dimensions, signs in np.unique(shapes, axis=0).tolist():
             rows = np.flatnonzero((shapes == (dimensions, signs)).all(1))
-            matrix = _scaled_matrix(vectors.take(rows))
+            matrix = scaled_matrix(vectors.take(rows))
             codes = [
                 (matrix @ _directions(dimensions, signs, self.seed, 1 + division) > 0) @ 2 ** np.arange(signs)
                 for division in range(self.n_divisions(signs))
@@ -143,15 +147,16 @@ class EmbeddingDedup:
         return list_array([cells[row] for row in range(len(vectors))], np.int64)
 
     def _links(self, points: DataFrame) -> DataFrame:
-        """The rows of `_links_by_tile` for all divisions, stored pass by pass."""
+        """The rows of `crowd_cores`, and those of `_links_by_tile` for all divisions, stored pass by pass."""
         n_divisions = points.select(F.max(F.size("cells"))).first()[0] or 1
-        placed = points.select("*", F.posexplode("cells").alias("division", "cell"))
-        members = placed.withColumn("cells", F.slice("cells", 1, F.col("division")))
+        cores = crowd_cores(points, self.chunk_rows, self.min_cosine)
+        marked = lookup_join(points, cores.selectExpr("point_id", "root AS core"), ["point_id"], reused=True)
+        members = in_cells(marked).withColumn("cells", F.slice("cells", 1, F.col("division")))
         passes = [
             store(self._links_by_tile(members.where(f"division div {self.divisions_per_pass} = {number}")))
             for number in range(math.ceil(n_divisions / self.divisions_per_pass))
         ]
-        return reduce(DataFrame.union, passes)
+        return reduce(DataFrame.union, passes, cores)
 
     def _links_by_tile(self, members: DataFrame) -> DataFrame:
         """For each linked point of each tile, the rows it links with there and its smallest companion.
@@ -159,13 +164,7 @@ class EmbeddingDedup:
         That keeps the counts and the components whole without ever listing the pairs. A member is a
         point in one `division`, with its `cell` there and its `cells` in the divisions before.
         """
-        sizes = members.groupBy(*CELL).count().where(F.col("count") > self.chunk_rows)
-        crowded = store(sizes.selectExpr(*CELL, f"ceil(count / {self.chunk_rows}) AS n_chunks"))
-        chunked = lookup_join(members, crowded, CELL, spread_by="point_id").selectExpr(
-            "* EXCEPT (n_chunks, first_id)",
-            "pmod(xxhash64(point_id), coalesce(n_chunks, 1)) AS chunk",
-            "explode(sequence(0, coalesce(n_chunks, 1) - 1)) AS met",
-        )
+        chunked = self._chunked(members)
         tiled = chunked.selectExpr("*", "least(chunk, met) AS low", "greatest(chunk, met) AS high")
 
         def link(tile: pa.Table) -> pa.Table:
@@ -174,16 +173,39 @@ class EmbeddingDedup:
         tiles = tiled.groupBy(*CELL, "low", "high")
         return tiles.applyInArrow(link, "point_id bigint, n_partners bigint, root bigint")
 
+    def _chunked(self, members: DataFrame) -> DataFrame:
+        """Each member with its own `chunk`, once for every chunk of its cell that is to be `met`.
+
+        The largest core of a crowded cell has the last chunks to itself, and meets only the others.
+        """
+        by_core = members.groupBy(*CELL, "core").count()
+        largest = F.expr("max(struct(count, core)) FILTER (WHERE core IS NOT NULL) AS largest")
+        sizes = by_core.groupBy(*CELL).agg(F.sum("count").alias("n_points"), largest)
+        crowded = sizes.where(F.col("n_points") > self.chunk_rows).selectExpr(
+            *CELL,
+            "largest.core AS largest_core",
+            f"ceil(largest.count / {self.chunk_rows}) AS n_inner",
+            f"ceil((n_points - coalesce(largest.count, 0)) / {self.chunk_rows}) AS n_outer",
+        )
+        sized = lookup_join(members, store(crowded), CELL, spread_by="point_id").fillna({"n_inner": 0, "n_outer": 1})
+        inner, lot = "core = largest_core", "xxhash64(point_id)"
+        return sized.where("n_outer > 0").selectExpr(
+            "* EXCEPT (largest_core, n_inner, n_outer, first_id, core)",
+            "coalesce(core, point_id) AS core",
+            f"if({inner}, n_outer + pmod({lot}, n_inner), pmod({lot}, n_outer)) AS chunk",
+            f"explode(sequence(0, n_outer + if({inner}, 0, n_inner) - 1)) AS met",
+        )
+
     def _link_tile(self, tile: pa.Table) -> pa.Table:
-        ids, copies, chunks = (tile[name].to_numpy() for name in ("point_id", "n_copies", "chunk"))
+        ids, copies, chunks, cores = (tile[name].to_numpy() for name in ("point_id", "n_copies", "chunk", "core"))
         low, high = (tile[name][0].as_py() for name in ("low", "high"))
-        vectors = _scaled_matrix(tile["embedding"])
+        vectors = scaled_matrix(tile["embedding"])
         norms = np.linalg.norm(vectors, axis=1)
         sides = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
         ones, others = self._colliding(vectors / norms[:, None], *sides)
 
-        # A pair counts only in the first division that puts it in one cell, and there only once.
-        is_new = (ones < others) | (low != high)
+        # A pair counts once: in its core, or else in the first division that puts it in one cell.
+        is_new = ((ones < others) | (low != high)) & (cores[ones] != cores[others])
         for earlier in dense_matrix(tile["cells"], np.int64).T:
             is_new &= earlier[ones] != earlier[others]
         ones, others = ones[is_new], others[is_new]
@@ -218,12 +240,6 @@ def _directions(dimensions: int, n_directions: int, seed: int, purpose: int) ->
     return np.random.default_rng([seed, purpose]).standard_normal((n_directions, dimensions)).T
 
 
-def _scaled_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors times a power of two each, which changes no cosine and keeps their squares in range."""
-    matrix = dense_matrix(vectors, np.float64)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(1, keepdims=True))[1])
-
-
 def _dot_products(vectors: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     n_blocks = len(ones) * vectors.shape[1] // VERIFIED_COMPONENTS + 1
     blocks = zip(np.array_split(ones, n_blocks), np.array_split(others, n_blocks), strict=True)

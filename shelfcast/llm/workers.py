@@ -106,3 +106,9 @@ def dense_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type, width: int = 0)
     matrix = np.zeros((len(lists), lengths.max(initial=width)), dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
     return matrix
+
+
+def scaled_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors times a power of two each, which changes no cosine and keeps their squares in range."""
+    matrix = dense_matrix(vectors, np.float64)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(1, keepdims=True))[1])

@@ -48,6 +48,37 @@ def test_the_job_finds_the_links_of_brute_force_also_in_a_crowd(spark, tmp_path)
     assert_same_rows(embedding_duplicate_groups(spark, tmp_path), brute_force_groups(rows))
 
 
+def test_cores_and_their_fringes_get_the_links_of_brute_force(spark, without_broadcasts):
+    draw = np.random.default_rng(4)
+    centres = pairs_around_the_threshold(3, (0.98, 0.999, 0.9))
+    crowds = [
+        centre / np.linalg.norm(centre) + spread * draw.standard_normal(32)
+        for centre in centres
+        for spread in np.linspace(0.001, 0.03, 60)
+    ]
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*crowds, *crowds[::9]])]
+    dedup = EmbeddingDedup(cell_rows=128, chunk_rows=32, divisions_per_pass=8)
+    assert_same_rows(dedup.groups(embeddings(spark, rows)), brute_force_groups(rows))
+
+
+def test_the_work_on_a_tight_crowd_is_in_proportion_to_its_size(spark, monkeypatch):
+    draw, n_close, n_apart, n_shuffled = np.random.default_rng(5), 5000, 20, []
+    vectors = [*(1 + 0.01 * draw.standard_normal((n_close, 16))), *draw.standard_normal((n_apart, 16))]
+    chunked = EmbeddingDedup._chunked
+
+    def counted(dedup, members):
+        rows = chunked(dedup, members)
+        n_shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(EmbeddingDedup, "_chunked", counted)
+    table = embeddings(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)])
+    groups = EmbeddingDedup(cell_rows=len(vectors), chunk_rows=50).groups(table)
+    expected = [(n, n_close - 1, 0, n == 0) if n < n_close else (n, 0, n, True) for n in range(len(vectors))]
+    assert_same_rows(groups, expected)
+    assert 0 < sum(n_shuffled) < 2 * len(vectors)
+
+
 def test_measured_recall_at_the_threshold_reaches_the_calibrated_one(spark, without_broadcasts):
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(pairs_around_the_threshold(1000, [0.98001]))]
     groups = EmbeddingDedup(recall=0.9, cell_rows=64).groups(embeddings(spark, rows))
