@@ -10,6 +10,7 @@ and Flood, "Query Evaluation: Strategies and Optimizations", 1995). The shards'
 import math
 from bisect import bisect_left
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.tables import store, store_result
 from shelfcast.llm.workers import dense_matrix, prepare_workers
 
 # Two vectors with squared lengths below this have an inner product that fits in 64 bits.
@@ -31,7 +33,8 @@ class TopKSearch:
     """Finds for each query the `k` candidates with the highest inner product.
 
     Each component x counts as ``floor(scale * x)``, so scores are exact integers. One task searches
-    a shard of about `shard_rows` candidates for a block of about `block_rows` queries.
+    a shard of about `shard_rows` candidates for a block of about `block_rows` queries. The blocks
+    take turns, so the tasks and shuffle files at any time do not grow with the number of queries.
 
     Both tables need `vec_id` and `embedding`; other columns play no part, whatever their names. A row
     takes no part if its id or vector is null, or a component is null, not finite, or so large that a
@@ -52,22 +55,28 @@ class TopKSearch:
     def search(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """Rows of `query_id`, `rank` from 1, `vec_id` and `score`. No query finds its own id."""
         prepare_workers(queries.sparkSession)
-        n_blocks = max(1, math.ceil(queries.count() / self.block_rows))
-        n_shards = max(1, math.ceil(candidates.count() / self.shard_rows))
         distinct = self._quantised(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        asked = distinct.select(_home(n_blocks).alias("block"), _all(n_shards).alias("shard"), "*")
         # No more than k copies of a row can rank, so a much-repeated one cannot swell its shard.
         counted = self._quantised(candidates).groupBy("vec_id", "vector").count()
         copies = counted.select("vector", F.expr(f"explode(array_repeat(vec_id, int(least(count, {self.k})))) vec_id"))
-        offered = copies.select(_all(n_blocks).alias("block"), _home(n_shards).alias("shard"), "*")
 
+        def build() -> DataFrame:
+            asked, offered = store(distinct), store(copies)
+            n_blocks = max(1, math.ceil(asked.count() / self.block_rows))
+            n_shards = max(1, math.ceil(offered.count() / self.shard_rows))
+            blocks = (asked.where(_home(n_blocks) == block) for block in range(n_blocks))
+            return reduce(DataFrame.union, [store(self._search_block(block, offered, n_shards)) for block in blocks])
+
+        return store_result(queries.sparkSession, build)
+
+    def _search_block(self, queries: DataFrame, candidates: DataFrame, n_shards: int) -> DataFrame:
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _best_in_shard(block, shard.sort_by("vec_id"), self.k)
 
         # The work of a task far exceeds its bytes, so Spark is not left to merge small partitions.
         asked, offered = (
-            side.repartition(2 * n_blocks * n_shards, "block", "shard").groupBy("block", "shard")
-            for side in (asked, offered)
+            side.withColumn("shard", shard).repartition(2 * n_shards, "shard").groupBy("shard")
+            for side, shard in ((queries, _all(n_shards)), (candidates, _home(n_shards)))
         )
         best = asked.cogroup(offered).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score bigint")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
