@@ -5,21 +5,25 @@ language, how much each weighs, and how a text's total evidence translates into
 """
 
 import math
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.llm.abuse_grammar import ROLES, WORD, Lexicon, compose_grammar, matched_clauses, normalise
 from shelfcast.llm.learning import Calibration, labelled_sample
 from shelfcast.llm.tables import store, whole_text
 from shelfcast.llm.workers import map_texts
+from shelfcast.session import small_table
 from shelfcast.workspace import scratch_scope
 
 MAX_TRAINING_DOCS = 20_000
+
+# So many candidate terms are collected at a time.
 MAX_TERMS = 5_000
 
 # Common English insults, which count even where no label speaks for them.
@@ -64,14 +68,18 @@ class ToxicityScorer:
         max_docs: int = MAX_TRAINING_DOCS,
         max_terms: int = MAX_TERMS,
     ) -> "ToxicityScorer":
-        """Learn up to `max_terms` insults from a uniform sample of `max_docs` labelled documents.
+        """Learn insults from a uniform sample of `max_docs` labelled documents.
 
-        Copies of a text count once. Unless both labels occur, nothing is learned.
+        Copies of a text count once. Unless both labels occur, nothing is learned. Candidate terms are
+        collected in batches of `max_terms`, which bounds memory and does not change what is learned.
         """
+        if max_terms < 1:
+            raise ValueError("max_terms must be positive")
         with scratch_scope(docs.sparkSession):
             labelled = labelled_sample(docs, labels, label, max_docs)
             by_id = labelled.groupBy("doc_id", "label").agg(F.min(whole_text("text")).alias("text"))
-            sample = store(by_id.select("text", "label").distinct())
+            distinct = by_id.select("text", "label").distinct()
+            sample = store(distinct.withColumn("text_id", F.monotonically_increasing_id()))
             if sample.select(F.min("label"), F.max("label")).first() != (0, 1):
                 return cls()
             scorer = cls(_learn_insults(sample, max_terms))
@@ -106,77 +114,117 @@ def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
     Otherwise every rare word of a much-copied toxic text would pass for an insult. A term must be
     likelier than chance would make the best of all the terms that were looked at.
     """
-    vocabulary = store(_word_counts(sample))
+    by_word = _words(sample).groupBy("word")
+    vocabulary = store(by_word.agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n_all")))
     n_words, n_toxic, n_all = vocabulary.select(F.count("*"), F.sum("n_toxic"), F.sum("n_all")).first()
     base_rate = ((n_toxic or 0) + 1) / ((n_all or 0) + 2)
     min_evidence = math.log(n_words + 2)
-    terms = sorted({*SEED_INSULTS, *_frequent_in_toxic(vocabulary, base_rate, min_evidence, max_terms)})
-    labels, text_of, term_of = _occurrences(sample, terms)
-
-    def count(texts: np.ndarray) -> np.ndarray:
-        return np.bincount(term_of[texts[text_of]], minlength=len(terms))
-
-    toxic, clean = count(labels == 1), count(labels == 0)
-    supporting = np.unique((text_of * len(terms) + term_of)[labels[text_of] == 1]) % len(terms)
-    eligible = np.bincount(supporting, minlength=len(terms)) >= MIN_SUPPORTING_TEXTS
-    n_known, insults = np.zeros(len(labels), int), {}
+    candidates = store(_candidate_terms(vocabulary, base_rate, min_evidence))
+    matches = store(_toxic_matches(sample, candidates))
 
-    def accept(place: int, prior_weight: float) -> None:
-        term = terms[place]
+    def weight(toxic: float, clean: float, prior_weight: float) -> float:
         prior_odds = math.exp(prior_weight) * base_rate / (1 - base_rate)
-        ratio = (toxic[place] + prior_odds) / (clean[place] + 1) * (1 - base_rate) / base_rate
-        insults[term] = min(max(math.log(ratio), 0.0), MAX_WEIGHT)
-        n_known[np.unique(text_of[term_of == place])] += 1
-        eligible[[_covers(term, other) or _covers(other, term) for other in terms]] = False
-
-    for seed in SEED_INSULTS:
-        accept(terms.index(seed), SEED_WEIGHT)
-    specificity = [len(term.rstrip("*")) - term.endswith("*") / 2 for term in terms]
-    while True:
-        unexplained = count((labels == 1) & (n_known < EXPLAINING_TERMS))
-        evidence = np.where(eligible, _log_likelihood_ratio(unexplained, clean, base_rate), 0)
-        best = np.lexsort((specificity, evidence))[-1]
-        if evidence[best] < min_evidence:
-            return insults
-        accept(best, 0.0)
+        ratio = (toxic + prior_odds) / (clean + 1) * (1 - base_rate) / base_rate
+        return min(max(math.log(ratio), 0.0), MAX_WEIGHT)
 
+    is_seed = F.col("term").isin(*SEED_INSULTS)
+    seed_counts = {term: counts for term, *counts in candidates.where(is_seed).collect()}
+    insults = {seed: weight(*seed_counts.get(seed, (0, 0)), SEED_WEIGHT) for seed in SEED_INSULTS}
+    n_known = Counter(dict(matches.where(is_seed).groupBy("text_id").count().collect()))
+    while batch := _strongest_first(matches, insults, n_known, base_rate, min_evidence).take(max_terms):
+        is_last = len(batch) < max_terms
+        for picked in _pick_terms(batch, matches, n_known, base_rate, min_evidence, is_last):
+            insults[picked.term] = weight(picked.n_toxic, picked.n_clean, 0.0)
+        if is_last:
+            break
+    return insults
 
-def _word_counts(sample: DataFrame) -> DataFrame:
-    """For each word without a fixed role, the number of texts that hold it, and of toxic ones."""
+
+def _words(sample: DataFrame) -> DataFrame:
+    """A row for each text and each distinct `word` of it that has no fixed role."""
 
     def distinct_words(texts: pa.Array) -> pa.Array:
         words = [list(set(WORD.findall(normalise(text))).difference(ROLES)) for text in texts.to_pylist()]
         return pa.array(words, pa.list_(pa.string()))
 
-    words = sample.select("label", F.explode(map_texts("text", distinct_words, "array<string>")).alias("word"))
-    return words.groupBy("word").agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n_all"))
+    words = map_texts("text", distinct_words, "array<string>")
+    return sample.select("text_id", "label", F.explode(words).alias("word"))
 
 
-def _frequent_in_toxic(
-    vocabulary: DataFrame, base_rate: float, min_evidence: float, max_terms: int
-) -> list[str]:
-    """The words and stems that lie mostly in toxic texts, and often enough to become insults."""
+def _with_terms(words: DataFrame) -> DataFrame:
+    """Repeat each row for every `term` that matches its word: the word itself and its stems."""
     stems = (f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in range(MIN_STEM, MAX_STEM + 1))
-    terms = vocabulary.selectExpr(f"explode(array(word, {', '.join(stems)})) AS term", "n_toxic", "n_all")
-    totals = terms.dropna().groupBy("term").agg(F.expr("sum(n_toxic) n_toxic"), F.expr("sum(n_all) n_all"))
-    telling = totals.where(F.col("n_toxic") >= (1 + base_rate) / 2 * F.col("n_all"))
-    frequent = telling.where(F.col("n_toxic") >= min_evidence / -math.log(base_rate))
-    return [row.term for row in frequent.orderBy(F.desc("n_toxic"), "term").take(max_terms)]
+    return words.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS term").where("term IS NOT NULL")
+
+
+def _candidate_terms(vocabulary: DataFrame, base_rate: float, min_evidence: float) -> DataFrame:
+    """The seeds, and the words and stems that lie mostly in toxic texts and often enough to become insults."""
+    totals = _with_terms(vocabulary).groupBy("term").agg(F.expr("sum(n_toxic) n_toxic"), F.expr("sum(n_all) n_all"))
+    telling = F.col("n_toxic") >= (1 + base_rate) / 2 * F.col("n_all")
+    frequent = F.col("n_toxic") >= min_evidence / -math.log(base_rate)
+    candidates = totals.where((telling & frequent) | F.col("term").isin(*SEED_INSULTS))
+    return candidates.selectExpr("term", "n_toxic", "n_all - n_toxic AS n_clean")
+
 
+def _toxic_matches(sample: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A row for each candidate and each toxic text that holds it, with the `n_words` that it matches there."""
+    found = _with_terms(_words(sample.where("label = 1"))).join(candidates, "term")
+    return found.groupBy(*candidates.columns, "text_id").agg(F.count("*").alias("n_words"))
 
-def _occurrences(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' labels, and the text and the term of each match between a term and a distinct word."""
-    lexicon, places = Lexicon(dict.fromkeys(terms, 0.0)), {term: n for n, term in enumerate(terms)}
 
-    def terms_in(text: str) -> list[int]:
-        words = lexicon.suspect_words(normalise(text)).difference(ROLES)
-        return [places[term] for word in words for term in lexicon.terms_of(word)]
+def _strongest_first(
+    matches: DataFrame, insults: Iterable[str], n_known: Counter[int], base_rate: float, min_evidence: float
+) -> DataFrame:
+    """The terms that can still become insults, by their evidence in the texts that are not yet explained."""
 
-    matches = map_texts(
-        "text", lambda texts: pa.array(map(terms_in, texts.to_pylist()), pa.list_(pa.int32())), "array<int>"
+    @F.arrow_udf("double")
+    def evidence(toxic: pa.Array, clean: pa.Array) -> pa.Array:
+        return pa.array(_log_likelihood_ratio(toxic.to_numpy(), clean.to_numpy(), base_rate))
+
+    spark, explained = matches.sparkSession, [(text, True) for text, n in n_known.items() if n >= EXPLAINING_TERMS]
+    marked = matches.join(F.broadcast(small_table(spark, explained, "text_id bigint, done boolean")), "text_id", "left")
+    counted = marked.groupBy("term", "n_toxic", "n_clean").agg(
+        F.expr("count(*) n_texts"), F.expr("sum(if(done, 0, n_words)) n_unexplained")
     )
-    labels, found = (column.combine_chunks() for column in sample.select("label", matches).toArrow())
-    return labels.to_numpy(), pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
+    weighed = counted.withColumn("evidence", evidence("n_unexplained", "n_clean"))
+    strong = weighed.where((F.col("n_texts") >= MIN_SUPPORTING_TEXTS) & (F.col("evidence") >= min_evidence))
+    known = small_table(spark, [(term,) for term in insults], "known string")
+    covers = "if(endswith({0}, '*'), startswith({1}, replace({0}, '*')), {0} = {1})".format
+    new = strong.join(F.broadcast(known), F.expr(f"{covers('known', 'term')} OR {covers('term', 'known')}"), "anti")
+    specificity = F.expr("length(term) - if(endswith(term, '*'), 1.5D, 0D)")
+    return new.withColumn("specificity", specificity).orderBy("evidence", "specificity", "term", ascending=False)
+
+
+def _pick_terms(
+    batch: list[Row], matches: DataFrame, n_known: Counter[int], base_rate: float, min_evidence: float, is_last: bool
+) -> Iterator[Row]:
+    """Pick from a batch for as long as no term outside it can be better, and count the picks in `n_known`.
+
+    Evidence only falls as texts get explained, so the terms outside stay below where the weakest began.
+    """
+    batch = sorted(batch, key=lambda row: (row.specificity, row.term), reverse=True)
+    terms, clean = [row.term for row in batch], np.array([row.n_clean for row in batch])
+    text_ids, term_of, n_words = _occurrences(matches, terms)
+    texts, text_of = np.unique(text_ids, return_inverse=True)
+    evidence, eligible = np.array([row.evidence for row in batch]), np.ones(len(terms), bool)
+    weakest = min((row.evidence, -place) for place, row in enumerate(batch))
+    while True:
+        best = evidence.argmax()
+        if evidence[best] < min_evidence or (not is_last and (evidence[best], -best) < weakest):
+            return
+        yield batch[best]
+        n_known.update(text_ids[term_of == best].tolist())
+        eligible[[_covers(terms[best], other) or _covers(other, terms[best]) for other in terms]] = False
+        is_open = np.array([n_known[text] < EXPLAINING_TERMS for text in texts.tolist()])[text_of]
+        unexplained = np.bincount(term_of[is_open], n_words[is_open], len(terms))
+        evidence = np.where(eligible, _log_likelihood_ratio(unexplained, clean, base_rate), 0)
+
+
+def _occurrences(matches: DataFrame, terms: list[str]) -> list[np.ndarray]:
+    """For each match of these terms, its text, the term's place and the number of words."""
+    places = small_table(matches.sparkSession, list(enumerate(terms)), "place int, term string")
+    found = matches.join(F.broadcast(places), "term").selectExpr("text_id", "place", "int(n_words)")
+    return [column.to_numpy() for column in found.toArrow().columns]
 
 
 def _log_likelihood_ratio(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:

@@ -105,6 +105,29 @@ def test_labels_teach_a_stem_but_not_the_other_words_of_a_copied_text(spark):
     assert_same_rows(scored.selectExpr("doc_id", "score >= 0.3"), [(n, n is None) for n, _ in unseen])
 
 
+def fit_toxicity(spark, toxic, clean, **options):
+    texts = toxic + clean
+    labels = small_table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], "doc_id bigint, toxic int")
+    return ToxicityScorer.fit(documents(spark, enumerate(texts)), labels, **options)
+
+
+def test_a_long_near_copied_text_does_not_crowd_out_a_rarer_stem(spark):
+    copied = " ".join(f"q{n:04}" for n in range(3000))
+    toxic = [f"{copied} you stupid idiot {n}" for n in range(30)]
+    toxic += [f"{prose(n, 40)} zorg{n} {prose(-n, 40)} zorg{n}x" for n in range(1, 13)]
+    scorer = fit_toxicity(spark, toxic, [prose(n, 400) for n in range(100, 1100)])
+    assert scorer.insults.keys() - set(SEED_INSULTS) == {"zorg*"}
+
+
+def test_the_size_of_a_batch_of_terms_does_not_change_what_is_learned(spark):
+    draw, words = random.Random(2), ["zorga", "zorgb", "blixa", "blixb", "quonk", "wumph", "yarp"]
+    toxic = [f"{prose(n, 40)} {' '.join(draw.sample(words, 2 + n % 2))}" for n in range(60)]
+    clean = [prose(n, 80) for n in range(100, 400)]
+    at_once = fit_toxicity(spark, toxic, clean)
+    assert len(at_once.insults) > len(SEED_INSULTS) + 3
+    assert fit_toxicity(spark, toxic, clean, max_terms=3) == at_once
+
+
 def test_only_pairwise_tables_can_learn_an_exclusive_or():
     features = np.random.default_rng(1).random((4000, 4))
     labels = (features[:, 1] > 0.4) ^ (features[:, 3] > 0.6)
