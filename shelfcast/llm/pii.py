@@ -5,7 +5,7 @@ gradient-boosted trees score each by its format and context. The scores are cali
 that the trees have not seen, and each kind gets its own threshold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,7 +49,7 @@ class PiiDetector:
 
     A null or empty text has no spans. No other column is read, repeated rows stay, and an empty
     table gives an empty result. Of overlapping candidates the likeliest is taken; ties go to the
-    longer, then the earlier one.
+    longer, then the earlier one. A secret may have any length, and goes before its own parts.
     """
 
     binning: Binning
@@ -107,8 +107,9 @@ class PiiDetector:
         """The base spans of each text, and all its spans."""
         rows = pc.indices_nonzero(pc.match_substring_regex(texts, HINT))
         hinted = dict(zip(rows.to_pylist(), texts.take(rows).to_pylist(), strict=True))
-        proposed = [(row, span) for row, text in hinted.items() for span in candidate_spans(text)]
-        described = (span_features(hinted[row], span) for row, span in proposed)
+        candidates = {row: candidate_spans(text) for row, text in hinted.items()}
+        proposed = [(row, span) for row, spans in candidates.items() for span in spans]
+        described = (features for row, spans in candidates.items() for features in span_features(hinted[row], spans))
         probabilities = self._probabilities(np.fromiter(described, (np.float64, N_FEATURES), len(proposed)))
         accepted: dict[int, dict[Span, float]] = {row: {} for row in hinted}
         for (row, span), probability in zip(proposed, probabilities.tolist(), strict=True):
@@ -139,9 +140,10 @@ def _labelled_candidates(annotated: DataFrame) -> DataFrame:
     prepare_workers(annotated.sparkSession)
 
     def examples_of(text: str, truth: list[dict] | None) -> list[tuple[list[float], float]]:
+        spans = candidate_spans(text)
         return [
-            (list(map(float, span_features(text, span))), float(span._asdict() in (truth or ())))
-            for span in candidate_spans(text)
+            (list(map(float, features)), float(span._asdict() in (truth or ())))
+            for span, features in zip(spans, span_features(text, spans), strict=True)
         ]
 
     @F.arrow_udf("array<struct<features: array<double>, label: double>>")
@@ -168,7 +170,8 @@ def _additions(accepted: dict[Span, float], base: list[Span], text_length: int)
     in_base, taken, chosen = np.zeros(text_length, bool), np.zeros(text_length, bool), []
     for _, start, end in base:
         in_base[start:end] = True
-    for span in sorted(accepted, key=lambda span: (-accepted[span], span.start - span.end, span.start)):
+    parts = set(_parts_of_secrets(accepted))
+    for span in sorted(accepted, key=lambda span: (span in parts, -accepted[span], span.start - span.end, span.start)):
         if not taken[span.start : span.end].any():
             taken[span.start : span.end] = True
             if not in_base[span.start : span.end].all():
@@ -176,5 +179,15 @@ def _additions(accepted: dict[Span, float], base: list[Span], text_length: int)
     return chosen
 
 
+def _parts_of_secrets(spans: Iterable[Span]) -> Iterator[Span]:
+    """The spans inside a longer secret. Taking one of them instead would leave the rest of it readable."""
+    start = end = 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.end <= end and (span.start, span.end) != (start, end):
+            yield span
+        elif span.kind == "secret":
+            _, start, end = span
+
+
 def _in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))

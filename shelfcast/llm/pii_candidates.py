@@ -3,7 +3,8 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ class Span(NamedTuple):
 
 
 # Every span of any pattern below lies in a line that this matches.
-HINT = r"[0-9@=:]|[\[(]at[\])]| dot "
+HINT = r"[0-9@=:]|[\[(]at[\])]| dot |eyJ"
 HINT_PATTERN = re.compile(HINT)
 
 # Formats that are personal data whatever their context. The look-behinds change no match; they stop
@@ -48,11 +49,20 @@ LOOSE_PATTERNS = (
     ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
     ("birth_date", r"[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|[0-9]{4}-[0-9]{2}-[0-9]{2}"),
     ("address", r"[0-9]{1,5}(?: \p{Lu}\p{Ll}{1,20}){2,4}"),
-    ("secret", r"(?<![+/-])(?=[\w+/-]{0,127}[0-9])[\w+/-]{16,128}+"),
-    ("secret", r"""(?<=\w ?[=:] ?["']?)[^\s"',;]{6,128}(?<!\.)"""),
 )
 GENERATORS = tuple((kind, regex.compile(rf"(?<!\w)(?:{body})(?!\w)")) for kind, body in LOOSE_PATTERNS)
 
+# Secrets have any length: a run of key characters with a digit, a web token with all its dotted
+# parts, or a value that is assigned to a name.
+WEB_TOKEN_PREFIX = "eyJ"
+KEY_PATTERNS = (
+    regex.compile(r"(?<![\w+/-])(?=[\w+/-]*?[0-9])[\w+/-]{16,}+"),
+    regex.compile(rf"(?<![\w-]){WEB_TOKEN_PREFIX}[\w-]++(?:\.\.?[\w-]++)++"),
+)
+VALUE_START = regex.compile(r"""(?<!\w)(?<=\w ?[=:] ?["']?)[^\s"',;]""")
+VALUE = regex.compile(r"""[^\s"',;]++""")
+MIN_VALUE_LENGTH = 6
+
 # Words that announce a kind of personal data, and words that announce a harmless look-alike.
 CUES = {
     "email": "email mail contact write reach correo courriel",
@@ -94,13 +104,13 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str) -> list[Span]:
-    """Everything that a generator proposes. The spans may overlap."""
-    return sorted({
-        Span(kind, offset + match.start(), offset + match.end())
+    """Everything that a generator proposes. The spans may overlap; of those with one end, shorter come first."""
+    found = {
+        Span(kind, offset + start, offset + end)
         for offset, line in _hinted_lines(text)
-        for kind, pattern in GENERATORS
-        for match in pattern.finditer(line, overlapped=True)
-    })
+        for kind, start, end in _proposals(line)
+    }
+    return sorted(found, key=lambda span: (span.kind, span.end, -span.start))
 
 
 def is_well_formed(kind: str, value: str) -> bool:
@@ -124,7 +134,7 @@ def is_well_formed(kind: str, value: str) -> bool:
         case "address":
             return not set(value.split()).isdisjoint(STREET_WORDS)
         case "secret":
-            return value.startswith(KEY_PREFIXES)
+            return value.startswith((*KEY_PREFIXES, WEB_TOKEN_PREFIX))
     return True
 
 
@@ -139,25 +149,60 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
-def span_features(text: str, span: Span) -> list[float]:
-    """`N_FEATURES` numbers on the span's format and on the text around it."""
+def span_features(text: str, spans: Iterable[Span]) -> Iterator[list[float]]:
+    """For each span, `N_FEATURES` numbers on its format and on the text around it.
+
+    In a chain such as ``a=1&b=2`` every value runs to the chain's end. Each is counted on from the one
+    before it in `candidate_spans`, so the work stays in proportion to the chain's length.
+    """
+    tally = _Tally(0, 0)
+    for span in spans:
+        if span.kind != "secret" or span.end != tally.end or span.start >= tally.start:
+            tally = _Tally(span.end, span.end)
+        head = text[span.start : tally.start]
+        tally.prepend(head)
+        yield _features(text, span, is_well_formed(span.kind, head), tally)
+
+
+@dataclass
+class _Tally:
+    """Counts over a stretch of text that grows to the left."""
+
+    start: int
+    end: int
+    first: str = ""
+    characters: Counter[str] = field(default_factory=Counter)
+    n_words: int = 0
+    n_class_changes: int = 0
+
+    def prepend(self, head: str) -> None:
+        joined = head + self.first
+        self.characters.update(head)
+        self.n_words += len(LETTERS.findall(joined)) - len(LETTERS.findall(self.first))
+        self.n_class_changes += sum(one != other for one, other in pairwise(map(_character_class, joined)))
+        self.start, self.first = self.start - len(head), joined[0]
+
+    def count(self, test: Callable[[str], bool]) -> int:
+        return sum(n for character, n in self.characters.items() if test(character))
+
+
+def _features(text: str, span: Span, well_formed: bool, tally: _Tally) -> list[float]:
     kind, start, end = span
-    value, before = text[start:end], text[max(start - CONTEXT_CHARACTERS, 0) : start]
-    classes = [_character_class(character) for character in value]
+    length, before = end - start, text[max(start - CONTEXT_CHARACTERS, 0) : start]
     preceding = LETTERS.findall(before.lower())[::-1]
-    shares = (count / len(value) for count in Counter(value).values())
+    shares = (count / length for count in tally.characters.values())
     return [
         KINDS.index(kind),
-        is_well_formed(kind, value),
-        len(value),
-        sum(map(str.isdigit, value)),
-        sum(map(str.isalpha, value)) / len(value),
-        sum(map(str.isupper, value)) / len(value),
-        len(LETTERS.findall(value)),
-        value.count("-") + value.count("."),
-        "(" in value or value[0] == "+",
-        value[0] == "0",
-        sum(one != other for one, other in pairwise(classes)) / len(value),
+        well_formed,
+        length,
+        tally.count(str.isdigit),
+        tally.count(str.isalpha) / length,
+        tally.count(str.isupper) / length,
+        tally.n_words,
+        tally.characters["-"] + tally.characters["."],
+        "(" in tally.characters or tally.first == "+",
+        tally.first == "0",
+        tally.n_class_changes / length,
         -sum(share * math.log2(share) for share in shares),
         _character_class(before[-1:]),
         _character_class(before.rstrip(" \"'")[-1:]),
@@ -168,6 +213,20 @@ def span_features(text: str, span: Span) -> list[float]:
     ]
 
 
+def _proposals(line: str) -> Iterator[tuple[str, int, int]]:
+    for kind, pattern in GENERATORS:
+        yield from ((kind, *match.span()) for match in pattern.finditer(line, overlapped=True))
+    for pattern in KEY_PATTERNS:
+        yield from (("secret", *match.span()) for match in pattern.finditer(line))
+    run_end = end = 0
+    for start in (match.start() for match in VALUE_START.finditer(line)):
+        if start >= run_end:
+            run = VALUE.match(line, start)
+            run_end, end = run.end(), start + len(run[0].rstrip("."))
+        if end - start >= MIN_VALUE_LENGTH:
+            yield "secret", start, end
+
+
 def _hinted_lines(text: str) -> Iterator[tuple[int, str]]:
     offset = 0
     for line in text.split("\n"):

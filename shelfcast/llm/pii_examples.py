@@ -16,6 +16,7 @@ from shelfcast.llm.pii_candidates import (
     HARMLESS_CUES,
     KEY_PREFIXES,
     STREET_WORDS,
+    WEB_TOKEN_PREFIX,
     Span,
     iban_remainder,
     luhn_remainder,
@@ -35,6 +36,13 @@ ALPHABETS = {
     "?": string.ascii_letters + string.digits,
 }
 
+KEY_BODIES = ("#" + "^" * 15, "#" + "?" * 31, "#" + "?" * 156, "~-#" + "?" * 90 + "_" + "?" * 200)
+WEB_TOKEN_FORMS = tuple(
+    f"{WEB_TOKEN_PREFIX}{'?' * 33}.{WEB_TOKEN_PREFIX}{'?' * n_claims}.{'?' * 20}-{'?' * n_signature}"
+    for n_claims in (30, 100, 250, 700)
+    for n_signature in (22, 321)
+)
+
 # Forms that are personal without any announcement.
 TELLING_FORMS = {
     "email": ("~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~é@~.fr", "~.## @ ~.com", "~@~.de"),
@@ -44,7 +52,7 @@ TELLING_FORMS = {
     "national_id": ("!!!-!#-###!",),
     "iban": ("DE00 #### #### #### #### ##", "GB00NWBK##############", "FR00#######################"),
     "address": tuple(f"{number} $ {word}" for word in STREET_WORDS for number in ("!#", "!### $")),
-    "secret": tuple(prefix + body for prefix in KEY_PREFIXES for body in ("#" + "^" * 15, "#" + "?" * 31)),
+    "secret": tuple(prefix + body for prefix in KEY_PREFIXES for body in KEY_BODIES) + WEB_TOKEN_FORMS,
 }
 
 # Forms that are personal only if a word says so.
@@ -52,7 +60,10 @@ AMBIGUOUS_FORMS = {
     "phone": ("!#########", "!## ### ####", "!##-####"),
     "national_id": ("!########", "!## ## ####", "C########", "AB######D"),
     "birth_date": ("0!/1!/19##", "2!.0!.19##", "19##-0!-1!", "!/!/##", "20!#-0!-2!"),
-    "secret": tuple("%" * n + "#" for n in (15, 17, 23, 31, 39, 63)) + ("?" * 19 + "#", "?" * 31 + "#"),
+    "secret": (
+        *("%" * n + "#" for n in (15, 17, 23, 31, 39, 63, 255)),
+        *("?" * n + "#" for n in (19, 31, 171, 511)),
+    ),
 }
 PASSWORD_FORMS = ("~##~", "$$#", "????????", "????????????", "~_~")
 

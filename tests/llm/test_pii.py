@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.llm.pii import PiiDetector, mask_spans
-from shelfcast.llm.pii_candidates import base_spans
+from shelfcast.llm.pii_candidates import base_spans, candidate_spans, span_features
 from shelfcast.llm.pii_examples import annotated_examples, made_up_passage
 from shelfcast.llm.queries import personal_data_spans
 from tests.compare import assert_same_rows, physical_plan
@@ -83,6 +84,27 @@ def test_context_decides_between_look_alikes(detector, text, redacted):
     assert mask_spans(text, detector.spans_in(pa.array([text]))[1][0]) == (redacted or text)
 
 
+@pytest.mark.parametrize("length", [157, 600, 20_000])
+@pytest.mark.parametrize(
+    ("lead", "form"),
+    [("use ", "sk-{0}"), ("set password=", "{0}!{0}"), ("send Bearer ", "eyJhbGciOiJIUzI1NiJ9.eyJ{0}.{0}")],
+)
+def test_long_credentials_are_redacted_whole(detector, lead, form, length):
+    # Made up for the test, from random characters.
+    secret = form.format("".join(random.Random(length).choices(string.ascii_letters + string.digits + "-_", k=length)))
+    text = f"{lead}{secret} first"
+    assert mask_spans(text, detector.spans_in(pa.array([text]))[1][0]) == f"{lead}[SECRET] first"
+
+
+def test_chained_values_run_to_the_end_and_are_described_as_if_alone():
+    # Made up for the test.
+    text = "see " + "a=1&key=sk-Ab3(x).é&b:0-" * 20 + "c=sk-0123456789abcdef."
+    spans = candidate_spans(text)
+    assert ("secret", len("see a="), len(text) - 1) in spans
+    for span, features in zip(spans, span_features(text, spans), strict=True):
+        assert features == pytest.approx(next(span_features(text, [span])))
+
+
 def test_odd_rows_keep_their_columns_and_long_texts_are_read_to_the_end(spark, detector):
     rows = [*enumerate(ODD_TEXTS), (9, "7" * 50_000), *[(None, f"{ODD_TEXTS[-2]} \U0001f950 jo@example.com")] * 2]
     docs = documents(spark, rows)
