@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.tables import store, store_result
 from shelfcast.llm.workers import dense_matrix, prepare_workers
 
-# Two vectors with squared lengths below this have an inner product that fits in 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
+# If the product of two vectors' lengths is below this, every partial sum of their score fits in 64 bits.
+SAFE_LENGTH_PRODUCT = 2.0**62
 
 # To learn a score to beat, so many times k promising rows are scored in full.
 TRIAL_FACTOR = 4
@@ -37,10 +37,10 @@ class TopKSearch:
     take turns, so the tasks and shuffle files at any time do not grow with the number of queries.
 
     Both tables need `vec_id` and `embedding`; other columns play no part, whatever their names. A row
-    takes no part if its id or vector is null, or a component is null, not finite, or so large that a
-    score might overflow. Missing components of a shorter vector count as 0. Each candidate row
-    counts, repeated or not; a repeated query id is searched once, with its smallest vector. Ties go
-    to the smaller id. If either table is empty, so is the result.
+    takes no part if its id or vector is null, or a component is null or not finite. The search fails,
+    naming the pair, if a score does not fit in 64 bits. Missing components of a shorter vector count
+    as 0. Each candidate row counts, repeated or not; a repeated query id is searched once, with its
+    smallest vector. Ties go to the smaller id. If either table is empty, so is the result.
     """
 
     k: int = 10
@@ -83,10 +83,11 @@ class TopKSearch:
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
 
     def _quantised(self, rows: DataFrame) -> DataFrame:
+        """Whole numbers, held as doubles because they may exceed a long. From 2^52 on, every double is whole."""
         scaled = f"{self.scale} * double(x)"
-        squared_length = F.expr(f"aggregate(embedding, 0D, (total, x) -> total + pow({scaled}, 2))")
-        usable = rows.select("vec_id", "embedding").dropna().where(squared_length < MAX_SQUARED_LENGTH)
-        return usable.selectExpr("bigint(vec_id) vec_id", f"transform(embedding, x -> floor({scaled})) vector")
+        whole = f"if(abs({scaled}) < {2**52}, double(floor({scaled})), {scaled})"
+        usable = rows.select("vec_id", "embedding").dropna().where("forall(embedding, x -> abs(x) < double('inf'))")
+        return usable.selectExpr("bigint(vec_id) vec_id", f"transform(embedding, x -> {whole}) vector")
 
 
 class ShardIndex:
@@ -99,8 +100,11 @@ class ShardIndex:
         self.lowest, self.highest = self.by_term.min(1, initial=0), self.by_term.max(1, initial=0)
 
     def top(self, query: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best `k` of the `allowed` rows and their scores. Ties go to the earlier row."""
-        bounds = np.maximum(query * self.lowest, query * self.highest)
+        """The best `k` of the `allowed` rows and their scores. Ties go to the earlier row.
+
+        The partial scores of the allowed rows must fit in 64 bits; those of other rows need not.
+        """
+        bounds = query.astype(object) * np.where(query < 0, self.lowest, self.highest)
         terms = sorted(np.flatnonzero(query).tolist(), key=bounds.__getitem__)
         ceilings = list(accumulate(bounds[terms].tolist()))
         scores, seen = np.zeros(self.n_rows, np.int64), np.zeros(self.n_rows, bool)
@@ -138,16 +142,37 @@ class ShardIndex:
 
 
 def _best_in_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    ids, vectors = shard["vec_id"].to_numpy(), dense_matrix(shard["vector"], np.int64)
-    index, n_terms = ShardIndex(vectors), vectors.shape[1]
-    queries = dense_matrix(block["vector"], np.int64, n_terms)[:, :n_terms]
+    """For each query, the best `k` of the pairs that cannot overflow, and the best `k` of the others."""
+    ids, vectors = shard["vec_id"].to_numpy(), dense_matrix(shard["vector"], np.float64)
+    (integers, lengths), n_terms = _as_longs(vectors), vectors.shape[1]
+    index, queries = ShardIndex(integers), dense_matrix(block["vector"], np.float64, n_terms)[:, :n_terms]
     found = [np.empty((3, 0), np.int64)]
-    for query_id, query in zip(block["vec_id"].to_pylist(), queries, strict=True):
-        rows, scores = index.top(query, ids != query_id, k)
+    for query_id, query, terms, length in zip(block["vec_id"].to_pylist(), queries, *_as_longs(queries), strict=True):
+        allowed, safe = ids != query_id, length * lengths < SAFE_LENGTH_PRODUCT
+        rows, scores = index.top(terms, allowed & safe, k)
         found.append(np.stack([np.full(len(rows), query_id), ids[rows], scores]))
+        if len(rows := np.flatnonzero(allowed & ~safe)):
+            scores = [_checked_score(query_id, query, ids[row], vectors[row]) for row in rows]
+            best = sorted(range(len(rows)), key=scores.__getitem__, reverse=True)[:k]
+            found.append(np.stack([np.full(len(rows), query_id), ids[rows], scores])[:, best])
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
+def _as_longs(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in 64 bits, and their lengths. One that had to be clipped is safe only with a zero vector."""
+    clipped = vectors.clip(-SAFE_LENGTH_PRODUCT, SAFE_LENGTH_PRODUCT)
+    return clipped.astype(np.int64), np.linalg.norm(clipped, axis=1)
+
+
+def _checked_score(query_id: int, query: np.ndarray, vec_id: int, vector: np.ndarray) -> int:
+    """The score of a pair, summed in integers of any size."""
+    factors = np.column_stack([query, vector])[(query != 0) & (vector != 0)]
+    score = sum(int(a) * int(b) for a, b in factors.tolist()) if np.isfinite(factors).all() else math.inf
+    if not -(2**63) <= score < 2**63:
+        raise OverflowError(f"The score of query {query_id} and candidate {vec_id} does not fit in 64 bits")
+    return score
+
+
 def _home(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
 

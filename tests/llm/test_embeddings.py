@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from shelfcast.llm.embedding_dedup import EmbeddingDedup
 from shelfcast.llm.queries import embedding_duplicate_groups, nearest_embeddings
@@ -126,9 +127,9 @@ def test_the_postings_of_non_essential_terms_are_not_traversed():
 
 @pytest.mark.parametrize("k", [3, 100])
 def test_shards_merge_to_the_exact_top_with_ties_and_odd_rows(spark, k):
-    vectors = [*(np.random.default_rng(3).integers(-2, 3, (40, 3)) / 3).tolist(), [], [0.5], [0.1] * 5]
+    vectors = [*(np.random.default_rng(3).integers(-2, 3, (40, 3)) / 3).tolist(), [], [0.5], [0.1] * 5, [3e6]]
     usable = [*enumerate(vectors), (5, vectors[5])]
-    odd = [(None, [1.0]), *enumerate([*UNUSABLE, [1e30]], start=100)]
+    odd = [(None, [1.0]), *enumerate(UNUSABLE, start=100)]
     table, expected = embeddings(spark, [(*row, None) for row in usable + odd]), []
     for query_id, query in enumerate(vectors):
         scored = [
@@ -140,6 +141,23 @@ def test_shards_merge_to_the_exact_top_with_ties_and_odd_rows(spark, k):
     assert_same_rows(TopKSearch(k, shard_rows=20, block_rows=30).search(table, table), expected)
 
 
+def test_long_vectors_rank_wherever_their_scores_fit(spark):
+    vectors = [[1.0, 0.5], [-0.5, 1.0], [3e9, 3e9], [3e9, -3e9], [2500.0], [0.5, 0.0, 1e30], [0.5, 0.0, 0.0, 1e300], []]
+    table, expected = embeddings(spark, [(n, vector, None) for n, vector in enumerate(vectors)]), []
+    whole = [[math.floor(1024 * x) for x in vector] for vector in vectors]
+    for query_id, query in enumerate(whole):
+        scores = [sum(a * b for a, b in zip(query, vector, strict=False)) for vector in whole]
+        best = sorted((-score, n) for n, score in enumerate(scores) if n != query_id)[:4]
+        expected += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(best, start=1)]
+    assert_same_rows(TopKSearch(4, shard_rows=4).search(table, table), expected)
+
+
+def test_a_score_that_cannot_fit_fails_and_names_its_pair(spark):
+    queries, candidates = embeddings(spark, [(1, [1.0], None)]), embeddings(spark, [(2, [1e30], None)])
+    with pytest.raises(PythonException, match="query 1 and candidate 2 does not fit"):
+        TopKSearch().search(queries, candidates)
+
+
 def test_the_search_job_matches_its_sql(spark, medium_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{medium_dir}/embeddings.parquet").create_view("embeddings")
