@@ -1,26 +1,32 @@
-"""Boosted regression trees with squared error, trained by MLlib on cells instead of rows.
+"""Boosted regression trees with squared error, trained on cells instead of rows.
 
 Rows with equal features always land in the same leaf, so one cell with their mean label, weighted
 by their number, leads to the same leaf values and split gains as the rows themselves. The rows are
-therefore read once, and the hundreds of passes that boosting makes go over the cells.
+therefore read once, and the hundreds of passes that boosting makes go over the cells. MLlib grows
+trees of moderate depth (`TreeModel`); very deep ones are grown region by region (`DeepTreeModel`).
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cells import CellTotals, cell_mean, cell_totals, labelled
+from shelfcast.operators.regional_trees import RegionalTrees
 from shelfcast.session import tasks_for_iterating
 from shelfcast.workspace import materialize
 
 MLLIB_MAX_DEPTH = 30
 
+# From this depth on, a few shared levels at the top leave the trees room enough to differ.
+DEEP_TREE_DEPTH = 24
+
 # Trees beyond this depth are too large to send along with every task. Tasks carry all the trees since
 # the last checkpoint, so with such trees one is taken every second round.
 LARGE_TREE_DEPTH = 12
@@ -33,10 +39,12 @@ WeightedTree = tuple[DecisionTreeRegressionModel, float]
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit. A `max_depth` above MLlib's limit of 30 is run as 30.
+    """The settings of a fit.
 
-    A split whose gain is below `tolerance` times the label's variance is not made. With 0, a fit
-    that has converged goes on growing full trees for the last digits of its error.
+    A split is worth making if it lowers the total squared error by `tolerance` times the variance of
+    one label. That asks the same of a rare cell in a history of any length. With 0, a fit that has
+    converged goes on growing full trees for the last digits of its error. In a deep fit, one task
+    holds at most `region_cells` cells.
     """
 
     max_depth: int
@@ -44,10 +52,26 @@ class Boosting:
     learning_rate: float = 0.3
     tolerance: float = 1e-9
     seed: int = 42
+    region_cells: int = 8192
+
+    def __post_init__(self) -> None:
+        if min(self.n_rounds, self.region_cells) < 1 or min(self.max_depth, self.tolerance) < 0:
+            raise ValueError("Rounds and region_cells must be positive, depth and tolerance not negative")
+
+    @property
+    def is_deep(self) -> bool:
+        """Whether the trees are grown region by region."""
+        return self.max_depth >= DEEP_TREE_DEPTH
+
+    def min_gain(self, totals: CellTotals) -> float:
+        """The total squared error that a split must remove."""
+        if not totals.n_rows:
+            raise ValueError("There are no labelled rows to learn from")
+        return self.tolerance * totals.tss / totals.n_rows
 
     def per_tree(self) -> "Boosting":
         """The settings as they act on one tree. Fits that agree in these grow the same trees."""
-        return replace(self, max_depth=min(self.max_depth, MLLIB_MAX_DEPTH), n_rounds=1)
+        return replace(self, n_rounds=1)
 
 
 @dataclass(frozen=True)
@@ -80,7 +104,7 @@ class Examples:
 
 
 class TreeModel:
-    """A fitted ensemble."""
+    """An ensemble fitted by MLlib, which runs a depth above 30 as 30."""
 
     def __init__(self, ensemble: GBTRegressionModel):
         self.ensemble = ensemble
@@ -135,6 +159,46 @@ class TreeModel:
         return self.ensemble.featureImportances.toArray().tolist()
 
 
+class DeepTreeModel(RegionalTrees):
+    """An ensemble of any depth, with the methods of `TreeModel`."""
+
+    def rss_by_round(self, examples: Examples) -> list[float]:
+        """The squared error over the rows behind `examples` after each boosting round."""
+        return [error + examples.totals.within_cells for error in self.errors_by_round(examples.cells)]
+
+
+Ensemble = TreeModel | DeepTreeModel
+
+
+def fit_trees(examples: Examples, settings: Boosting) -> Ensemble:
+    """Fit an ensemble in the way that suits its depth."""
+    if not settings.is_deep:
+        return TreeModel.fit(examples, settings)
+    schedule = (settings.max_depth, settings.n_rounds, settings.learning_rate)
+    return DeepTreeModel.fit(examples.cells, *schedule, settings.min_gain(examples.totals), settings.region_cells)
+
+
+def load_trees(spark: SparkSession, path: str, settings: Boosting) -> Ensemble:
+    """Read the saved ensemble that these settings gave."""
+    return DeepTreeModel.load(spark, path) if settings.is_deep else TreeModel.load(path)
+
+
+def growing_ensemble(examples: Examples, settings: Boosting) -> Callable[[int], Ensemble]:
+    """A function that gives the first so many rounds of a fit, and never fits a tree twice.
+
+    MLlib's trees are fitted only when they are asked for. All rounds of a deep fit are one job.
+    """
+    if settings.is_deep:
+        return fit_trees(examples, settings).first_rounds
+    growing, trees = grow_trees(examples, settings), []
+
+    def first_rounds(n_rounds: int) -> TreeModel:
+        trees.extend(islice(growing, max(n_rounds - len(trees), 0)))
+        return TreeModel.of_trees(trees[:n_rounds])
+
+    return first_rounds
+
+
 def grow_trees(examples: Examples, settings: Boosting) -> Iterator[WeightedTree]:
     """Fit the trees of `TreeModel.fit` one at a time, each only when it is asked for.
 
@@ -153,16 +217,16 @@ def grow_trees(examples: Examples, settings: Boosting) -> Iterator[WeightedTree]
 
 def _tree_options(examples: Examples, settings: Boosting) -> dict[str, object]:
     totals, large = examples.totals, settings.max_depth > LARGE_TREE_DEPTH
-    if not totals.n_rows:
-        raise ValueError("There are no labelled rows to learn from")
+    # MLlib's gain is a mean over the rows of a node, and no node has more rows than the root.
+    min_mean_gain = settings.min_gain(totals) / totals.n_rows
     # Every value gets a bin of its own. MLlib looks for the values in a sample of maxBins² points,
     # which must be all the cells; a feature with fewer values does not pay for the spare bins.
     n_bins = max(*examples.value_counts(), math.isqrt(totals.n_cells)) + 1
     return {
         **POINT_COLUMNS,
-        "maxDepth": settings.per_tree().max_depth,
+        "maxDepth": min(settings.max_depth, MLLIB_MAX_DEPTH),
         "maxBins": n_bins,
-        "minInfoGain": settings.tolerance * totals.tss / totals.n_rows,
+        "minInfoGain": min_mean_gain,
         "cacheNodeIds": large,
         "checkpointInterval": 2 if large else CHECKPOINT_INTERVAL,
         "seed": settings.seed,

@@ -6,12 +6,11 @@ test week can reach its predictions.
 
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.boosting import Boosting, Examples, TreeModel, grow_trees
+from shelfcast.operators.boosting import Boosting, Examples, growing_ensemble
 from shelfcast.operators.cells import squared_error
 from shelfcast.operators.metrics import rmse
 from shelfcast.plans.forecast.estimates import estimated_sales
@@ -160,13 +159,12 @@ def early_stopped_fit(
     week = history.latest_test_week()
     training = history.training_before(week)
     held_out = Examples.of(training.space.describe(history.of_week(week), training.features))
-    growing, trees, stop = grow_trees(training.examples, settings), [], min(1 + patience, settings.n_rounds)
-    while len(trees) < stop:
-        trees += islice(growing, stop - len(trees))
-        errors = TreeModel.of_trees(trees).rss_by_round(held_out)
+    first_rounds, errors, stop = growing_ensemble(training.examples, settings), [], min(1 + patience, settings.n_rounds)
+    while len(errors) < stop:
+        errors = first_rounds(stop).rss_by_round(held_out)
         best = best_round(errors, patience)
         stop = min(best + patience, settings.n_rounds)
-    test, best_trees = held_out.totals, TreeModel.of_trees(trees[:best])
+    test, best_trees = held_out.totals, first_rounds(best)
     outputs.publish("holdout_errors", error_log(spark, test, errors, "holdout_rmse"))
     model = DemandModel(training.space, training.features, replace(settings, n_rounds=best), best_trees)
     model.save(spark, outputs.path(MODEL_FOLDER))

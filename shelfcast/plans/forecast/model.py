@@ -4,7 +4,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.boosting import Boosting, Examples, TreeModel
+from shelfcast.operators.boosting import Boosting, Ensemble, Examples, fit_trees, load_trees
 from shelfcast.operators.cells import CellTotals, fold_rows
 from shelfcast.plans.prepare.features import (
     ATTRIBUTES,
@@ -42,7 +42,7 @@ class DemandModel:
     space: FeatureSpace
     features: tuple[str, ...]
     settings: Boosting
-    trees: TreeModel
+    trees: Ensemble
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DemandModel":
@@ -50,11 +50,12 @@ class DemandModel:
         versions = PartFolder(spark, folder)
         version = versions.newest()
         note = versions.note(version)
+        settings = Boosting(**note["settings"])
         return cls(
             FeatureSpace.load(Outputs(spark, version.path)),
             tuple(note["features"]),
-            Boosting(**note["settings"]),
-            TreeModel.load(f"{version.path}/trees"),
+            settings,
+            load_trees(spark, f"{version.path}/trees", settings),
         )
 
     def save(self, spark: SparkSession, folder: str, label: str = "model") -> None:
@@ -107,8 +108,7 @@ class TrainingSet:
 
     def fit(self, settings: Boosting) -> DemandModel:
         """Train a model."""
-        trees = TreeModel.fit(self.examples, settings)
-        return DemandModel(self.space, self.features, settings, trees)
+        return DemandModel(self.space, self.features, settings, fit_trees(self.examples, settings))
 
 
 def error_log(spark: SparkSession, totals: CellTotals, rss: list[float], name: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
-from shelfcast.operators.boosting import Boosting, Examples, TreeModel, grow_trees
+from shelfcast.operators.boosting import Boosting, Examples, TreeModel, fit_trees, grow_trees
 from shelfcast.operators.cells import fold_rows
 from shelfcast.plans.forecast import backtests, baselines, fitting, horizon
 from shelfcast.plans.forecast.model import DEEP, FORECASTING, MODEL_FOLDER, DemandModel
@@ -82,20 +82,29 @@ def test_a_later_tree_moves_by_the_learning_rate(spark):
     assert_same_rows(model.predict(df), expected)
 
 
-def cell_examples(spark, cells):
+def cell_examples(spark, cells, variance=0):
     """Examples from cells given as a feature, a number of rows and their mean label."""
     table = small_table(spark, cells, "a int, n_known bigint, mean double")
-    return Examples.of(table.selectExpr("struct(a) features", "n_known", "mean * n_known total", "0D spread"))
+    spread = f"{variance}D * (n_known - 1) spread"
+    return Examples.of(table.selectExpr("struct(a) features", "n_known", "mean * n_known total", spread))
 
 
 @pytest.mark.parametrize("preset", [DEEP, FORECASTING], ids=["deep", "forecasting"])
 @pytest.mark.parametrize("n_rows", [1_900_000, 600_000_000])
 def test_a_rare_cell_is_predicted_alike_in_a_history_of_any_length(spark, preset, n_rows):
     examples = cell_examples(spark, [(1, n_rows // 2, 5.0), (2, 1, 5000.0), (3, n_rows // 2, 6.0)])
-    model = TreeModel.fit(examples, replace(preset, n_rounds=1))
+    model = fit_trees(examples, replace(preset, n_rounds=1))
     assert_same_rows(model.predict(examples.cells).select("prediction"), [(5.0,), (6.0,), (5000.0,)])
 
 
+@pytest.mark.parametrize("preset", [DEEP, FORECASTING], ids=["deep", "forecasting"])
+@pytest.mark.parametrize("n_rows", [2_000_000, 600_000_000, 6_000_000_000, 10**12])
+def test_a_single_ordinary_sale_stands_out_from_any_number_of_noisy_ones(spark, preset, n_rows):
+    examples = cell_examples(spark, [(1, n_rows // 2, 5.0), (2, 1, 10.0), (3, n_rows // 2, 5.0)], variance=50)
+    predictions = fit_trees(examples, preset).predict(examples.cells).select("n_known", "prediction")
+    assert dict(rows_of(predictions)) == pytest.approx({1: 10.0, n_rows // 2: 5.0})
+
+
 def test_every_value_of_a_feature_can_be_told_from_its_neighbours(spark):
     examples = cell_examples(spark, [(a, 1, float(a == 617)) for a in range(1500)])
     assert TreeModel.fit(examples, Boosting(2, 1)).rss_by_round(examples) == [0]
@@ -104,9 +113,9 @@ def test_every_value_of_a_feature_can_be_told_from_its_neighbours(spark):
 def test_later_trees_of_the_deep_model_split_and_lower_the_error(spark):
     # Labels that alternate along the only feature make a tree peel off one cell per level.
     examples = cell_examples(spark, [(a, 1, a % 2) for a in range(40)])
-    model = TreeModel.fit(examples, replace(DEEP, n_rounds=3))
+    model = fit_trees(examples, replace(DEEP, n_rounds=3))
     first, second, third = model.rss_by_round(examples)
-    assert all(tree.numNodes > 1 for tree in model.ensemble.trees)
+    assert model.branches.where("size(splits) > 1").count() == 3
     assert first > second > third
 
 
