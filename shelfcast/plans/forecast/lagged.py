@@ -122,6 +122,13 @@ def _terms() -> list[Column]:
     return [F.expr(f"coalesce(double({term}), 0)") for term in TERMS]
 
 
+def describe_history(sales: DataFrame) -> tuple[PastDemand, DataFrame, int | None]:
+    """The past demand, the stored sales with a week and a demand as it describes them, and their latest week."""
+    past, dated = PastDemand.of(sales), sales.where("week IS NOT NULL AND demand IS NOT NULL")
+    described = materialize(past.describe(dated.select("row_id", *ROW_COLUMNS, "demand"), "row_id"))
+    return past, described, described.select(F.max("week")).first()[0]
+
+
 def lagged_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sale and request what was known before its week about its client and product."""
     inputs = Inputs(spark, data_dir)
@@ -139,10 +146,8 @@ def train_lagged_model(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     Stores the test's error beside that of the group-mean baseline on the same rows, and returns the
     test's predictions.
     """
-    sales, outputs = Inputs(spark, data_dir).sales, Outputs(spark, out_dir)
-    past, dated = PastDemand.of(sales), sales.where("week IS NOT NULL AND demand IS NOT NULL")
-    described = materialize(past.describe(dated.select("row_id", *ROW_COLUMNS, "demand"), "row_id"))
-    latest = described.select(F.max("week")).first()[0]
+    outputs = Outputs(spark, out_dir)
+    past, described, latest = describe_history(Inputs(spark, data_dir).sales)
     earlier, tested = described.where(F.col("week") < latest), described.where(F.col("week") == latest)
     trial, final = run_together(spark, [partial(Blend.fit, earlier), partial(Blend.fit, described)])
 
