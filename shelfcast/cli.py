@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.boosting import Boosting
 from shelfcast.plans.clients import discovery, names, rules
-from shelfcast.plans.forecast import analysis, backtests, baselines, estimates, fitting, horizon, lagged
+from shelfcast.plans.forecast import analysis, backtests, baselines, estimates, fitting, horizon, lagged, replenishment
 from shelfcast.plans.ingest import exporting, loading, querying
 from shelfcast.plans.prepare import dimensions, features, history
 from shelfcast.plans.quality import audits, catalogue, profiles
 from shelfcast.plans.reports import brands, charts, exploratory, measures, patterns, products, shares
 from shelfcast.plans.upkeep import new_clients, sales_feed
-from shelfcast.session import build_session, changed_settings
-from shelfcast.sources.csv_files import SINGLE_LINE_SETTING
+from shelfcast.session import build_session
 from shelfcast.streaming import launch
 
 Job = Callable[..., DataFrame]
 
 JOBS: tuple[Job, ...] = (
     loading.load_source_files,
+    loading.load_inbox,
     loading.sales_csv_load,
     loading.client_csv_load,
     loading.csv_reject_summary,
@@ -108,6 +108,7 @@ JOBS: tuple[Job, ...] = (
     lagged.train_lagged_model,
     lagged.score_lagged_requests,
     lagged.lagged_demand_forecast,
+    replenishment.shelf_replenishment,
     analysis.demand_analysis_run,
     sales_feed.sales_feed_merge,
     sales_feed.weekly_summary_refresh,
@@ -139,9 +140,6 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
         )
-        command.add_argument(
-            "--single-line-csv", action="store_true", help="no CSV record spans lines, so files can be split"
-        )
     return parser
 
 
@@ -150,8 +148,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(build_parser().parse_args(argv))
     job, save, show, conf = (options.pop(name) for name in ("job", "save", "show", "conf"))
     spark = spark or build_session(settings=dict(setting.split("=", 1) for setting in conf))
-    with changed_settings(spark, {SINGLE_LINE_SETTING: "true"} if options.pop("single_line_csv") else {}):
-        result = job(spark, **options)
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

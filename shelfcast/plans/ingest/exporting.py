@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.sampling import sample_exact
 from shelfcast.plans.prepare.dimensions import Lookups
 from shelfcast.plans.prepare.history import SAMPLE_SEED
-from shelfcast.sources.csv_files import read_csv, read_written_csv, write_csv
+from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.inputs import Inputs, without_nans
 from shelfcast.sources.schemas import TABLES
 from shelfcast.sources.stored import Outputs, PartFolder
@@ -28,7 +28,7 @@ def extract_sample(
     columns = TABLES["weekly_sales"]
     sales = without_nans(read_csv(spark, input_path, columns, position_column="row_id"), columns)
     write_csv(sample_exact(sales, size, "row_id", seed), output_path)
-    return read_written_csv(spark, output_path, columns)
+    return read_csv(spark, output_path, columns)
 
 
 def csv_export_round_trip(
@@ -40,4 +40,4 @@ def csv_export_round_trip(
     columns = dict(rows.dtypes)
     exports = PartFolder(spark, Outputs(spark, out_dir).path("sales_export"))
     export = exports.add(lambda path: write_csv(rows, path), note=columns)
-    return read_written_csv(spark, export.path, columns)
+    return read_csv(spark, export.path, columns)

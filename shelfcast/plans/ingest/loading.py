@@ -10,40 +10,41 @@ from shelfcast.operators.ranking import category_share
 from shelfcast.operators.stacking import stack_tables
 from shelfcast.session import run_together
 from shelfcast.sources import deliveries
-from shelfcast.sources.csv_files import csv_blocks, number_blocks, only_new_files
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.schemas import CORE_TABLES, TABLES
-from shelfcast.sources.stored import Outputs, StoredTable
+from shelfcast.sources.intake import DELIVERED, Intake
+from shelfcast.sources.schemas import CORE_TABLES
+from shelfcast.sources.stored import Outputs
 
 
 def load_source_files(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Load the four core inputs from folders ``<table>.csv`` of files without row ids.
 
-    Records are numbered in file order, new files after all that are stored, so a `row_id` never
-    changes. `out_dir` can then be the data folder of any job. Returns all stored records, each with
-    its `table_name` and `record_no`.
+    Each file is read by its own header, and one that lacks a column fails the job. Records are
+    numbered in file order, new files after all that are stored, so a `row_id` never changes.
+    `out_dir` can then be the data folder of any job. Returns all stored records, each with its
+    `table_name` and `record_no`.
     """
-    outputs = Outputs(spark, out_dir)
-    values = {name: kind for table in CORE_TABLES for name, kind in TABLES[table].items() if name != "row_id"}
+    intake = Intake(Outputs(spark, out_dir))
+    values = {name: kind for columns in DELIVERED.values() for name, kind in columns.items()}
 
     def load(table: str) -> DataFrame:
-        stored = outputs.table(table)
-        _append_new_records(stored, f"{source_dir}/{table}.csv", table)
-        padded = (name if name in TABLES[table] else f"NULL::{kind} AS {name}" for name, kind in values.items())
-        return stored.read().selectExpr("row_id AS record_no", *padded)
+        intake.load_table(table, f"{source_dir}/{table}.csv")
+        padded = (name if name in DELIVERED[table] else f"NULL::{kind} AS {name}" for name, kind in values.items())
+        return intake.records(table).selectExpr("row_id AS record_no", *padded)
 
     loaded = run_together(spark, [partial(load, table) for table in CORE_TABLES])
     return stack_tables(dict(zip(CORE_TABLES, loaded, strict=True)), "table_name")
 
 
-def _append_new_records(stored: StoredTable, path: str, table: str) -> None:
-    columns = {name: kind for name, kind in TABLES[table].items() if name != "row_id"}
-    blocks = csv_blocks(stored.spark, path, columns)
-    if stored.parts():
-        blocks = only_new_files(blocks, path, stored.read())
-        if blocks.isEmpty():
-            return
-    stored.write(number_blocks(blocks, "row_id", after=stored.last_number("row_id")))
+def load_inbox(spark: SparkSession, inbox_dir: str, out_dir: str) -> DataFrame:
+    """Load the new files of one folder of mixed deliveries, telling each file's table by its header.
+
+    A file that lacks a column is refused, and the others load as in `load_source_files`. Returns the
+    manifest: every file so far with its table, outcome and missing columns, the refused ones first.
+    """
+    intake = Intake(Outputs(spark, out_dir))
+    intake.load_inbox(inbox_dir)
+    return intake.manifest().orderBy(F.desc("outcome"), "file_name")
 
 
 def sales_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

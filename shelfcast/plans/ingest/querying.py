@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import run_together
-from shelfcast.sources.csv_files import read_inferred_csv
+from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.deliveries import read_lines, validate_sales_lines
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import HEADER_NAMES, SALE_VALUES
@@ -25,7 +25,7 @@ _VIEW_LOCK = Lock()
 
 
 class CsvTable(NamedTuple):
-    """A CSV file, or a folder of them with one header, and what a statement calls it."""
+    """A CSV file, or a folder of them with the same columns, and what a statement calls it."""
 
     name: str
     path: str
@@ -53,7 +53,7 @@ def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, Data
 
 def query_csv_tables(spark: SparkSession, query: str, tables: Sequence[CsvTable]) -> DataFrame:
     """Run a SQL statement across CSV tables of any layout, typed by their own headers and values."""
-    frames = run_together(spark, [partial(read_inferred_csv, spark, *place) for _, *place in tables])
+    frames = run_together(spark, [partial(read_csv, spark, path, sep=separator) for _, path, separator in tables])
     return run_statement(spark, query, {name: df for (name, *_), df in zip(tables, frames, strict=True)})
 
 

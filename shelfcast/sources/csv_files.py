@@ -1,36 +1,139 @@
-"""Reading and writing CSV files: a header, ``NA`` for missing values, inner quotes doubled."""
+"""Reading and writing CSV files: a header, ``NA`` for missing values, inner quotes doubled.
+
+Every file is read by its own header, and tasks share every file. A first pass over the unparsed lines
+groups the files by their header and by whether each line is a record. Those where it is go to Spark's
+reader, and the others through `csv_records`.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.csv_fields import INFERRED_TYPES, MISSING_TEXT, needed_type
 from shelfcast.functions.text import natural_order
 from shelfcast.operators.ranking import number_runs
+from shelfcast.session import run_together, small_table
+from shelfcast.sources.csv_records import ends_in_quotes, whole_records
+from shelfcast.sources.listing import reader_path
 from shelfcast.sources.schemas import HEADER_NAMES, Columns, MissingColumnsError, ddl
+from shelfcast.workspace import materialize
 
 DIALECT = {
-    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "nullValue": MISSING_TEXT,
     "emptyValue": MISSING_TEXT,
 }
 
-# A file whose text may hold line breaks cannot be split between tasks, so files are kept small.
+# Few other readers can split a file whose text may hold line breaks, so files are kept small.
 MAX_ROWS_PER_FILE = 2_000_000
 
-# Session setting: "true" promises that no input record spans lines, so that tasks can share a file.
-SINGLE_LINE_SETTING = "spark.shelfcast.singleLineCsv"
-
 FILE_AND_BLOCK = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS block")
 
+# Spark's reader skips such a line, although tabs alone are a record of a table separated by tabs.
+UNPRINTED_LINE = r"\A[\x00-\x20]+\z"
+
+# `from_csv` takes U+FFFF for the end of its input, so that character passes through it in another form.
+STAND_INS = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+
+
+@dataclass(frozen=True)
+class FileGroup:
+    """Files with one `header`, and whether they are `plain`: one record per line.
+
+    `files` has the `file_name` and `n_lines` of each, and `example` names the first.
+    """
+
+    header: tuple[str, ...]
+    plain: bool
+    files: DataFrame
+    example: str
+    paths: Sequence[str]
+    sep: str
+    encoding: str
+
+    def places(self, columns: Columns) -> dict[str, int]:
+        """Where the header has each of these columns, by its own name or its delivered one."""
+        written = {name: name if name in self.header else HEADER_NAMES.get(name) for name in columns}
+        return {name: self.header.index(title) for name, title in written.items() if title in self.header}
+
+    def missing(self, columns: Columns) -> list[str]:
+        """Those of the columns that the header lacks."""
+        return [name for name in columns if name not in self.places(columns)]
+
+    def read(self, columns: Columns) -> DataFrame:
+        """Each record's typed columns as the struct `record`, with its `file_name` and `block`.
+
+        A missing column, a value that does not fit, or a wrong number of fields fails, naming the file.
+        """
+        if missing := self.missing(columns):
+            raise MissingColumnsError(self.example, missing)
+        reader, places = self.files.sparkSession.read, self.places(columns)
+        types = {place: columns[name] for name, place in places.items()}
+        schema = ", ".join(f"field{place} {types.get(place, 'string')}" for place in range(len(self.header)))
+        if self.plain:
+            strict = reader.options(**DIALECT, mode="FAILFAST", columnPruning=False, recursiveFileLookup=True)
+            fields = strict.csv(list(self.paths), schema, self.sep, self.encoding, header=True)
+            fields = fields.selectExpr("*", *FILE_AND_BLOCK)
+        else:
+            fields = self._parsed(whole_records(file_blocks(reader, list(self.paths), self.encoding), self.sep), schema)
+        record = F.struct(*(F.col(f"field{place}").alias(name) for name, place in places.items()))
+        return fields.select(record.alias("record"), "file_name", "block")
+
+    def _parsed(self, records: DataFrame, schema: str) -> DataFrame:
+        options = {**DIALECT, "sep": self.sep, "columnNameOfCorruptRecord": "malformed"}
+        record = reduce(lambda text, swap: F.replace(text, *map(F.lit, swap)), STAND_INS, F.col("record"))
+        fields = F.inline(F.array(F.from_csv(record, f"{schema}, malformed string", options)))
+        failure = F.raise_error(F.expr("'[MALFORMED_RECORD] in ' || file_name || ': ' || left(malformed, 200)"))
+        sound = F.when(F.isnull("malformed"), True).when(F.col("malformed").rlike(UNPRINTED_LINE), False)
+        parsed = records.where("NOT is_header").select("file_name", "block", fields).where(sound.otherwise(failure))
+        texts = [name for name, kind in parsed.dtypes if kind == "string" and name.startswith("field")]
+        for original, stand_in in reversed(STAND_INS):
+            parsed = parsed.withColumns({name: F.replace(name, F.lit(stand_in), F.lit(original)) for name in texts})
+        return parsed
+
+
+def group_files(spark: SparkSession, paths: Sequence[str], sep: str = ",", encoding: str = "UTF-8") -> list[FileGroup]:
+    """Group the files under `paths` so that each group can be read alike. The encoding must extend ASCII.
+
+    Files are named one by one, as in Spark's own listing, only if there is more than one group.
+    """
+    text, place = F.col("line_text"), F.monotonically_increasing_id()
+    lines = file_blocks(spark.read, list(paths), encoding, line_end=None)
+    is_record = ~ends_in_quotes(text, sep) & ~((text < "!") & text.rlike(UNPRINTED_LINE))
+    marked = lines.withColumns({"place": F.when(F.expr("block = 0 AND line_text != ''"), place), "is_record": is_record})
+    # A header that goes on in the next line is not known by this one, so its file stands alone.
+    title = F.expr("xxhash64(line_text, if(is_record, NULL, file_name))")
+    files = materialize(
+        marked.groupBy("file_name").agg(
+            F.min_by(title, "place").alias("title"),
+            F.min_by(~F.col("is_record"), "place").alias("long_title"),
+            F.bool_and("is_record").alias("plain"),
+            F.count_if(text != "").alias("n_lines"),
+        )
+    )
+    kinds = files.groupBy("title", "long_title", "plain").agg(F.min("file_name").alias("example")).collect()
+
+    def describe(kind: Row) -> FileGroup:
+        members = files.where(F.col("title").eqNullSafe(kind.title) & (F.col("plain") == kind.plain))
+        own_paths = paths if len(kinds) == 1 else [reader_path(row.file_name) for row in members.collect()]
+        reader = spark.read.options(**DIALECT, sep=sep, encoding=encoding, header=True, multiLine=bool(kind.long_title))
+        header = () if kind.title is None else tuple(reader.csv(reader_path(kind.example)).columns)
+        named = members.select("file_name", "n_lines")
+        return FileGroup(header, kind.plain, named, kind.example, own_paths, sep, encoding)
+
+    return run_together(spark, [partial(describe, kind) for kind in sorted(kinds, key=lambda kind: kind.example)])
+
 
 def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
     """Write a new folder of UTF-8 CSV files, each with a header. Text is never trimmed."""
     df.write.options(
         **DIALECT,
+        header=True,
         sep=separator,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
@@ -39,47 +142,47 @@ def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
     ).csv(path)
 
 
-def read_written_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read back what `write_csv` wrote. Only empty text and the text ``NA`` change: to null."""
-    options = {**_strict_options("string" in columns.values()), "lineSep": "\n"}
-    return spark.read.schema(ddl(columns)).options(**options).csv(path)
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
     columns: Columns | None = None,
     position_column: str | None = None,
-    **options: str,
+    sep: str = ",",
+    encoding: str = "UTF-8",
 ) -> DataFrame:
-    """Read CSV files that share one header. Any value that does not fit fails the job.
+    """Read CSV files, each by its own header. Empty text and ``NA`` are null; nothing else changes.
 
     `columns` are found by their own name or their delivered header name, in any order; others are
-    ignored. Without `columns`, all are read and their types inferred. If the files lack
+    ignored. Without `columns`, all are read and their types inferred. If no file has
     `position_column`, it becomes each row's place from 1, taking the files in natural order.
-    `options` go to Spark's CSV reader, for example `sep` or `encoding`.
+    A file that lacks a column, or has a record that does not fit, fails the job by name.
     """
+    groups = [group for group in group_files(spark, [path], sep, encoding) if group.header]
     if columns is None:
-        return spark.read.options(**{**DIALECT, "inferSchema": True, **options}).csv(path)
-    blocks = csv_blocks(spark, path, columns, [position_column], **options)
-    if position_column and position_column not in blocks.columns:
-        blocks = number_blocks(blocks, position_column)
-    return blocks.select(*columns)
+        return _read_inferred(path, groups)
+    if position_column is None or any(position_column in group.header for group in groups):
+        return csv_blocks(spark, groups, columns).select(*columns)
+    values = {name: kind for name, kind in columns.items() if name != position_column}
+    return number_blocks(csv_blocks(spark, groups, values), position_column).select(*columns)
+
 
+def csv_blocks(spark: SparkSession, groups: Sequence[FileGroup], columns: Columns) -> DataFrame:
+    """The typed `columns` of all the groups' records, and each record's `file_name` and `block`."""
+    if not groups:
+        return small_table(spark, [], f"{ddl(columns)}, file_name string, block bigint")
+    return reduce(DataFrame.union, (group.read(columns).select("record.*", "file_name", "block") for group in groups))
 
-def csv_blocks(
-    spark: SparkSession, path: str, columns: Columns, optional: Sequence[str] = (), **options: str
+
+def file_blocks(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], encoding: str = "UTF-8", line_end: str | None = "\n"
 ) -> DataFrame:
-    """The typed `columns` that the files have, and each record's `file_name` and `block`."""
-    options = {**_strict_options("string" in columns.values() and not _single_line(spark)), **options}
-    header = spark.read.options(**options).csv(path).columns
-    written_as = {name: name if name in header else HEADER_NAMES.get(name) for name in columns}
-    found = {name: written for name, written in written_as.items() if written in header}
-    if missing := [name for name in columns if name not in found and name not in optional]:
-        raise MissingColumnsError(path, missing)
-    layout = dict.fromkeys(header, "string") | {found[name]: columns[name] for name in found}
-    files = spark.read.schema(ddl(layout)).options(**options).csv(path)
-    return files.selectExpr(*(f"`{written}` AS `{name}`" for name, written in found.items()), *FILE_AND_BLOCK)
+    """Read text files, at once or as a stream, noting the file and block of each `line_text`.
+
+    Without a `line_end`, a line feed, a carriage return or both end a line.
+    """
+    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    lines = reader.text(paths, lineSep=line_end, recursiveFileLookup=True)
+    return lines.select(*map(F.expr, FILE_AND_BLOCK), text.alias("line_text"))
 
 
 def number_blocks(blocks: DataFrame, name: str, after: int = 0) -> DataFrame:
@@ -88,40 +191,22 @@ def number_blocks(blocks: DataFrame, name: str, after: int = 0) -> DataFrame:
     return numbered.withColumn(name, F.col(name) + after).drop("block")
 
 
-def only_new_files(blocks: DataFrame, path: str, known: DataFrame) -> DataFrame:
-    """Restrict rows read from `path` to the files whose `file_name` is not `known`.
-
-    The names come from the listing and reach the scan as constants, so old files are not opened.
-    """
-    files = blocks.sparkSession.read.load(path, "binaryFile", recursiveFileLookup=True)
-    new = files.selectExpr(FILE_AND_BLOCK[0]).subtract(known.select("file_name").distinct())
-    return blocks.where(F.col("file_name").isin([row.file_name for row in new.collect()]))
-
-
-def read_inferred_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """Read CSV files of any layout, giving each column the narrowest type that all its values fit.
+def _read_inferred(path: str, groups: Sequence[FileGroup]) -> DataFrame:
+    """Give each column the narrowest type that all its values fit.
 
     Only plain digits make a number, so codes such as ``+5`` or ``1e3`` stay text. A column without
-    values is text. The files are first read split between tasks; only if that finds text, which may
-    hold line breaks, are they read whole.
+    values is text.
     """
-
-    def typed(options: dict[str, object]) -> DataFrame:
-        texts = spark.read.options(**options, sep=separator).csv(path)
-        values = [F.col(f"`{name.replace('`', '``')}`") for name in texts.columns]
-        widest = texts.select(*(F.max(needed_type(value)) for value in values)).first()
-        types = [INFERRED_TYPES[place] if place else "string" for place in widest]
-        return texts.select(*(value.cast(kind) for value, kind in zip(values, types, strict=True)))
-
-    by_line = typed({**_strict_options(False), "mode": "PERMISSIVE"})
-    has_text = any(kind == "string" for _, kind in by_line.dtypes)
-    return typed(_strict_options(True)) if has_text and not _single_line(spark) else by_line
-
-
-def _single_line(spark: SparkSession) -> bool:
-    return spark.conf.get(SINGLE_LINE_SETTING, "false").lower() == "true"
-
-
-def _strict_options(line_breaks: bool) -> dict[str, object]:
-    strict = {"mode": "FAILFAST", "enforceSchema": False, "recursiveFileLookup": True}
-    return {**DIALECT, **strict, "multiLine": line_breaks}
+    if not groups:
+        raise FileNotFoundError(f"{path} holds no CSV file with a header")
+    names = dict.fromkeys((name for group in groups for name in group.header), "string")
+
+    def as_texts(group: FileGroup) -> DataFrame:
+        texts = group.read(names).select("record")
+        return texts if group.plain else materialize(texts)
+
+    texts = reduce(DataFrame.union, map(as_texts, groups))
+    values: list[Column] = [F.col("record")[name] for name in names]
+    widest = texts.select(*(F.max(needed_type(value)) for value in values)).first()
+    types = [INFERRED_TYPES[place] if place else "string" for place in widest]
+    return texts.select(*(value.cast(kind) for value, kind in zip(values, types, strict=True))).toDF(*names)

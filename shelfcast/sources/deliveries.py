@@ -7,25 +7,19 @@ they lie, so one huge file is shared between tasks like any other data.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions import csv_fields
 from shelfcast.operators.joins import lookup_join
-from shelfcast.sources.csv_files import FILE_AND_BLOCK, number_blocks, only_new_files
+from shelfcast.sources.csv_files import file_blocks, number_blocks
+from shelfcast.sources.listing import file_batches, list_files, reader_path
 from shelfcast.sources.schemas import DELIVERED_LINE, HEADER_NAMES, SALE_VALUES
 from shelfcast.sources.stored import Outputs, StoredTable
 
 VALIDATED_LINE = (*DELIVERED_LINE, "is_header", "outcome")
 
 
-def file_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read text files, at once or as a stream, noting the file and block of each line."""
-    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(*FILE_AND_BLOCK, "value AS line_text")
-
-
 def number_lines(blocks: DataFrame, after: int = 0) -> DataFrame:
     """Turn `file_blocks` into a table of lines, numbered through the files from ``after + 1``."""
     return number_blocks(blocks, "line_id", after).select(*DELIVERED_LINE)
@@ -134,7 +128,7 @@ class LoadedDeliveries:
     """The stored result of loading deliveries, each file exactly once.
 
     One write fills three zones: ``accepted`` with the typed rows, ``quarantine`` with the rejected
-    lines, and ``header`` with one line per file, which records that the file is loaded. Lines are
+    lines, and ``header`` with one line per file, which is the manifest of the loaded files. Lines are
     thus parsed once, and the zones cannot get out of step when a job is stopped.
     """
 
@@ -153,6 +147,8 @@ class LoadedDeliveries:
         if self._table.parts():
             loaded = self._zone("header").select("file_name")
             lines = lookup_join(lines, loaded, ["file_name"], "left_anti", spread_by="line_id")
+            if lines.isEmpty():
+                return
         validated = self._validate(lines)
         values = [name for name in validated.columns if name not in VALIDATED_LINE]
         zoned = validated.selectExpr(
@@ -173,19 +169,27 @@ class LoadedDeliveries:
 
     def load_folder(self, path: str) -> None:
         """`load_blocks` for the files at `path`, without opening those that are loaded already."""
-        blocks = file_blocks(self._table.spark.read, path)
-        self.load_blocks(only_new_files(blocks, path, self._zone("header")) if self._table.parts() else blocks)
+        spark = self._table.spark
+        if not self._table.parts():
+            self.load_blocks(file_blocks(spark.read, path))
+            return
+        for batch in file_batches(list_files(spark, path).join(self._zone("header"), "file_name", "left_anti")):
+            self.load_blocks(file_blocks(spark.read, [reader_path(file.file_name) for file in batch]))
+
+    def n_loads(self) -> int:
+        """How many loads have been stored."""
+        return len(self._table.parts())
 
-    def accepted(self) -> DataFrame:
-        """The typed rows of all loaded files, with their `line_id` and `file_name`."""
-        return self._zone("accepted").drop("reason", "line_text", "zone")
+    def accepted(self, after_loads: int = 0) -> DataFrame:
+        """The typed rows of all but the first `after_loads` loads, with their `line_id` and `file_name`."""
+        return self._zone("accepted", after_loads).drop("reason", "line_text", "zone")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines of all loaded files, as delivered, each with its `reason`."""
         return self._zone("quarantine").select("file_name", "line_id", "reason", "line_text")
 
-    def _zone(self, zone: str) -> DataFrame:
-        return self._table.read().where(F.col("zone") == zone)
+    def _zone(self, zone: str, after_loads: int = 0) -> DataFrame:
+        return self._table.read(self._table.parts()[after_loads:], f"zone={zone}")
 
 
 def sales_deliveries(outputs: Outputs) -> LoadedDeliveries:

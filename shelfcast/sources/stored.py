@@ -53,14 +53,17 @@ class PartFolder:
             raise NothingWrittenError(self.folder)
         return parts[-1]
 
-    def add(self, write: Callable[[str], object], note: dict, label: str = "all") -> Part:
-        """Have `write` fill a new part's path, then mark the part as finished with a `note`."""
+    def add(self, write: Callable[[str], dict | None], note: dict, label: str = "all") -> Part:
+        """Have `write` fill a new part's path, then mark the part as finished with a `note`.
+
+        What `write` returns is added to the note.
+        """
         if not re.fullmatch(r"\w+", label, re.ASCII):
             raise ValueError(f"A label is made of letters, digits and underscores: {label!r}")
         number = max((part.number for part in self.parts()), default=0) + 1
         path = f"{self.folder}/part={number:06d}-{label}-{uuid4().hex[:8]}"
-        write(path)
-        write_text(self.spark, f"{path}/{MARKER_FILE}", json.dumps(note))
+        learned = write(path) or {}
+        write_text(self.spark, f"{path}/{MARKER_FILE}", json.dumps({**note, **learned}))
         return Part(number, label, path)
 
     def note(self, part: Part) -> dict:
@@ -75,7 +78,7 @@ class StoredTable(PartFolder):
         """Write `df` as a new part and return that part, read back."""
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         part = self.add(writer.parquet, df.schema.jsonValue(), label)
-        return self._read([part.path], df.schema)
+        return self.read_folders([part.path], df.schema)
 
     def read(self, parts: Sequence[Part] | None = None, folders: str | None = None) -> DataFrame:
         """The rows of the given parts, by default of all.
@@ -88,7 +91,7 @@ class StoredTable(PartFolder):
         paths = [part.path for part in parts]
         if folders:
             paths = [found for path in paths for found in find_folders(self.spark, f"{path}/{folders}")]
-        return self._read(paths, StructType.fromJson(self.note(parts[-1])))
+        return self.read_folders(paths, StructType.fromJson(self.note(parts[-1])))
 
     def last_number(self, column: str) -> int:
         """The highest value of a column that rises from part to part; 0 if there are no rows."""
@@ -99,7 +102,8 @@ class StoredTable(PartFolder):
         """The rows of the part that was finished last."""
         return self.read([self.newest()])
 
-    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+    def read_folders(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in these parts, or in these sub-folders of parts."""
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         rows = reader.parquet(*paths)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))

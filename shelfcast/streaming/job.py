@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfcast.session import small_table
-from shelfcast.sources.deliveries import file_blocks
+from shelfcast.sources.csv_files import file_blocks
 from shelfcast.sources.inputs import without_nans
 from shelfcast.sources.schemas import TABLES, ddl
 from shelfcast.sources.stored import NothingWrittenError, Outputs

@@ -16,7 +16,7 @@ from shelfcast.plans.ingest.loading import client_csv_load, load_source_files, s
 from shelfcast.plans.ingest.querying import CsvTable, query_csv_tables, query_sales_files, run_statement
 from shelfcast.plans.upkeep.new_clients import client_dimension_merge
 from shelfcast.session import small_table
-from shelfcast.sources.csv_files import SINGLE_LINE_SETTING, read_csv, read_written_csv, write_csv
+from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.deliveries import client_deliveries, read_lines, sales_deliveries
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import MissingColumnsError
@@ -37,7 +37,7 @@ def test_text_survives_a_round_trip_and_other_readers_agree(spark, tmp_path):
     write_csv(small_table(spark, rows, "text string, place int").repartition(3), path)
 
     expected = [(text if text in HARD_TEXTS else None, place) for text, place in rows]
-    assert_same_rows(read_written_csv(spark, path, {"text": "string", "place": "int"}), expected)
+    assert_same_rows(read_csv(spark, path, {"text": "string", "place": "int"}), expected)
     records = []
     for file in (tmp_path / "out").glob("*.csv"):
         with file.open(encoding="utf-8", newline="") as lines:
@@ -175,8 +175,6 @@ def test_tasks_share_a_text_file_whose_records_are_single_lines(spark, tmp_path,
     session_setting("spark.sql.files.maxPartitionBytes", "4096")
     records = "".join(f"{n},{n},TIENDA {n}\n" for n in range(1000))
     (tmp_path / "client_list.csv").write_text(f"row_id,Cliente_ID,NombreCliente\n{records}")
-    assert Inputs(spark, tmp_path).client_list.rdd.getNumPartitions() == 1
-    session_setting(SINGLE_LINE_SETTING, "true")
     clients = Inputs(spark, tmp_path).client_list
     assert clients.rdd.getNumPartitions() > 1
     assert_same_rows(clients, [(n, n, f"TIENDA {n}") for n in range(1000)])
