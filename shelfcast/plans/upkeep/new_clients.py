@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.plans.prepare.dimensions import build_clients, with_client_type
-from shelfcast.sources.deliveries import client_deliveries
+from shelfcast.sources.deliveries import LoadedDeliveries, client_deliveries
 from shelfcast.sources.incremental import KeyedTable
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.stored import Outputs
@@ -25,10 +25,22 @@ class ClientTable:
         clients = build_clients(client_list)
         self._table.start_from(clients.selectExpr(*CLIENT_COLUMNS, "false AS delivered", "row_id AS line_id"))
 
-    def merge(self, lines: DataFrame) -> None:
-        """Add the clients of accepted lines. Merging the same lines again changes nothing."""
+    def merge(self, lines: DataFrame, n_loads: int | None = None) -> None:
+        """Add the clients of accepted lines. Merging the same lines again changes nothing.
+
+        `n_loads` records that with these lines, so many loads of deliveries are merged in full.
+        """
         clients = with_client_type(lines)
-        self._table.merge(clients.selectExpr(*CLIENT_COLUMNS, "true AS delivered", "line_id"))
+        self._table.merge(clients.selectExpr(*CLIENT_COLUMNS, "true AS delivered", "line_id"), n_loads)
+
+    def catch_up(self, loaded: LoadedDeliveries, n_batches: int) -> None:
+        """Merge, in batches of files, the loads that are not merged yet. Earlier ones are not read."""
+        n_merged, n_loads = self._table.mark() or 0, loaded.n_loads()
+        if n_merged < n_loads:
+            lines = loaded.accepted(after_loads=n_merged)
+            ranges = file_ranges(lines, n_batches)
+            for names in ranges:
+                self.merge(lines.where(F.col("file_name").between(*names)), n_loads if names == ranges[-1] else None)
 
     def read(self) -> DataFrame:
         """One row per client, with its `origin`: ``list`` or ``delivery``."""
@@ -48,12 +60,11 @@ def client_dimension_merge(
 ) -> DataFrame:
     """Store the client table if it is not stored yet, add the delivered clients and return it.
 
-    Bad lines go to the quarantine of the client deliveries.
+    Bad lines go to the quarantine of the client deliveries. A run without new files writes nothing.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     clients, loaded = ClientTable(outputs), client_deliveries(outputs)
     clients.start_from(inputs.client_list)
     inputs.deliver("client_csv_lines", loaded)
-    for first, last in file_ranges(loaded.accepted(), n_batches):
-        clients.merge(loaded.accepted().where(F.col("file_name").between(first, last)))
+    clients.catch_up(loaded, n_batches)
     return clients.read()

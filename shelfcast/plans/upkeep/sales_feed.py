@@ -4,6 +4,8 @@ Each message carries a whole sale. Of the messages about one sale the latest sen
 to the highest message id, and any message beats the original row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,26 @@ class SalesHistory:
         unsent = ("NULL::timestamp_ntz AS sent_at", "NULL::bigint AS message_id")
         self.table.start_from(sales.selectExpr("*", *unsent, "false AS cancelled"))
 
-    def merge(self, messages: DataFrame) -> None:
+    def merge(self, messages: DataFrame, mark: list | None = None) -> None:
         """Insert, update and delete by one batch of messages. A replayed batch changes nothing."""
-        self.table.merge(messages.select(*self.table.first_base().columns))
+        self.table.merge(messages.select(*self.table.first_base().columns), mark)
+
+    def catch_up(self, feed: DataFrame, n_batches: int, after_batch: Callable[[], None] = lambda: None) -> None:
+        """Merge, in batches, the messages that have arrived since the last call.
+
+        The mark is the latest arrival that was merged, with the number and a checksum of the messages
+        up to it. If those have changed, the feed was back-filled, and all of it is merged again.
+        """
+        latest, *merged = self.table.mark() or (None, 0, None)
+        earlier = f"received_at <= TIMESTAMP_NTZ '{latest}'" if latest else "false"
+        figures = ("count(*)", "sum(hash(message_id))")
+        seen = feed.selectExpr(
+            *(f"{figure} FILTER (WHERE {earlier})" for figure in figures), "string(max(received_at))", *figures
+        ).first()
+        batches = arrival_batches(feed.where(f"NOT ({earlier})") if list(seen[:2]) == merged else feed, n_batches)
+        for batch in batches:
+            self.merge(batch, list(seen[2:]) if batch is batches[-1] else None)
+            after_batch()
 
     def read(self) -> DataFrame:
         """The current sales."""
@@ -93,11 +112,10 @@ def arrival_batches(feed: DataFrame, n_batches: int) -> list[DataFrame]:
 def sales_feed_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = FEED_BATCHES
 ) -> DataFrame:
-    """Store the sales history if it is not stored yet, merge the feed into it and return it."""
+    """Store the sales history if it is not stored yet, merge the new messages into it and return it."""
     inputs, history = Inputs(spark, data_dir), SalesHistory(Outputs(spark, out_dir))
     history.start_from(inputs.sales)
-    for batch in arrival_batches(inputs.read("sales_feed"), n_batches):
-        history.merge(batch)
+    history.catch_up(inputs.read("sales_feed"), n_batches)
     return history.read()
 
 
@@ -110,7 +128,5 @@ def weekly_summary_refresh(
     history.start_from(inputs.sales.select("row_id", *WeeklySummary.KEYS, "demand"))
     summary = WeeklySummary(outputs, history)
     summary.refresh()
-    for batch in arrival_batches(inputs.read("sales_feed"), n_batches):
-        history.merge(batch)
-        summary.refresh()
+    history.catch_up(inputs.read("sales_feed"), n_batches, summary.refresh)
     return summary.read()

@@ -1,13 +1,17 @@
 """Stored tables that are kept current batch by batch, without rewriting the history."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.operators.dedup import keep_first, keep_last
 from shelfcast.operators.joins import lookup_join, overlapping
 from shelfcast.sources.stored import Part, StoredTable
+from shelfcast.workspace import find_folders
 
 BASE, CHANGES = "base", "changes"
 
@@ -17,16 +21,50 @@ BUCKET_KEYS = 1 << 20
 N_BUCKETS = 256
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The state of a keyed table after one write, which is kept in that write's note.
+
+    For each bucket's folder, it names the part with its base and the parts that changed it since.
+    """
+
+    bases: Mapping[str, str] = field(default_factory=dict)
+    changes: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    mark: Any = None
+
+    def changed(self, part: str, buckets: Iterable[str]) -> "Snapshot":
+        """After a merge has written to these buckets."""
+        added = {bucket: [*self.changes.get(bucket, ()), part] for bucket in buckets}
+        return replace(self, changes={**self.changes, **added})
+
+    def based(self, part: str, buckets: Iterable[str]) -> "Snapshot":
+        """After these buckets have got a new base."""
+        return replace(self, bases={**self.bases, **dict.fromkeys(buckets, part)})
+
+    def within(self, buckets: Collection[str]) -> "Snapshot":
+        """Only these buckets."""
+        bases, changes = ({key: each[key] for key in each if key in buckets} for each in (self.bases, self.changes))
+        return replace(self, bases=bases, changes=changes)
+
+    def base_folders(self) -> list[str]:
+        """Where the bases lie within the table's folder."""
+        return [f"{part}/{bucket}" for bucket, part in self.bases.items()]
+
+    def change_folders(self) -> list[str]:
+        """Where the changes lie within the table's folder."""
+        return [f"{part}/{bucket}" for bucket, parts in self.changes.items() for part in parts]
+
+
 class KeyedTable:
     """A table with one row per key, in which a row is replaced only by one of a better version.
 
-    It is stored as a base plus the rows that later batches changed, so a merge never rewrites the
-    base; after `compact_after` batches the two are folded into a new base. Because versions decide,
-    and a row does not beat its own copy, batches may come in any order and any number of times.
-    A base row with a null version loses to every other.
+    Rows lie in buckets by ranges of their whole-number key, and a batch reads only the buckets that
+    its own keys fall in. A bucket is stored as a base plus the rows that later batches changed, so a
+    merge never rewrites a base. Once `compact_after` batches have changed a bucket, that bucket alone
+    gets a new base, without the rows for which the condition `retired` holds.
 
-    Rows lie in folders by ranges of their whole-number key, and a batch reads only the folders that
-    its own keys fall in. Rows for which the condition `retired` holds are left out of a new base.
+    Because versions decide, and a row does not beat its own copy, batches may come in any order and
+    any number of times. A base row with a null version loses to every other.
     """
 
     def __init__(
@@ -51,45 +89,53 @@ class KeyedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store the first base, with one row per key. Does nothing if the table exists."""
         if not self._table.parts():
-            self._write(rows, BASE)
+            self._write(rows, BASE, Snapshot())
 
-    def merge(self, batch: DataFrame) -> None:
-        """Insert the batch's new keys, and replace the stored rows that it has better versions of."""
-        live = _live(self._table.parts())
-        if not live:
-            self.start_from(self._best(batch))
+    def merge(self, batch: DataFrame, mark: Any = None) -> None:
+        """Insert the batch's new keys, and replace the stored rows that it has better versions of.
+
+        A `mark` is any JSON value that says how much of its source the caller has merged with this
+        batch. It is stored in the same write.
+        """
+        parts = self._table.parts()
+        if not parts:
+            self._write(self._best(batch), BASE, Snapshot(mark=mark))
             return
         version = f"struct({', '.join(self._version)})"
-        rivals = self._stored_versions(live, batch).where(F.col(self._version[0]).isNotNull())
+        rivals = self._stored_versions(parts[-1], batch).where(F.col(self._version[0]).isNotNull())
         rivals = rivals.selectExpr(f"{self._key} AS _key", f"{version} AS _version")
         as_good = ">=" if self._highest_wins else "<="
         beaten = F.expr(f"_key <=> {self._key} AND _version {as_good} {version}")
-        self._write(self._best(batch).join(rivals, beaten, "left_anti"), CHANGES)
-        if len(live) >= self._compact_after:
-            self.compact()
+        before, _ = self._state(parts[-1])
+        marked = before if mark is None else replace(before, mark=mark)
+        after, _ = self._state(self._write(self._best(batch).join(rivals, beaten, "left_anti"), CHANGES, marked))
+        if any(len(changes) >= self._compact_after for changes in after.changes.values()):
+            self.compact(self._compact_after)
+
+    def mark(self) -> Any:
+        """The latest mark that a merge was given; None if there is none."""
+        parts = self._table.parts()
+        return self._state(parts[-1])[0].mark if parts else None
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = _live(self._table.parts())
-        rows = self._read(live[:1])
-        if len(live) > 1:
-            changed = self._read(live[1:])
-            kept = lookup_join(rows, changed.select(self._key), [self._key], "left_anti")
-            rows = kept.unionByName(self._best(changed))
-        return rows.where(f"NOT ({self._retired})")
+        return self._current(*self._state(self._table.newest()))
 
     def rows_for(self, batch: DataFrame) -> DataFrame | None:
         """The current rows of the batch's keys; None if nothing is stored yet."""
-        live = _live(self._table.parts())
-        return self._best(self._stored_versions(live, batch)).where(f"NOT ({self._retired})") if live else None
+        parts = self._table.parts()
+        return self._best(self._stored_versions(parts[-1], batch)).where(f"NOT ({self._retired})") if parts else None
 
-    def compact(self) -> None:
-        """Write the current rows as a new base, so that reading needs no join."""
-        self._write(self.read(), BASE)
+    def compact(self, min_changes: int = 1) -> None:
+        """Give a new base to each bucket that so many batches have changed. No other is read or written."""
+        before, schema = self._state(self._table.newest())
+        if due := {bucket for bucket, changes in before.changes.items() if len(changes) >= min_changes}:
+            others = before.within({*before.bases, *before.changes} - due)
+            self._write(self._current(before.within(due), schema), BASE, others)
 
     def first_base(self) -> DataFrame:
         """The rows that the table started from."""
-        return self._read(self._table.parts()[:1])
+        return self._table.read(self._table.parts()[:1]).drop("key_bucket")
 
     def merges(self) -> list[Part]:
         """All merges so far, oldest first."""
@@ -97,33 +143,51 @@ class KeyedTable:
 
     def changed_by(self, merge: Part) -> tuple[DataFrame, DataFrame]:
         """The rows that a merge replaced, and the rows that it put in."""
-        after, earlier = self._read([merge]), _live([part for part in self._table.parts() if part < merge])
+        after = self._table.read([merge]).drop("key_bucket")
+        earlier = max(part for part in self._table.parts() if part < merge)
         return self._best(self._stored_versions(earlier, after)), after
 
-    def _stored_versions(self, parts: Sequence[Part], batch: DataFrame) -> DataFrame:
-        """All rows in these parts with a key of the batch, read from that key's bucket alone."""
-        buckets = batch.select(F.collect_set(self._bucket)).first()[0]
-        near = self._read(parts, f"key_bucket={{{','.join(map(str, buckets))}}}")
+    def _state(self, part: Part) -> tuple[Snapshot, StructType]:
+        note = self._table.note(part)
+        return Snapshot(**note["snapshot"]), StructType.fromJson(note)
+
+    def _current(self, snapshot: Snapshot, schema: StructType) -> DataFrame:
+        rows = self._read(snapshot.base_folders(), schema)
+        if snapshot.changes:
+            changed = self._read(snapshot.change_folders(), schema)
+            settled = self._read(snapshot.within({*snapshot.bases} - {*snapshot.changes}).base_folders(), schema)
+            touched = self._read(snapshot.within(snapshot.changes).base_folders(), schema)
+            kept = lookup_join(touched, changed.select(self._key), [self._key], "left_anti")
+            rows = settled.unionByName(kept).unionByName(self._best(changed))
+        return rows.where(f"NOT ({self._retired})")
+
+    def _stored_versions(self, as_of: Part, batch: DataFrame) -> DataFrame:
+        """All stored rows with a key of the batch, read from that key's bucket alone."""
+        snapshot, schema = self._state(as_of)
+        touched = snapshot.within({f"key_bucket={n}" for n in batch.select(F.collect_set(self._bucket)).first()[0]})
+        near = self._read(touched.base_folders() + touched.change_folders(), schema)
         return lookup_join(overlapping(near, batch, self._key), batch.select(self._key), [self._key], "left_semi")
 
-    def _read(self, parts: Sequence[Part], folders: str | None = None) -> DataFrame:
-        return self._table.read(parts, folders).drop("key_bucket")
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [f"{self._table.folder}/{folder}" for folder in folders]
+        return self._table.read_folders(paths, schema).drop("key_bucket")
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        folders = ["key_bucket", *self._partition_by]
-        self._table.write(rows.withColumn("key_bucket", self._bucket).hint("rebalance", *folders), folders, label)
+    def _write(self, rows: DataFrame, label: str, before: Snapshot) -> Part:
+        bucketed, folders = rows.withColumn("key_bucket", self._bucket), ["key_bucket", *self._partition_by]
+
+        def write(path: str) -> dict:
+            bucketed.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
+            written = find_folders(self._table.spark, f"{path}/key_bucket=*")
+            part, *buckets = (folder.rpartition("/")[2] for folder in (path, *written))
+            return {"snapshot": asdict((before.based if label == BASE else before.changed)(part, buckets))}
+
+        return self._table.add(write, bucketed.schema.jsonValue(), label)
 
     def _best(self, rows: DataFrame) -> DataFrame:
         keep = keep_last if self._highest_wins else keep_first
         return keep(rows, [self._key], self._version)
 
 
-def _live(parts: list[Part]) -> list[Part]:
-    """The newest base and the changes after it."""
-    bases = [place for place, part in enumerate(parts) if part.label == BASE]
-    return parts[bases[-1] :] if bases else []
-
-
 class RunningTotals:
     """Sums per group to which each labelled batch is added exactly once.
 

@@ -1,13 +1,15 @@
 """Stored tables, and the jobs that keep them current through stops and replays."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from shelfcast.plans.reports.exploratory import OVERVIEW_SECTIONS, demand_report
 from shelfcast.plans.upkeep.new_clients import client_dimension_merge
-from shelfcast.plans.upkeep.sales_feed import SalesHistory, WeeklySummary, arrival_batches
+from shelfcast.plans.upkeep.sales_feed import SalesHistory, WeeklySummary, arrival_batches, weekly_summary_refresh
 from shelfcast.session import small_table
 from shelfcast.sources.incremental import BUCKET_KEYS, KeyedTable
 from shelfcast.sources.inputs import Inputs
@@ -22,6 +24,7 @@ from shelfcast.workspace import (
 )
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.stops import Stopped, stop_before_finishing
+from tests.tables import write_tables
 
 
 def cluster_session(settings):
@@ -95,6 +98,44 @@ def test_a_batch_with_one_old_key_reads_only_the_buckets_it_touches(spark, tmp_p
     assert_same_rows(after, [(0, 2), (11 * BUCKET_KEYS, 2)])
 
 
+def test_compaction_neither_reads_nor_rewrites_a_bucket_that_is_not_due(spark, tmp_path):
+    stored = Outputs(spark, tmp_path).table("keyed")
+    table = KeyedTable(stored, "key", ["version"], highest_wins=True, compact_after=2)
+    table.start_from(spark.range(3).selectExpr(f"id * {BUCKET_KEYS} AS key", "1 AS version"))
+    table.merge(small_table(spark, [(0, 2), (BUCKET_KEYS, 2)], "key bigint, version int"))
+
+    # Files spoilt on purpose, and then mended: the compaction would fail if it opened them.
+    others = {file: file.read_bytes() for file in tmp_path.glob("keyed/*/key_bucket=[12]/*.parquet")}
+    for file in others:
+        file.write_bytes(b"spoilt")
+    table.merge(small_table(spark, [(0, 3)], "key bigint, version int"))
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    assert_same_rows(table.read(), [(0, 3), (BUCKET_KEYS, 2), (2 * BUCKET_KEYS, 1)])
+    folders = {(int(Path(file).parts[-3][5:11]), Path(file).parent.name[-1]) for file in table.read().inputFiles()}
+    assert folders == {(4, "0"), (1, "1"), (2, "1"), (1, "2")}
+
+
+def test_scattered_merges_with_compactions_equal_a_dictionary(spark, tmp_path):
+    stored, draw, expected = Outputs(spark, tmp_path).table("keyed"), random.Random(1), {}
+    table = KeyedTable(stored, "key", ["version"], highest_wins=True, compact_after=2)
+    for number in range(8):
+        rows = [(draw.randrange(-1, 4) * BUCKET_KEYS + draw.randrange(2), draw.randrange(99)) for _ in range(4)]
+        table.merge(small_table(spark, rows, "key bigint, version int"), mark=number if number % 2 else None)
+        for key, version in rows:
+            expected[key] = max(version, expected.get(key, 0))
+        assert_same_rows(table.read(), expected.items())
+    assert table.mark() == 7 and len(stored.parts("base")) > 2
+
+
+def test_a_bucket_whose_rows_all_retire_stays_empty(spark, tmp_path):
+    table = KeyedTable(Outputs(spark, tmp_path).table("keyed"), "key", ["done"], True, compact_after=1, retired="done")
+    for batch in [[(1, False), (BUCKET_KEYS, False)], [(1, True)]]:
+        table.merge(small_table(spark, batch, "key int, done boolean"))
+    assert_same_rows(table.read(), [(BUCKET_KEYS, False)])
+
+
 def test_retired_rows_are_hidden_and_leave_with_the_next_compaction(spark, tmp_path):
     stored = Outputs(spark, tmp_path).table("keyed")
     table = KeyedTable(stored, "key", ["done"], highest_wins=True, retired="done")
@@ -133,8 +174,47 @@ def test_feed_gives_the_same_tables_in_any_order_with_replays_and_stops(spark, a
 
 def test_delivering_client_files_again_changes_nothing(spark, awkward_dir, tmp_path):
     client_dimension_merge(spark, awkward_dir, tmp_path, n_batches=2)
+    written = set(tmp_path.rglob("*"))
     again = client_dimension_merge(spark, awkward_dir, tmp_path, n_batches=1)
     assert_matches_sql(again, awkward_dir, statement("client_dimension_merge"))
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_only_unmerged_client_lines_are_read_even_after_a_stop_and_with_lower_ids(spark, tmp_path):
+    header = "Cliente_ID,NombreCliente"
+    first = [(10, "b.csv", header), (11, "b.csv", "7,HOTEL"), (12, "b.csv", "8,OXXO")]
+    client_dimension_merge(spark, write_tables(tmp_path / "1", client_list=[], client_csv_lines=first), tmp_path)
+
+    # Files spoilt on purpose: the merge would fail if it read the merged lines again.
+    for file in tmp_path.glob("client_deliveries/*/zone=accepted/*.parquet"):
+        file.write_bytes(b"spoilt")
+    both = [*first, (1, "a.csv", header), (2, "a.csv", "7,POSTO")]
+    data_dir = write_tables(tmp_path / "2", client_list=[], client_csv_lines=both)
+    with stop_before_finishing("clients"), pytest.raises(Stopped):
+        client_dimension_merge(spark, data_dir, tmp_path)
+    clients = client_dimension_merge(spark, data_dir, tmp_path)
+    assert_same_rows(clients.select("client_id", "client_name"), [(7, "POSTO"), (8, "OXXO")])
+
+
+def test_a_feed_is_merged_from_its_mark_unless_it_was_back_filled(spark, awkward_dir, tmp_path):
+    inputs, history = Inputs(spark, awkward_dir), SalesHistory(Outputs(spark, tmp_path))
+    feed = inputs.read("sales_feed")
+    early, middle, late = arrival_batches(feed, 3)
+    history.start_from(inputs.sales)
+    for arrived, due in ((middle, middle), (middle.union(late), late), (feed, feed), (feed, feed.limit(0))):
+        with patch.object(history, "merge", wraps=history.merge) as merge:
+            history.catch_up(arrived, 1)
+        assert sum(call.args[0].count() for call in merge.mock_calls) == due.count()
+    assert early.count() and middle.count() and late.count()
+    assert_matches_sql(history.read(), awkward_dir, statement("sales_feed_merge"))
+
+
+def test_a_summary_without_new_messages_writes_nothing(spark, awkward_dir, tmp_path):
+    weekly_summary_refresh(spark, awkward_dir, tmp_path, n_batches=1)
+    written = set(tmp_path.rglob("*"))
+    again = weekly_summary_refresh(spark, awkward_dir, tmp_path)
+    assert_matches_sql(again, awkward_dir, statement("weekly_summary_refresh"))
+    assert set(tmp_path.rglob("*")) == written
 
 
 def test_a_second_report_replaces_every_table_of_the_first(spark, empty_dir, awkward_dir, tmp_path):
