@@ -1,11 +1,7 @@
 """Running this package's vectorised code on the executors, in slices of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.tables import whole_text
-from shelfcast.workspace import scratch_folder, write_bytes
-
-PACKAGE_FOLDER = Path(__file__).resolve().parents[1]
-PACKAGE_ARCHIVE = "shelfcast-code.zip"
-_SHIPPING = Lock()
+from shelfcast.shipping import ship_package
 
 # Work arrays take some thirty times the text they describe, so this bounds a worker's memory.
 SLICE_BYTES = 1 << 20
@@ -35,19 +27,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    with _SHIPPING:
-        if not any(name.endswith(PACKAGE_ARCHIVE) for name in spark.sparkContext.listFiles):
-            location = f"{scratch_folder(spark, lasting=True)}/{PACKAGE_ARCHIVE}"
-            write_bytes(spark, location, _zipped_package())
-            spark.sparkContext.addPyFile(location)
-
-
-def _zipped_package() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for file in sorted(PACKAGE_FOLDER.rglob("*.py")):
-            archive.write(file, file.relative_to(PACKAGE_FOLDER.parent))
-    return content.getvalue()
+    ship_package(spark)
 
 
 def map_texts(
