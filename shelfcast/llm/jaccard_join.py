@@ -10,12 +10,13 @@ Four savings choose which pairs are counted. None can change the result:
 1. Equal texts are one set.
 2. A set with too many shingles that occur nowhere else has no partner. For most sets a look at a
    part of the hash range already proves this.
-3. The first shingle that two similar sets share comes early in both (the prefix filter).
+3. The first shingles that two similar sets share come early in both (`signatures`).
 4. Where only groups are wanted, sets already known to be connected are not compared. A crowd of
    near copies is first compared with one leader, which connects it in linear work.
 
-Shingles are compared by 57-bit hashes. Joins on a text, a shingle or a leader are salted, since any
-of these may be shared by a large part of the corpus.
+Shingles that occur in exactly the same sets stand together in the order, and are counted as one
+weighted bundle. Shingles and bundles are compared by 57-bit hashes. Joins on a text, a shingle or a
+leader are salted, since any of these may be shared by a large part of the corpus.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, with_component
+from shelfcast.llm.signatures import FITS_PARTNER, Signatures, leaders_of_crowds, unconnected_pairs
 from shelfcast.llm.tables import join_copies, store, store_result, whole_text, with_group_extreme
 from shelfcast.llm.words import SHINGLE_BITS, shingle_sets
 from shelfcast.llm.workers import list_array, map_texts
@@ -36,13 +38,10 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # The first look covers this many times the share of a set that a partner may lack.
 SCREEN_FACTOR = 2.5
 
-# A shingle that starts the sets of more components than this gets a leader, in each of up to so
-# many passes. Whatever the leaders leave unconnected is then compared pair by pair.
-CROWD = 8
+# Crowds get a leader in each of up to so many passes. Whatever the leaders leave unconnected is then
+# compared pair by pair.
 LEADER_PASSES = 4
 
-FITS_PARTNER = "size <= partner.reach AND partner.size <= reach"
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -51,7 +50,8 @@ class JaccardJoin:
     Input rows need `doc_id` and `text`; other columns play no part, whatever their names. Letters A
     to Z are lower-cased. A text with fewer than `shingle_words` words is one shingle. A null or
     wordless text has an empty set and links with nothing. Ids are only labels: a row with a repeated
-    or null id is compared by its own text. An empty table gives an empty result.
+    or null id is compared by its own text. A text of any length is compared whole, and a pair exactly at
+    the threshold links. An empty table gives an empty result.
     """
 
     shingle_words: int = 5
@@ -89,9 +89,8 @@ class JaccardJoin:
         def build() -> DataFrame:
             texts = self._distinct_texts(docs)
             segments = self._segments(texts)
-            entries = self._prefix_entries(segments).withColumn("component", F.col("set_id"))
-            names = texts.select("set_id", "representative_id")
-            links = self._linked(_unconnected_pairs(entries), segments)
+            signatures, names = self._signatures(segments), texts.select("set_id", "representative_id")
+            links = self._linked(unconnected_pairs(signatures.lengthened(signatures.first_entries())), segments)
             named = links.join(names.toDF("set_id", "one"), "set_id")
             return named.join(names.toDF("partner_id", "other"), "partner_id").selectExpr(
                 "if(one <= other, one, other) AS doc_id",
@@ -153,46 +152,37 @@ class JaccardJoin:
         return lookup_join(texts, store(hopeful.select("set_id")), ["set_id"], "left_semi")
 
     def _segments(self, texts: DataFrame) -> DataFrame:
-        """One row per set and fragment, with the ascending `ranks` of its shared shingles there.
+        """One row per set and fragment, with the `bundles` of its shared shingles there.
 
-        A shingle's rank is its place in the global order: its frequency class, then its hash.
-        `remaining` counts the set's shared shingles in this fragment and all later ones.
+        A bundle's `rank` is its place in the global order: its frequency class, then a hash of the sets
+        that hold it. `remaining` counts the set's shingles in this bundle and all later ones.
         """
         sets = store(self._linkable(texts).select("set_id", "size", self._shingles().alias("shingles")))
         occurrences = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-        shared = store(occurrences.groupBy("shingle").count().where("count > 1"))
-        classed = shared.withColumn("frequency_class", F.expr("least(floor(2 * log2(count)), 62)"))
-        order = classed.selectExpr("shingle", f"shiftleft(frequency_class, {SHINGLE_BITS}) + shingle rank")
+        counted = occurrences.groupBy("shingle").agg(F.expr("count(*) count"), F.expr("bit_xor(xxhash64(set_id)) holders"))
+        classed = store(counted.where("count > 1")).withColumn("frequency_class", F.expr("least(floor(2 * log2(count)), 62)"))
+        rank = f"shiftleft(frequency_class, {SHINGLE_BITS}) + shiftrightunsigned(holders, {64 - SHINGLE_BITS}) AS rank"
         pivots = _even_pivots(classed, self.n_fragments)
         fragment = sum(((F.col("rank") >= pivot).cast("int") for pivot in pivots), F.lit(0))
-        ranked = salted_join(occurrences, order, ["shingle"], "inner", "set_id").drop("shingle").repartition("set_id")
-        segments = ranked.withColumn("fragment", fragment).groupBy("set_id", "size", "fragment").agg(
-            F.expr("sort_array(collect_list(rank)) AS ranks")
-        )
-        from_the_end = Window.partitionBy("set_id").orderBy(F.desc("fragment"))
-        return store(segments.withColumn("remaining", F.sum(F.size("ranks")).over(from_the_end)))
-
-    def _prefix_entries(self, segments: DataFrame) -> DataFrame:
-        """The shingles that could be the first one that a set shares with a partner.
+        ranked = salted_join(occurrences, classed.selectExpr("shingle", rank), ["shingle"], "inner", "set_id")
+        bundles = ranked.repartition("set_id").groupBy("set_id", "size", "rank").agg(F.count("*").alias("weight"))
+        from_the_end = Window.partitionBy("set_id").orderBy(F.desc("rank")).rowsBetween(Window.unboundedPreceding, 0)
+        placed = bundles.withColumns({"fragment": fragment, "remaining": F.sum("weight").over(from_the_end)})
+        gathered = F.expr("collect_list(struct(rank, weight, remaining)) AS bundles")
+        return store(placed.groupBy("set_id", "size", "fragment").agg(gathered))
 
-        The later that shingle, the less overlap is left. `reach` is the size of the largest partner
-        for which it would still be enough.
-        """
-        percent = self.min_percent
-        n_early = F.expr(f"int(remaining - ({percent} * size + 99) div 100 + 1)")
-        early = F.posexplode(F.slice("ranks", 1, n_early)).alias("place", "rank")
-        entries = segments.where(n_early > 0).select("set_id", "size", "remaining", early)
-        reach = f"{100 + percent} * (remaining - place) div {percent} - size AS reach"
-        return entries.selectExpr("rank", "set_id", "size", reach)
+    def _signatures(self, segments: DataFrame) -> Signatures:
+        return Signatures(segments.selectExpr("set_id", "size", "inline(bundles)"), self.min_percent)
 
     def _linked(self, pairs: DataFrame, segments: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it, and keep the pairs that link."""
-        own = segments.select("set_id", "fragment", "size", "ranks")
-        theirs = own.toDF("partner_id", "fragment", "partner_size", "partner_ranks")
+        own = segments.selectExpr("set_id", "fragment", "size", "map_from_arrays(bundles.rank, bundles.weight) weights")
+        theirs = own.toDF("partner_id", "fragment", "partner_size", "partner_weights")
         waiting = store(pairs.distinct()).join(own, "set_id")
         side_by_side = salted_join(waiting, theirs, ["partner_id", "fragment"], "inner", "set_id")
+        in_both = "map_values(map_zip_with(weights, partner_weights, (rank, one, other) -> if(one = other, one, 0L)))"
         overlaps = side_by_side.groupBy("set_id", "partner_id").agg(
-            F.expr("sum(cardinality(array_intersect(ranks, partner_ranks))) AS n_shared"),
+            F.expr(f"sum(aggregate({in_both}, 0L, (total, weight) -> total + weight)) AS n_shared"),
             F.expr("max(size + partner_size) AS sizes"),
         )
         return overlaps.where(f"100 * n_shared >= {self.min_percent} * (sizes - n_shared)")
@@ -202,19 +192,20 @@ class JaccardJoin:
             links = self._linked(pairs, segments).select("set_id", "partner_id")
             return connected_components(known.union(links))
 
-        entries = self._prefix_entries(segments).withColumn("component", F.col("set_id"))
+        signatures = self._signatures(segments)
+        entries = store(signatures.first_entries())
         components = entries.select("set_id", "component").limit(0)
         for _ in range(LEADER_PASSES):
-            leaders = store(_leaders_of_crowds(entries))
+            leaders = store(leaders_of_crowds(entries))
             if not leaders.count():
                 break
-            led = salted_join(entries, leaders, ["rank"], "left", "set_id")
+            led = salted_join(entries, leaders, ["signature"], "left", "set_id")
             followers = led.where(f"component != partner.component AND {FITS_PARTNER}")
             components = connect(components, followers.selectExpr("set_id", "partner.set_id partner_id"))
-            # A leader has now met every set that shares its shingle, so that entry is finished.
+            # A leader has now met every set that shares its signature, so that entry is finished.
             waiting = led.where("NOT set_id <=> partner.set_id").drop("partner", "component")
             entries = store(with_component(waiting, "set_id", components))
-        return connect(components, _unconnected_pairs(entries))
+        return connect(components, unconnected_pairs(signatures.lengthened(entries)))
 
 
 def _text_key() -> Column:
@@ -236,37 +227,3 @@ def _even_pivots(shingles: DataFrame, n_fragments: int) -> list[int]:
     before = totals.cumsum()
     places = np.interp(before[-1] * np.arange(1, n_fragments) / n_fragments, before, np.arange(64))
     return [int(place * 2**SHINGLE_BITS) for place in places]
-
-
-def _indexed(entries: DataFrame) -> DataFrame:
-    """The entries early enough to be those of the smaller set of a pair."""
-    return entries.where("reach >= size")
-
-
-def _leaders_of_crowds(entries: DataFrame) -> DataFrame:
-    """For each crowded shingle a `partner`: in its least connected component, the most central set."""
-    central = F.expr("max(struct(reach / size AS slack, set_id, size, reach, component)) AS member")
-    by_component = _indexed(entries).groupBy("rank", "component").agg(central, F.expr("count(*) n"))
-    by_rank = by_component.groupBy("rank").agg(
-        F.expr("max_by(member, struct(-n, member)) AS partner"), F.expr("count(*) AS n_components")
-    )
-    return by_rank.where(F.col("n_components") > CROWD).select("rank", "partner")
-
-
-def _unconnected_pairs(entries: DataFrame) -> DataFrame:
-    """All pairs from different components that share a shingle early enough in both sets.
-
-    An entry first meets each other component as a whole, through the bounds of its members, and
-    meets the members only if those bounds allow a link.
-    """
-    members = _indexed(entries).selectExpr(
-        "rank", "component AS partner_component", "set_id AS partner_id", "struct(size, reach) AS partner"
-    )
-    bounds = members.groupBy("rank", "partner_component").agg(
-        F.expr("struct(min(partner.size) AS size, max(partner.reach) AS reach) AS partner")
-    )
-    bounded = salted_join(entries, bounds, ["rank"], "inner", "set_id")
-    hopeful = bounded.where(f"component != partner_component AND {FITS_PARTNER}").drop("partner")
-    met = salted_join(members, hopeful, ["rank", "partner_component"], "inner", "partner_id")
-    partner_is_smaller = "partner.size < size OR partner.size = size AND partner_id < set_id"
-    return met.where(FITS_PARTNER).where(partner_is_smaller).select("set_id", "partner_id")

@@ -4,6 +4,7 @@ import random
 from itertools import combinations, pairwise
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
@@ -87,6 +88,39 @@ def test_one_whole_row_of_a_crowd_stays_after_linearly_many_comparisons(spark):
     assert sum(compared) < 10 * len(crowd)
 
 
+def templated(n_pages, n_values=8):
+    """Pages of 192 words, twelve of which are filled in, and the values that fill them."""
+    draw = np.random.default_rng(n_pages)
+    values = draw.integers(n_values, size=(n_pages, 12))
+    values[:100] = np.where(draw.random((100, 12)) < 0.33, values[:100], values[100:200])
+    pages = [" ".join(f"v{row[at // 16]}" if at % 16 == 8 else f"w{at}" for at in range(192)) for row in values]
+    return list(enumerate(pages)), values
+
+
+def test_twice_the_pages_of_a_template_take_about_twice_the_comparisons(spark):
+    compared, linked = {}, JaccardJoin._linked
+    for n_pages in (1000, 2000):
+        rows, values = templated(n_pages)
+
+        def counting(join, pairs, segments, n_pages=n_pages):
+            compared[n_pages] = compared.get(n_pages, 0) + pairs.distinct().count()
+            return linked(join, pairs, segments)
+
+        with patch.object(JaccardJoin, "_linked", counting):
+            groups = JaccardJoin(3, 90).groups(documents(spark, rows))
+        # A value is in three of the 190 shingles, so pages link if at most three values differ.
+        expected = components_of(n_pages, np.argwhere((values[:, None] != values).sum(2) <= 3))
+        assert_same_rows(groups.select("doc_id", "component_id"), enumerate(map(min, expected)))
+    assert compared[2000] < 2.6 * compared[1000] and compared[2000] < 50 * 2000, compared
+
+
+def test_longer_signatures_lose_no_link_between_sets_of_any_size(spark):
+    draw = random.Random(4)
+    texts = sorted({" ".join(sorted(draw.sample("abcdefghijklmnopqrstuvwx", draw.randint(1, 7)))) for _ in range(1500)})
+    expected = [link[:3] for link in all_links([shingles(text, 1) for text in texts], 60)]
+    assert_same_rows(JaccardJoin(1, 60).links(documents(spark, enumerate(texts))).drop("jaccard"), expected)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert JaccardJoin().groups(documents(spark, [])).count() == 0
 
