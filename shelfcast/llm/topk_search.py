@@ -5,17 +5,20 @@ inverted index and the bounds of every term. Once a score to beat is known, the
 terms that together cannot reach it are non-essential: only the postings of the others are
 traversed, and the non-essential terms are probed just for the rows that stay competitive (Turtle
 and Flood, "Query Evaluation: Strategies and Optimizations", 1995). The shards' best are merged.
+
+The shards are stored once and searched where they lie. Only blocks of queries travel.
 """
 
 import math
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.tables import store, store_result
@@ -27,14 +30,18 @@ SAFE_LENGTH_PRODUCT = 2.0**62
 # To learn a score to beat, so many times k promising rows are scored in full.
 TRIAL_FACTOR = 4
 
+# A block of long queries has fewer rows, so that it takes about 32 MB at most.
+BLOCK_COMPONENTS = 1 << 22
+
 
 @dataclass(frozen=True)
 class TopKSearch:
     """Finds for each query the `k` candidates with the highest inner product.
 
-    Each component x counts as ``floor(scale * x)``, so scores are exact integers. One task searches
-    a shard of about `shard_rows` candidates for a block of about `block_rows` queries. The blocks
-    take turns, so the tasks and shuffle files at any time do not grow with the number of queries.
+    Each component x counts as ``floor(scale * x)``, so scores are exact integers. A task indexes
+    at most `shard_rows` candidates at a time. The queries are counted and measured, and broadcast in
+    blocks of about `block_rows` at most. The blocks take turns, so the partial results on disk at any
+    time do not grow with the number of queries.
 
     Both tables need `vec_id` and `embedding`; other columns play no part, whatever their names. A row
     takes no part if its id or vector is null, or a component is null or not finite. The search fails,
@@ -46,7 +53,7 @@ class TopKSearch:
     k: int = 10
     scale: int = 1024
     shard_rows: int = 8192
-    block_rows: int = 4096
+    block_rows: int = 65_536
 
     def __post_init__(self) -> None:
         if min(self.k, self.shard_rows, self.block_rows) < 1:
@@ -56,29 +63,29 @@ class TopKSearch:
         """Rows of `query_id`, `rank` from 1, `vec_id` and `score`. No query finds its own id."""
         prepare_workers(queries.sparkSession)
         distinct = self._quantised(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        # No more than k copies of a row can rank, so a much-repeated one cannot swell its shard.
-        counted = self._quantised(candidates).groupBy("vec_id", "vector").count()
-        copies = counted.select("vector", F.expr(f"explode(array_repeat(vec_id, int(least(count, {self.k})))) vec_id"))
 
         def build() -> DataFrame:
-            asked, offered = store(distinct), store(copies)
-            n_blocks = max(1, math.ceil(asked.count() / self.block_rows))
-            n_shards = max(1, math.ceil(offered.count() / self.shard_rows))
-            blocks = (asked.where(_home(n_blocks) == block) for block in range(n_blocks))
-            return reduce(DataFrame.union, [store(self._search_block(block, offered, n_shards)) for block in blocks])
+            asked, n_shards = store(distinct), max(1, math.ceil(candidates.count() / self.shard_rows))
+            shards = store(self._quantised(candidates).repartition(n_shards))
+            n_queries, n_components = asked.selectExpr("count(*)", "coalesce(sum(size(vector)), 0)").first()
+            n_blocks = math.ceil(max(1, n_queries / self.block_rows, n_components / BLOCK_COMPONENTS))
+            blocks = (asked.where(f"pmod(xxhash64(vec_id), {n_blocks}) = {block}") for block in range(n_blocks))
+            return reduce(DataFrame.union, [self._search_block(block, shards) for block in blocks])
 
         return store_result(queries.sparkSession, build)
 
-    def _search_block(self, queries: DataFrame, candidates: DataFrame, n_shards: int) -> DataFrame:
-        def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _best_in_shard(block, shard.sort_by("vec_id"), self.k)
+    def _search_block(self, queries: DataFrame, shards: DataFrame) -> DataFrame:
+        block, k, shard_rows = queries.sparkSession.sparkContext.broadcast(queries.toArrow()), self.k, self.shard_rows
+
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _in_shards(batches, shard_rows):
+                yield from _best_in_shard(block.value, shard.sort_by("vec_id"), k).to_batches()
 
-        # The work of a task far exceeds its bytes, so Spark is not left to merge small partitions.
-        asked, offered = (
-            side.withColumn("shard", shard).repartition(2 * n_shards, "shard").groupBy("shard")
-            for side, shard in ((queries, _all(n_shards)), (candidates, _home(n_shards)))
-        )
-        best = asked.cogroup(offered).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score bigint")
+        merged = store(self._merged(shards.mapInArrow(search_shards, "query_id bigint, vec_id bigint, score bigint")))
+        block.destroy()
+        return merged
+
+    def _merged(self, best: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
 
@@ -173,9 +180,14 @@ def _checked_score(query_id: int, query: np.ndarray, vec_id: int, vector: np.nda
     return score
 
 
-def _home(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
-
-
-def _all(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+def _in_shards(batches: Iterator[pa.RecordBatch], shard_rows: int) -> Iterator[pa.Table]:
+    """The rows of the batches in tables of `shard_rows`, the last one shorter."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= shard_rows:
+            rows = pa.Table.from_batches(waiting)
+            yield rows[:shard_rows]
+            waiting = rows[shard_rows:].to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
