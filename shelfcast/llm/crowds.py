@@ -1,10 +1,14 @@
-"""The links within crowds of near-identical vectors, counted without looking at any pair.
+"""The links within crowds of near copies, each crowd once and as far as possible without looking at pairs.
 
-Two vectors that both lie within half the linking angle of one centre are within that angle of each
-other. Such a core is therefore linked throughout, and its size gives each member's number of links.
+A crowd is split into balls, again and again, until each is small or tight. If two balls are so close
+that even their furthest vectors link, their sizes give every member's number of links; if not even
+their nearest vectors can, they are passed over. Only the remaining pairs of balls are compared.
 """
 
 import math
+from collections.abc import Callable
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +18,22 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.tables import store, store_result
 from shelfcast.llm.workers import list_array, scaled_matrix
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import lookup_join, salted_join
 
 CELL = ["label", "dimensions", "division", "cell"]
+LINK_COLUMNS = "point_id bigint, n_partners bigint, root bigint"
 
-# Far above the rounding error of a cosine, so that no pair below the threshold gets into a core.
-COSINE_MARGIN = 1e-9
+# Far above the rounding error of an angle, so that no pair near the threshold is settled by a bound.
+ANGLE_MARGIN = 1e-6
+
+# One split cuts a ball into at most this many, besides its core.
+MAX_PIVOTS = 16
+
+# However small the crowds, a pass over the unsettled balls may shuffle so many blocks for each core.
+BLOCKS_PER_CORE = 8
+
+DOT = "aggregate(zip_with({}, {}, (x, y) -> x * y), 0D, (total, x) -> total + x)".format
+ANGLE = "acos(greatest(least({}, 1), -1))".format
 
 
 def in_cells(points: DataFrame) -> DataFrame:
@@ -27,48 +41,138 @@ def in_cells(points: DataFrame) -> DataFrame:
     return points.select("*", F.posexplode("cells").alias("division", "cell"))
 
 
-def crowd_cores(points: DataFrame, crowd_rows: int, min_cosine: float) -> DataFrame:
-    """The points in the cores of cells with more than `crowd_rows` points, each in one core at most.
+def find_crowds(points: DataFrame, crowd_rows: int) -> DataFrame | None:
+    """The `crowd` of each point that lies in a cell of more than `crowd_rows`; None if no point does.
 
-    Points have `point_id`, `label`, `dimensions`, `embedding`, `n_copies` and `cells`. The result has
-    `point_id`, `n_partners` (the copies of the core's other points) and `root` (its smallest point).
+    Some divisions cut through a crowd, so a point first takes the fullest of its cells. It then joins
+    the crowd that most points of that cell took, which gathers the fringes that were cut off.
+    """
+    placed = in_cells(points).select("point_id", *CELL)
+    sizes = placed.groupBy(*CELL).count().where(F.col("count") > crowd_rows)
+    crowded = store(sizes.withColumn("cell_id", F.monotonically_increasing_id()))
+    if crowded.isEmpty():
+        return None
+    inside = lookup_join(placed, crowded, CELL, "inner", "point_id").groupBy("point_id")
+    homes = store(inside.agg(F.expr("max_by(cell_id, struct(count, division)) home"), F.expr("collect_list(cell_id) ids")))
+    votes = homes.selectExpr("explode(ids) AS home", "home AS crowd").groupBy("home", "crowd").count()
+    majorities = votes.groupBy("home").agg(F.expr("max_by(crowd, struct(count, crowd)) AS crowd"))
+    return store(lookup_join(homes, majorities, ["home"], "inner", "point_id").select("point_id", "crowd"))
+
+
+def crowd_links(
+    members: DataFrame, block_rows: int, min_cosine: float, link_tile: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """Rows of `LINK_COLUMNS` that hold the number of links and the components within each crowd.
+
+    Members have `crowd`, `point_id`, `n_copies` and `embedding`. `link_tile` gets two blocks of about
+    `block_rows` members at most, on the `side` -1 and 1, or one block on side 0.
     """
 
     def build() -> DataFrame:
-        crowds = store(_crowd_members(points, crowd_rows))
-        centred = lookup_join(crowds, store(_centres(crowds)), ["crowd"], "inner", "point_id")
-        along = F.expr("aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (total, x) -> total + x)")
-        half_angle_cosine = math.sqrt((1 + min_cosine) / 2)
-        close = centred.where(along > (half_angle_cosine + COSINE_MARGIN) * F.col("centre_length"))
-        members = store(close.select("crowd", "point_id", "n_copies"))
-        cores = members.groupBy("crowd").agg(F.expr("min(point_id) AS root"), F.expr("sum(n_copies) AS n_rows"))
-        counted = lookup_join(members, cores, ["crowd"], "inner", "point_id")
-        return counted.selectExpr("point_id", "n_rows - n_copies AS n_partners", "root")
+        linking_angle = math.acos(min_cosine)
+        points = _in_balls(members, block_rows, linking_angle)
+        balls = store(_measured(points, block_rows))
+        pairs = store(_near_pairs(balls, linking_angle))
+        compared = _compared(points, balls, pairs.where("NOT linked"), block_rows, link_tile)
+        return reduce(DataFrame.union, compared, _counted(points, pairs.where("linked")))
 
-    return store_result(points.sparkSession, build)
+    return store_result(members.sparkSession, build)
 
 
-def _crowd_members(points: DataFrame, crowd_rows: int) -> DataFrame:
-    """Each point of a crowded cell, with its `unit` vector and the fullest of its cells as `crowd`.
+def _in_balls(members: DataFrame, block_rows: int, linking_angle: float) -> DataFrame:
+    """Give each member its `unit` vector and a `ball` that is `tight` or has at most `block_rows` members.
 
-    Some divisions cut through a crowd. The fullest cell is from the one that cuts off least.
+    A split takes out the core, which lies within half the linking angle of the centre, and deals the
+    rest to the nearest of a few members. The tiny lot parts vectors that differ only in length.
     """
-    placed = in_cells(points).select("point_id", *CELL)
-    sizes = placed.groupBy(*CELL).count().where(F.col("count") > crowd_rows)
-    crowded = store(sizes.withColumn("crowd", F.monotonically_increasing_id()))
-    fullest = F.expr("max_by(crowd, struct(count, division)) AS crowd")
-    homes = lookup_join(placed, crowded, CELL, "inner", "point_id").groupBy("point_id").agg(fullest)
-    members = lookup_join(points, store(homes), ["point_id"], "inner")
-    return members.select("crowd", "point_id", "n_copies", _unit("embedding").alias("unit"))
-
-
-def _centres(crowds: DataFrame) -> DataFrame:
-    """The sum of each crowd's unit vectors, as `centre` and `centre_length`."""
-    components = crowds.select("crowd", F.posexplode("unit").alias("axis", "x"))
-    totals = components.groupBy("crowd", "axis").agg(F.sum("x").alias("x"))
-    return totals.groupBy("crowd").agg(
-        F.expr("sort_array(collect_list(struct(axis, x))).x AS centre"), F.expr("sqrt(sum(x * x)) AS centre_length")
+    columns = ("crowd", "point_id", "n_copies", "embedding")
+    points = store(members.select(*columns, _unit("embedding").alias("unit"), F.expr("crowd ball"), F.expr("false tight")))
+    for level in count():
+        large = store(points.where("NOT tight").groupBy("ball").count().where(F.col("count") > block_rows))
+        if large.isEmpty():
+            return points
+        splitting, lot = lookup_join(points, large, ["ball"], "inner", "point_id"), f"xxhash64(point_id, {level})"
+        n_pivots = f"least(ceil(1.5 * count / {block_rows}), {MAX_PIVOTS})"
+        pivots = splitting.groupBy("ball", F.expr(f"pmod({lot}, {n_pivots})")).agg(F.expr(f"min_by(unit, {lot}) unit"))
+        guides = pivots.groupBy("ball").agg(F.expr("collect_list(unit) AS pivots")).join(_centres(splitting), "ball")
+        nearness = f"{DOT('unit', 'pivot')} + 1e-30 * xxhash64({lot}, i)"
+        choice = f"""CASE WHEN pivots IS NULL THEN NULL
+            WHEN {ANGLE(DOT('unit', 'centre'))} < {linking_angle / 2 - ANGLE_MARGIN}D THEN -1
+            ELSE array_max(transform(pivots, (pivot, i) -> struct({nearness}, i AS place))).place END"""
+        chosen = lookup_join(points, store(guides), ["ball"], "left", "point_id").withColumn("choice", F.expr(choice))
+        ball = "nvl2(choice, xxhash64(ball, choice), ball) AS ball"
+        points = store(chosen.selectExpr(*columns, "unit", ball, "tight OR choice <=> -1 AS tight"))
+
+
+def _centres(points: DataFrame) -> DataFrame:
+    """The direction of the sum of each ball's unit vectors. If they cancel, every angle to it is a right one."""
+    components = points.select("ball", F.posexplode("unit").alias("axis", "x"))
+    totals = components.groupBy("ball", "axis").agg(F.sum("x").alias("x"))
+    sums = totals.groupBy("ball").agg(
+        F.expr("sort_array(collect_list(struct(axis, x))).x AS total"), F.expr("sqrt(sum(x * x)) AS length")
+    )
+    return sums.selectExpr("ball", "transform(total, x -> if(length > 1e-100, x / length, 0D)) AS centre")
+
+
+def _measured(points: DataFrame, block_rows: int) -> DataFrame:
+    """Each ball with its `centre`, `radius`, numbers of rows and blocks, and its smallest point as `root`."""
+    centres, furthest = store(_centres(points)), f"min({DOT('unit', 'centre')})"
+    figures = lookup_join(points, centres, ["ball"], "inner", "point_id").groupBy("crowd", "ball", "tight").agg(
+        F.expr(f"{ANGLE(furthest)} AS radius"),
+        F.expr("sum(n_copies) AS n_rows"),
+        F.expr(f"ceil(count(*) / {block_rows}) AS n_blocks"),
+        F.expr("min(point_id) AS root"),
+    )
+    return figures.join(centres, "ball")
+
+
+def _near_pairs(balls: DataFrame, linking_angle: float) -> DataFrame:
+    """Each `one` and `other` ball of a crowd that may hold a link, and whether they are `linked` throughout."""
+    ones, others = (balls.select("crowd", F.struct("*").alias(name)) for name in ("one", "other"))
+    pairs = salted_join(ones, others, ["crowd"], "inner", "one").where("one.ball <= other.ball")
+    apart, radii = ANGLE(DOT("one.centre", "other.centre")), f"(one.radius + other.radius + {ANGLE_MARGIN})"
+    linked = f"{apart} + {radii} < {linking_angle}D OR one.tight AND one.ball = other.ball AS linked"
+    sides = (F.col(name).dropFields("centre").alias(name) for name in ("one", "other"))
+    return pairs.where(f"{apart} - {radii} <= {linking_angle}D").select(*sides, F.expr(linked))
+
+
+def _counted(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The links of balls that are linked throughout: one row for each of their members, and one per pair."""
+    both_ways = pairs.select("one", "other").union(pairs.where("one.ball != other.ball").select("other", "one"))
+    totals = both_ways.groupBy("one.ball").agg(
+        F.expr("sum(other.n_rows) AS n_rows"), F.expr("min(other.root) root"), F.expr("any(one.ball = other.ball) own")
     )
+    members = lookup_join(points.select("ball", "point_id", "n_copies"), totals, ["ball"], "inner", "point_id")
+    counted = members.selectExpr("point_id", "n_rows - if(own, n_copies, 0) AS n_partners", "root")
+    return counted.union(pairs.selectExpr("one.root", "0L", "other.root"))
+
+
+def _compared(
+    points: DataFrame, balls: DataFrame, pairs: DataFrame, block_rows: int, link_tile: Callable[[pa.Table], pa.Table]
+) -> list[DataFrame]:
+    """The links of the unsettled pairs of balls, in passes that each shuffle the crowds about twice."""
+    blocks = "explode(sequence(0, {0}.n_blocks - 1)) AS {0}_block".format
+    tiles = pairs.selectExpr("*", blocks("one")).selectExpr("*", blocks("other"))
+    sides = """stack(2, if(one.ball = other.ball, 0, -1), one.ball, one_block,
+        if(one.ball = other.ball, NULL, 1), other.ball, other_block) AS (side, ball, block)"""
+    seats = store(tiles.withColumn("tile", F.monotonically_increasing_id()).selectExpr("tile", sides).dropna())
+    n_cores, n_seats = points.sparkSession.sparkContext.defaultParallelism, seats.count()
+    n_passes = math.ceil(n_seats / max(2 * balls.select(F.sum("n_blocks")).first()[0], BLOCKS_PER_CORE * n_cores))
+    sized = lookup_join(points, balls.select("ball", "n_blocks"), ["ball"], "inner", "point_id")
+    in_blocks = sized.selectExpr("ball", "pmod(xxhash64(point_id), n_blocks) block", "point_id", "n_copies", "embedding")
+
+    def one_pass(number: int) -> DataFrame:
+        seated = tile_members(in_blocks, seats.where(f"pmod(xxhash64(tile), {n_passes}) = {number}"))
+        # The work of a tile far exceeds its bytes, so Spark is not left to merge small partitions.
+        by_tile = seated.repartition(math.ceil(n_seats / n_passes / 2), "tile").groupBy("tile")
+        return store(by_tile.applyInArrow(link_tile, LINK_COLUMNS))
+
+    return [one_pass(number) for number in range(n_passes)]
+
+
+def tile_members(points: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each point once for every tile in which its block has a seat."""
+    return lookup_join(points, seats, ["ball", "block"], "inner", "point_id")
 
 
 def _unit(vector: str) -> Column:

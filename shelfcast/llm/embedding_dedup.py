@@ -9,14 +9,14 @@ label is therefore divided, several times over, into small cells by the signs of
 projections, and collisions are counted within cells. The required count and the number of divisions
 both follow from the wanted recall, which is thus the same for a label of any size.
 
-No division can split a crowd of near copies. Its core is linked throughout by the triangle inequality
-(`crowds`), so the core's vectors meet only the others of their cell, and not each other.
+No division can split a crowd of near copies. Its inner links are found once (`crowds`), and in the
+divisions its vectors meet only the others of their cell.
 """
 
 import math
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import accumulate
+from itertools import accumulate, combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, with_component
-from shelfcast.llm.crowds import CELL, crowd_cores, in_cells
+from shelfcast.llm.crowds import CELL, LINK_COLUMNS, crowd_links, find_crowds, in_cells
 from shelfcast.llm.tables import join_copies, store, store_result, with_group_extreme
-from shelfcast.llm.workers import dense_matrix, expand_ranges, list_array, prepare_workers, scaled_matrix
+from shelfcast.llm.workers import dense_matrix, list_array, prepare_workers, scaled_matrix
 from shelfcast.operators.joins import lookup_join
 
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
 WINDOW_DEVIATIONS = 2.0
 
-# So many components of candidate pairs are multiplied at a time.
-VERIFIED_COMPONENTS = 1 << 20
+# Collisions are counted for so many rows against so many at a time.
+PANEL_ROWS = 1024
+
+# A block of long vectors has fewer rows, so that it has no more components than this.
+BLOCK_COMPONENTS = 1 << 21
 
 COMPARABLE = (
     "label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
@@ -49,10 +52,10 @@ class EmbeddingDedup:
     """Links vectors of equal `label` whose cosine, in double precision, is at least `min_cosine`.
 
     No pair below the threshold is linked. A pair right at it is found with probability `recall`, a
-    closer one more surely. Cells hold about `cell_rows` vectors; one that is crowded by near copies
-    is cut into chunks of about `chunk_rows`, and each two chunks that are not both of its core meet
-    in a task of their own. Every division shuffles the vectors once, so only `divisions_per_pass`
-    are on disk at a time.
+    closer one more surely. Cells hold about `cell_rows` vectors. One with more than `chunk_rows` holds
+    a crowd, which is compared with itself in blocks of at most `block_rows`, and with the rest of the
+    cell in chunks of about `chunk_rows`. Every division shuffles the vectors once, so only
+    `divisions_per_pass` are on disk at a time.
 
     Input rows need `vec_id`, `embedding` and `label`; other columns play no part, whatever their
     names. A row links with nothing if its label is null, or its vector is null, empty, zero, or has
@@ -68,11 +71,12 @@ class EmbeddingDedup:
     chunk_rows: int = 512
     divisions_per_pass: int = 2
     seed: int = 0
+    block_rows: int = 16_384
 
     def __post_init__(self) -> None:
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1):
             raise ValueError("min_cosine and recall must lie between 0 and 1")
-        if min(self.n_projections, self.cell_rows, self.chunk_rows, self.divisions_per_pass) < 1:
+        if min(self.n_projections, self.cell_rows, self.chunk_rows, self.block_rows, self.divisions_per_pass) < 1:
             raise ValueError("Counts must be positive")
 
     @property
@@ -147,91 +151,104 @@ class EmbeddingDedup:
         return list_array([cells[row] for row in range(len(vectors))], np.int64)
 
     def _links(self, points: DataFrame) -> DataFrame:
-        """The rows of `crowd_cores`, and those of `_links_by_tile` for all divisions, stored pass by pass."""
-        n_divisions = points.select(F.max(F.size("cells"))).first()[0] or 1
-        cores = crowd_cores(points, self.chunk_rows, self.min_cosine)
-        marked = lookup_join(points, cores.selectExpr("point_id", "root AS core"), ["point_id"], reused=True)
+        """The rows of `crowd_links`, and those of `_links_by_tile` for all divisions, stored pass by pass."""
+        n_divisions, widest = points.selectExpr("coalesce(max(size(cells)), 1)", "max(dimensions)").first()
+        found, marked = [], points.withColumn("crowd", F.lit(None).cast("bigint"))
+        if (crowds := find_crowds(points, self.chunk_rows)) is not None:
+            marked = lookup_join(points, crowds, ["point_id"], reused=True)
+            block_rows = max(min(self.block_rows, BLOCK_COMPONENTS // widest), 1)
+
+            def link(tile: pa.Table) -> pa.Table:
+                return self._link_tile(tile, np.empty((len(tile), 0)))
+
+            found.append(crowd_links(marked.where("crowd IS NOT NULL"), block_rows, self.min_cosine, link))
         members = in_cells(marked).withColumn("cells", F.slice("cells", 1, F.col("division")))
-        passes = [
-            store(self._links_by_tile(members.where(f"division div {self.divisions_per_pass} = {number}")))
-            for number in range(math.ceil(n_divisions / self.divisions_per_pass))
-        ]
-        return reduce(DataFrame.union, passes, cores)
+        for number in range(math.ceil(n_divisions / self.divisions_per_pass)):
+            found.append(store(self._links_by_tile(members.where(f"division div {self.divisions_per_pass} = {number}"))))
+        return reduce(DataFrame.union, found)
 
     def _links_by_tile(self, members: DataFrame) -> DataFrame:
-        """For each linked point of each tile, the rows it links with there and its smallest companion.
+        """For each linked point of each tile, the rows it links with there and one of its companions.
 
         That keeps the counts and the components whole without ever listing the pairs. A member is a
-        point in one `division`, with its `cell` there and its `cells` in the divisions before.
+        point in one `division`, with its `cell` there and its `cells` in the divisions before. A pair
+        counts once: in its crowd, or else in the first division that puts it in one cell.
         """
-        chunked = self._chunked(members)
-        tiled = chunked.selectExpr("*", "least(chunk, met) AS low", "greatest(chunk, met) AS high")
+        tiled = self._chunked(members).selectExpr(
+            *CELL,
+            "least(chunk, met) AS low",
+            "greatest(chunk, met) AS high",
+            "int(sign(chunk - met)) AS side",
+            "point_id",
+            "n_copies",
+            "embedding",
+            "array_append(cells, coalesce(crowd, -1 - point_id)) AS met_in",
+        )
 
         def link(tile: pa.Table) -> pa.Table:
-            return self._link_tile(tile.sort_by("point_id"))
+            return self._link_tile(tile, dense_matrix(tile["met_in"], np.int64))
 
-        tiles = tiled.groupBy(*CELL, "low", "high")
-        return tiles.applyInArrow(link, "point_id bigint, n_partners bigint, root bigint")
+        return tiled.groupBy(*CELL, "low", "high").applyInArrow(link, LINK_COLUMNS)
 
     def _chunked(self, members: DataFrame) -> DataFrame:
         """Each member with its own `chunk`, once for every chunk of its cell that is to be `met`.
 
-        The largest core of a crowded cell has the last chunks to itself, and meets only the others.
+        The largest crowd of a crowded cell has the last chunks to itself, and meets only the others.
         """
-        by_core = members.groupBy(*CELL, "core").count()
-        largest = F.expr("max(struct(count, core)) FILTER (WHERE core IS NOT NULL) AS largest")
-        sizes = by_core.groupBy(*CELL).agg(F.sum("count").alias("n_points"), largest)
+        by_crowd = members.groupBy(*CELL, "crowd").count()
+        largest = F.expr("max(struct(count, crowd)) FILTER (WHERE crowd IS NOT NULL) AS largest")
+        sizes = by_crowd.groupBy(*CELL).agg(F.sum("count").alias("n_points"), largest)
         crowded = sizes.where(F.col("n_points") > self.chunk_rows).selectExpr(
             *CELL,
-            "largest.core AS largest_core",
+            "largest.crowd AS largest_crowd",
             f"ceil(largest.count / {self.chunk_rows}) AS n_inner",
             f"ceil((n_points - coalesce(largest.count, 0)) / {self.chunk_rows}) AS n_outer",
         )
         sized = lookup_join(members, store(crowded), CELL, spread_by="point_id").fillna({"n_inner": 0, "n_outer": 1})
-        inner, lot = "core = largest_core", "xxhash64(point_id)"
+        inner, lot = "crowd = largest_crowd", "xxhash64(point_id)"
         return sized.where("n_outer > 0").selectExpr(
-            "* EXCEPT (largest_core, n_inner, n_outer, first_id, core)",
-            "coalesce(core, point_id) AS core",
+            "* EXCEPT (largest_crowd, n_inner, n_outer, first_id)",
             f"if({inner}, n_outer + pmod({lot}, n_inner), pmod({lot}, n_outer)) AS chunk",
             f"explode(sequence(0, n_outer + if({inner}, 0, n_inner) - 1)) AS met",
         )
 
-    def _link_tile(self, tile: pa.Table) -> pa.Table:
-        ids, copies, chunks, cores = (tile[name].to_numpy() for name in ("point_id", "n_copies", "chunk", "core"))
-        low, high = (tile[name][0].as_py() for name in ("low", "high"))
+    def _link_tile(self, tile: pa.Table, met_in: np.ndarray) -> pa.Table:
+        """Link `side` -1 with side 1, or side 0 with itself, except rows that agree in a column of `met_in`."""
+        ids, copies, sides = (tile[name].to_numpy() for name in ("point_id", "n_copies", "side"))
         vectors = scaled_matrix(tile["embedding"])
         norms = np.linalg.norm(vectors, axis=1)
-        sides = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
-        ones, others = self._colliding(vectors / norms[:, None], *sides)
-
-        # A pair counts once: in its core, or else in the first division that puts it in one cell.
-        is_new = ((ones < others) | (low != high)) & (cores[ones] != cores[others])
-        for earlier in dense_matrix(tile["cells"], np.int64).T:
-            is_new &= earlier[ones] != earlier[others]
-        ones, others = ones[is_new], others[is_new]
-        close = _dot_products(vectors, ones, others) / (norms[ones] * norms[others]) >= self.min_cosine
-        ones, others = ones[close], others[close]
-
-        n_partners = np.zeros(len(ids), np.int64)
-        np.add.at(n_partners, np.concatenate([ones, others]), copies[np.concatenate([others, ones])])
-        roots = ids[_smallest_companions(len(ids), ones, others)]
-        return pa.table({"point_id": ids, "n_partners": n_partners, "root": roots}).filter(n_partners > 0)
-
-    def _colliding(
-        self, units: np.ndarray, queries: np.ndarray, others: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of one of `queries` and one of `others` that collide in enough projections."""
+        lines = vectors @ _directions(vectors.shape[1], self.n_projections, self.seed, 0) / norms[:, None]
+        low, own, high = (_panels(np.flatnonzero(sides == side)) for side in (-1, 0, 1))
+        n_partners, roots, min_collisions = np.zeros(len(ids), np.int64), np.arange(len(ids)), self.min_collisions
+        for ones, others in (*product(low, high), *combinations_with_replacement(own, 2)):
+            wanted = ones[:, None] < others if ones is others else np.ones((len(ones), len(others)), bool)
+            for earlier in met_in.T:
+                wanted &= earlier[ones, None] != earlier[others]
+            ones, others, wanted = _trimmed(ones, others, wanted)
+            colliding = wanted & (self._collisions(lines[ones], lines[others]) >= min_collisions)
+            ones, others, colliding = _trimmed(ones, others, colliding)
+            cosines = vectors[ones] @ vectors[others].T / (norms[ones, None] * norms[others])
+            ones, others, linked = _trimmed(ones, others, colliding & (cosines >= self.min_cosine))
+            if linked.size:
+                n_partners[ones] += np.einsum("ij,j->i", linked, copies[others])
+                n_partners[others] += np.einsum("ij,i->j", linked, copies[ones])
+                # One link of each row and column leaves few links between different components.
+                roots = _joined(roots, np.append(ones, ones[linked.argmax(0)]), np.append(others[linked.argmax(1)], others))
+                rows, columns = np.nonzero(linked & (roots[ones, None] != roots[others]))
+                roots = _joined(roots, ones[rows], others[columns])
+        return pa.table({"point_id": ids, "n_partners": n_partners, "root": ids[roots]}).filter(n_partners > 0)
+
+    def _collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """In how many of the sorted projections each of `others` lies in the window around each query."""
         half_window = WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.min_cosine)
-        counts = np.zeros(len(queries) * len(others), np.uint16)
-        row_starts = np.arange(len(queries)) * len(others)
-        for line in (units @ _directions(units.shape[1], self.n_projections, self.seed, 0)).T:
-            order = np.argsort(line[others])
-            ordered, centres = line[others[order]], line[queries]
-            starts = ordered.searchsorted(centres - half_window)
-            widths = ordered.searchsorted(centres + half_window, side="right") - starts
-            counts[np.repeat(row_starts, widths) + order[expand_ranges(starts, widths)]] += 1
-        rows, columns = np.nonzero(counts.reshape(len(queries), len(others)) >= self.min_collisions)
-        return queries[rows], others[columns]
+        counts, places = np.zeros((len(queries), len(others)), np.uint16), np.empty(len(others), np.uint16)
+        for centres, line in zip(queries.T, others.T, strict=True):
+            order = np.argsort(line)
+            places[order] = np.arange(len(order))
+            starts = line.searchsorted(centres - half_window, sorter=order).astype(np.uint16)[:, None]
+            ends = line.searchsorted(centres + half_window, "right", order).astype(np.uint16)[:, None]
+            counts += (starts <= places) & (places < ends)
+        return counts
 
 
 @lru_cache(maxsize=256)
@@ -240,15 +257,18 @@ def _directions(dimensions: int, n_directions: int, seed: int, purpose: int) ->
     return np.random.default_rng([seed, purpose]).standard_normal((n_directions, dimensions)).T
 
 
-def _dot_products(vectors: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    n_blocks = len(ones) * vectors.shape[1] // VERIFIED_COMPONENTS + 1
-    blocks = zip(np.array_split(ones, n_blocks), np.array_split(others, n_blocks), strict=True)
-    return np.concatenate([np.einsum("ij,ij->i", vectors[a], vectors[b]) for a, b in blocks])
+def _panels(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + PANEL_ROWS] for start in range(0, len(rows), PANEL_ROWS)]
+
+
+def _trimmed(ones: np.ndarray, others: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Leave out the rows and columns of a table of pairs that hold none."""
+    rows, columns = pairs.any(1), pairs.any(0)
+    return ones[rows], others[columns], pairs[rows].compress(columns, 1)
 
 
-def _smallest_companions(n_rows: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each row of a tile, the first row that the given links connect it with."""
-    roots = np.arange(n_rows)
+def _joined(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each row of a tile, the first row that it is connected with once these links are added."""
     while (roots[ones] != roots[others]).any():
         ends = roots[ones], roots[others]
         np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))

@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from shelfcast.llm import crowds, topk_search
 from shelfcast.llm.embedding_dedup import EmbeddingDedup
 from shelfcast.llm.queries import embedding_duplicate_groups, nearest_embeddings
 from shelfcast.llm.topk_search import ShardIndex, TopKSearch
 from shelfcast.session import small_table
 from shelfcast.statements import statement
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpus import components_of, smallest, with_clashes
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
@@ -52,34 +53,66 @@ def test_the_job_finds_the_links_of_brute_force_also_in_a_crowd(spark, tmp_path)
 def test_cores_and_their_fringes_get_the_links_of_brute_force(spark, without_broadcasts):
     draw = np.random.default_rng(4)
     centres = pairs_around_the_threshold(3, (0.98, 0.999, 0.9))
-    crowds = [
+    vectors = [
         centre / np.linalg.norm(centre) + spread * draw.standard_normal(32)
         for centre in centres
         for spread in np.linspace(0.001, 0.03, 60)
     ]
-    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*crowds, *crowds[::9]])]
-    dedup = EmbeddingDedup(cell_rows=128, chunk_rows=32, divisions_per_pass=8)
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*vectors, *vectors[::9]])]
+    dedup = EmbeddingDedup(cell_rows=128, chunk_rows=32, divisions_per_pass=8, block_rows=32)
     assert_same_rows(dedup.groups(embeddings(spark, rows)), brute_force_groups(rows))
 
 
-def test_the_work_on_a_tight_crowd_is_in_proportion_to_its_size(spark, monkeypatch):
-    draw, n_close, n_apart, n_shuffled = np.random.default_rng(5), 5000, 20, []
-    vectors = [*(1 + 0.01 * draw.standard_normal((n_close, 16))), *draw.standard_normal((n_apart, 16))]
-    chunked = EmbeddingDedup._chunked
+@pytest.fixture
+def n_shuffled(monkeypatch):
+    """The numbers of vectors that are sent to tiles, for divisions and for crowds."""
+    counts = []
+
+    def counted(function):
+        def count(*arguments):
+            rows = function(*arguments)
+            counts.append(rows.count())
+            return rows
+
+        return count
+
+    monkeypatch.setattr(EmbeddingDedup, "_chunked", counted(EmbeddingDedup._chunked))
+    monkeypatch.setattr(crowds, "tile_members", counted(crowds.tile_members))
+    return counts
 
-    def counted(dedup, members):
-        rows = chunked(dedup, members)
-        n_shuffled.append(rows.count())
-        return rows
 
-    monkeypatch.setattr(EmbeddingDedup, "_chunked", counted)
+def test_the_work_on_a_tight_crowd_is_in_proportion_to_its_size(spark, n_shuffled):
+    draw, n_close, n_apart = np.random.default_rng(5), 5000, 20
+    vectors = [*(1 + 0.01 * draw.standard_normal((n_close, 16))), *draw.standard_normal((n_apart, 16))]
     table = embeddings(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)])
-    groups = EmbeddingDedup(cell_rows=len(vectors), chunk_rows=50).groups(table)
+    groups = EmbeddingDedup(cell_rows=len(vectors), chunk_rows=50, block_rows=50).groups(table)
     expected = [(n, n_close - 1, 0, n == 0) if n < n_close else (n, 0, n, True) for n in range(len(vectors))]
     assert_same_rows(groups, expected)
     assert 0 < sum(n_shuffled) < 2 * len(vectors)
 
 
+def assert_link_counts(spark, dedup, vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    groups = dedup.groups(embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]))
+    assert_same_rows(groups.select("vec_id", "n_links"), enumerate(((units @ units.T >= 0.98).sum(1) - 1).tolist()))
+    return groups
+
+
+@pytest.mark.parametrize("n_vectors", [2000, 4000])
+def test_a_loose_crowd_is_compared_once_and_not_in_every_division(spark, n_shuffled, n_vectors):
+    assert_link_counts(spark, EmbeddingDedup(), 1 + 0.115 * np.random.default_rng(6).standard_normal((n_vectors, 32)))
+    assert n_vectors <= sum(n_shuffled) < 2 * n_vectors
+
+
+def test_most_balls_of_a_long_thin_crowd_are_counted_or_passed_over_whole(spark, n_shuffled):
+    angles = np.random.default_rng(7).uniform(0, 1.2, 3000)
+    dedup = EmbeddingDedup(cell_rows=3000, chunk_rows=50, block_rows=100)
+    groups = assert_link_counts(spark, dedup, np.column_stack([np.cos(angles), np.sin(angles)]))
+    assert groups.where("kept").count() == 1
+    # Comparing all blocks would send each vector to 30 tiles or more.
+    assert sum(n_shuffled) < 30 / 2 * 3000
+
+
 def test_measured_recall_at_the_threshold_reaches_the_calibrated_one(spark, without_broadcasts):
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(pairs_around_the_threshold(1000, [0.98001]))]
     groups = EmbeddingDedup(recall=0.9, cell_rows=64).groups(embeddings(spark, rows))
@@ -141,6 +174,16 @@ def test_shards_merge_to_the_exact_top_with_ties_and_odd_rows(spark, k):
     assert_same_rows(TopKSearch(k, shard_rows=20, block_rows=30).search(table, table), expected)
 
 
+def test_candidates_are_shuffled_once_for_any_number_of_query_blocks(spark, monkeypatch):
+    plans, store = [], topk_search.store
+    monkeypatch.setattr(topk_search, "store", lambda df: plans.append(physical_plan(df)) or store(df))
+    table = embeddings(spark, [(n, [n / 7, 1.0], None) for n in range(40)])
+    assert TopKSearch(2, shard_rows=10, block_rows=10).search(table, table).count() == 80
+    searches = [plan.partition("MapInArrow")[2] for plan in plans if "MapInArrow" in plan]
+    assert len(searches) == 4 and not any("Exchange" in below for below in searches)
+    assert sum("RoundRobin" in plan for plan in plans) == 1
+
+
 def test_long_vectors_rank_wherever_their_scores_fit(spark):
     vectors = [[1.0, 0.5], [-0.5, 1.0], [3e9, 3e9], [3e9, -3e9], [2500.0], [0.5, 0.0, 1e30], [0.5, 0.0, 0.0, 1e300], []]
     table, expected = embeddings(spark, [(n, vector, None) for n, vector in enumerate(vectors)]), []
