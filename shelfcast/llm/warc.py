@@ -5,7 +5,7 @@ every record. Reading starts from any selection of index rows: they are sorted,
 fetched together as one byte range.
 
 Executors open the files through pyarrow, so the folder must be shared and on a file system that it
-knows (a mounted one, HDFS, S3 or GCS).
+knows: a mounted one, HDFS, S3, GCS or Azure, each named as for Spark (`task_files`).
 """
 
 import math
@@ -25,9 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.tables import join_copies, store, whole_text, with_group_extreme
+from shelfcast.llm.task_files import task_uri
 from shelfcast.llm.warc_records import base32, info_record, page_record, parse_page_record
 from shelfcast.llm.workers import prepare_workers
-from shelfcast.workspace import full_uri
 
 INDEX_COLUMNS = (
     "page_id bigint, url string, record_type string, payload_digest string, refers_to bigint, "
@@ -71,14 +71,15 @@ class WarcArchive:
         Of pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is a
         response and the others revisit it. Rows that tie for that id are all responses, and a null
         id is the smallest. A null `html` is an empty payload, and a null `url` is ``about:blank``.
-        Other columns play no part, whatever their names. An empty table gives an empty index.
+        Other columns play no part, whatever their names. A page of any length is one record, even
+        if it exceeds `max_file_bytes`. An empty table gives an empty index.
 
         Every attempt of a task writes files of its own, and the index names only those of attempts
         that Spark committed. So a lost executor can leave a stray file, but never a wrong record.
         """
         spark = pages.sparkSession
+        records = task_uri(spark, f"{folder}/records")
         prepare_workers(spark)
-        records = full_uri(spark, f"{folder}/records")
         date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         schema = to_arrow_schema(StructType.fromDDL(INDEX_COLUMNS))
 
@@ -103,6 +104,7 @@ class WarcArchive:
         A revisit has the size and digest of the full payload, but a null `payload`. Fails if a
         record is damaged.
         """
+        records = task_uri(self.spark, f"{self.folder}/records")
         prepare_workers(self.spark)
         wanted = (self.index if selected is None else selected).select(
             "file", "offset", "length", "payload_digest"
@@ -110,7 +112,6 @@ class WarcArchive:
         n_bytes = wanted.select(F.sum("length")).first()[0] or 0
         busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(n_bytes / MAX_RANGE_BYTES))
         n_tasks = max(math.ceil(n_bytes / BYTES_PER_TASK), busy_cores, 1)
-        records = full_uri(self.spark, f"{self.folder}/records")
         schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 
         def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,9 +6,11 @@ import hashlib
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import FileSystem
 from pyspark.errors import PythonException
 
 from shelfcast.llm.queries import archived_pages
+from shelfcast.llm.task_files import task_uri
 from shelfcast.llm.warc import WarcArchive, coalesce_ranges
 from shelfcast.session import small_table
 from tests.compare import assert_same_rows
@@ -84,5 +86,32 @@ def test_near_records_share_a_read_of_bounded_size():
     assert runs == [[0, 10, 25], [50, 60, 70, 80], [90]]
 
 
+@pytest.mark.parametrize(
+    ("bucket", "kind"),
+    [
+        ("s3a://crawl", "s3"),
+        ("gs://crawl", "gcs"),
+        ("abfss://crawl@example.dfs.core.windows.net", "abfs"),
+        ("wasbs://crawl@example.blob.core.windows.net", "abfs"),
+    ],
+)
+def test_object_stores_resolve_under_the_names_that_spark_uses(spark, session_setting, monkeypatch, bucket, kind):
+    # The buckets and the endpoint are made up for the test, and nothing is sent to them.
+    monkeypatch.setenv("AWS_EC2_METADATA_DISABLED", "true")
+    session_setting("fs.s3a.endpoint", "https://store.example.com")
+    session_setting("fs.s3a.bucket.crawl.endpoint.region", "eu-west-1")
+    uri = task_uri(spark, f"{bucket}/a b?/records")
+    file_system, path = FileSystem.from_uri(uri)
+    assert (file_system.type_name, path) == (kind, "crawl/a b?/records")
+    assert kind != "s3" or (file_system.region == "eu-west-1" and "endpoint_override=store.example.com" in uri)
+
+
+def test_an_unknown_file_system_fails_before_any_job(spark):
+    with pytest.raises(ValueError, match="Tasks cannot open swift://crawl/march/records"):
+        WarcArchive.write(pages(spark, PAGES), "swift://crawl/march")
+    with pytest.raises(ValueError, match="Tasks cannot open"):
+        WarcArchive(spark, "swift://crawl/march").read_records()
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert_same_rows(WarcArchive.write(pages(spark, []), str(tmp_path)).read_records(), [])
