@@ -27,18 +27,25 @@ PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, token_ids binar
 class Packing:
     """Packs the ids of each `text`, followed by `end_id`, into sequences of at most `window`.
 
-    No sequence but the last lacks more than `max_padding` ids: a piece that would leave a larger gap
-    is cut in two instead. With ``max_padding=window``, no document shorter than the window is cut.
+    The pieces are taken in order, in `n_phases` equal runs that are each planned on their own, so no
+    piece leaves its phase of training. No sequence but the last of a phase lacks more than
+    `max_padding` ids: a piece that would leave a larger gap is cut in two instead. With
+    ``max_padding=window``, no document shorter than the window is cut.
 
     Input rows need `doc_id` and `text`; other columns play no part, whatever their names. A null or
     empty text is the end id alone. Every row is packed, also one whose id is null or repeated, and a
-    text may be of any length. An empty table gives an empty result.
+    text may be of any length. Rows that tie in order go as they were read. An empty table gives an empty result.
     """
 
     encoder: Encoder
     window: int = 1024
     end_id: int = 0
     max_padding: int = 8
+    n_phases: int = 1
+
+    def __post_init__(self) -> None:
+        if min(self.window, self.n_phases) < 1:
+            raise ValueError("The window and the number of phases must be positive")
 
     def pieces(self, docs: DataFrame, order: Column | str = "doc_id") -> DataFrame:
         """One row per piece, with its `token_ids` packed as the encoder packs them.
@@ -110,15 +117,21 @@ class Packing:
         return rows.mapInArrow(cut, schema)
 
     def _positions(self, pieces: DataFrame) -> DataFrame:
-        histogram = np.zeros(self.window + 1, np.int64)
-        for length, count in pieces.groupBy("length").count().collect():
-            histogram[length] = count
-        plan = pieces.sparkSession.sparkContext.broadcast(PackingPlan.solve(histogram, self.max_padding))
+        keys = ["turn", "start", "piece_id"]
+        queued = pieces.select("length", *keys).withColumn("phase", F.lit(0))
+        if self.n_phases > 1:
+            phase = F.expr(f"(place - 1) * {self.n_phases} div {max(pieces.count(), 1)}")
+            queued, keys = number_rows(queued, list(map(F.col, keys)), "place").withColumn("phase", phase), ["place", "piece_id"]
+        histograms = np.zeros((self.n_phases, self.window + 1), np.int64)
+        for phase, length, count in queued.groupBy("phase", "length").count().collect():
+            histograms[phase, length] = count
+        plans = [PackingPlan.solve(histogram, self.max_padding) for histogram in histograms]
+        plan = pieces.sparkSession.sparkContext.broadcast(PackingPlan.in_turn(plans))
 
         @F.arrow_udf("bigint")
         def position(numbers: pa.Array) -> pa.Array:
             return pa.array(plan.value.positions(numbers.to_numpy() - 1))
 
-        keys = ["length", "turn", "start", "piece_id"]
-        numbered = number_rows(pieces.select(*keys), [F.col(key) for key in keys], "number")
+        keys = ["phase", "length", *keys]
+        numbered = number_rows(queued.select(*keys), list(map(F.col, keys)), "number")
         return numbered.select("piece_id", position("number").alias("position"))

@@ -8,13 +8,15 @@ the problem and of the plan depends on the window, not on the corpus.
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from shelfcast.llm.workers import offsets_of
 
-SOLVER_STEPS = 400
+# The solver stops once no repeat count is pulled on by more than this share of the first pull.
+SOLVER_TOLERANCE = 4e-4
 
 # Long runs of one pattern are cut into about so many parts in all, which are then interleaved.
 INTERLEAVED_PARTS = 20_000
@@ -34,6 +36,8 @@ class PackingPlan:
     first_numbers: np.ndarray
     first_positions: np.ndarray
     strides: np.ndarray
+    n_pieces: int
+    n_positions: int
 
     @classmethod
     def solve(cls, histogram: np.ndarray, max_padding: int) -> "PackingPlan":
@@ -44,7 +48,8 @@ class PackingPlan:
         """
         window, left = len(histogram) - 1, histogram.tolist()
         combinations = filling_combinations(window)
-        runs = round_repeats(combinations, solve_repeats(combinations, histogram), left)
+        # Full pieces need no partner, and their large number would set the solver's sense of small.
+        runs = round_repeats(combinations, solve_repeats(combinations, np.append(histogram[:-1], 0)), left)
         runs += pack_greedily(left, max_padding)
         stretches, start = [], 0
         for lengths, repeats in _interleaved(runs):
@@ -57,7 +62,17 @@ class PackingPlan:
             stretches.append((length, start, count, length))
             start += count * length
         _, positions, counts, strides = np.array(sorted(stretches), np.int64).T
-        return cls(offsets_of(counts)[:-1], positions, strides)
+        return cls(offsets_of(counts)[:-1], positions, strides, int(counts.sum()), start + -start % window)
+
+    @classmethod
+    def in_turn(cls, plans: Sequence["PackingPlan"]) -> "PackingPlan":
+        """One plan in which the pieces and the windows of each of these follow those of the one before."""
+        numbers, positions = offsets_of([plan.n_pieces for plan in plans]), offsets_of([plan.n_positions for plan in plans])
+        stretches = [
+            (plan.first_numbers + numbers[place], plan.first_positions + positions[place], plan.strides)
+            for place, plan in enumerate(plans)
+        ]
+        return cls(*np.hstack(stretches), int(numbers[-1]), int(positions[-1]))
 
     def positions(self, numbers: np.ndarray) -> np.ndarray:
         """The positions of the pieces with these numbers, which count from 0."""
@@ -76,8 +91,9 @@ def filling_combinations(window: int) -> np.ndarray:
 def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The non-negative repeats whose use of each length is nearest the histogram in least squares.
 
-    This is accelerated projected gradient descent. The matrix has three entries per column and is
-    never built; each column's step is the inverse of its row sum in the Gram matrix.
+    This is accelerated projected gradient descent, whose momentum starts anew whenever it points
+    uphill. It runs until the projected gradient of the residual is small. The matrix has three entries
+    per column and is never built; each column's step is the inverse of its row sum in the Gram matrix.
     """
     slots = np.ascontiguousarray(combinations.T)
 
@@ -88,10 +104,14 @@ def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray
 
     step = 1 / gradient(np.ones(len(combinations)), 0)
     repeats = ahead = np.zeros(len(combinations))
-    for done in range(SOLVER_STEPS):
+    small, n_downhill = SOLVER_TOLERANCE * np.abs(gradient(repeats, histogram)).max(), 0
+    while True:
         improved = np.maximum(ahead - step * gradient(ahead, histogram), 0)
-        ahead, repeats = improved + done / (done + 3) * (improved - repeats), improved
-    return repeats
+        pull = (improved - ahead) / step
+        if np.abs(pull).max() <= small:
+            return improved
+        n_downhill = 0 if (pull * (improved - repeats)).sum() < 0 else n_downhill + 1
+        ahead, repeats = improved + n_downhill / (n_downhill + 3) * (improved - repeats), improved
 
 
 def round_repeats(combinations: np.ndarray, repeats: np.ndarray, left: list[int]) -> list[Run]:

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -44,6 +45,26 @@ def test_least_squares_places_nearly_all_of_a_packable_histogram():
     assert min(left) >= 0 and sum(left) < 0.005 * histogram.sum()
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_the_solver_reaches_the_residual_of_trying_every_set_of_combinations(seed):
+    draw, combinations = np.random.default_rng(seed), filling_combinations(8)
+    histogram = np.append(0, draw.integers(0, 10 ** (1 + seed), 8) * (draw.random(8) < 0.7))
+    uses = np.array([np.bincount(lengths, minlength=9)[1:] for lengths in combinations]).T
+    subsets = (uses * chosen for chosen in product((0, 1), repeat=len(combinations)))
+    least = min(np.linalg.norm(uses @ np.linalg.lstsq(some, histogram[1:])[0].clip(0) - histogram[1:]) for some in subsets)
+    repeats = solve_repeats(combinations, histogram)
+    assert repeats.min() >= 0 and np.linalg.norm(uses @ repeats - histogram[1:]) <= least + 0.003 * histogram.max()
+
+
+def test_phases_keep_the_order_of_a_small_corpus(spark, encoder):
+    sizes = np.random.default_rng(2).integers(1, 35, 200).tolist()
+    docs = documents(spark, [(n, prose(n, size)) for n, size in enumerate(sizes)])
+    rows = sorted(Packing(encoder, window=128, n_phases=4).sequences(docs, order=-docs["doc_id"]).collect())
+    assert [row.sequence_id for row in rows] == list(range(len(rows)))
+    assert sum(row.n_tokens < 120 for row in rows) <= 4 and max(row.n_tokens for row in rows) == 128
+    assert np.corrcoef(np.array([(-n, row.sequence_id) for row in rows for n in row.doc_ids]).T)[0, 1] > 0.9
+
+
 def test_early_pieces_of_each_length_go_to_early_sequences():
     lengths, positions = placed([0, *[3000] * 32], 0)
     assert np.corrcoef(np.arange(len(lengths)) % 3000, positions)[0, 1] > 0.99
