@@ -11,8 +11,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.conversations import MESSAGE_ORDER, PART, PART_BYTES, in_parts, sum_before, with_part
-from shelfcast.llm.tables import store, whole_text
+from shelfcast.llm.conversations import MESSAGE_ORDER, PART, PART_BYTES, in_parts, with_part
+from shelfcast.llm.tables import store, sum_before, whole_text
 from shelfcast.operators.joins import lookup_join
 
 # A delta adds to the text of its message. Every other kind of event starts that text anew.

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.conversations import MESSAGE_ORDER, PART, PART_BYTES, in_parts, sum_before, with_part
+from shelfcast.llm.conversations import MESSAGE_ORDER, PART, PART_BYTES, in_parts, with_part
 from shelfcast.llm.survivors import Arc, Survivors
-from shelfcast.llm.tables import store, whole_text, with_group_extreme
+from shelfcast.llm.tables import store, sum_before, whole_text, with_group_extreme
 from shelfcast.llm.workers import prepare_workers
 from shelfcast.operators.joins import lookup_join
 

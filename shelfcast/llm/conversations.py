@@ -1,11 +1,11 @@
 """Cutting conversations into parts of bounded size, so that no task ever gathers a huge one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import store
+from shelfcast.llm.tables import store, sum_before
 from shelfcast.operators.joins import lookup_join
 
 PART_BYTES = 1 << 20
@@ -54,11 +54,5 @@ def with_part(messages: DataFrame, part_bytes: int) -> DataFrame:
     return placed.select(*messages.columns, F.expr(f"(_start + _before) div {part_bytes} AS part"))
 
 
-def sum_before(value: Column, within: Sequence[str], order: Sequence[str]) -> Column:
-    """The sum of `value` over the earlier rows of the group; 0 in its first row."""
-    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-
 def _weight() -> Column:
     return F.octet_length("text") + ROW_BYTES

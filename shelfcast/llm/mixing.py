@@ -4,19 +4,24 @@ Each source has a schedule: its weight at evenly spaced times from 0 to 1, linea
 integral of the schedule is its share of the mix. Its documents queue in a fixed random order, pass
 after pass, and a copy is trained at the time when the source's cumulative demand for words reaches
 it. Sorting all copies by that time interleaves the sources at their scheduled rates.
+
+The last pass rarely ends between two documents. One that would overshoot the target is passed over,
+and later ones that still fit close the gap.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.tables import store
+from shelfcast.llm.tables import store, sum_before
 from shelfcast.llm.words import word_count
 from shelfcast.operators.joins import lookup_join, match_join
 from shelfcast.operators.ranking import number_rows, smallest_first
 
+TRAINING_ORDER = ("position", "lot", "source", "row_no")
+
 
 @dataclass(frozen=True)
 class Curriculum:
@@ -25,11 +30,13 @@ class Curriculum:
     `schedules` has a `source` and its `weights`, an array. Null and negative weights count as 0, as
     does a source without a schedule. A source's target stops at `max_repeats` times its size, and
     the excess goes to the others by weight. Documents are taken whole, so a source misses its
-    target by at most half a document. Reruns with the same `seed` agree.
+    target, by less than the shortest document that its last pass leaves out. Reruns with the same
+    `seed` agree.
 
     Input rows need `doc_id`, `source` and `text`. A null source is a source. A null or wordless text
-    has size 0 and is never taken. A row with a null or repeated id is a document like any other.
-    Further columns may have any name. An empty table gives an empty result.
+    has size 0 and is never taken; a text of any length is measured and taken whole. A row with a null
+    or repeated id is a document like any other. Copies with equal positions go by a hash of their id
+    and text. Further columns may have any name. An empty table gives an empty result.
     """
 
     schedules: DataFrame
@@ -40,28 +47,35 @@ class Curriculum:
     def usage(self, docs: DataFrame) -> DataFrame:
         """One row per input row: `doc_id`, `size`, `source_size`, `target` and the words `taken`.
 
-        `positions` has the time, from 0 to 1, of each of the document's copies.
+        `positions` has the time, from 0 to 1, of each of the document's copies, and `steps` their places,
+        from 1, in the range-sorted mix. The rows come in the order of their first steps.
         """
-        return self._place(docs, F.col("doc_id")).selectExpr(
-            "row AS doc_id", "size", "source_size", "target", "size * n_copies AS taken", "positions"
-        )
+        sized = self._sized(docs, F.col("doc_id"))
+        targets = self._targets(sized)
+        steps = number_rows(_copies(sized, targets), list(map(F.col, TRAINING_ORDER)), "step")
+        taken = steps.groupBy("row_no").agg(F.expr("sort_array(collect_list(struct(step, position))) AS copies"))
+        rows = lookup_join(sized, targets, ["source"], spread_by="row_no").join(taken, "row_no", "left")
+        return rows.selectExpr(
+            "row AS doc_id",
+            "size",
+            "source_size",
+            "target",
+            "size * coalesce(array_size(copies), 0) AS taken",
+            "coalesce(copies.position, array()) AS positions",
+            "coalesce(copies.step, array()) AS steps",
+        ).orderBy(F.get("steps", 0).asc_nulls_last(), "doc_id")
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """The input rows, each as often as it is taken, range-sorted into training order."""
-        placed = self._place(docs, F.struct(docs["*"]))
-        copies = placed.select("row", "lot", F.explode("positions").alias("position"))
-        return copies.orderBy("position", "lot").select("row.*")
+        sized = self._sized(docs, F.struct(docs["*"]))
+        taken = _copies(sized, self._targets(sized)).select("row_no", "position")
+        return lookup_join(sized, store(taken), ["row_no"], "inner").orderBy(*TRAINING_ORDER).select("row.*")
 
-    def _place(self, docs: DataFrame, carried: Column) -> DataFrame:
+    def _sized(self, docs: DataFrame, carried: Column) -> DataFrame:
+        """The stored rows. The steps that place them read only their few narrow columns."""
         lot = F.xxhash64(F.lit(self.seed), "doc_id", "text")
-        columns = docs.select(carried, "source", word_count("text"), lot)
-        sized = store(columns.toDF("row", "source", "size", "lot"))
-        rows = lookup_join(sized, self._targets(sized), ["source"], spread_by="lot")
-        queued = _with_words_before(rows).withColumn("middle", F.expr("words_before + size / 2"))
-        n_copies = F.expr("if(size > 0, greatest(int(ceil((target - middle) / source_size)), 0), 0)")
-        shares = "transform(array_repeat(middle, n_copies), (at, pass) -> (at + pass * source_size) / target)"
-        counted = queued.withColumn("n_copies", n_copies)
-        return counted.withColumn("positions", F.transform(F.expr(shares), _time_of_demand))
+        columns = docs.select(carried, "source", word_count("text"), lot).toDF("row", "source", "size", "lot")
+        return store(columns.withColumn("row_no", F.monotonically_increasing_id()))
 
     def _targets(self, sized: DataFrame) -> DataFrame:
         """Each source with its size, its `target`, its `weights` and their running integral."""
@@ -105,23 +119,57 @@ def _words_per_weight(sources: DataFrame, cap: Column, budget_share: float) -> f
         level = raised
 
 
-def _with_words_before(rows: DataFrame) -> DataFrame:
-    """Add the number of words that queue ahead of each document in its source.
+def _copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row of `TRAINING_ORDER` for each time that a document is taken."""
+    rows = lookup_join(sized.drop("row").where("size > 0"), targets, ["source"], spread_by="row_no")
+    in_passes = rows.withColumns({
+        "bucket": F.expr("pmod(lot, ceil(sqrt(n_docs)))"),
+        "n_passes": F.expr("int(target / source_size)"),
+        "last_pass": F.expr("target - int(target / source_size) * source_size"),
+    })
+    queued = store(_with_words_before(in_passes, ["source_no"], "words_before"))
+    placed = lookup_join(queued, store(_gap_fillers(queued)), ["row_no"])
+    last_start = "if(words_before + size <= last_pass, words_before, filler_start)"
+    starts = F.expr(f"posexplode(array_append(array_repeat(words_before, n_passes), {last_start})) AS (pass, start)")
+    share = F.expr("(pass * source_size + start + size / 2) / target")
+    copies = placed.select("*", starts).where("start IS NOT NULL")
+    return copies.withColumn("position", _time_of_demand(share)).select(*TRAINING_ORDER)
+
+
+def _gap_fillers(queued: DataFrame) -> DataFrame:
+    """The documents that end each source's last pass, with the `filler_start` of their words in it.
+
+    After the first that does not fit, each that still does is taken, unless that first one alone
+    comes closer. Of one size, only so many are gathered as the gap could hold.
+    """
+    too_long = queued.where("words_before < last_pass AND last_pass < words_before + size")
+    gaps = too_long.selectExpr("source_no", "struct(row_no, words_before AS start, size, last_pass AS goal) AS gap")
+    later = lookup_join(queued, gaps, ["source_no"], "inner", "row_no").where("words_before > gap.start")
+    short = later.where("gap.start + size <= gap.goal").select("source_no", "size", "bucket", "lot", "row_no", "gap")
+    hopeful = _with_words_before(short, ["source_no", "size"], "alike").where("gap.start + alike + size <= gap.goal")
+    waiting = hopeful.groupBy("source_no").agg(F.expr("sort_array(collect_list(struct(bucket, lot, row_no, size))) queue"))
+    first_fit = """aggregate(
+        coalesce(queue, array()), struct(gap.start AS reached, array()::array<struct<a bigint, b bigint>> AS taken),
+        (so_far, doc) -> if(so_far.reached + doc.size > gap.goal, so_far, struct(
+            so_far.reached + doc.size AS reached,
+            array_append(so_far.taken, struct(doc.row_no AS a, so_far.reached AS b)) AS taken)))"""
+    closer = "gap.start + gap.size - gap.goal < gap.goal - filled.reached"
+    chosen = f"inline(if({closer}, array(struct(gap.row_no AS a, gap.start AS b)), filled.taken))"
+    filled = gaps.join(waiting, "source_no", "left").withColumn("filled", F.expr(first_fit))
+    return filled.selectExpr(f"{chosen} AS (row_no, filler_start)")
+
+
+def _with_words_before(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Add the number of words that queue ahead of each document in its group.
 
     A source of n documents is cut into √n buckets. One window runs within the buckets and another
     over their totals, so neither holds more than about √n rows however large the source is.
     """
-    keys = ["source_no", "bucket"]
-    bucketed = rows.withColumn("bucket", F.expr("pmod(lot, ceil(sqrt(n_docs)))"))
-
-    def sum_before(partition: Sequence[str], order: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("size").over(earlier), F.lit(0))
-
-    totals = bucketed.groupBy(*keys).agg(F.sum("size").alias("size"))
-    starts = totals.select(*keys, sum_before(["source_no"], "bucket").alias("bucket_start"))
-    within = bucketed.withColumn("within_bucket", sum_before(keys, "lot"))
-    return within.join(starts, keys).withColumn("words_before", F.expr("bucket_start + within_bucket"))
+    keys, size = [*group, "bucket"], F.col("size")
+    totals = rows.groupBy(*keys).agg(F.sum(size).alias("n_words"))
+    starts = totals.select(*keys, sum_before(F.col("n_words"), group, ["bucket"]).alias("bucket_start"))
+    within = rows.withColumn(name, sum_before(size, keys, ["lot", "row_no"]))
+    return within.join(starts, keys).withColumn(name, F.col("bucket_start") + F.col(name)).drop("bucket_start")
 
 
 def _time_of_demand(share: Column) -> Column:

@@ -1,11 +1,13 @@
 """Mixing sources: targets, repeats and the order of training."""
 
+import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from shelfcast.llm.mixing import Curriculum
-from shelfcast.llm.queries import source_curriculum, source_mix
+from shelfcast.llm.queries import SOURCE_SCHEDULES, source_curriculum, source_mix
 from shelfcast.session import small_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, WORD, documents
@@ -32,6 +34,67 @@ def test_the_job_reshares_the_excess_of_small_sources_and_reruns_agree(spark, tm
     assert_same_rows(source_curriculum(docs).usage(docs.repartition(3)).collect(), usage)
 
 
+def plain_targets(sizes, weights):
+    """Cap the sources that are above three passes, one after another, and share out the rest anew."""
+    capped = set()
+    while True:
+        free = [source for source in sizes if source not in capped]
+        level = (sum(sizes.values()) - 3 * sum(map(sizes.get, capped))) / sum(map(weights.get, free))
+        if not (above := {source for source in free if level * weights[source] > 3 * sizes[source]}):
+            return {source: 3.0 * sizes[source] if source in capped else level * weights[source] for source in sizes}
+        capped |= above
+
+
+def plain_starts(queue, target):
+    """Walk the queue of ids and sizes pass after pass; the words taken before each copy."""
+    n_passes = int(target // sum(size for _, size in queue))
+    taken, starts, overshooting = 0, [], None
+    for doc_id, size in queue * (n_passes + 1):
+        if taken + size <= target:
+            starts.append((doc_id, taken))
+            taken += size
+        elif not overshooting:
+            overshooting = (taken + size - target, [*starts, (doc_id, taken)])
+    return overshooting[1] if overshooting[0] < target - taken else starts
+
+
+def plain_time(share, first, last):
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        time = (low + high) / 2
+        low, high = (time, high) if 2 * first * time + (last - first) * time**2 < share * (first + last) else (low, time)
+    return low
+
+
+def test_targets_words_positions_and_order_equal_a_plain_walk(spark):
+    draw = random.Random(1)
+    sizes = [draw.choice([1, 2, 2, 7, draw.randint(1, 60), draw.randint(1, 3000)]) for _ in range(500)]
+    sources = draw.choices("abcdefg", [40, 1, 20, 10, 25, 3, 1], k=len(sizes))
+    docs = documents(spark, [(n, "w " * size, sources[n]) for n, size in enumerate(sizes)])
+    lots = dict(rows_of(docs.selectExpr("doc_id", "xxhash64(0, doc_id, text)")))
+    members = {source: [n for n in lots if sources[n] == source] for source in sorted(set(sources))}
+    planned = {source: SOURCE_SCHEDULES[place % 3] for place, source in enumerate(members)}
+    totals = {source: sum(sizes[n] for n in ids) for source, ids in members.items()}
+    targets, positions = plain_targets(totals, {source: sum(ends) / 2 for source, ends in planned.items()}), defaultdict(list)
+    for source, ids in members.items():
+        queue = sorted((lots[n] % math.ceil(math.sqrt(len(ids))), lots[n], n) for n in ids)
+        for n, start in plain_starts([(n, sizes[n]) for *_, n in queue], targets[source]):
+            positions[n].append(plain_time((start + sizes[n] / 2) / targets[source], *planned[source]))
+
+    usage = source_curriculum(docs).usage(docs).collect()
+    for row in usage:
+        assert (row.target, row.taken) == (pytest.approx(targets[sources[row.doc_id]]), row.size * len(positions[row.doc_id]))
+        assert row.positions == pytest.approx(positions[row.doc_id])
+    steps, times = zip(*sorted(copy for row in usage for copy in zip(row.steps, row.positions, strict=True)), strict=True)
+    assert steps == tuple(range(1, len(steps) + 1)) and list(times) == sorted(times)
+    assert usage == sorted(usage, key=lambda row: row.steps or [math.inf])
+
+
+def test_every_source_of_a_corpus_comes_within_two_percent_of_its_target(spark, medium_dir):
+    by_source = source_mix(spark, medium_dir).groupBy("source_size", "target").sum("taken").collect()
+    assert all(taken == pytest.approx(target, rel=0.02) for _, target, taken in by_source)
+
+
 def test_sources_appear_at_their_scheduled_rates(spark, without_broadcasts):
     docs = documents(spark, [(n, "one two", ("early", "middle", "late", "unlisted")[n % 4]) for n in range(1600)])
     planned = schedules(spark, early=[1, 0, 0], middle=[0, 1, 0], late=[-1, None, 1])
