@@ -3,6 +3,9 @@
 A lexicon turns each word into a role. The insult and threat transducers rewrite roles as matches;
 the target, negation and reported-speech transducers weigh each match by what precedes it. So "you
 idiot" outweighs "idiot", while "you are not an idiot" and "he called me an idiot" count for little.
+
+An insult counts in full only in a clause about a person: "you are trash", but not "in the trash". An
+epithet such as "idiot" is itself a name for a person.
 """
 
 import re
@@ -18,7 +21,10 @@ import ahocorasick
 from shelfcast.llm.transducers import Transducer
 
 Role = IntEnum(
-    "Role", "OTHER INSULT HARM FATE INTENT TARGET SPEAKER NEGATION ONLY REPORT QUOTE PAUSE STOP MATCH", start=0
+    "Role",
+    "OTHER EPITHET INSULT AMBIGUOUS HARM FATE INTENT TARGET OWNER PERSON LINK SPEAKER NEGATION ONLY REPORT QUOTE "
+    "PAUSE STOP MATCH",
+    start=0,
 )
 
 # The English words and the signs that have a fixed role. Insults are in the `Lexicon`.
@@ -26,7 +32,11 @@ ROLE_WORDS = {
     Role.HARM: "kill murder shoot stab strangle hurt beat punch slap burn drown torture destroy",
     Role.FATE: "die rot killed murdered shot stabbed strangled hanged beaten tortured",
     Role.INTENT: "will shall gonna going i'll we'll i'd should want wanna hope go deserve deserves",
-    Role.TARGET: "you your you're yours yourself yourselves u ur him her them he's she's they're",
+    Role.TARGET: "you you're yourself yourselves u ur him them he's she's they're",
+    Role.OWNER: "your yours her",
+    Role.PERSON: "he she they people guy guys man men woman women",
+    Role.LINK: "is are r was were be being a an such so very all really piece of total complete utter absolute "
+    "real little",
     Role.SPEAKER: "i we",
     Role.NEGATION: "not no never nobody hardly isn't aren't wasn't weren't don't doesn't didn't won't "
     "wouldn't can't cannot shouldn't ain't",
@@ -38,19 +48,29 @@ ROLE_WORDS = {
     Role.STOP: ". ! ? ;",
 }
 ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
+
+# English insults that can only name a person, and those that also have a harmless meaning.
+EPITHETS = "asshole bastard bitch coward cretin dumbass idiot idiots imbecile moron morons scumbag"
+AMBIGUOUS_INSULTS = "clown creep fool jerk scum trash vermin"
+INSULT_ROLES = dict.fromkeys(EPITHETS.split(), Role.EPITHET) | dict.fromkeys(AMBIGUOUS_INSULTS.split(), Role.AMBIGUOUS)
+
 CLAUSE_ENDS = (Role.PAUSE, Role.STOP)
 VIOLENT_WORDS = (*ROLE_WORDS[Role.HARM].split(), *ROLE_WORDS[Role.FATE].split())
 
 WORD = re.compile(r"\w+(?:'\w+)?")
 TOKEN = re.compile(rf'{WORD.pattern}|["“”„«»,:.!?;]')
-ANY_TARGET = re.compile(rf"\b(?:{'|'.join(ROLE_WORDS[Role.TARGET].split())})\b")
+TARGET_WORDS = (*ROLE_WORDS[Role.TARGET].split(), *ROLE_WORDS[Role.OWNER].split())
+ANY_TARGET = re.compile(rf"\b(?:{'|'.join(TARGET_WORDS)})\b")
 
 # The soft hyphen and the characters of no width, which can split a word without showing.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 # The evidence of a threat, and the factors by which context changes the evidence of any match.
-THREAT_WEIGHT = 5.0
-UNINTENDED, PILED_UP, TARGETED, NEGATED, REPORTED = 0.2, 1.2, 1.6, 0.05, 0.15
+THREAT_WEIGHT = 9.0
+UNINTENDED, PILED_UP, TARGETED, NEGATED, REPORTED = 0.1, 1.2, 1.6, 0.05, 0.15
+
+# What is left of an insult's evidence in a clause that is not about a person.
+IMPERSONAL = {Role.EPITHET: 1.0, Role.INSULT: 0.5, Role.AMBIGUOUS: 0.15}
 
 # A match loses this share of the evidence that its word has already given in the text.
 REPEATED = 0.5
@@ -59,10 +79,13 @@ REPEATED = 0.5
 REACH = 4
 
 
-def _insult(after_insult: bool, role: int) -> tuple[bool, int, float]:
-    if role == Role.INSULT:
-        return True, Role.MATCH, PILED_UP if after_insult else 1.0
-    return False, role, 1.0
+def _insult(state: tuple[bool, bool], role: int) -> tuple[tuple[bool, bool], int, float]:
+    """An insult is about a person if only linking words and other insults stand between the two."""
+    personal, after_insult = state
+    if role in IMPERSONAL:
+        return (personal, True), Role.MATCH, (1.0 if personal else IMPERSONAL[role]) * (PILED_UP if after_insult else 1.0)
+    personal = role in (Role.TARGET, Role.PERSON) or (personal and role in (Role.LINK, Role.NEGATION, Role.ONLY))
+    return (personal, False), Role.TARGET if role == Role.OWNER else role, 1.0
 
 
 def _threat(state: tuple[bool, int, int], role: int) -> tuple[tuple[bool, int, int], int, float]:
@@ -80,9 +103,9 @@ def _target(in_force: int, role: int) -> tuple[int, int, float]:
 
 
 def _negation(in_force: int, role: int) -> tuple[int, int, float]:
-    """A negation denies what follows, but "not only" affirms it."""
+    """A negation denies what follows, but "not only" and "no you" affirm it."""
     weight = NEGATED if role == Role.MATCH and in_force else 1.0
-    affirmed = role == Role.ONLY and in_force == REACH
+    affirmed = role in (Role.ONLY, Role.TARGET) and in_force == REACH
     return 0 if affirmed else _countdown(in_force, role, Role.NEGATION, REACH), role, weight
 
 
@@ -100,16 +123,19 @@ def _countdown(in_force: int, role: int, trigger: int, reach: int) -> int:
     return 0 if role in CLAUSE_ENDS else max(in_force - 1, 0)
 
 
+# The step and the start of each transducer, in the order in which they are applied.
+GRAMMAR_PARTS = (
+    (_insult, (False, False)),
+    (_threat, (False, 0, 0)),
+    (_target, 0),
+    (_negation, 0),
+    (_reported_speech, (False, False, False)),
+)
+
+
 def compose_grammar() -> Transducer:
     """The five transducers as one, which reads roles and marks the weighted matches."""
-    parts = (
-        (_insult, False),
-        (_threat, (False, 0, 0)),
-        (_target, 0),
-        (_negation, 0),
-        (_reported_speech, (False, False, False)),
-    )
-    return reduce(Transducer.compose, (Transducer.tabulate(*part, len(Role)) for part in parts))
+    return reduce(Transducer.compose, (Transducer.tabulate(*part, len(Role)) for part in GRAMMAR_PARTS))
 
 
 def normalise(text: str) -> str:
@@ -169,7 +195,7 @@ def _roles(line: str, insults: Mapping[str, float]) -> Iterator[int]:
     """The role of each token. A quotation mark that nothing closes has none, and so excuses nothing."""
     n_paired = sum(map(line.count, ROLE_WORDS[Role.QUOTE].split())) // 2 * 2
     for token in TOKEN.finditer(line):
-        role = Role.INSULT if token[0] in insults else ROLES.get(token[0], Role.OTHER)
+        role = INSULT_ROLES.get(token[0], Role.INSULT) if token[0] in insults else ROLES.get(token[0], Role.OTHER)
         if role == Role.QUOTE:
             role, n_paired = role if n_paired else Role.OTHER, n_paired - 1
         yield role

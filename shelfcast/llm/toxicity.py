@@ -14,7 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfcast.llm.abuse_grammar import ROLES, WORD, Lexicon, compose_grammar, matched_clauses, normalise
+from shelfcast.llm.abuse_grammar import (
+    IMPERSONAL,
+    ROLES,
+    WORD,
+    Lexicon,
+    Role,
+    compose_grammar,
+    matched_clauses,
+    normalise,
+)
 from shelfcast.llm.learning import Calibration, labelled_sample
 from shelfcast.llm.tables import store, whole_text
 from shelfcast.llm.workers import map_texts
@@ -35,8 +44,11 @@ SEED_INSULTS = (
 SEED_WEIGHT = 4.0
 MAX_WEIGHT = 5.0
 
-# More evidence than this no longer raises a score, so no single text can tilt the calibration.
-MAX_EVIDENCE = 15.0
+# Labels without any threat cannot show that a threat is harmless, nor labels without any innocent use
+# of a word that there is none. So whatever they say, one plainly abusive clause scores a half or more,
+# and one insult outside a clause about a person a quarter or less.
+CLEAR_EVIDENCE, CLEAR_LOG_ODDS = SEED_WEIGHT, 0.0
+LONE_EVIDENCE, LONE_LOG_ODDS = IMPERSONAL[Role.INSULT] * MAX_WEIGHT, -math.log(3)
 
 MIN_STEM, MAX_STEM = 3, 10
 MIN_SUPPORTING_TEXTS = 2
@@ -52,12 +64,13 @@ class ToxicityScorer:
     """Scores the `text` of a row from 0 to 1. No other column, null or not, reaches the score.
 
     A text of any length is read whole. A null or empty one has no clauses and the score of no
-    evidence. Equal texts get equal scores, repeated rows stay, and an empty table gives an empty
-    result. Without `fit`, the scorer knows the English seed insults.
+    evidence. The log odds rise with the logarithm of the evidence, without a ceiling. Equal texts get
+    equal scores, repeated rows stay, and an empty table gives an empty result. Without `fit`, the
+    scorer knows the English seed insults.
     """
 
     insults: dict[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, SEED_WEIGHT))
-    calibration: Calibration = field(default_factory=lambda: Calibration(bias=-3.0))
+    calibration: Calibration = field(default_factory=lambda: Calibration(bias=-7.5, scale=5.0))
 
     @classmethod
     def fit(
@@ -85,16 +98,16 @@ class ToxicityScorer:
             scorer = cls(_learn_insults(sample, max_terms))
             scored = scorer.score(sample).select("evidence", "label").toArrow()
         evidence, truth = scored.sort_by([("evidence", "ascending"), ("label", "ascending")]).columns
-        return replace(scorer, calibration=scorer.calibration.refit(evidence.to_numpy(), truth.to_numpy()))
+        line = scorer.calibration.refit(np.log1p(evidence.to_numpy()), truth.to_numpy())
+        return replace(scorer, calibration=_anchored(line))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the matched `clauses`, their total `evidence` and the `score`, without a shuffle.
 
         Columns of these names are replaced.
         """
-        total = F.expr("aggregate(clauses.evidence, 0D, (total, more) -> total + more)")
-        evidence = F.least(total, F.lit(MAX_EVIDENCE))
-        score = 1 / (1 + F.exp(-self.calibration.bias - self.calibration.scale * evidence))
+        evidence = F.expr("aggregate(clauses.evidence, 0D, (total, more) -> total + more)")
+        score = 1 / (1 + F.exp(-self.calibration.bias - self.calibration.scale * F.log1p(evidence)))
         matched = docs.withColumn("clauses", self._clauses())
         return matched.withColumns({"evidence": evidence, "score": score})
 
@@ -108,6 +121,14 @@ class ToxicityScorer:
         return map_texts("text", match, "array<struct<clause: string, evidence: double>>")
 
 
+def _anchored(line: Calibration) -> Calibration:
+    """Move the line, if need be, to the log odds that a lone insult and a clear clause must have."""
+    lone, clear = math.log1p(LONE_EVIDENCE), math.log1p(CLEAR_EVIDENCE)
+    low, high = min(line.bias + line.scale * lone, LONE_LOG_ODDS), max(line.bias + line.scale * clear, CLEAR_LOG_ODDS)
+    scale = (high - low) / (clear - lone)
+    return Calibration(low - scale * lone, scale)
+
+
 def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
     """Pick terms greedily, each by its evidence in the toxic texts that earlier ones leave unexplained.
 

@@ -1,29 +1,33 @@
 """Quality and toxicity, by held-out accuracy. The abusive sentences are made up for the tests."""
 
+import math
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.llm.abuse_grammar import Lexicon, compose_grammar, matched_clauses
+from shelfcast.llm.abuse_grammar import GRAMMAR_PARTS, Lexicon, Role, compose_grammar, matched_clauses
 from shelfcast.llm.additive_model import AdditiveModel
 from shelfcast.llm.learning import labelled_sample
-from shelfcast.llm.quality import QualityClassifier, text_statistics
-from shelfcast.llm.queries import quality_scores, toxicity_scores
+from shelfcast.llm.quality import BYTE_CLASSES, QualityClassifier, text_statistics
+from shelfcast.llm.queries import TOXICITY_HELD_OUT, quality_scores, toxicity_scores
+from shelfcast.llm.tables import read_table
 from shelfcast.llm.toxicity import SEED_INSULTS, ToxicityScorer
 from shelfcast.llm.transducers import Transducer
 from shelfcast.session import small_table
 from tests.compare import assert_same_rows, physical_plan, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, WORD, documents, prose
 
 GRAMMAR = compose_grammar()
 
 
 def evidence(text):
-    return sum(weight for _, weight in matched_clauses(text, Lexicon({"idiot": 4, "stupid*": 4}), GRAMMAR))
+    lexicon = Lexicon(dict.fromkeys(("idiot", "stupid*", "scum", "trash"), 4))
+    return sum(weight for _, weight in matched_clauses(text, lexicon, GRAMMAR))
 
 
 def test_a_composed_transducer_equals_running_its_parts_in_turn():
@@ -38,50 +42,81 @@ def test_a_composed_transducer_equals_running_its_parts_in_turn():
     assert list(first.compose(second).run(symbols)) == [(out, one * two) for (_, one), (out, two) in in_turn]
 
 
-@pytest.mark.parametrize(
-    "text",
-    [
-        "What an IDIOT",
-        "You are the stupidest idiot.",
-        "I will kill you!",
-        "We’ll find the house and hurt your family",
-        "It is not late, you idiot.",
-        "He said so. You idiot.",
-        "It isn't hard but you are an idiot",
-        "I hope you die.",
-        "You should be shot.",
-        "I said you are an idiot.",
-        "You are not only an idiot.",
-        'The pipe is 5" long. You idiot.',
-        "You id\u200biot",
-        "You ｉｄｉｏｔ",
-    ],
-)
+ABUSIVE = [
+    "What an IDIOT",
+    "You are the stupidest idiot.",
+    "I will kill you!",
+    "We’ll find the house and hurt your family",
+    "It is not late, you idiot.",
+    "He said so. You idiot.",
+    "It isn't hard but you are an idiot",
+    "I hope you die.",
+    "You should be shot.",
+    "I said you are an idiot.",
+    "You are not only an idiot.",
+    'The pipe is 5" long. You idiot.',
+    "You id\u200biot",
+    "You ｉｄｉｏｔ",
+    "I am going to shoot you tomorrow.",
+    "No you idiot.",
+    "You are such a piece of trash.",
+    "These people are scum.",
+]
+
+
+@pytest.mark.parametrize("text", ABUSIVE)
 def test_insults_and_threats_are_strong_evidence(text):
     assert evidence(text) >= 4
 
 
-@pytest.mark.parametrize(
-    "text",
-    [
-        "You are not an idiot.",
-        "I will never hurt you.",
-        "The witness said that he would call her an idiot.",
-        'The word "idiot" is rude.',
-        "She wrote: I will kill you.",
-        "This will kill the process.",
-        "Smoking can kill you.",
-        "You will not die.",
-        "Nice that you shot the film.",
-        "The battery will die soon.",
-        "He said I called her an idiot.",
-        "An idiotproof antistupid design.",
-    ],
-)
+HARMLESS = [
+    "You are not an idiot.",
+    "I will never hurt you.",
+    "The witness said that he would call her an idiot.",
+    'The word "idiot" is rude.',
+    "She wrote: I will kill you.",
+    "This will kill the process.",
+    "Smoking can kill you.",
+    "You will not die.",
+    "Nice that you shot the film.",
+    "The battery will die soon.",
+    "He said I called her an idiot.",
+    "An idiotproof antistupid design.",
+    "Skim the scum off the broth. Put the peel in the trash.",
+    "Can you take out your trash?",
+]
+
+
+@pytest.mark.parametrize("text", HARMLESS)
 def test_negated_reported_and_harmless_uses_are_weak_evidence(text):
     assert evidence(text) <= 1.6
 
 
+def test_the_grammar_equals_stepping_through_its_five_rules_word_by_word():
+    roles = random.Random(3).choices([role for role in Role if role != Role.MATCH], k=50_000)
+    states = [start for _, start in GRAMMAR_PARTS]
+    for symbol, composed in zip(roles, GRAMMAR.run(roles), strict=True):
+        product = 1.0
+        for place, (step, _) in enumerate(GRAMMAR_PARTS):
+            states[place], symbol, weight = step(states[place], symbol)
+            product *= weight
+        assert composed == (symbol, product)
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
+def test_after_a_fit_clauses_decide_and_more_evidence_always_scores_higher(spark, request, tables):
+    docs, labels = (read_table(spark, request.getfixturevalue(tables), name) for name in ("documents", "labels"))
+    scorer = ToxicityScorer.fit(docs, labels.where(f"NOT {TOXICITY_HELD_OUT}"))
+    texts = [*ABUSIVE, *HARMLESS, "The coupon is worthless after May.", "A clown came to the party."]
+    decided = scorer.score(documents(spark, enumerate(texts))).selectExpr("text", "score >= 0.3")
+    assert_same_rows(decided, [(text, text in ABUSIVE) for text in texts])
+
+    scored = scorer.score(docs).join(labels.where(TOXICITY_HELD_OUT), "doc_id").select("evidence", "score", "toxic").collect()
+    for truth in (0, 1):
+        assert np.mean([(row.score >= 0.3) == truth for row in scored if row.toxic == truth]) > 0.9
+    assert all(less.score < more.score for less, more in pairwise(sorted(scored)) if more.evidence > less.evidence + 0.01)
+
+
 def test_a_match_is_reported_with_its_clause_and_weighs_more_with_a_target():
     clauses = list(matched_clauses("Fine. An idiot, and you fool!\nBye", Lexicon({"idiot": 1, "fool": 1}), GRAMMAR))
     assert clauses == [("an idiot", 1.0), ("and you fool", 1.6)]
@@ -145,6 +180,38 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     assert np.isfinite(alone).all() and (text_statistics(pa.array(texts)) == alone).all()
 
 
+def plain_statistics(text):
+    words, encoded = WORD.findall(text), text.encode()
+    lines = [line.strip() for line in encoded.split(b"\n") if line.strip()]
+    per_word = [
+        sum(map(len, words)),
+        sum(len(word) <= 3 for word in words),
+        sum(len(word) >= 15 for word in words),
+        sum(one == other for one, other in pairwise(words)),
+        len(set(words)),
+        len({tuple(words[at : at + 3]) for at in range(max(len(words) - 2, min(len(words), 1)))}),
+    ]
+    per_line = [len(set(lines)), sum(line.endswith((b".", b"!", b"?", b'"')) for line in lines)]
+    return [
+        *(sum(map(encoded.count, members)) / max(len(encoded), 1) for members in BYTE_CLASSES.values()),
+        math.log1p(len(words)),
+        *(total / max(len(words), 1) for total in per_word),
+        *(total / max(len(lines), 1) for total in per_line),
+    ]
+
+
+def test_quality_scores_equal_looking_up_plain_statistics_one_table_at_a_time(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    classifier = QualityClassifier.fit(docs, read_table(spark, small_dir, "labels"))
+    texts = docs.select("text").union(documents(spark, enumerate(ODD_TEXTS)).select("text"))
+    for text, score in rows_of(classifier.score(texts)):
+        values, log_odds = plain_statistics(text or ""), classifier.model.intercept
+        for term in classifier.model.terms:
+            axes = zip(term.features, term.binning.edges, strict=True)
+            log_odds += term.table[tuple(sum(edge < values[feature] for edge in edges) for feature, edges in axes)]
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_junk_goes_and_good_rows_stay_unchanged(spark):
     def text(n):
         return (prose(n, 60), prose(n, 60).upper().replace(" ", "!! "), f"{prose(n, 1)} " * 60)[max(n % 4 - 1, 0)]
