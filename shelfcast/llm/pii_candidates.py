@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,8 +23,11 @@ class Span(NamedTuple):
 
 
 # Every span of any pattern below lies in a line that this matches.
-HINT = r"[0-9@=:]|[\[(]at[\])]| dot |eyJ"
-HINT_PATTERN = re.compile(HINT)
+HINT = r"[0-9@=:]|[\[(]at[\])]| dot |eyJ|[A-Za-z+/]{32}"
+HINT_PATTERN = re.compile(HINT.replace("[A-Za-z+/]{32}", "(?<![A-Za-z+/])[A-Za-z+/]{32}"))
+
+MONTHS = "January February March April May June July August September October November December".split()
+MONTH = f"(?:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in MONTHS)})"
 
 # Formats that are personal data whatever their context. The look-behinds change no match; they stop
 # a long run that fails from being tried again at each of its characters.
@@ -48,15 +51,18 @@ LOOSE_PATTERNS = (
     ("national_id", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}|[A-Z]{1,2}[0-9]{6,8}[A-Z]?"),
     ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
     ("birth_date", r"[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+    ("birth_date", rf"(?:[0-9]{{1,2}}(?:st|nd|rd|th)? {MONTH}|{MONTH} [0-9]{{1,2}}(?:st|nd|rd|th)?),? [0-9]{{4}}"),
     ("address", r"[0-9]{1,5}(?: \p{Lu}\p{Ll}{1,20}){2,4}"),
 )
 GENERATORS = tuple((kind, regex.compile(rf"(?<!\w)(?:{body})(?!\w)")) for kind, body in LOOSE_PATTERNS)
 
-# Secrets have any length: a run of key characters with a digit, a web token with all its dotted
-# parts, or a value that is assigned to a name.
+# Secrets have any length: a run of key characters with a digit, a longer one of letters, a web token
+# with all its dotted parts, the password in a URL, or a value that is assigned to a name.
 WEB_TOKEN_PREFIX = "eyJ"
 KEY_PATTERNS = (
     regex.compile(r"(?<![\w+/-])(?=[\w+/-]*?[0-9])[\w+/-]{16,}+"),
+    regex.compile(r"(?<![\w+/-])[A-Za-z+/]{32,}+(?![\w-])"),
+    regex.compile(r"://[^\s:/@]*+:\K[^\s/@]++(?=@)"),
     regex.compile(rf"(?<![\w-]){WEB_TOKEN_PREFIX}[\w-]++(?:\.\.?[\w-]++)++"),
 )
 VALUE_START = regex.compile(r"""(?<!\w)(?<=\w ?[=:] ?["']?)[^\s"',;]""")
@@ -82,13 +88,22 @@ HARMLESS_CUES = (
 CUE_SETS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 HARMLESS_CUE_SET = frozenset(HARMLESS_CUES.split())
 
-# How the keys of well-known services begin, and how English street names end.
+# After these even a plain word is a secret, which it is not after "key" or "token".
+PASSWORD_CUES = ("password", "passwd", "pwd", "passwort", "contraseña")
+
+# The signs of a call, an index or a placeholder.
+CODE_SIGNS = "([{<"
+
+# How the keys of well-known services begin, and how English street names end. After a year, a
+# drive or a court is seldom a street.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
-STREET_WORDS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard", "Court")
+PLAIN_STREET_WORDS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Boulevard")
+STREET_WORDS = (*PLAIN_STREET_WORDS, "Drive", "Court")
 
 CONTEXT_CHARACTERS = 48
 NO_CUE = 9
-N_FEATURES = 18
+N_FEATURES = 22
+YEAR = re.compile("(?:19|20)[0-9]{2} ")
 LETTERS = re.compile(r"[^\W_]+")
 
 
@@ -132,7 +147,7 @@ def is_well_formed(kind: str, value: str) -> bool:
         case "iban":
             return iban_remainder(value.replace(" ", "")) == 1
         case "address":
-            return not set(value.split()).isdisjoint(STREET_WORDS)
+            return not set(value.split()).isdisjoint(PLAIN_STREET_WORDS if YEAR.match(value) else STREET_WORDS)
         case "secret":
             return value.startswith((*KEY_PREFIXES, WEB_TOKEN_PREFIX))
     return True
@@ -210,6 +225,10 @@ def _features(text: str, span: Span, well_formed: bool, tally: _Tally) -> list[f
         _character_class(text[end + 1 : end + 2]),
         _cue_distance(preceding, CUE_SETS[kind]),
         _cue_distance(preceding, HARMLESS_CUE_SET),
+        _cue_distance(preceding, PASSWORD_CUES),
+        tally.count(CODE_SIGNS.__contains__),
+        text.startswith("@", end) and before.endswith(":"),
+        YEAR.match(text, start) is not None,
     ]
 
 
@@ -240,5 +259,5 @@ def _character_class(character: str) -> int:
     return tests.index(True)
 
 
-def _cue_distance(preceding: list[str], cues: frozenset[str]) -> int:
+def _cue_distance(preceding: list[str], cues: Container[str]) -> int:
     return next((place for place, word in enumerate(preceding[:NO_CUE]) if word in cues), NO_CUE)

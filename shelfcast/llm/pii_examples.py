@@ -15,6 +15,9 @@ from shelfcast.llm.pii_candidates import (
     CUES,
     HARMLESS_CUES,
     KEY_PREFIXES,
+    MONTHS,
+    PASSWORD_CUES,
+    PLAIN_STREET_WORDS,
     STREET_WORDS,
     WEB_TOKEN_PREFIX,
     Span,
@@ -27,13 +30,17 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 # In a form, # is a digit, ! a digit from 1 to 8, % a hexadecimal digit, ^ a capital or digit, ? a
-# letter or digit, ~ a word and $ a capitalised word.
+# letter or digit, * a letter, & a month, | a sign, ¤ a dollar sign, ~ a word and $ a capitalised word.
 ALPHABETS = {
     "#": string.digits,
     "!": "12345678",
     "%": "0123456789abcdef",
     "^": string.ascii_uppercase + string.digits,
     "?": string.ascii_letters + string.digits,
+    "*": string.ascii_letters,
+    "&": (*MONTHS, *(name[:3] for name in MONTHS)),
+    "|": "!@#%*",
+    "¤": "$",
 }
 
 KEY_BODIES = ("#" + "^" * 15, "#" + "?" * 31, "#" + "?" * 156, "~-#" + "?" * 90 + "_" + "?" * 200)
@@ -43,43 +50,63 @@ WEB_TOKEN_FORMS = tuple(
     for n_signature in (22, 321)
 )
 
+# Lines from the body of a private key.
+KEY_LINES = ("*" * 64, "?" * 63 + "#", f"{'*' * 20}+{'*' * 30}/{'*' * 18}", f"{'?' * 40}/#{'?' * 10}+{'?' * 11}")
+
 # Forms that are personal without any announcement.
 TELLING_FORMS = {
     "email": ("~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~é@~.fr", "~.## @ ~.com", "~@~.de"),
     "ip": ("2001:db8::%%%%:%%", "2001:db8:%%%%:%%%:%%%%:%%%%:%%:%%%%", "fe80::%%%%:%%%:%%%%"),
     "card": ("4###############", "5### #### #### ####", "4###.####.####.####", "37## ###### #####"),
-    "phone": ("(!##) ###-####", "+1 (!##) ###-####", "!##-###-####", "+!# ## #### ####", "0! ## ## ## ##"),
+    "phone": ("(!##) ###-####", "(!##)###-####", "+1 (!##) ###-####", "+!# ## #### ####", "0! ## ## ## ##"),
     "national_id": ("!!!-!#-###!",),
     "iban": ("DE00 #### #### #### #### ##", "GB00NWBK##############", "FR00#######################"),
-    "address": tuple(f"{number} $ {word}" for word in STREET_WORDS for number in ("!#", "!### $")),
-    "secret": tuple(prefix + body for prefix in KEY_PREFIXES for body in KEY_BODIES) + WEB_TOKEN_FORMS,
+    "address": (
+        *(f"{number} $ {word}" for word in STREET_WORDS for number in ("!", "!#", "!##", "!!!! $")),
+        *(f"20## $ {word}" for word in PLAIN_STREET_WORDS),
+    ),
+    "secret": (*(prefix + body for prefix in KEY_PREFIXES for body in KEY_BODIES), *WEB_TOKEN_FORMS, *KEY_LINES * 4),
 }
 
+# Forms that are personal unless a word says otherwise.
+LIKELY_FORMS = {"phone": ("!##-###-####", "!## ### ####", "!##.###.####")}
+
 # Forms that are personal only if a word says so.
 AMBIGUOUS_FORMS = {
-    "phone": ("!#########", "!## ### ####", "!##-####"),
+    "phone": ("!#########", "!##-####"),
     "national_id": ("!########", "!## ## ####", "C########", "AB######D"),
-    "birth_date": ("0!/1!/19##", "2!.0!.19##", "19##-0!-1!", "!/!/##", "20!#-0!-2!"),
+    "birth_date": ("0!/1!/19##", "2!.0!.19##", "19##-0!-1!", "!/!/##", "20!#-0!-2!", "1# & 19##", "& !, 19##", "!th & 20##"),
     "secret": (
         *("%" * n + "#" for n in (15, 17, 23, 31, 39, 63, 255)),
         *("?" * n + "#" for n in (19, 31, 171, 511)),
     ),
 }
-PASSWORD_FORMS = ("~##~", "$$#", "????????", "????????????", "~_~")
+
+# Values of a name such as "token": secrets, words that are secret only as a password, and code.
+PASSWORD_FORMS = (
+    "~##~", "$$#", "???#????", "#???????????", "~##", "$#$", *(f"{'?' * n}|#{'?' * n}-{'?' * n}" for n in (4, 40, 200))
+)
+PLAIN_VALUES = ("~~", "~~", "~_~", "$~")
+CODE_VALUES = ("~.~()", "~~(~)", "~.~[", "~~(#))", "~.~.~", "¤{^^^_^^^^}", "<~-~>", "{{~~}}", "~_~()")
+URL_LEADS = ("~://~:", "~_~=~://~:", 'url = "~+~://~#:', "~://:")
 
 HARMLESS_FORMS = (
     "1#:2#:3#", "%%:%%:%%:%%", "~ at ~.com", "!# $ $", "19## $ $ $", "!.#.#", "!,###,###.##", "19##-20##",
     "978-#-###-#####-#", "!############", "!### #### #### ####", "!###############", "XX## ^^^^ ^^^^ ^^",
     "~-~-~-20##-~", "~/~/~#/~", "$: ~~", "~=~~", "https://~.org/~/###", "!## ### ###", "~_~_~_v#",
-    "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%",
+    "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "19## $ Court", "20## $ Court", "20## $ $ Drive", "$$$$$$$$",
+    "~~~~~~~~", "~/~/~/~/~/~/$$", "http://~.org:####/~/~", "~_~: 1#########",
 )
 
-SEPARATORS = (" ", " ", " ", ". ", ", ", "\n")
-LINKS = (" ", ": ", " is ", " number ", "=", ' = "', " me on ")
-ASSIGNMENTS = (": ", "=", ' = "', '="')
+SEPARATORS = (" ", " ", " ", ". ", ", ", "\n", ".\n", "; ")
+LINKS = (" ", ": ", " is ", " number ", " number, ", "=", ' = "', " on ", " me on ")
+ASSIGNMENTS = (": ", "=", " = ", ' = "', '="')
+
+# What may stand around a value that nothing announces.
+SURROUNDINGS = (*[("", "")] * 6, ("so? ", ""), ("now! ", ""), ("it. ", ""), ("- ", ""), ("(", ")"), ("", "?"))
 
 
-def annotated_examples(spark: SparkSession, n_passages: int = 6000, seed: int = 0) -> DataFrame:
+def annotated_examples(spark: SparkSession, n_passages: int = 9000, seed: int = 0) -> DataFrame:
     """A table of made-up passages: `text`, and the `spans` that are personal."""
     prepare_workers(spark)
 
@@ -97,31 +124,43 @@ def made_up_passage(draw: random.Random) -> tuple[str, list[Span]]:
     text, spans, is_row = "", [], draw.random() < 0.15
     for _ in range(6 if is_row else draw.randint(1, 3)):
         text += "" if is_row and text else _fill("~ " * draw.choice((0, 1, 3, 5, 8)), draw)
-        kind, lead, value = _item(draw, is_row)
+        kind, lead, value, tail = _item(draw, is_row)
+        if not (lead or is_row):
+            lead, tail = draw.choice(SURROUNDINGS)
         if kind:
             spans.append(Span(kind, len(text + lead), len(text + lead + value)))
-        text += lead + value + '"' * lead.count('"') + (" " if is_row else draw.choice(SEPARATORS))
+        text += lead + value + tail + '"' * lead.count('"') + (" " if is_row else draw.choice(SEPARATORS))
     return text + _fill("~ " * draw.randint(0, 4), draw), spans
 
 
-def _item(draw: random.Random, in_row: bool) -> tuple[str | None, str, str]:
-    """A kind, or None for a harmless value; the words that lead up to the value; and the value."""
+def _item(draw: random.Random, in_row: bool) -> tuple[str | None, str, str, str]:
+    """A kind, or None for a harmless value; what leads up to the value; the value; and what follows it."""
     kind, case = draw.choice(list(TELLING_FORMS)), draw.random()
     harmless_cue = draw.choice(HARMLESS_CUES.split())
     harmless_lead = draw.choice(("", harmless_cue + draw.choice(LINKS)))
-    if case < (0.7 if in_row else 0.35):
+    if case < (0.7 if in_row else 0.3):
         lead = draw.choice(CUES[kind].split()) + draw.choice(LINKS) if case < 0.1 else ""
-        return kind, lead, _with_check_digits(kind, _fill(draw.choice(TELLING_FORMS[kind]), draw))
-    if case < 0.6:
-        return None, harmless_lead, _fill(draw.choice(HARMLESS_FORMS), draw)
-    if case < 0.65:
-        lead = draw.choice(CUES["secret"].split()) + draw.choice(ASSIGNMENTS)
-        return "secret", lead, _fill(draw.choice(PASSWORD_FORMS), draw).ljust(6, "x")
-    kind = draw.choice(list(AMBIGUOUS_FORMS))
-    value = _fill(draw.choice(AMBIGUOUS_FORMS[kind]), draw)
-    if case < 0.83:
-        return kind, draw.choice(CUES[kind].split()) + draw.choice(LINKS), value
-    return None, harmless_lead, value
+        return kind, lead, _with_check_digits(kind, _fill(draw.choice(TELLING_FORMS[kind]), draw)), ""
+    if case < 0.54:
+        return None, harmless_lead, _fill(draw.choice(HARMLESS_FORMS), draw), ""
+    if case < 0.7:
+        return _assignment(draw)
+    forms = LIKELY_FORMS if draw.random() < 0.2 else AMBIGUOUS_FORMS
+    kind = draw.choice(list(forms))
+    value = _fill(draw.choice(forms[kind]), draw)
+    if case < 0.84:
+        return kind, draw.choice(CUES[kind].split()) + draw.choice(LINKS), value, ""
+    return kind if forms is LIKELY_FORMS and not harmless_lead else None, harmless_lead, value, ""
+
+
+def _assignment(draw: random.Random) -> tuple[str | None, str, str, str]:
+    """An item that is given to a name such as "key" or "password", or to the user of a URL."""
+    cue, forms = draw.choice(CUES["secret"].split()), draw.choice((PASSWORD_FORMS, PLAIN_VALUES, CODE_VALUES))
+    value = _fill(draw.choice(forms), draw).ljust(6, "x")
+    if forms is not CODE_VALUES and draw.random() < 0.2:
+        return "secret", _fill(draw.choice(URL_LEADS), draw), value, _fill(draw.choice(("@~", "@~:####/~")), draw)
+    is_secret = forms is PASSWORD_FORMS or (forms is PLAIN_VALUES and cue in PASSWORD_CUES)
+    return "secret" if is_secret else None, cue + draw.choice(ASSIGNMENTS), value, ""
 
 
 def _fill(form: str, draw: random.Random) -> str:

@@ -16,6 +16,7 @@ from shelfcast.llm.pii_candidates import base_spans, candidate_spans, span_featu
 from shelfcast.llm.pii_examples import annotated_examples, made_up_passage
 from shelfcast.llm.queries import personal_data_spans
 from tests.compare import assert_same_rows, physical_plan
+from tests.llm.annotated_lines import HELD_OUT, SEEN
 from tests.llm.corpus import ODD_TEXTS, documents
 
 PLAIN_PATTERNS = {
@@ -64,6 +65,22 @@ def test_unseen_passages_are_redacted_precisely_and_nearly_in_full(detector):
     assert len((found - strict) & truth) > 0.93 * len(found - strict)
 
 
+def recall_and_precision(detector, lines):
+    """The share of marked values that a span covers whole, and the share of spans that touch a marked value."""
+    _, found = detector.spans_in(pa.array([re.sub("[⟦⟧]", "", line) for line in lines]))
+    covered, touching = [], []
+    for line, spans in zip(lines, found, strict=True):
+        start, end = line.find("⟦"), line.find("⟧") - 1
+        covered += [any(span.start <= start and end <= span.end for span in spans)] * (start >= 0)
+        touching += [span.start < end and start < span.end for span in spans]
+    return sum(covered) / len(covered), sum(touching) / len(touching)
+
+
+@pytest.mark.parametrize(("lines", "least"), [(SEEN, 1), (HELD_OUT, 0.8)], ids=["seen", "held out"])
+def test_hand_written_prose_code_and_configuration(detector, lines, least):
+    assert min(recall_and_precision(detector, lines)) >= least
+
+
 @pytest.mark.parametrize(
     ("text", "redacted"),
     [
