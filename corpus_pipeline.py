@@ -22,19 +22,37 @@ from shelfcast.llm.tokens import Encoder
 from shelfcast.session import build_session
 from shelfcast.workspace import scratch_folder, scratch_scope
 
+# Packing moves no document out of its quarter of the training order.
+PACKING_PHASES = 4
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects. Without labels, all stay."""
+    """Drop the rows that the quality classifier rejects. Without labels, all stay.
+
+    Only the whole text counts, a null one as empty, so repeated rows stay or go together. A score
+    right at the threshold stays. Other columns pass unchanged, whatever their names and nulls. An
+    empty table stays empty.
+    """
     return fit_quality_classifier(spark, docs, sf_dir).keep_good(docs, DECISION_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group that shares 80% of its five-word shingles."""
+    """Keep the row with the smallest id of each group that shares 80% of its five-word shingles.
+
+    Whole texts are compared. A null id comes last, and of rows that tie or repeat, one stays. A null
+    or wordless text is in no group, and stays once per id. Other columns pass unchanged, whatever
+    their names and nulls. An empty table stays empty.
+    """
     return JaccardJoin(shingle_words=5, min_percent=80).drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and bring `n_chars` up to date. Null texts stay null."""
+    """Replace personal data by markers, and bring `n_chars` up to date.
+
+    Every row stays, repeated or not, and its text is read to the end; a null or empty one stays so.
+    Overlapping spans share a marker. Other columns pass unchanged, whatever their names and nulls. An
+    empty table stays empty.
+    """
     redacted = PiiDetector.fit(annotated_examples(spark)).redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -42,14 +60,24 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows to reach the sources' weights, and sort them into training order."""
+    """Repeat or leave out rows to reach the sources' weights, and sort them into training order.
+
+    A null source is a source. A null or wordless text is left out, and a long one is taken whole or
+    not at all. A repeated row is another document, and tied positions go by a hash. Other columns
+    pass unchanged, whatever their names and nulls. An empty table stays empty.
+    """
     return source_curriculum(docs).mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences that roughly follow the order of the files."""
+    """Pack every row into sequences that follow the order of the files, in which no rows tie.
+
+    A null or empty text is the end id alone, and a long one fills many sequences. Rows with null or
+    repeated ids are packed like any other. Other columns play no part, whatever their names. An empty
+    table gives no sequences.
+    """
     place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    return Packing(Encoder.from_file()).sequences(docs, order=place)
+    return Packing(Encoder.from_file(), n_phases=PACKING_PHASES).sequences(docs, order=place)
 
 
 STAGES = [
