@@ -11,7 +11,8 @@ import pytest
 
 import corpus_pipeline
 from shelfcast.llm.pii_candidates import base_spans
-from tests.llm.corpus import ODD_TEXTS, WORD, components_of, shingles
+from tests.compare import assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, WORD, components_of, documents, prose, shingles
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +64,7 @@ def test_the_mix_repeats_and_omits_rows_but_keeps_the_number_of_words(stages):
     assert 1 < max(copies.values()) <= 3 and len(copies) < len(stages["personal_data"])
 
 
-def test_every_mixed_row_is_packed_roughly_in_its_order(stages, tokenizer):
+def test_every_mixed_row_is_packed_in_about_its_order(stages, tokenizer):
     expected, packed, turn, sequence = Counter(), Counter(), {}, {}
     for place, row in enumerate(stages["mixing"]):
         expected[row["doc_id"]] += len(tokenizer.encode(row["text"]).ids) + 1
@@ -73,7 +74,32 @@ def test_every_mixed_row_is_packed_roughly_in_its_order(stages, tokenizer):
             packed[doc_id] += length
             sequence.setdefault(doc_id, row["sequence_id"])
     assert packed == expected
-    assert np.corrcoef(list(turn.values()), [sequence[doc_id] for doc_id in turn])[0, 1] > 0.2
+    assert np.corrcoef(list(turn.values()), [sequence[doc_id] for doc_id in turn])[0, 1] > 0.9
+
+
+# The address is made up for the test.
+ODD_ROWS = [(n or None, text, None) for n, text in enumerate(ODD_TEXTS)] + [(50, f"{prose(1, 90)} jo@example.com", None)] * 2
+KEPT_ODD_ROWS = {
+    "quality": ODD_ROWS,
+    "near_duplicates": ODD_ROWS[:-1],
+    "personal_data": [(n, text and text.replace("jo@example.com", "[EMAIL]"), None) for n, text, _ in ODD_ROWS],
+    "mixing": [row for row in ODD_ROWS if WORD.search(row[1] or "")],
+}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_and_repeated_rows_with_clashing_columns(
+    spark, small_dir, tmp_path, tokenizer, name, stage
+):
+    pq.write_table(pq.read_table(f"{small_dir}/labels.parquet")[:0], tmp_path / "labels.parquet")
+    docs = documents(spark, ODD_ROWS)
+    result = stage(spark, docs, str(tmp_path))
+    if name in KEPT_ODD_ROWS:
+        assert result.dtypes == docs.dtypes
+        assert_same_rows(result, documents(spark, KEPT_ODD_ROWS[name]).collect())
+    else:
+        n_tokens = sum(len(tokenizer.encode(text or "").ids) + 1 for _, text, _ in ODD_ROWS)
+        assert result.selectExpr("sum(n_tokens)").first()[0] == n_tokens
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, small_dir, tmp_path):
