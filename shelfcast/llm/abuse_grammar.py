@@ -83,7 +83,8 @@ def _insult(state: tuple[bool, bool], role: int) -> tuple[tuple[bool, bool], int
     """An insult is about a person if only linking words and other insults stand between the two."""
     personal, after_insult = state
     if role in IMPERSONAL:
-        return (personal, True), Role.MATCH, (1.0 if personal else IMPERSONAL[role]) * (PILED_UP if after_insult else 1.0)
+        weight = (1.0 if personal else IMPERSONAL[role]) * (PILED_UP if after_insult else 1.0)
+        return (personal, True), Role.MATCH, weight
     personal = role in (Role.TARGET, Role.PERSON) or (personal and role in (Role.LINK, Role.NEGATION, Role.ONLY))
     return (personal, False), Role.TARGET if role == Role.OWNER else role, 1.0
 

@@ -53,7 +53,8 @@ def find_crowds(points: DataFrame, crowd_rows: int) -> DataFrame | None:
     if crowded.isEmpty():
         return None
     inside = lookup_join(placed, crowded, CELL, "inner", "point_id").groupBy("point_id")
-    homes = store(inside.agg(F.expr("max_by(cell_id, struct(count, division)) home"), F.expr("collect_list(cell_id) ids")))
+    fullest = F.expr("max_by(cell_id, struct(count, division)) AS home")
+    homes = store(inside.agg(fullest, F.expr("collect_list(cell_id) AS ids")))
     votes = homes.selectExpr("explode(ids) AS home", "home AS crowd").groupBy("home", "crowd").count()
     majorities = votes.groupBy("home").agg(F.expr("max_by(crowd, struct(count, crowd)) AS crowd"))
     return store(lookup_join(homes, majorities, ["home"], "inner", "point_id").select("point_id", "crowd"))
@@ -86,7 +87,7 @@ def _in_balls(members: DataFrame, block_rows: int, linking_angle: float) -> Data
     rest to the nearest of a few members. The tiny lot parts vectors that differ only in length.
     """
     columns = ("crowd", "point_id", "n_copies", "embedding")
-    points = store(members.select(*columns, _unit("embedding").alias("unit"), F.expr("crowd ball"), F.expr("false tight")))
+    points = store(members.selectExpr(*columns, "crowd ball", "false tight").withColumn("unit", _unit("embedding")))
     for level in count():
         large = store(points.where("NOT tight").groupBy("ball").count().where(F.col("count") > block_rows))
         if large.isEmpty():
@@ -159,7 +160,8 @@ def _compared(
     n_cores, n_seats = points.sparkSession.sparkContext.defaultParallelism, seats.count()
     n_passes = math.ceil(n_seats / max(2 * balls.select(F.sum("n_blocks")).first()[0], BLOCKS_PER_CORE * n_cores))
     sized = lookup_join(points, balls.select("ball", "n_blocks"), ["ball"], "inner", "point_id")
-    in_blocks = sized.selectExpr("ball", "pmod(xxhash64(point_id), n_blocks) block", "point_id", "n_copies", "embedding")
+    block = F.expr("pmod(xxhash64(point_id), n_blocks) AS block")
+    in_blocks = sized.select("ball", block, "point_id", "n_copies", "embedding")
 
     def one_pass(number: int) -> DataFrame:
         seated = tile_members(in_blocks, seats.where(f"pmod(xxhash64(tile), {n_passes}) = {number}"))

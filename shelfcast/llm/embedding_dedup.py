@@ -164,7 +164,8 @@ class EmbeddingDedup:
             found.append(crowd_links(marked.where("crowd IS NOT NULL"), block_rows, self.min_cosine, link))
         members = in_cells(marked).withColumn("cells", F.slice("cells", 1, F.col("division")))
         for number in range(math.ceil(n_divisions / self.divisions_per_pass)):
-            found.append(store(self._links_by_tile(members.where(f"division div {self.divisions_per_pass} = {number}"))))
+            due = members.where(f"division div {self.divisions_per_pass} = {number}")
+            found.append(store(self._links_by_tile(due)))
         return reduce(DataFrame.union, found)
 
     def _links_by_tile(self, members: DataFrame) -> DataFrame:
@@ -233,7 +234,7 @@ class EmbeddingDedup:
                 n_partners[ones] += np.einsum("ij,j->i", linked, copies[others])
                 n_partners[others] += np.einsum("ij,i->j", linked, copies[ones])
                 # One link of each row and column leaves few links between different components.
-                roots = _joined(roots, np.append(ones, ones[linked.argmax(0)]), np.append(others[linked.argmax(1)], others))
+                roots = _joined(_joined(roots, ones, others[linked.argmax(1)]), ones[linked.argmax(0)], others)
                 rows, columns = np.nonzero(linked & (roots[ones, None] != roots[others]))
                 roots = _joined(roots, ones[rows], others[columns])
         return pa.table({"point_id": ids, "n_partners": n_partners, "root": ids[roots]}).filter(n_partners > 0)

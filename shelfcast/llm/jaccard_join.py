@@ -159,8 +159,9 @@ class JaccardJoin:
         """
         sets = store(self._linkable(texts).select("set_id", "size", self._shingles().alias("shingles")))
         occurrences = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-        counted = occurrences.groupBy("shingle").agg(F.expr("count(*) count"), F.expr("bit_xor(xxhash64(set_id)) holders"))
-        classed = store(counted.where("count > 1")).withColumn("frequency_class", F.expr("least(floor(2 * log2(count)), 62)"))
+        holders = F.expr("bit_xor(xxhash64(set_id)) AS holders")
+        shared = store(occurrences.groupBy("shingle").agg(F.expr("count(*) AS count"), holders).where("count > 1"))
+        classed = shared.withColumn("frequency_class", F.expr("least(floor(2 * log2(count)), 62)"))
         rank = f"shiftleft(frequency_class, {SHINGLE_BITS}) + shiftrightunsigned(holders, {64 - SHINGLE_BITS}) AS rank"
         pivots = _even_pivots(classed, self.n_fragments)
         fragment = sum(((F.col("rank") >= pivot).cast("int") for pivot in pivots), F.lit(0))

@@ -147,7 +147,8 @@ def _gap_fillers(queued: DataFrame) -> DataFrame:
     later = lookup_join(queued, gaps, ["source_no"], "inner", "row_no").where("words_before > gap.start")
     short = later.where("gap.start + size <= gap.goal").select("source_no", "size", "bucket", "lot", "row_no", "gap")
     hopeful = _with_words_before(short, ["source_no", "size"], "alike").where("gap.start + alike + size <= gap.goal")
-    waiting = hopeful.groupBy("source_no").agg(F.expr("sort_array(collect_list(struct(bucket, lot, row_no, size))) queue"))
+    queue = F.expr("sort_array(collect_list(struct(bucket, lot, row_no, size))) AS queue")
+    waiting = hopeful.groupBy("source_no").agg(queue)
     first_fit = """aggregate(
         coalesce(queue, array()), struct(gap.start AS reached, array()::array<struct<a bigint, b bigint>> AS taken),
         (so_far, doc) -> if(so_far.reached + doc.size > gap.goal, so_far, struct(

@@ -121,7 +121,8 @@ class Packing:
         queued = pieces.select("length", *keys).withColumn("phase", F.lit(0))
         if self.n_phases > 1:
             phase = F.expr(f"(place - 1) * {self.n_phases} div {max(pieces.count(), 1)}")
-            queued, keys = number_rows(queued, list(map(F.col, keys)), "place").withColumn("phase", phase), ["place", "piece_id"]
+            queued = number_rows(queued, list(map(F.col, keys)), "place").withColumn("phase", phase)
+            keys = ["place", "piece_id"]
         histograms = np.zeros((self.n_phases, self.window + 1), np.int64)
         for phase, length, count in queued.groupBy("phase", "length").count().collect():
             histograms[phase, length] = count

@@ -67,7 +67,8 @@ class PackingPlan:
     @classmethod
     def in_turn(cls, plans: Sequence["PackingPlan"]) -> "PackingPlan":
         """One plan in which the pieces and the windows of each of these follow those of the one before."""
-        numbers, positions = offsets_of([plan.n_pieces for plan in plans]), offsets_of([plan.n_positions for plan in plans])
+        numbers = offsets_of([plan.n_pieces for plan in plans])
+        positions = offsets_of([plan.n_positions for plan in plans])
         stretches = [
             (plan.first_numbers + numbers[place], plan.first_positions + positions[place], plan.strides)
             for place, plan in enumerate(plans)

@@ -75,7 +75,9 @@ LIKELY_FORMS = {"phone": ("!##-###-####", "!## ### ####", "!##.###.####")}
 AMBIGUOUS_FORMS = {
     "phone": ("!#########", "!##-####"),
     "national_id": ("!########", "!## ## ####", "C########", "AB######D"),
-    "birth_date": ("0!/1!/19##", "2!.0!.19##", "19##-0!-1!", "!/!/##", "20!#-0!-2!", "1# & 19##", "& !, 19##", "!th & 20##"),
+    "birth_date": (
+        "0!/1!/19##", "2!.0!.19##", "19##-0!-1!", "!/!/##", "20!#-0!-2!", "1# & 19##", "& !, 19##", "!th & 20##"
+    ),
     "secret": (
         *("%" * n + "#" for n in (15, 17, 23, 31, 39, 63, 255)),
         *("?" * n + "#" for n in (19, 31, 171, 511)),

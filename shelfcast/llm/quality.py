@@ -51,8 +51,8 @@ FEATURES = (*BYTE_CLASSES, *WORD_FEATURES, *LINE_FEATURES)
 class QualityClassifier:
     """Scores the `text` of a row from 0 to 1. No other column, null or not, reaches the score.
 
-    A null text scores as an empty one, whose statistics are all 0. Equal texts get equal scores,
-    repeated rows stay, and an empty table gives an empty result.
+    A text of any length is measured whole. A null one scores as an empty one, whose statistics are all
+    0. Equal texts get equal scores, repeated rows stay, and an empty table gives an empty result.
     """
 
     model: AdditiveModel

@@ -51,7 +51,8 @@ def _arrow_scheme(scheme: str, location: str) -> str:
 def _s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
     def setting(name: str) -> str:
         keys = (f"fs.s3a.bucket.{bucket}.{name}", f"fs.s3a.{name}")
-        return next(filter(None, (spark.conf.get(key, None) or spark._jsc.hadoopConfiguration().get(key) for key in keys)), "")
+        values = (spark.conf.get(key, None) or spark._jsc.hadoopConfiguration().get(key) for key in keys)
+        return next(filter(None, values), "")
 
     protocol, _, endpoint = setting("endpoint").rpartition("://")
     options = {"region": setting("endpoint.region"), "endpoint_override": endpoint, "scheme": protocol}

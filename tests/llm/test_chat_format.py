@@ -106,10 +106,10 @@ def test_escaping_hides_every_control_string_and_is_reversible(spark, template):
         assert not any(control in hidden for control in template.controls)
 
 
-@pytest.mark.parametrize("marks", [("<a>", "\n", "<b>"), ("<a>", "<a>", "<b>"), ("<a>", "##", "<b>"), ("<a>", "a>", "<b>")])
-def test_marks_that_a_text_could_forge_are_refused(marks):
+@pytest.mark.parametrize("role_end", ["\n", "<a>", "##", "a>"])
+def test_marks_that_a_text_could_forge_are_refused(role_end):
     with pytest.raises(ValueError, match="control string"):
-        ChatTemplate(*marks)
+        ChatTemplate("<a>", role_end, "<b>")
 
 
 def test_finished_messages_keep_their_repeats_and_take_one_shuffle_without_python(spark):

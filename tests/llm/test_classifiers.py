@@ -111,10 +111,11 @@ def test_after_a_fit_clauses_decide_and_more_evidence_always_scores_higher(spark
     decided = scorer.score(documents(spark, enumerate(texts))).selectExpr("text", "score >= 0.3")
     assert_same_rows(decided, [(text, text in ABUSIVE) for text in texts])
 
-    scored = scorer.score(docs).join(labels.where(TOXICITY_HELD_OUT), "doc_id").select("evidence", "score", "toxic").collect()
+    held_out = scorer.score(docs).join(labels.where(TOXICITY_HELD_OUT), "doc_id")
+    scored = sorted(held_out.select("evidence", "score", "toxic").collect())
     for truth in (0, 1):
         assert np.mean([(row.score >= 0.3) == truth for row in scored if row.toxic == truth]) > 0.9
-    assert all(less.score < more.score for less, more in pairwise(sorted(scored)) if more.evidence > less.evidence + 0.01)
+    assert all(less.score < more.score for less, more in pairwise(scored) if more.evidence > less.evidence + 0.01)
 
 
 def test_a_match_is_reported_with_its_clause_and_weighs_more_with_a_target():

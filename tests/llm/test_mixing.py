@@ -62,7 +62,8 @@ def plain_time(share, first, last):
     low, high = 0.0, 1.0
     for _ in range(50):
         time = (low + high) / 2
-        low, high = (time, high) if 2 * first * time + (last - first) * time**2 < share * (first + last) else (low, time)
+        too_early = 2 * first * time + (last - first) * time**2 < share * (first + last)
+        low, high = (time, high) if too_early else (low, time)
     return low
 
 
@@ -75,7 +76,8 @@ def test_targets_words_positions_and_order_equal_a_plain_walk(spark):
     members = {source: [n for n in lots if sources[n] == source] for source in sorted(set(sources))}
     planned = {source: SOURCE_SCHEDULES[place % 3] for place, source in enumerate(members)}
     totals = {source: sum(sizes[n] for n in ids) for source, ids in members.items()}
-    targets, positions = plain_targets(totals, {source: sum(ends) / 2 for source, ends in planned.items()}), defaultdict(list)
+    weights = {source: sum(ends) / 2 for source, ends in planned.items()}
+    targets, positions = plain_targets(totals, weights), defaultdict(list)
     for source, ids in members.items():
         queue = sorted((lots[n] % math.ceil(math.sqrt(len(ids))), lots[n], n) for n in ids)
         for n, start in plain_starts([(n, sizes[n]) for *_, n in queue], targets[source]):
@@ -83,9 +85,11 @@ def test_targets_words_positions_and_order_equal_a_plain_walk(spark):
 
     usage = source_curriculum(docs).usage(docs).collect()
     for row in usage:
-        assert (row.target, row.taken) == (pytest.approx(targets[sources[row.doc_id]]), row.size * len(positions[row.doc_id]))
+        assert row.target == pytest.approx(targets[sources[row.doc_id]])
+        assert row.taken == row.size * len(positions[row.doc_id])
         assert row.positions == pytest.approx(positions[row.doc_id])
-    steps, times = zip(*sorted(copy for row in usage for copy in zip(row.steps, row.positions, strict=True)), strict=True)
+    copies = sorted(copy for row in usage for copy in zip(row.steps, row.positions, strict=True))
+    steps, times = zip(*copies, strict=True)
     assert steps == tuple(range(1, len(steps) + 1)) and list(times) == sorted(times)
     assert usage == sorted(usage, key=lambda row: row.steps or [math.inf])
 

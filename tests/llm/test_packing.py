@@ -51,7 +51,8 @@ def test_the_solver_reaches_the_residual_of_trying_every_set_of_combinations(see
     histogram = np.append(0, draw.integers(0, 10 ** (1 + seed), 8) * (draw.random(8) < 0.7))
     uses = np.array([np.bincount(lengths, minlength=9)[1:] for lengths in combinations]).T
     subsets = (uses * chosen for chosen in product((0, 1), repeat=len(combinations)))
-    least = min(np.linalg.norm(uses @ np.linalg.lstsq(some, histogram[1:])[0].clip(0) - histogram[1:]) for some in subsets)
+    solutions = (np.linalg.lstsq(some, histogram[1:])[0].clip(0) for some in subsets)
+    least = min(np.linalg.norm(uses @ solution - histogram[1:]) for solution in solutions)
     repeats = solve_repeats(combinations, histogram)
     assert repeats.min() >= 0 and np.linalg.norm(uses @ repeats - histogram[1:]) <= least + 0.003 * histogram.max()
 

@@ -78,7 +78,8 @@ def test_every_mixed_row_is_packed_in_about_its_order(stages, tokenizer):
 
 
 # The address is made up for the test.
-ODD_ROWS = [(n or None, text, None) for n, text in enumerate(ODD_TEXTS)] + [(50, f"{prose(1, 90)} jo@example.com", None)] * 2
+ODD_ROWS = [(n or None, text, None) for n, text in enumerate(ODD_TEXTS)]
+ODD_ROWS += [(50, f"{prose(1, 90)} jo@example.com", None)] * 2
 KEPT_ODD_ROWS = {
     "quality": ODD_ROWS,
     "near_duplicates": ODD_ROWS[:-1],
