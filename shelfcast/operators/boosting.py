@@ -41,10 +41,10 @@ WeightedTree = tuple[DecisionTreeRegressionModel, float]
 class Boosting:
     """The settings of a fit.
 
-    A split is worth making if it lowers the total squared error by `tolerance` times the variance of
-    one label. That asks the same of a rare cell in a history of any length. With 0, a fit that has
-    converged goes on growing full trees for the last digits of its error. In a deep fit, one task
-    holds at most `region_cells` cells.
+    A node is worth splitting while the total squared error between its cells exceeds `tolerance` times
+    the variance of one label. That asks the same of a rare cell in a history of any length. With 0, a
+    fit that has converged goes on growing full trees for the last digits of its error. In a deep fit,
+    one task holds at most `region_cells` cells.
     """
 
     max_depth: int
@@ -63,8 +63,8 @@ class Boosting:
         """Whether the trees are grown region by region."""
         return self.max_depth >= DEEP_TREE_DEPTH
 
-    def min_gain(self, totals: CellTotals) -> float:
-        """The total squared error that a split must remove."""
+    def min_error(self, totals: CellTotals) -> float:
+        """The total squared error up to which a node is left alone."""
         if not totals.n_rows:
             raise ValueError("There are no labelled rows to learn from")
         return self.tolerance * totals.tss / totals.n_rows
@@ -175,7 +175,7 @@ def fit_trees(examples: Examples, settings: Boosting) -> Ensemble:
     if not settings.is_deep:
         return TreeModel.fit(examples, settings)
     schedule = (settings.max_depth, settings.n_rounds, settings.learning_rate)
-    return DeepTreeModel.fit(examples.cells, *schedule, settings.min_gain(examples.totals), settings.region_cells)
+    return DeepTreeModel.fit(examples.cells, *schedule, settings.min_error(examples.totals), settings.region_cells)
 
 
 def load_trees(spark: SparkSession, path: str, settings: Boosting) -> Ensemble:
@@ -217,8 +217,9 @@ def grow_trees(examples: Examples, settings: Boosting) -> Iterator[WeightedTree]
 
 def _tree_options(examples: Examples, settings: Boosting) -> dict[str, object]:
     totals, large = examples.totals, settings.max_depth > LARGE_TREE_DEPTH
-    # MLlib's gain is a mean over the rows of a node, and no node has more rows than the root.
-    min_mean_gain = settings.min_gain(totals) / totals.n_rows
+    # MLlib can only bound the gain of one cut, as a mean over a node's n rows. The first cut that frees
+    # a single row from between equal neighbours gains an n-th of that row's error.
+    min_mean_gain = settings.min_error(totals) / totals.n_rows**2
     # Every value gets a bin of its own. MLlib looks for the values in a sample of maxBins² points,
     # which must be all the cells; a feature with fewer values does not pay for the spare bins.
     n_bins = max(*examples.value_counts(), math.isqrt(totals.n_cells)) + 1

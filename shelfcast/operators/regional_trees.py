@@ -11,7 +11,7 @@ one row per region and round, and is never collected.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -42,17 +42,18 @@ class RegionalTrees:
     """A fitted ensemble: the `trunk`, whose leaves are the regions, and the table of their `branches`."""
 
     trunk: Tree
+    trunk_gains: Sequence[float]
     branches: DataFrame
 
     @classmethod
     def fit(
-        cls, cells: DataFrame, max_depth: int, n_rounds: int, learning_rate: float, min_gain: float, region_cells: int
+        cls, cells: DataFrame, max_depth: int, n_rounds: int, learning_rate: float, min_error: float, region_cells: int
     ) -> "RegionalTrees":
         """Fit to labelled cells. As in MLlib, the first tree fits the labels in full and the rest are shrunk."""
         ship_package(cells.sparkSession)
         sums = (F.expr("double(sum(n_known)) AS weight"), F.expr("double(sum(total)) AS total"))
         points = materialize(cells.groupBy("features").agg(*sums).selectExpr(POINT, "weight", "total"))
-        trunk = _grow_trunk(points, max_depth, region_cells)
+        trunk, trunk_gains = _grow_trunk(points, max_depth, region_cells)
 
         def boost(region: pa.Table) -> pa.Table:
             number, matrix = region["region"][0].as_py(), _matrix(region["point"])
@@ -61,25 +62,25 @@ class RegionalTrees:
             matrix, weights, totals = matrix[order], *(region[name].to_numpy()[order] for name in ("weight", "total"))
             residuals, depth_left, rows = totals / weights, max_depth - trunk.values[number], []
             for done in range(n_rounds):
-                tree, gains = grow_tree(matrix, weights, residuals, depth_left, min_gain, learning_rate if done else 1)
+                tree, gains = grow_tree(matrix, weights, residuals, depth_left, min_error, learning_rate if done else 1)
                 residuals = residuals - tree.predict(matrix)
                 rows.append((np.int32(number), np.int32(done + 1), tree.features.astype(np.int32), tree.values, gains))
             columns = [pa.array(column) for column in zip(*rows, strict=True)]
             return pa.table(columns, ["region", "round_no", "splits", "values", "gains"])
 
         regions = _with_region(points, trunk).repartition(_n_tasks(points, trunk), "region").groupBy("region")
-        return cls(trunk, materialize(regions.applyInArrow(boost, BRANCH_COLUMNS)))
+        return cls(trunk, trunk_gains, materialize(regions.applyInArrow(boost, BRANCH_COLUMNS)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RegionalTrees":
         """Read what `save` wrote."""
-        trunk = Tree(*map(np.array, json.loads(read_text(spark, f"{path}/trunk.json"))))
-        return cls(trunk, spark.read.schema(BRANCH_COLUMNS).parquet(f"{path}/branches"))
+        *nodes, gains = json.loads(read_text(spark, f"{path}/trunk.json"))
+        return cls(Tree(*map(np.array, nodes)), gains, spark.read.schema(BRANCH_COLUMNS).parquet(f"{path}/branches"))
 
     def save(self, path: str) -> None:
         """Write the ensemble to a new folder."""
         self.branches.write.parquet(f"{path}/branches")
-        trunk = [self.trunk.features.tolist(), self.trunk.values.tolist()]
+        trunk = [self.trunk.features.tolist(), self.trunk.values.tolist(), self.trunk_gains]
         write_text(self.branches.sparkSession, f"{path}/trunk.json", json.dumps(trunk))
 
     def first_rounds(self, n_rounds: int) -> "RegionalTrees":
@@ -112,9 +113,9 @@ class RegionalTrees:
         return [error for _, error in sorted(errors.groupBy("place").sum("error").collect())]
 
     def importances(self) -> list[float]:
-        """Each feature's share of the error that the splits below the trunk remove, in the features' order."""
+        """Each feature's share of the error that the splits remove, in the features' order."""
         by_feature = self.branches.select(F.posexplode("gains")).groupBy("pos").sum("col")
-        gains = [gain for _, gain in sorted(by_feature.collect())]
+        gains = [gain + self.trunk_gains[feature] for feature, gain in sorted(by_feature.collect())]
         return [gain / (sum(gains) or 1) for gain in gains]
 
     def _by_region(self, cells: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -123,29 +124,34 @@ class RegionalTrees:
         points = materialize(_with_region(cells.selectExpr("*", POINT), self.trunk))
         sizes = points.groupBy("region").agg(F.expr(f"int(ceil(count(*) / {SLICE_POINTS})) AS n_slices"))
         sizes, keys = materialize(sizes), ["region", "slice"]
-        slices = ((points, "int(pmod(xxhash64(point), n_slices))"), (self.branches, "explode(sequence(0, n_slices - 1))"))
+        one_slice, every_slice = "int(pmod(xxhash64(point), n_slices))", "explode(sequence(0, n_slices - 1))"
         sliced, copied = (
             lookup_join(side, sizes, ["region"], "inner")
             .select(*side.columns, F.expr(slice_no).alias("slice"))
             .repartition(_n_tasks(points, self.trunk), *keys)
             .groupBy(*keys)
-            for side, slice_no in slices
+            for side, slice_no in ((points, one_slice), (self.branches, every_slice))
         )
         return sliced.cogroup(copied).applyInArrow(compute, schema)
 
 
-def _grow_trunk(points: DataFrame, max_depth: int, region_cells: int) -> Tree:
-    """Cut, a level per job, every node of more than `region_cells` points. A leaf's value is its depth."""
-    features, values, sizes = [LEAF], [0.0], {0: points.count()}
+def _grow_trunk(points: DataFrame, max_depth: int, region_cells: int) -> tuple[Tree, list[float]]:
+    """Cut, a level per job, every node of more than `region_cells` points. Also returns each feature's gain.
+
+    The value of a leaf is its depth.
+    """
+    n_points, n_features = points.selectExpr("count(*)", "max(size(point))").first()
+    features, values, gains, sizes = [LEAF], [0.0], [0.0] * n_features, {0: n_points}
     for depth in range(1, max_depth + 1):
         if not (crowded := [node for node, size in sizes.items() if size > region_cells]):
             break
         placed, sizes = _with_region(points, Tree(np.array(features), np.array(values))), {}
         for node, cut in sorted(_best_even_cuts(placed.where(F.col("region").isin(crowded)))):
             features[node], values[node] = cut.feature, float(between(cut.value, cut.next_value))
+            gains[cut.feature] += cut.gain
             sizes |= {len(features): cut.n_left, len(features) + 1: cut.n_right}
             features, values = features + [LEAF, LEAF], values + [depth, depth]
-    return Tree(np.array(features), np.array(values))
+    return Tree(np.array(features), np.array(values)), gains
 
 
 def _best_even_cuts(placed: DataFrame) -> list[Row]:
@@ -162,7 +168,7 @@ def _best_even_cuts(placed: DataFrame) -> list[Row]:
     cuts = totals.withColumns(sides | {"next_value": F.lead("value").over(rising)}).where("n_right > 0")
     evenness = f"least(least(n_left, n_right) / (n_left + n_right), {EVEN_SHARE}D)"
     gain = "pow(total_left / weight_left - total_right / weight_right, 2) / (1 / weight_left + 1 / weight_right)"
-    best = F.expr(f"max(struct({evenness}, {gain}, feature, value, next_value, n_left, n_right))")
+    best = F.expr(f"max(struct({evenness}, {gain} AS gain, feature, value, next_value, n_left, n_right))")
     return cuts.groupBy("region").agg(best).collect()
 
 
@@ -177,7 +183,8 @@ def _with_region(points: DataFrame, trunk: Tree) -> DataFrame:
 
 def _n_tasks(points: DataFrame, trunk: Tree) -> int:
     """The work on a region far exceeds its bytes, so Spark is not left to merge small partitions."""
-    return min(int((trunk.features == LEAF).sum()), TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
+    n_regions = int((trunk.features == LEAF).sum())
+    return min(n_regions, TASKS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
 
 
 def _steps(points: pa.Table, branches: pa.Table) -> Iterator[np.ndarray]:

@@ -40,12 +40,13 @@ def between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
 
 
 def grow_tree(
-    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, max_depth: int, min_gain: float, step: float
+    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, max_depth: int, min_error: float, step: float
 ) -> tuple[Tree, np.ndarray]:
     """Grow a tree whose leaves hold `step` times their mean label. Returns it with each feature's gain.
 
-    Every cut between two values of every feature is tried. The gain of a cut is the total squared
-    error that it removes, so it does not shrink as other rows are added. It must exceed `min_gain`.
+    A node is split for as long as its total squared error exceeds `min_error`, by the best of all cuts
+    between two values of a feature. What that one cut gains does not decide: the first of the two that
+    free a rare cell gains ever less as its neighbours grow, while the cell's error stays the same.
     """
     by_feature, gains, levels = np.ascontiguousarray(points.T), np.zeros(points.shape[1]), []
     # For each feature, the cells that are not yet in a leaf, by node and then by that feature.
@@ -56,13 +57,14 @@ def grow_tree(
         means = np.add.reduceat((weights * labels)[cells], starts) / np.add.reduceat(weights[cells], starts)
         deviations = labels[cells] - means[nodes]
         excess[cells] = weights[cells] * deviations
-        if depth >= max_depth or np.add.reduceat(excess[cells] * deviations, starts).max() <= min_gain:
+        unsettled = np.add.reduceat(excess[cells] * deviations, starts) > min_error
+        if depth >= max_depth or not unsettled.any():
             levels.append((np.full(len(sizes), LEAF), step * means))
             break
         if not depth:
             order = np.argsort(by_feature, kind="stable")
-        gain, feature, threshold = _best_cuts(by_feature, order, weights, excess, starts, sizes)
-        splits = gain > min_gain
+        gain, feature, threshold = _best_cuts(by_feature, order, weights, excess, sizes)
+        splits = unsettled & (gain >= 0)
         levels.append((np.where(splits, feature, LEAF), np.where(splits, threshold, step * means)))
         gains += np.bincount(feature[splits], gain[splits], len(gains))
         if not (n_children := 2 * splits.sum()):
@@ -75,9 +77,13 @@ def grow_tree(
 
 
 def _best_cuts(
-    by_feature: np.ndarray, order: np.ndarray, weights: np.ndarray, excess: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    by_feature: np.ndarray, order: np.ndarray, weights: np.ndarray, excess: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The gain, feature and threshold of each node's best cut. A node's `excess` sums to zero."""
+    """The gain, feature and threshold of each node's best cut; the gain is -1 if there is none.
+
+    The `excess` of a node's cells sums to zero.
+    """
+    starts = sizes.cumsum() - sizes
 
     def running(values: np.ndarray) -> np.ndarray:
         sums = values.cumsum(1)
@@ -87,7 +93,8 @@ def _best_cuts(
     whole = np.repeat(left[0, starts + sizes - 1], sizes)
     possible = left < whole
     possible[:, :-1] &= values[:, :-1] < values[:, 1:]
-    gains = np.divide(running(excess[order]) ** 2 * whole, left * (whole - left), np.zeros(left.shape), where=possible)
+    gains = np.full(left.shape, -1.0)
+    np.divide(running(excess[order]) ** 2 * whole, left * (whole - left), gains, where=possible)
     by_place, places = gains.max(0), np.arange(order.shape[1])
     gain = np.maximum.reduceat(by_place, starts)
     place = np.minimum.reduceat(np.where(by_place == np.repeat(gain, sizes), places, len(places)), starts)

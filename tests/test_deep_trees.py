@@ -18,23 +18,23 @@ IN_REGIONS = Boosting(max_depth=24, n_rounds=3, region_cells=100)
 def random_cells(seed, n_cells):
     """Distinct points, with a constant and a lopsided feature, their weights and their labels."""
     draw = np.random.default_rng(seed)
-    columns = [draw.integers(0, 6, n_cells), np.ones(n_cells), draw.random(n_cells) < 0.05, draw.integers(-1, 90, n_cells)]
+    lopsided = draw.random(n_cells) < 0.05
+    columns = [draw.integers(0, 6, n_cells), np.ones(n_cells), lopsided, draw.integers(-1, 90, n_cells)]
     points = np.unique(np.column_stack(columns).astype(float), axis=0)
     labels = points[:, 0] ** 2 + 9 * points[:, 2] + draw.normal(0, 3, len(points))
     return points, draw.integers(1, 50, len(points)).astype(float), labels
 
 
-def fitted_by_recursion(points, weights, labels, depth, min_gain):
+def fitted_by_recursion(points, weights, labels, depth, min_error):
     def error(rows):
         return (weights[rows] * (labels[rows] - np.average(labels[rows], weights=weights[rows])) ** 2).sum()
 
     fitted = np.full(len(points), np.average(labels, weights=weights))
     cuts = [column <= value for column in points.T for value in np.unique(column)[:-1]]
-    if depth and cuts:
+    if depth and cuts and error(slice(None)) > min_error:
         best = min(cuts, key=lambda left: error(left) + error(~left))
-        if error(best | ~best) - error(best) - error(~best) > min_gain:
-            for side in (best, ~best):
-                fitted[side] = fitted_by_recursion(points[side], weights[side], labels[side], depth - 1, min_gain)
+        for side in (best, ~best):
+            fitted[side] = fitted_by_recursion(points[side], weights[side], labels[side], depth - 1, min_error)
     return fitted
 
 
@@ -42,7 +42,8 @@ def fitted_by_recursion(points, weights, labels, depth, min_gain):
 def examples(spark):
     rows = np.column_stack(random_cells(0, 900)).tolist()
     cells = small_table(spark, rows, "a double, b double, c double, d double, n double, mean double")
-    return Examples.of(cells.selectExpr("struct(a, b, c, d) features", "bigint(n) n_known", "n * mean total", "n spread"))
+    sums = ("bigint(n) AS n_known", "n * mean AS total", "n AS spread")
+    return Examples.of(cells.selectExpr("struct(a, b, c, d) AS features", *sums))
 
 
 @pytest.fixture(scope="module")
@@ -50,16 +51,22 @@ def model(examples):
     return fit_trees(examples, IN_REGIONS)
 
 
-@pytest.mark.parametrize(("depth", "min_gain"), [(0, 0), (1, 0), (5, 0), (128, 1e-9), (128, 300)])
+@pytest.mark.parametrize(("depth", "min_error"), [(0, 0), (1, 0), (5, 0), (128, 1e-9), (128, 300)])
 @pytest.mark.parametrize("n_cells", [1, 2, 400])
-def test_a_tree_takes_the_cuts_of_an_exhaustive_search(n_cells, depth, min_gain):
+def test_a_tree_takes_the_cuts_of_an_exhaustive_search(n_cells, depth, min_error):
     points, weights, labels = random_cells(n_cells, n_cells)
-    tree, gains = grow_tree(points, weights, labels, depth, min_gain, step=0.5)
-    expected = fitted_by_recursion(points, weights, labels, depth, min_gain)
+    tree, gains = grow_tree(points, weights, labels, depth, min_error, step=0.5)
+    expected = fitted_by_recursion(points, weights, labels, depth, min_error)
     assert 2 * tree.predict(points) == pytest.approx(expected)
     assert gains.sum() == pytest.approx((weights * (expected - np.average(labels, weights=weights)) ** 2).sum())
 
 
+def test_a_chequerboard_is_learned_although_no_single_cut_gains_anything():
+    points = np.array([(a, b) for a in range(4) for b in range(4)], float)
+    tree, _ = grow_tree(points, np.ones(16), points.sum(1) % 2, 8, 1e-9, 1)
+    assert tree.predict(points).tolist() == (points.sum(1) % 2).tolist()
+
+
 def test_neighbouring_doubles_are_told_apart():
     points = np.array([[np.nextafter(1, 0)], [1.0], [np.nextafter(1, 2)]])
     tree, _ = grow_tree(points, np.ones(3), np.array([1.0, 2, 4]), 5, 0, 1)
@@ -67,13 +74,13 @@ def test_neighbouring_doubles_are_told_apart():
 
 
 def test_one_region_is_boosted_as_mllib_boosts_it(examples):
-    ours = DeepTreeModel.fit(examples.cells, 3, 6, learning_rate=0.3, min_gain=0, region_cells=1000)
+    ours = DeepTreeModel.fit(examples.cells, 3, 6, learning_rate=0.3, min_error=0, region_cells=1000)
     assert ours.rss_by_round(examples) == pytest.approx(TreeModel.fit(examples, Boosting(3, 6)).rss_by_round(examples))
 
 
 def test_regions_are_bounded_and_the_trunk_counts_towards_the_depth(examples):
     points, weights, labels = random_cells(0, 900)
-    model = DeepTreeModel.fit(examples.cells, 5, 3, learning_rate=0.3, min_gain=0, region_cells=100)
+    model = DeepTreeModel.fit(examples.cells, 5, 3, learning_rate=0.3, min_error=0, region_cells=100)
     regions, residuals, errors = model.trunk.leaves(points), labels.copy(), []
     assert 30 <= np.unique_counts(regions).counts.min() <= np.unique_counts(regions).counts.max() <= 100
     for step in (1, 0.3, 0.3):
@@ -88,7 +95,7 @@ def test_regions_are_bounded_and_the_trunk_counts_towards_the_depth(examples):
 def test_a_deep_fit_reaches_the_error_floor_and_credits_the_features_that_vary(examples, model):
     assert model.rss_by_round(examples)[-1] == pytest.approx(examples.totals.within_cells)
     shares = model.importances()
-    assert sum(shares) == pytest.approx(1) and shares[1] == 0 < min(shares[0], shares[2])
+    assert sum(shares) == pytest.approx(1) and shares[0] > 0.8 and shares[1] == 0 < shares[2]
 
 
 def test_the_fit_does_not_depend_on_how_the_cells_are_stored(examples, model):
