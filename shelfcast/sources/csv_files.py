@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -102,10 +102,11 @@ def group_files(spark: SparkSession, paths: Sequence[str], sep: str = ",", encod
 
     Files are named one by one, as in Spark's own listing, only if there is more than one group.
     """
-    text, place = F.col("line_text"), F.monotonically_increasing_id()
+    sep, text = sep.replace("\\t", "\t"), F.col("line_text")
+    place = F.when(F.expr("block = 0 AND line_text != ''"), F.monotonically_increasing_id())
     lines = file_blocks(spark.read, list(paths), encoding, line_end=None)
     is_record = ~ends_in_quotes(text, sep) & ~((text < "!") & text.rlike(UNPRINTED_LINE))
-    marked = lines.withColumns({"place": F.when(F.expr("block = 0 AND line_text != ''"), place), "is_record": is_record})
+    marked = lines.withColumns({"place": place, "is_record": is_record})
     # A header that goes on in the next line is not known by this one, so its file stands alone.
     title = F.expr("xxhash64(line_text, if(is_record, NULL, file_name))")
     files = materialize(
@@ -174,7 +175,10 @@ def csv_blocks(spark: SparkSession, groups: Sequence[FileGroup], columns: Column
 
 
 def file_blocks(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], encoding: str = "UTF-8", line_end: str | None = "\n"
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | list[str],
+    encoding: str = "UTF-8",
+    line_end: str | None = "\n",
 ) -> DataFrame:
     """Read text files, at once or as a stream, noting the file and block of each `line_text`.
 
@@ -206,7 +210,7 @@ def _read_inferred(path: str, groups: Sequence[FileGroup]) -> DataFrame:
         return texts if group.plain else materialize(texts)
 
     texts = reduce(DataFrame.union, map(as_texts, groups))
-    values: list[Column] = [F.col("record")[name] for name in names]
+    values = [F.col("record")[name] for name in names]
     widest = texts.select(*(F.max(needed_type(value)) for value in values)).first()
     types = [INFERRED_TYPES[place] if place else "string" for place in widest]
     return texts.select(*(value.cast(kind) for value, kind in zip(values, types, strict=True))).toDF(*names)

@@ -31,6 +31,9 @@ MANIFEST_COLUMNS = (
     "n_records bigint, first_row_id bigint"
 )
 
+# A group of files with its table, its outcome and its missing columns.
+Outcome = tuple[FileGroup, str | None, str, list[str]]
+
 
 class Intake:
     """The core tables of an output folder, and the manifest of the files that they came from.
@@ -100,8 +103,9 @@ class Intake:
                 f"struct('{name}' AS column_name, count({name}) AS n_values, count(DISTINCT {name}) AS n_distinct)"
                 for name in DELIVERED[table]
             )
-            by_delivery = self.records(table).groupBy(delivery.alias("delivery"))
-            return by_delivery.agg(F.expr(f"array({', '.join(figures)}) counts")).selectExpr("delivery", "inline(counts)")
+            listed = F.array(*map(F.expr, figures)).alias("counts")
+            by_delivery = self.records(table).groupBy(delivery.alias("delivery")).agg(listed)
+            return by_delivery.select("delivery", F.inline("counts"))
 
         keys = ["table_name", "delivery", "column_name"]
         counts = stack_tables({table: counted(table) for table in CORE_TABLES}, "table_name")
@@ -141,8 +145,8 @@ class Intake:
         rows = self._files(batch, outcomes).selectExpr("*", "0L AS n_records", "NULL::bigint AS first_row_id")
         self._outputs.table(REFUSALS).add(lambda path: rows.coalesce(1).write.parquet(f"{path}/{MANIFEST_FOLDER}"), {})
 
-    def _files(self, batch: Sequence[Row], outcomes: Sequence[tuple[FileGroup, str | None, str, list[str]]]) -> DataFrame:
-        """The manifest rows, without their counts of records, of groups with their table, outcome and gaps."""
+    def _files(self, batch: Sequence[Row], outcomes: Sequence[Outcome]) -> DataFrame:
+        """The manifest rows of these groups, without their counts of records."""
         schema = "file_name string, n_lines bigint, table_name string, outcome string, missing_columns array<string>"
         described = (group.files.select("*", *map(F.lit, outcome)) for group, *outcome in outcomes)
         files = reduce(DataFrame.union, described, small_table(self._spark, [], schema))

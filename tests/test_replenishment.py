@@ -18,12 +18,13 @@ def loss(stock, demand):
 def test_the_held_out_week_is_served_at_the_level_and_more_cheaply_than_by_means(spark, medium_dir, tmp_path):
     plan, inputs = shelf_replenishment(spark, medium_dir, tmp_path), Inputs(spark, medium_dir)
     tested = inputs.sales.where("week = 9 AND demand IS NOT NULL")
-    means = baseline_forecast(tested, inputs.sales.where("week < 9"), "row_id").selectExpr("row_id source_id", "prediction")
-    backtest = plan.where("source = 'backtest'").join(means, "source_id", "full")
+    means = baseline_forecast(tested, inputs.sales.where("week < 9"), "row_id").select("row_id", "prediction")
+    backtest = plan.where("source = 'backtest'").join(means.toDF("source_id", "prediction"), "source_id", "full")
     units, demand, mean = np.array(rows_of(backtest.select("units", "demand", "prediction"))).T
     assert (units >= demand).mean() >= 0.9 >= (units > demand).mean()
     assert loss(units, demand) < 0.8 * loss(mean, demand)
-    figures = ((units >= demand).mean().item(), int((demand - units).clip(0).sum()), int((units - demand).clip(0).sum()))
+    spare = (units - demand).astype(int)
+    figures = ((spare >= 0).mean().item(), -spare[spare < 0].sum().item(), spare[spare > 0].sum().item())
     assert_same_rows(Outputs(spark, tmp_path).read("shelf_service"), [(9, 0.9, len(units), *figures)])
 
     requests = Outputs(spark, tmp_path).read("shelf_plan")
