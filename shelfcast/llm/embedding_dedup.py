@@ -79,12 +79,11 @@ class EmbeddingDedup:
         if min(self.n_projections, self.cell_rows, self.chunk_rows, self.block_rows, self.divisions_per_pass) < 1:
             raise ValueError("Counts must be positive")
 
-    @property
-    def min_collisions(self) -> int:
-        """The highest count that a pair at the threshold fails with at most half the allowed risk."""
+    def min_collisions(self, n_pairs: int = 1) -> int:
+        """The highest count that any of so many pairs at the threshold fails with at most half the allowed risk."""
         n, chance = self.n_projections, math.erf(WINDOW_DEVIATIONS / math.sqrt(2))
         at_most = accumulate(math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n))
-        return sum(risk <= (1 - self.recall) / 2 for risk in at_most)
+        return sum(n_pairs * risk <= (1 - self.recall) / 2 for risk in at_most)
 
     def n_divisions(self, n_signs: int) -> int:
         """How many divisions by `n_signs` signs it takes to stay within the other half of the risk."""
@@ -158,8 +157,9 @@ class EmbeddingDedup:
             marked = lookup_join(points, crowds, ["point_id"], reused=True)
             block_rows = max(min(self.block_rows, BLOCK_COMPONENTS // widest), 1)
 
+            # Most pairs of a crowd are verified anyway, so its count may be low enough to lose none.
             def link(tile: pa.Table) -> pa.Table:
-                return self._link_tile(tile, np.empty((len(tile), 0)))
+                return self._link_tile(tile, np.empty((len(tile), 0)), self.min_collisions(len(tile) ** 2))
 
             found.append(crowd_links(marked.where("crowd IS NOT NULL"), block_rows, self.min_cosine, link))
         members = in_cells(marked).withColumn("cells", F.slice("cells", 1, F.col("division")))
@@ -187,7 +187,7 @@ class EmbeddingDedup:
         )
 
         def link(tile: pa.Table) -> pa.Table:
-            return self._link_tile(tile, dense_matrix(tile["met_in"], np.int64))
+            return self._link_tile(tile, dense_matrix(tile["met_in"], np.int64), self.min_collisions())
 
         return tiled.groupBy(*CELL, "low", "high").applyInArrow(link, LINK_COLUMNS)
 
@@ -213,14 +213,14 @@ class EmbeddingDedup:
             f"explode(sequence(0, n_outer + if({inner}, 0, n_inner) - 1)) AS met",
         )
 
-    def _link_tile(self, tile: pa.Table, met_in: np.ndarray) -> pa.Table:
+    def _link_tile(self, tile: pa.Table, met_in: np.ndarray, min_collisions: int) -> pa.Table:
         """Link `side` -1 with side 1, or side 0 with itself, except rows that agree in a column of `met_in`."""
         ids, copies, sides = (tile[name].to_numpy() for name in ("point_id", "n_copies", "side"))
         vectors = scaled_matrix(tile["embedding"])
         norms = np.linalg.norm(vectors, axis=1)
         lines = vectors @ _directions(vectors.shape[1], self.n_projections, self.seed, 0) / norms[:, None]
         low, own, high = (_panels(np.flatnonzero(sides == side)) for side in (-1, 0, 1))
-        n_partners, roots, min_collisions = np.zeros(len(ids), np.int64), np.arange(len(ids)), self.min_collisions
+        n_partners, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for ones, others in (*product(low, high), *combinations_with_replacement(own, 2)):
             wanted = ones[:, None] < others if ones is others else np.ones((len(ones), len(others)), bool)
             for earlier in met_in.T:
