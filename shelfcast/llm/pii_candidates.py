@@ -22,8 +22,11 @@ class Span(NamedTuple):
     end: int
 
 
+# How the keys of well-known services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
+
 # Every span of any pattern below lies in a line that this matches.
-HINT = r"[0-9@=:]|[\[(]at[\])]| dot |eyJ|[A-Za-z+/]{32}"
+HINT = r"[0-9@=:]|[\[(]at[\])]| dot |eyJ|[A-Za-z+/]{32}|" + "|".join(KEY_PREFIXES)
 HINT_PATTERN = re.compile(HINT.replace("[A-Za-z+/]{32}", "(?<![A-Za-z+/])[A-Za-z+/]{32}"))
 
 MONTHS = "January February March April May June July August September October November December".split()
@@ -56,11 +59,12 @@ LOOSE_PATTERNS = (
 )
 GENERATORS = tuple((kind, regex.compile(rf"(?<!\w)(?:{body})(?!\w)")) for kind, body in LOOSE_PATTERNS)
 
-# Secrets have any length: a run of key characters with a digit, a longer one of letters, a web token
-# with all its dotted parts, the password in a URL, or a value that is assigned to a name.
+# Secrets have any length: a run of key characters with a digit or a known prefix, a longer one of
+# letters, a web token with all its dotted parts, the password in a URL, or a value assigned to a name.
 WEB_TOKEN_PREFIX = "eyJ"
 KEY_PATTERNS = (
     regex.compile(r"(?<![\w+/-])(?=[\w+/-]*?[0-9])[\w+/-]{16,}+"),
+    regex.compile(rf"(?<![\w+/-])(?:{'|'.join(KEY_PREFIXES)})[\w+/-]{{16,}}+"),
     regex.compile(r"(?<![\w+/-])[A-Za-z+/]{32,}+(?![\w-])"),
     regex.compile(r"://[^\s:/@]*+:\K[^\s/@]++(?=@)"),
     regex.compile(rf"(?<![\w-]){WEB_TOKEN_PREFIX}[\w-]++(?:\.\.?[\w-]++)++"),
@@ -94,9 +98,7 @@ PASSWORD_CUES = ("password", "passwd", "pwd", "passwort", "contraseña")
 # The signs of a call, an index or a placeholder.
 CODE_SIGNS = "([{<"
 
-# How the keys of well-known services begin, and how English street names end. After a year, a
-# drive or a court is seldom a street.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
+# How English street names end. After a year, a drive or a court is seldom a street.
 PLAIN_STREET_WORDS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Boulevard")
 STREET_WORDS = (*PLAIN_STREET_WORDS, "Drive", "Court")
 

@@ -43,7 +43,7 @@ ALPHABETS = {
     "¤": "$",
 }
 
-KEY_BODIES = ("#" + "^" * 15, "#" + "?" * 31, "#" + "?" * 156, "~-#" + "?" * 90 + "_" + "?" * 200)
+KEY_BODIES = ("^" * 16, "*" * 16, "#" + "?" * 31, "#" + "?" * 156, "~-#" + "?" * 90 + "_" + "?" * 200)
 WEB_TOKEN_FORMS = tuple(
     f"{WEB_TOKEN_PREFIX}{'?' * 33}.{WEB_TOKEN_PREFIX}{'?' * n_claims}.{'?' * 20}-{'?' * n_signature}"
     for n_claims in (30, 100, 250, 700)
