@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.llm.chat_format import ChatFormatter
 from shelfcast.llm.conversation_repair import ConversationRepair, audit_parts
+from shelfcast.llm.tables import store
 from shelfcast.llm.whitening import Whitening
+from shelfcast.llm.workers import dense_matrix
 from shelfcast.operators.joins import match_join
 
 EMPTY_SHA256 = hashlib.sha256().hexdigest()
@@ -94,12 +97,19 @@ def whitening_report(embeddings: DataFrame, n_components: int = 32) -> DataFrame
     `deviation` is the exact squared distance from the mean, times the square of the number `n` of
     vectors; null if that does not fit in 64 bits. See `Whitening` for the other columns.
     """
-    vectors = embeddings.select("vec_id", "embedding")
+    vectors = store(embeddings.select("vec_id", "embedding"))
     whitening = Whitening.fit(vectors, n_components)
-    n, sums = whitening.moments.n, ", ".join(f"try_cast({total} AS bigint)" for total in whitening.moments.sums)
-    offsets = f"zip_with(embedding, array({sums}), (x, total) -> try_subtract(try_multiply({n}L, nvl(x, 0)), total))"
-    deviation = f"aggregate({offsets}, 0L, (total, offset) -> try_add(total, try_multiply(offset, offset)))"
-    rows = whitening.apply(vectors).selectExpr("vec_id", f"{deviation} AS deviation", "whitened")
+    n, mean = whitening.moments.n, whitening.moments.mean
+    sums = np.array([total % 2**64 for total in whitening.moments.sums], np.uint64).view(np.int64)
+
+    @F.arrow_udf("bigint")
+    def deviation(integers: pa.Array) -> pa.Array:
+        """Arithmetic that wraps around is exact wherever the result fits."""
+        matrix = dense_matrix(integers, np.int64, len(mean))
+        wrapped, rough = ((n * matrix - sums) ** 2).sum(1), float(n) ** 2 * ((matrix - mean) ** 2).sum(1)
+        return pa.array(wrapped, mask=(wrapped < 0) | (rough > 1.5 * 2**63))
+
+    rows = whitening.apply(vectors).withColumn("deviation", deviation("embedding"))
     return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         F.expr("place + 1 AS component"),

@@ -5,12 +5,13 @@ shuffled or collected: only sums are, whose number depends on the dimensions alo
 finds the components of the covariance, and the executors apply them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -27,20 +28,28 @@ class Moments:
     covariance: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Moments":
-        """Measure the vectors of a column, all of which must be finite."""
-        prepare_workers(rows.sparkSession)
-        vectors = rows.select(F.col(column).alias("vector"))
-        whole = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
-        # A leading 1 has the same pass count the vectors.
-        entries = vectors.select(F.posexplode(F.array_prepend("vector", 1)).alias("axis", "x"))
-        totals = entries.groupBy("axis").agg(F.sum(F.col("x").cast("decimal(20)" if whole else "double")))
-        n, *sums = [int(total) if whole else total for _, total in sorted(totals.collect())] or [0]
-        mean = np.array([total / n for total in sums])
-        covariance = _centred_products(vectors, mean) / max(n, 1)
-        if not np.isfinite(np.trace(covariance)):
+    def of(cls, embeddings: DataFrame, mapped: Callable[[pa.Array], pa.Array] | None = None) -> "Moments":
+        """Measure the finite vectors of `embedding`, or the vectors of doubles that they are `mapped` to."""
+        prepare_workers(embeddings.sparkSession)
+        rows = embeddings.select("embedding")
+        whole = not mapped and isinstance(rows.schema["embedding"].dataType.elementType, IntegralType)
+
+        def summed(summands: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]], kind: str) -> list[np.ndarray]:
+            def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                finite = (_finite(batch["embedding"]) for batch in batches)
+                return summands(map(mapped, finite) if mapped else finite)
+
+            totals = rows.mapInArrow(in_task, f"place bigint, total {kind}").groupBy("place").sum("total")
+            return [column.to_numpy() for column in totals.toArrow().sort_by("place").columns]
+
+        _, totals = summed(_counts_and_sums, "decimal(38)" if whole else "double")
+        n, *sums = [*map(int if whole else float, totals)] or [0]
+        places, totals = summed(partial(_centred_products, mean=np.array([total / n for total in sums])), "double")
+        triangle = np.zeros((len(sums), len(sums)))
+        triangle.flat[places] = totals / max(n, 1)
+        if not np.isfinite(np.trace(triangle)):
             raise OverflowError("The variance of these vectors does not fit in a double")
-        return cls(int(n), tuple(sums), covariance)
+        return cls(int(n), tuple(sums), triangle + np.triu(triangle, 1).T)
 
     @property
     def mean(self) -> np.ndarray:
@@ -56,7 +65,8 @@ class Whitening:
     dropped if its vector is null or has a null or non-finite entry. Entries that a shorter vector
     lacks count as 0, and those beyond the fitted length are ignored. A repeated row counts each time.
     Components of equal variance are any orthonormal basis of their space. A direction without
-    variance cannot be scaled and is no component, so an empty table or a single vector has none.
+    variance cannot be scaled and is no component, so an empty table or a single vector has none. A
+    variance beyond the range of a double fails the fit.
     """
 
     moments: Moments
@@ -68,7 +78,7 @@ class Whitening:
         """Find up to `n_components` leading components of all the vectors."""
         if n_components < 1:
             raise ValueError("n_components must be positive")
-        moments = Moments.of(embeddings.where(_is_finite()), "embedding")
+        moments = Moments.of(embeddings)
         return cls(moments, *leading_eigenpairs(moments.covariance, n_components))
 
     @property
@@ -79,47 +89,56 @@ class Whitening:
     def apply(self, embeddings: DataFrame) -> DataFrame:
         """Add, or replace, the array `whitened`. The rows need not be those of the fit."""
         prepare_workers(embeddings.sparkSession)
-        mean, projection = self.moments.mean, self.components / np.sqrt(self.variances)
-
-        @F.arrow_udf("array<double>")
-        def whiten(vectors: pa.Array) -> pa.Array:
-            whitened = _centred(vectors, mean) @ projection
-            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * projection.shape[1]
-            return pa.ListArray.from_arrays(offsets, whitened.ravel())
-
-        return embeddings.where(_is_finite()).withColumn("whitened", whiten("embedding"))
+        finite = embeddings.where("forall(embedding, x -> abs(double(x)) < double('inf'))")
+        return finite.withColumn("whitened", F.arrow_udf(self._mapping(), "array<double>")("embedding"))
 
     def identity_error(self, embeddings: DataFrame) -> float:
         """The largest absolute entry of the whitened rows' covariance minus the identity.
 
         On the rows of the fit this checks the fit; on later rows it measures how far they have drifted.
         """
-        covariance = Moments.of(self.apply(embeddings), "whitened").covariance
+        covariance = Moments.of(embeddings, self._mapping()).covariance
         return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
+    def _mapping(self) -> Callable[[pa.Array], pa.Array]:
+        mean, projection = self.moments.mean, self.components / np.sqrt(self.variances)
+
+        def whiten(vectors: pa.Array) -> pa.Array:
+            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * projection.shape[1]
+            return pa.ListArray.from_arrays(offsets, (_centred(vectors, mean) @ projection).ravel())
 
-def _is_finite() -> Column:
-    return F.expr("forall(embedding, x -> abs(double(x)) < double('inf'))")
+        return whiten
 
 
-def _centred(vectors: pa.Array, mean: np.ndarray) -> np.ndarray:
-    return dense_matrix(vectors, np.float64, len(mean))[:, : len(mean)] - mean
+def _finite(vectors: pa.Array) -> pa.Array:
+    given = vectors.drop_null()
+    spoilt = np.flatnonzero(~np.isfinite(given.flatten().to_numpy(zero_copy_only=False)))
+    sound = np.ones(len(given), bool)
+    sound[given.value_lengths().to_numpy().cumsum().searchsorted(spoilt, "right")] = False
+    return given.filter(sound)
 
 
-def _centred_products(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
-    """The sum of the outer products of the centred vectors. Each task hands on one triangle of it."""
-    size = len(mean)
+def _centred(vectors: pa.Array, mean: np.ndarray) -> np.ndarray:
+    return dense_matrix(vectors, np.float64, len(mean))[:, : len(mean)] - mean
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            centred = _centred(batch["vector"], mean)
-            total += centred.T @ centred
-        places = np.flatnonzero(np.triu(total))
-        yield pa.record_batch({"place": places, "product": total.ravel()[places]})
 
-    partial = vectors.mapInArrow(multiply, "place bigint, product double")
-    places, totals = partial.groupBy("place").sum("product").toArrow().columns
-    triangle = np.zeros((size, size))
-    triangle.flat[places.to_numpy()] = totals.to_numpy()
-    return triangle + np.triu(triangle, 1).T
+def _counts_and_sums(batches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The number of vectors at place 0, then their sums. Integers are summed in halves, which cannot overflow."""
+    for vectors in batches:
+        if pa.types.is_integer(vectors.type.value_type):
+            matrix = dense_matrix(vectors, np.int64)
+            high, low = (half.sum(0).astype(object) for half in (matrix >> 32, matrix & 0xFFFFFFFF))
+            totals = pa.array([len(vectors), *((high << 32) + low)], pa.decimal128(38))
+        else:
+            totals = pa.array([len(vectors), *dense_matrix(vectors, np.float64).sum(0)], pa.float64())
+        yield pa.record_batch({"place": np.arange(len(totals)), "total": totals})
+
+
+def _centred_products(batches: Iterator[pa.Array], mean: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One triangle of the sum of the outer products of a task's centred vectors."""
+    total = np.zeros((len(mean), len(mean)))
+    for vectors in batches:
+        centred = _centred(vectors, mean)
+        total += centred.T @ centred
+    places = np.flatnonzero(np.triu(total))
+    yield pa.record_batch({"place": places, "total": total.ravel()[places]})
