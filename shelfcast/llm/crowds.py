@@ -21,6 +21,7 @@ from shelfcast.llm.workers import list_array, scaled_matrix
 from shelfcast.operators.joins import lookup_join, salted_join
 
 CELL = ["label", "dimensions", "division", "cell"]
+MEMBER = ("crowd", "point_id", "n_copies", "embedding")
 LINK_COLUMNS = "point_id bigint, n_partners bigint, root bigint"
 
 # Far above the rounding error of an angle, so that no pair near the threshold is settled by a bound.
@@ -65,17 +66,23 @@ def crowd_links(
 ) -> DataFrame:
     """Rows of `LINK_COLUMNS` that hold the number of links and the components within each crowd.
 
-    Members have `crowd`, `point_id`, `n_copies` and `embedding`. `link_tile` gets two blocks of about
-    `block_rows` members at most, on the `side` -1 and 1, or one block on side 0.
+    `link_tile` gets two blocks of about `block_rows` members at most, on the `side` -1 and 1, or one
+    block on side 0. A crowd that fits in a block is one tile.
     """
 
     def build() -> DataFrame:
-        linking_angle = math.acos(min_cosine)
-        points = _in_balls(members, block_rows, linking_angle)
+        sizes, linking_angle = store(members.groupBy("crowd").count()), math.acos(min_cosine)
+        n_members, largest = sizes.select(F.sum("count"), F.max("count")).first()
+        sized = lookup_join(members.select(*MEMBER), sizes, ["crowd"], "inner", "point_id")
+        small = sized.where(F.col("count") <= block_rows).selectExpr("*", "crowd AS tile", "0 AS side")
+        within_small = _link_tiles(small, math.ceil(n_members / block_rows), link_tile)
+        if largest <= block_rows:
+            return within_small
+        points = _in_balls(sized.where(F.col("count") > block_rows), block_rows, linking_angle)
         balls = store(_measured(points, block_rows))
         pairs = store(_near_pairs(balls, linking_angle))
         compared = _compared(points, balls, pairs.where("NOT linked"), block_rows, link_tile)
-        return reduce(DataFrame.union, compared, _counted(points, pairs.where("linked")))
+        return reduce(DataFrame.union, [within_small, _counted(points, pairs.where("linked")), *compared])
 
     return store_result(members.sparkSession, build)
 
@@ -86,8 +93,7 @@ def _in_balls(members: DataFrame, block_rows: int, linking_angle: float) -> Data
     A split takes out the core, which lies within half the linking angle of the centre, and deals the
     rest to the nearest of a few members. The tiny lot parts vectors that differ only in length.
     """
-    columns = ("crowd", "point_id", "n_copies", "embedding")
-    points = store(members.selectExpr(*columns, "crowd ball", "false tight").withColumn("unit", _unit("embedding")))
+    points = store(members.selectExpr(*MEMBER, "crowd ball", "false tight").withColumn("unit", _unit("embedding")))
     for level in count():
         large = store(points.where("NOT tight").groupBy("ball").count().where(F.col("count") > block_rows))
         if large.isEmpty():
@@ -102,7 +108,7 @@ def _in_balls(members: DataFrame, block_rows: int, linking_angle: float) -> Data
             ELSE array_max(transform(pivots, (pivot, i) -> struct({nearness}, i AS place))).place END"""
         chosen = lookup_join(points, store(guides), ["ball"], "left", "point_id").withColumn("choice", F.expr(choice))
         ball = "nvl2(choice, xxhash64(ball, choice), ball) AS ball"
-        points = store(chosen.selectExpr(*columns, "unit", ball, "tight OR choice <=> -1 AS tight"))
+        points = store(chosen.selectExpr(*MEMBER, "unit", ball, "tight OR choice <=> -1 AS tight"))
 
 
 def _centres(points: DataFrame) -> DataFrame:
@@ -164,17 +170,16 @@ def _compared(
     in_blocks = sized.select("ball", block, "point_id", "n_copies", "embedding")
 
     def one_pass(number: int) -> DataFrame:
-        seated = tile_members(in_blocks, seats.where(f"pmod(xxhash64(tile), {n_passes}) = {number}"))
-        # The work of a tile far exceeds its bytes, so Spark is not left to merge small partitions.
-        by_tile = seated.repartition(math.ceil(n_seats / n_passes / 2), "tile").groupBy("tile")
-        return store(by_tile.applyInArrow(link_tile, LINK_COLUMNS))
+        due = seats.where(f"pmod(xxhash64(tile), {n_passes}) = {number}")
+        seated = lookup_join(in_blocks, due, ["ball", "block"], "inner", "point_id")
+        return store(_link_tiles(seated, math.ceil(n_seats / n_passes / 2), link_tile))
 
     return [one_pass(number) for number in range(n_passes)]
 
 
-def tile_members(points: DataFrame, seats: DataFrame) -> DataFrame:
-    """Each point once for every tile in which its block has a seat."""
-    return lookup_join(points, seats, ["ball", "block"], "inner", "point_id")
+def _link_tiles(seated: DataFrame, n_tasks: int, link_tile: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The work of a tile far exceeds its bytes, so Spark is not left to merge small partitions."""
+    return seated.repartition(n_tasks, "tile").groupBy("tile").applyInArrow(link_tile, LINK_COLUMNS)
 
 
 def _unit(vector: str) -> Column:

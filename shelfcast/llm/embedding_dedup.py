@@ -162,7 +162,7 @@ class EmbeddingDedup:
                 return self._link_tile(tile, np.empty((len(tile), 0)), self.min_collisions(len(tile) ** 2))
 
             found.append(crowd_links(marked.where("crowd IS NOT NULL"), block_rows, self.min_cosine, link))
-        members = in_cells(marked).withColumn("cells", F.slice("cells", 1, F.col("division")))
+        members = self._with_chunk_counts(in_cells(marked).withColumn("cells", F.slice("cells", 1, F.col("division"))))
         for number in range(math.ceil(n_divisions / self.divisions_per_pass)):
             due = members.where(f"division div {self.divisions_per_pass} = {number}")
             found.append(store(self._links_by_tile(due)))
@@ -191,11 +191,8 @@ class EmbeddingDedup:
 
         return tiled.groupBy(*CELL, "low", "high").applyInArrow(link, LINK_COLUMNS)
 
-    def _chunked(self, members: DataFrame) -> DataFrame:
-        """Each member with its own `chunk`, once for every chunk of its cell that is to be `met`.
-
-        The largest crowd of a crowded cell has the last chunks to itself, and meets only the others.
-        """
+    def _with_chunk_counts(self, members: DataFrame) -> DataFrame:
+        """Add the `largest_crowd` of a crowded cell, its `n_inner` chunks, and the cell's `n_outer` other ones."""
         by_crowd = members.groupBy(*CELL, "crowd").count()
         largest = F.expr("max(struct(count, crowd)) FILTER (WHERE crowd IS NOT NULL) AS largest")
         sizes = by_crowd.groupBy(*CELL).agg(F.sum("count").alias("n_points"), largest)
@@ -205,9 +202,15 @@ class EmbeddingDedup:
             f"ceil(largest.count / {self.chunk_rows}) AS n_inner",
             f"ceil((n_points - coalesce(largest.count, 0)) / {self.chunk_rows}) AS n_outer",
         )
-        sized = lookup_join(members, store(crowded), CELL, spread_by="point_id").fillna({"n_inner": 0, "n_outer": 1})
+        return lookup_join(members, store(crowded), CELL, spread_by="point_id").fillna({"n_inner": 0, "n_outer": 1})
+
+    def _chunked(self, members: DataFrame) -> DataFrame:
+        """Each member with its own `chunk`, once for every chunk of its cell that is to be `met`.
+
+        The largest crowd of a crowded cell has the last chunks to itself, and meets only the others.
+        """
         inner, lot = "crowd = largest_crowd", "xxhash64(point_id)"
-        return sized.where("n_outer > 0").selectExpr(
+        return members.where("n_outer > 0").selectExpr(
             "* EXCEPT (largest_crowd, n_inner, n_outer, first_id)",
             f"if({inner}, n_outer + pmod({lot}, n_inner), pmod({lot}, n_outer)) AS chunk",
             f"explode(sequence(0, n_outer + if({inner}, 0, n_inner) - 1)) AS met",

@@ -66,18 +66,18 @@ def test_cores_and_their_fringes_get_the_links_of_brute_force(spark, without_bro
 @pytest.fixture
 def n_shuffled(monkeypatch):
     """The numbers of vectors that are sent to tiles, for divisions and for crowds."""
-    counts = []
+    counts, chunked, link_tiles = [], EmbeddingDedup._chunked, crowds._link_tiles
 
-    def counted(function):
-        def count(*arguments):
-            rows = function(*arguments)
-            counts.append(rows.count())
-            return rows
+    def in_divisions(dedup, members):
+        counts.append(chunked(dedup, members).count())
+        return chunked(dedup, members)
 
-        return count
+    def in_crowds(seated, *arguments):
+        counts.append(seated.count())
+        return link_tiles(seated, *arguments)
 
-    monkeypatch.setattr(EmbeddingDedup, "_chunked", counted(EmbeddingDedup._chunked))
-    monkeypatch.setattr(crowds, "tile_members", counted(crowds.tile_members))
+    monkeypatch.setattr(EmbeddingDedup, "_chunked", in_divisions)
+    monkeypatch.setattr(crowds, "_link_tiles", in_crowds)
     return counts
 
 
