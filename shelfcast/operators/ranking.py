@@ -76,24 +76,23 @@ def number_rows(
     between many tasks.
     """
     ordered = df.orderBy(*within, *order).withColumn("_run", F.spark_partition_id())
-    return number_runs(ordered, ["_run"], name, within).drop("_run")
+    return number_runs(place_rows(ordered), ["_run"], name, within).drop("_run")
+
+
+def place_rows(df: DataFrame) -> DataFrame:
+    """Write down each row's `_place` in its task, so that a retried task cannot shift it once it is counted."""
+    return materialize(df.withColumn("_place", F.monotonically_increasing_id()))
 
 
 def number_runs(
-    df: DataFrame,
-    run: Sequence[str],
-    name: str,
-    within: Sequence[str] = (),
-    run_order: Sequence[Column] = (),
+    placed: DataFrame, run: Sequence[str], name: str, within: Sequence[str] = (), run_order: Sequence[Column] = ()
 ) -> DataFrame:
-    """Number rows that already come in order, without shuffling them.
+    """Number the result of `place_rows` in the order it came in, without shuffling it.
 
-    The `run` columns identify stretches of consecutive rows that one task produces, such as the blocks
+    The `run` columns identify stretches of consecutive rows that one task produced, such as the blocks
     of a file, and order them unless there is a `run_order`. A row's number is its place in its run
-    plus the rows of earlier runs.
-    The places are written down before they are counted, so a retried task cannot shift them.
+    plus the rows of earlier runs, so whole runs may have been taken out.
     """
-    placed = materialize(df.withColumn("_place", F.monotonically_increasing_id()))
     keys = [*within, *run]
     runs = placed.groupBy(*keys).agg(F.min("_place").alias("_start"), F.count("*").alias("_size"))
     in_order = Window.partitionBy(*within).orderBy(*run_order, *run)

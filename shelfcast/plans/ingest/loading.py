@@ -39,12 +39,15 @@ def load_source_files(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
 def load_inbox(spark: SparkSession, inbox_dir: str, out_dir: str) -> DataFrame:
     """Load the new files of one folder of mixed deliveries, telling each file's table by its header.
 
-    A file that lacks a column is refused, and the others load as in `load_source_files`. Returns the
-    manifest: every file so far with its table, outcome and missing columns, the refused ones first.
+    A file that lacks a column or has a malformed record is refused, and the others load as in
+    `load_source_files`. Returns the manifest: every file so far with its table, outcome, missing
+    columns and faults, and whether it was `altered` after loading. Those that need attention come first.
     """
     intake = Intake(Outputs(spark, out_dir))
     intake.load_inbox(inbox_dir)
-    return intake.manifest().orderBy(F.desc("outcome"), "file_name")
+    altered = intake.altered_files(inbox_dir).selectExpr("file_name", "'loaded' AS outcome", "true AS altered")
+    manifest = intake.manifest().join(altered, ["file_name", "outcome"], "left").fillna({"altered": False})
+    return manifest.orderBy(F.desc("outcome"), F.desc("altered"), "file_name")
 
 
 def sales_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.csv_fields import INFERRED_TYPES, MISSING_TEXT, needed_type
 from shelfcast.functions.text import natural_order
-from shelfcast.operators.ranking import number_runs
+from shelfcast.operators.ranking import number_runs, place_rows
 from shelfcast.session import run_together, small_table
-from shelfcast.sources.csv_records import ends_in_quotes, whole_records
+from shelfcast.sources.csv_records import UNCLOSED, ends_in_quotes, whole_records
 from shelfcast.sources.listing import reader_path
 from shelfcast.sources.schemas import HEADER_NAMES, Columns, MissingColumnsError, ddl
 from shelfcast.workspace import materialize
@@ -28,6 +28,7 @@ DIALECT = {
     "nullValue": MISSING_TEXT,
     "emptyValue": MISSING_TEXT,
 }
+KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed"}
 
 # Few other readers can split a file whose text may hold line breaks, so files are kept small.
 MAX_ROWS_PER_FILE = 2_000_000
@@ -37,6 +38,9 @@ FILE_AND_BLOCK = ("_metadata.file_path AS file_name", "_metadata.file_block_star
 # Spark's reader skips such a line, although tabs alone are a record of a table separated by tabs.
 UNPRINTED_LINE = r"\A[\x00-\x20]+\z"
 
+# Enough of a malformed record to find it in its file.
+FAULT = "left(malformed, 200)"
+
 # `from_csv` takes U+FFFF for the end of its input, so that character passes through it in another form.
 STAND_INS = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
@@ -65,32 +69,36 @@ class FileGroup:
         """Those of the columns that the header lacks."""
         return [name for name in columns if name not in self.places(columns)]
 
-    def read(self, columns: Columns) -> DataFrame:
-        """Each record's typed columns as the struct `record`, with its `file_name` and `block`.
+    def read(self, columns: Columns, strict: bool = True) -> DataFrame:
+        """Each record's typed columns as the struct `record`, with its `file_name`, `block` and `fault`.
 
-        A missing column, a value that does not fit, or a wrong number of fields fails, naming the file.
+        A missing column fails, naming the file. If `strict`, so does a value that does not fit, a wrong
+        number of fields or a quote that is never closed; otherwise such a record has a `fault` that shows it.
         """
         if missing := self.missing(columns):
             raise MissingColumnsError(self.example, missing)
         reader, places = self.files.sparkSession.read, self.places(columns)
         types = {place: columns[name] for name, place in places.items()}
-        schema = ", ".join(f"field{place} {types.get(place, 'string')}" for place in range(len(self.header)))
+        typed = (f"field{place} {types.get(place, 'string')}" for place in range(len(self.header)))
+        schema = ", ".join([*typed, "malformed string"])
         if self.plain:
-            strict = reader.options(**DIALECT, mode="FAILFAST", columnPruning=False, recursiveFileLookup=True)
-            fields = strict.csv(list(self.paths), schema, self.sep, self.encoding, header=True)
+            reader = reader.options(**DIALECT, **KEEP_MALFORMED, columnPruning=False, recursiveFileLookup=True)
+            mode = "FAILFAST" if strict else "PERMISSIVE"
+            fields = reader.csv(list(self.paths), schema, self.sep, self.encoding, header=True, mode=mode)
             fields = fields.selectExpr("*", *FILE_AND_BLOCK)
         else:
-            fields = self._parsed(whole_records(file_blocks(reader, list(self.paths), self.encoding), self.sep), schema)
+            lines = file_blocks(reader, list(self.paths), self.encoding)
+            fields = self._parsed(whole_records(lines, self.sep, strict), schema, strict)
         record = F.struct(*(F.col(f"field{place}").alias(name) for name, place in places.items()))
-        return fields.select(record.alias("record"), "file_name", "block")
+        return fields.select(record.alias("record"), "file_name", "block", F.expr(f"{FAULT} AS fault"))
 
-    def _parsed(self, records: DataFrame, schema: str) -> DataFrame:
-        options = {**DIALECT, "sep": self.sep, "columnNameOfCorruptRecord": "malformed"}
+    def _parsed(self, records: DataFrame, schema: str, strict: bool) -> DataFrame:
         record = reduce(lambda text, swap: F.replace(text, *map(F.lit, swap)), STAND_INS, F.col("record"))
-        fields = F.inline(F.array(F.from_csv(record, f"{schema}, malformed string", options)))
-        failure = F.raise_error(F.expr("'[MALFORMED_RECORD] in ' || file_name || ': ' || left(malformed, 200)"))
-        sound = F.when(F.isnull("malformed"), True).when(F.col("malformed").rlike(UNPRINTED_LINE), False)
-        parsed = records.where("NOT is_header").select("file_name", "block", fields).where(sound.otherwise(failure))
+        fields = F.inline(F.array(F.from_csv(record, schema, {**DIALECT, **KEEP_MALFORMED, "sep": self.sep})))
+        failure = F.raise_error(F.expr(f"'[MALFORMED_RECORD] in ' || file_name || ': ' || {FAULT}"))
+        kept = F.when(F.isnull("malformed"), True).when(F.col("malformed").rlike(UNPRINTED_LINE), False)
+        parsed = records.where("NOT is_header").select("*", fields).where(kept.otherwise(failure if strict else True))
+        parsed = parsed.withColumn("malformed", F.expr(f"nvl2(record, malformed, 'The file {UNCLOSED}')"))
         texts = [name for name, kind in parsed.dtypes if kind == "string" and name.startswith("field")]
         for original, stand_in in reversed(STAND_INS):
             parsed = parsed.withColumns({name: F.replace(name, F.lit(stand_in), F.lit(original)) for name in texts})
@@ -164,14 +172,15 @@ def read_csv(
     if position_column is None or any(position_column in group.header for group in groups):
         return csv_blocks(spark, groups, columns).select(*columns)
     values = {name: kind for name, kind in columns.items() if name != position_column}
-    return number_blocks(csv_blocks(spark, groups, values), position_column).select(*columns)
+    return number_blocks(place_rows(csv_blocks(spark, groups, values)), position_column).select(*columns)
 
 
-def csv_blocks(spark: SparkSession, groups: Sequence[FileGroup], columns: Columns) -> DataFrame:
-    """The typed `columns` of all the groups' records, and each record's `file_name` and `block`."""
+def csv_blocks(spark: SparkSession, groups: Sequence[FileGroup], columns: Columns, strict: bool = True) -> DataFrame:
+    """The typed `columns` of all the groups' records, and each record's `file_name`, `block` and `fault`."""
     if not groups:
-        return small_table(spark, [], f"{ddl(columns)}, file_name string, block bigint")
-    return reduce(DataFrame.union, (group.read(columns).select("record.*", "file_name", "block") for group in groups))
+        return small_table(spark, [], f"{ddl(columns)}, file_name string, block bigint, fault string")
+    records = (group.read(columns, strict).select("record.*", "file_name", "block", "fault") for group in groups)
+    return reduce(DataFrame.union, records)
 
 
 def file_blocks(
@@ -189,9 +198,9 @@ def file_blocks(
     return lines.select(*map(F.expr, FILE_AND_BLOCK), text.alias("line_text"))
 
 
-def number_blocks(blocks: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number rows read from files without gaps, from ``after + 1``, taking day9 before day10."""
-    numbered = number_runs(blocks, ["file_name", "block"], name, run_order=[natural_order("file_name")])
+def number_blocks(placed: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number the `place_rows` of files without gaps, from ``after + 1``, taking day9 before day10."""
+    numbered = number_runs(placed, ["file_name", "block"], name, run_order=[natural_order("file_name")])
     return numbered.withColumn(name, F.col(name) + after).drop("block")
 
 

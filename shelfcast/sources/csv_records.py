@@ -18,6 +18,7 @@ from shelfcast.operators.joins import lookup_join
 from shelfcast.workspace import materialize
 
 QUOTED_TEXT = '(?:[^"]++|"")*+'
+UNCLOSED = "ends inside a quoted field"
 
 
 def ends_in_quotes(line: Column, separator: str) -> Column:
@@ -28,12 +29,13 @@ def ends_in_quotes(line: Column, separator: str) -> Column:
     return line.contains('"') & line.rlike(pattern)
 
 
-def whole_records(lines: DataFrame, separator: str) -> DataFrame:
+def whole_records(lines: DataFrame, separator: str, strict: bool = True) -> DataFrame:
     """Join the `line_text` of files, cut at line feeds and as scanned, into each file's records.
 
     The result has `file_name`, `block`, `record` and `is_header`. The records of a block come in
     order, from one task. Empty lines between records are left out. A quote that is never closed fails
-    the job, naming the file.
+    the job, naming the file. Unless `strict`, that file has one null record instead, and its lines are
+    never gathered.
     """
     text = F.col("line_text")
     ended = F.concat(text, F.lit("\n"))
@@ -45,12 +47,22 @@ def whole_records(lines: DataFrame, separator: str) -> DataFrame:
             "closes": text.contains('"') & ~ends_in_quotes(F.concat(F.lit('"'), text), separator),
         })
     )
+    continued = _continued_blocks(placed, strict)
+    if strict:
+        return _joined_lines(placed, continued)
+    unclosed = continued.where("unclosed").select("file_name")
+    records = _joined_lines(lookup_join(placed, unclosed, ["file_name"], "left_anti", "place"), continued)
+    return records.union(unclosed.selectExpr("file_name", "0L", "NULL", "false"))
+
+
+def _joined_lines(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    """Send each line to the block in which its record began, and join the lines of each record."""
     home = F.expr("if(place > first_close, block, coalesce(home, block))")
-    homed = lookup_join(placed, _continued_blocks(placed), ["file_name", "block"]).withColumn("home", home)
+    homed = lookup_join(lines, continued, ["file_name", "block"]).withColumn("home", home)
     in_order = Window.partitionBy("file_name", "home").orderBy("block", "place")
     numbered = (
         _with_starts_inside(homed.repartition("file_name", "home"), in_order)
-        .where(F.col("starts_inside") | ~text.isin("\n", "\r\n", "\r"))
+        .where(F.col("starts_inside") | ~F.col("line_text").isin("\n", "\r\n", "\r"))
         .withColumn("record_no", F.count_if(~F.col("starts_inside")).over(in_order))
     )
     joined = F.expr("array_join(sort_array(collect_list(struct(block, place, line_text))).line_text, '')")
@@ -60,8 +72,11 @@ def whole_records(lines: DataFrame, separator: str) -> DataFrame:
     )
 
 
-def _continued_blocks(lines: DataFrame) -> DataFrame:
-    """The blocks that start inside quotes: the `home` block of that record, and the line of its `first_close`."""
+def _continued_blocks(lines: DataFrame, strict: bool) -> DataFrame:
+    """The blocks that start inside quotes: the `home` block of that record, and the line of its `first_close`.
+
+    Unless `strict`, the last block of a file that ends inside quotes is among them, as `unclosed`.
+    """
     summed = lines.groupBy("file_name", "block").agg(
         F.expr("max(struct(place, opens)) FILTER (WHERE opens != closes) AS settling"),
         F.expr("collect_list(place) FILTER (WHERE opens AND closes) AS flips"),
@@ -78,9 +93,10 @@ def _continued_blocks(lines: DataFrame) -> DataFrame:
         "home": F.max(starts_a_record).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         "is_last": F.lead("block").over(in_order).isNull(),
     })
-    unclosed = "is_last AND if(starts_inside, NOT closes, opens)"
-    continued = states.where(f"if({unclosed}, raise_error(file_name || ' ends inside a quoted field'), starts_inside)")
-    return materialize(continued.select("file_name", "block", "home", "first_close"))
+    marked = states.withColumn("unclosed", F.expr("is_last AND if(starts_inside, NOT closes, opens)"))
+    if_unclosed = f"raise_error(file_name || ' {UNCLOSED}')" if strict else "true"
+    continued = marked.where(f"if(unclosed, {if_unclosed}, starts_inside)")
+    return materialize(continued.select("file_name", "block", "home", "first_close", "unclosed"))
 
 
 def _with_starts_inside(steps: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import csv_fields
 from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.ranking import place_rows
 from shelfcast.sources.csv_files import file_blocks, number_blocks
 from shelfcast.sources.listing import file_batches, list_files, reader_path
 from shelfcast.sources.schemas import DELIVERED_LINE, HEADER_NAMES, SALE_VALUES
@@ -22,7 +23,7 @@ VALIDATED_LINE = (*DELIVERED_LINE, "is_header", "outcome")
 
 def number_lines(blocks: DataFrame, after: int = 0) -> DataFrame:
     """Turn `file_blocks` into a table of lines, numbered through the files from ``after + 1``."""
-    return number_blocks(blocks, "line_id", after).select(*DELIVERED_LINE)
+    return number_blocks(place_rows(blocks), "line_id", after).select(*DELIVERED_LINE)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

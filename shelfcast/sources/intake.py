@@ -11,7 +11,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import match_join
+from shelfcast.operators.joins import lookup_join, match_join
+from shelfcast.operators.ranking import place_rows
 from shelfcast.operators.stacking import stack_tables
 from shelfcast.session import run_together, small_table
 from shelfcast.sources.csv_files import FileGroup, csv_blocks, group_files, number_blocks
@@ -19,6 +20,7 @@ from shelfcast.sources.inputs import without_nans
 from shelfcast.sources.listing import FILES_PER_BATCH, file_batches, list_files, reader_path
 from shelfcast.sources.schemas import CORE_TABLES, TABLES
 from shelfcast.sources.stored import Outputs
+from shelfcast.workspace import materialize
 
 # The columns that a delivered file of each table must have.
 DELIVERED = {table: {name: kind for name, kind in TABLES[table].items() if name != "row_id"} for table in CORE_TABLES}
@@ -28,7 +30,7 @@ MANIFEST_FOLDER = "_manifest/files"
 LISTED_COLUMNS = "file_name string, n_bytes bigint, modified_ms bigint"
 MANIFEST_COLUMNS = (
     f"{LISTED_COLUMNS}, n_lines bigint, table_name string, outcome string, missing_columns array<string>, "
-    "n_records bigint, first_row_id bigint"
+    "n_records bigint, first_row_id bigint, n_faults bigint, first_fault string"
 )
 
 # A group of files with its table, its outcome and its missing columns.
@@ -48,16 +50,16 @@ class Intake:
         self._batch_files = batch_files
 
     def load_table(self, table: str, path: str) -> None:
-        """Load the new files under `path` into one table. A file that lacks a column fails the job."""
+        """Load the new files under `path` into one table. A missing column or a malformed record fails the job."""
         for batch in file_batches(self.new_files(path, [table]), self._batch_files):
-            self._append(table, self._groups(batch), batch)
+            self._append(table, self._groups(batch), batch, strict=True)
         self._create(table)
 
     def load_inbox(self, path: str) -> None:
         """Load each new file under `path` into the table that shares most names with its header.
 
-        A file that lacks a column, or fits no table, is refused and keeps no other from loading. It
-        is looked at again only if it is replaced.
+        A file that lacks a column, fits no table or has a malformed record is refused as a whole, and
+        keeps no other from loading. It is looked at again only if it is replaced.
         """
         for batch in file_batches(self.new_files(path), self._batch_files):
             by_table = defaultdict(list)
@@ -65,7 +67,8 @@ class Intake:
                 table = recognise(group)
                 by_table[table if table and not group.missing(DELIVERED[table]) else REFUSALS].append(group)
             steps = [partial(self._refuse, by_table.pop(REFUSALS), batch)] if REFUSALS in by_table else []
-            run_together(self._spark, steps + [partial(self._append, *each, batch) for each in by_table.items()])
+            steps += [partial(self._append, *each, batch, strict=False) for each in by_table.items()]
+            run_together(self._spark, steps)
         run_together(self._spark, [partial(self._create, table) for table in CORE_TABLES])
 
     def new_files(self, path: str, tables: Sequence[str] = (*CORE_TABLES, REFUSALS)) -> DataFrame:
@@ -75,8 +78,16 @@ class Intake:
         same = F.expr(f"file_name = seen.file_name AND (seen.outcome = 'loaded' OR {unchanged})")
         return list_files(self._spark, path).join(seen, same, "left_anti")
 
+    def altered_files(self, path: str) -> DataFrame:
+        """The `file_name` of each loaded file whose size has changed, as when it was still being written."""
+        loaded = self.manifest().where("outcome = 'loaded'").selectExpr("file_name", "n_bytes AS n_loaded")
+        return list_files(self._spark, path).join(loaded, "file_name").where("n_bytes != n_loaded").select("file_name")
+
     def manifest(self, tables: Sequence[str] = (*CORE_TABLES, REFUSALS)) -> DataFrame:
-        """One row of `MANIFEST_COLUMNS` per file taken in. The outcome is ``loaded`` or ``refused``."""
+        """One row of `MANIFEST_COLUMNS` per file taken in. The outcome is ``loaded`` or ``refused``.
+
+        `n_faults` and `first_fault` are null unless the file was refused for malformed records.
+        """
         parts = (part for table in tables for part in self._outputs.table(table).parts())
         return self._spark.read.schema(MANIFEST_COLUMNS).parquet(*(f"{part.path}/{MANIFEST_FOLDER}" for part in parts))
 
@@ -88,12 +99,12 @@ class Intake:
         """Per table, `delivery` with records and column: its `status`, `n_values` and `n_distinct`.
 
         `delivery` names a file's delivery from its `file_name`. The status is ``missing`` if a file
-        of the delivery lacks the column, ``refused`` if one lacks another, and else ``loaded``.
+        of the delivery lacks the column, ``refused`` if one was refused, and else ``loaded``.
         """
         latest = self.manifest().groupBy("file_name").agg(F.max_by(F.struct("*"), "modified_ms").alias("file"))
         files = latest.select("file.*").where("n_lines > 1")
         deliveries = files.groupBy("table_name", delivery.alias("delivery")).agg(
-            F.expr("flatten(collect_set(missing_columns)) AS missing")
+            F.expr("flatten(collect_set(missing_columns)) AS missing"), F.expr("any(outcome = 'refused') AS refused")
         )
         names = F.create_map(*(F.lit(each) for table in CORE_TABLES for each in (table, list(DELIVERED[table]))))
         columns = deliveries.withColumn("column_name", F.explode(names[F.col("table_name")]))
@@ -111,7 +122,7 @@ class Intake:
         counts = stack_tables({table: counted(table) for table in CORE_TABLES}, "table_name")
         return match_join(columns, counts, keys).selectExpr(
             *keys,
-            "if(array_contains(missing, column_name), 'missing', if(size(missing) > 0, 'refused', 'loaded')) status",
+            "if(array_contains(missing, column_name), 'missing', if(refused, 'refused', 'loaded')) AS status",
             "coalesce(n_values, 0) AS n_values",
             "coalesce(n_distinct, 0) AS n_distinct",
         )
@@ -121,20 +132,25 @@ class Intake:
 
     def _create(self, table: str) -> None:
         if not self._outputs.table(table).parts():
-            self._append(table, [], [])
+            self._append(table, [], [], strict=True)
 
-    def _append(self, table: str, groups: Sequence[FileGroup], batch: Sequence[Row]) -> None:
+    def _append(self, table: str, groups: Sequence[FileGroup], batch: Sequence[Row], strict: bool) -> None:
+        """Parse the files once, and store the records of those without a fault. Refusals leave no gap in the ids."""
         stored, columns = self._outputs.table(table), DELIVERED[table]
         n_stored = self.manifest([table]).select(F.sum("n_records")).first()[0] if stored.parts() else 0
-        blocks = csv_blocks(self._spark, [group for group in groups if group.header], columns)
-        records = number_blocks(without_nans(blocks, columns), "row_id", after=n_stored or 0)
+        blocks = csv_blocks(self._spark, [group for group in groups if group.header], columns, strict)
+        placed = place_rows(without_nans(blocks, columns))
+        faulty = _faulty_files(placed)
+        sound = lookup_join(placed, faulty.select("file_name"), ["file_name"], "left_anti", "_place")
+        records = number_blocks(sound.drop("fault"), "row_id", after=n_stored or 0)
 
         def write(path: str) -> None:
             records.write.parquet(path)
             written = self._spark.read.schema(records.schema).parquet(path).groupBy("file_name")
             counts = written.agg(F.count("*").alias("n_records"), F.min("row_id").alias("first_row_id"))
             files = self._files(batch, [(group, table, "loaded", []) for group in groups])
-            rows = files.join(counts, "file_name", "left").fillna({"n_records": 0})
+            rows = files.join(counts, "file_name", "left").fillna({"n_records": 0}).join(faulty, "file_name", "left")
+            rows = rows.withColumn("outcome", F.expr("nvl2(n_faults, 'refused', outcome)"))
             rows.repartition(1).write.parquet(f"{path}/{MANIFEST_FOLDER}")
 
         stored.add(write, records.schema.jsonValue())
@@ -153,6 +169,13 @@ class Intake:
         return files.join(F.broadcast(small_table(self._spark, batch, LISTED_COLUMNS)), "file_name")
 
 
+def _faulty_files(placed: DataFrame) -> DataFrame:
+    """The files with malformed records: how many they have, and the first."""
+    by_file = placed.where("fault IS NOT NULL").groupBy("file_name")
+    first = F.expr("min_by(fault, struct(block, _place)) AS first_fault")
+    return materialize(by_file.agg(F.count("*").alias("n_faults"), first))
+
+
 def recognise(group: FileGroup) -> str | None:
     """The table that shares most names with a header, and of those the one it lacks least of."""
     table = max(CORE_TABLES, key=lambda table: (len(group.places(DELIVERED[table])), -len(DELIVERED[table])))

@@ -84,3 +84,38 @@ def test_a_backlog_is_taken_in_bounded_batches_and_found_from_the_manifest_alone
     assert " IN " not in physical_plan(new) and "INSET" not in physical_plan(new)
     with pytest.raises(MissingColumnsError, match="day1.csv lacks the columns client_name"):
         intake.load_table("client_list", str(inbox))
+
+
+def test_malformed_files_are_refused_whole_and_leave_no_gap_in_the_ids(spark, inbox, out_dir, session_setting):
+    session_setting("spark.sql.files.maxPartitionBytes", "600")
+    header, sound = "Cliente_ID,NombreCliente\n", "".join(f"{number},TIENDA\n" for number in range(100))
+    # The damaged records are made up for the test.
+    bodies = {
+        "day1.csv": "1,UNO\n",
+        "day2.csv": f"{sound}x,DOS\n{sound}3,TRES,EXTRA\n4\n",
+        "day3.csv": f'5,"LA\nCINCO"\n{sound}y,"LA\nSEIS"\n',
+        "day4.csv": f'{sound}7,"SIETE\n{sound}',
+        "day5.csv": '8,"LA\nOCHO"\n',
+        "day6.csv": "9,NUEVE\n",
+    }
+    for name, body in bodies.items():
+        (inbox / name).write_text(header + body)
+    assert_same_rows(
+        load_inbox(spark, str(inbox), out_dir).selectExpr(FILE, "outcome", "n_records", "n_faults", "first_fault"),
+        [
+            ("day1.csv", "loaded", 1, None, None),
+            ("day2.csv", "refused", 0, 3, "x,DOS"),
+            ("day3.csv", "refused", 0, 1, 'y,"LA\nSEIS"'),
+            ("day4.csv", "refused", 0, 1, "The file ends inside a quoted field"),
+            ("day5.csv", "loaded", 1, None, None),
+            ("day6.csv", "loaded", 1, None, None),
+        ],
+    )
+    first_load = [(1, 1, "UNO"), (2, 8, "LA\nOCHO"), (3, 9, "NUEVE")]
+    assert_same_rows(Inputs(spark, out_dir).client_list, first_load)
+    assert Intake(Outputs(spark, out_dir)).new_files(str(inbox)).isEmpty()
+
+    (inbox / "day4.csv").write_text(f'{header}7,"SIETE"\n')
+    (inbox / "day6.csv").write_text(f"{header}9,NUEVE\n10,DIEZ\n")
+    assert_same_rows(load_inbox(spark, str(inbox), out_dir).where("altered").selectExpr(FILE), [("day6.csv",)])
+    assert_same_rows(Inputs(spark, out_dir).client_list, [*first_load, (4, 7, "SIETE")])
