@@ -1,5 +1,6 @@
 """Stored tables that are kept current batch by batch, without rewriting the history."""
 
+import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -46,6 +47,15 @@ class Snapshot:
         bases, changes = ({key: each[key] for key in each if key in buckets} for each in (self.bases, self.changes))
         return replace(self, bases=bases, changes=changes)
 
+    def buckets(self) -> set[str]:
+        """All buckets with a base or a change."""
+        return {*self.bases, *self.changes}
+
+    def due(self, min_changes: int) -> list[str]:
+        """The buckets with at least so many changes, in the order in which they got there."""
+        full = {bucket: parts[min_changes - 1] for bucket, parts in self.changes.items() if len(parts) >= min_changes}
+        return sorted(full, key=lambda bucket: (full[bucket], bucket))
+
     def base_folders(self) -> list[str]:
         """Where the bases lie within the table's folder."""
         return [f"{part}/{bucket}" for bucket, part in self.bases.items()]
@@ -63,6 +73,9 @@ class KeyedTable:
     merge never rewrites a base. Once `compact_after` batches have changed a bucket, that bucket alone
     gets a new base, without the rows for which the condition `retired` holds.
 
+    Scattered changes make all buckets fall due together. They then take turns: one merge compacts at
+    most one bucket in `compact_after`, rounded up, and none gathers twice that number of changes.
+
     Because versions decide, and a row does not beat its own copy, batches may come in any order and
     any number of times. A base row with a null version loses to every other.
     """
@@ -109,8 +122,8 @@ class KeyedTable:
         before, _ = self._state(parts[-1])
         marked = before if mark is None else replace(before, mark=mark)
         after, _ = self._state(self._write(self._best(batch).join(rivals, beaten, "left_anti"), CHANGES, marked))
-        if any(len(changes) >= self._compact_after for changes in after.changes.values()):
-            self.compact(self._compact_after)
+        if after.due(self._compact_after):
+            self.compact(self._compact_after, math.ceil(len(after.buckets()) / self._compact_after))
 
     def mark(self) -> Any:
         """The latest mark that a merge was given; None if there is none."""
@@ -126,11 +139,14 @@ class KeyedTable:
         parts = self._table.parts()
         return self._best(self._stored_versions(parts[-1], batch)).where(f"NOT ({self._retired})") if parts else None
 
-    def compact(self, min_changes: int = 1) -> None:
-        """Give a new base to each bucket that so many batches have changed. No other is read or written."""
+    def compact(self, min_changes: int = 1, max_buckets: int | None = None) -> None:
+        """Give a new base to each bucket that so many batches have changed. No other is read or written.
+
+        With `max_buckets`, those that have waited longest go first, and the rest stay due.
+        """
         before, schema = self._state(self._table.newest())
-        if due := {bucket for bucket, changes in before.changes.items() if len(changes) >= min_changes}:
-            others = before.within({*before.bases, *before.changes} - due)
+        if due := set(before.due(min_changes)[:max_buckets]):
+            others = before.within(before.buckets() - due)
             self._write(self._current(before.within(due), schema), BASE, others)
 
     def first_base(self) -> DataFrame:
