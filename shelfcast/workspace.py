@@ -135,11 +135,16 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small text file whole."""
+    return read_bytes(spark, location).decode()
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
     """Read a small file whole."""
     file_system, path = _locate(spark, location)
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
