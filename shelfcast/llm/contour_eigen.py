@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-EPSILON = np.finfo(np.float64).eps
+from shelfcast.llm.shifted_systems import EPSILON, ShiftedSystems
 
 # Quadrature nodes on the upper half circle; the lower half holds their conjugates.
 N_NODES = 8
@@ -28,22 +28,10 @@ PASSES_BEFORE_FAILING = 20
 
 
 class Inertia:
-    """Counts eigenvalues by the signs of the pivots of a shifted matrix.
+    """Counts eigenvalues by the signs of the pivots of a shifted matrix, which in tridiagonal form are stable."""
 
-    The matrix is first reflected into tridiagonal form, where the pivots are stable and cheap.
-    """
-
-    def __init__(self, matrix: np.ndarray):
-        reduced = matrix.copy()
-        for done in range(1, len(reduced) - 1):
-            mirror = reduced[done:, done - 1].copy()
-            if (length := np.linalg.norm(mirror)) > EPSILON**2:
-                mirror[0] += np.copysign(length, mirror[0])
-                mirror /= np.linalg.norm(mirror)
-                rest = reduced[done - 1 :, done - 1 :]
-                rest[1:] -= np.outer(2 * mirror, mirror @ rest[1:])
-                rest[:, 1:] -= np.outer(rest[:, 1:] @ mirror, 2 * mirror)
-        self._diagonal, self._couplings = np.diag(reduced), np.append(0, np.diag(reduced, -1) ** 2)
+    def __init__(self, systems: ShiftedSystems):
+        self._diagonal, self._couplings = systems.diagonal, systems.couplings**2
 
     def above(self, shifts: np.ndarray) -> np.ndarray:
         """How many eigenvalues exceed each shift."""
@@ -76,11 +64,11 @@ def leading_eigenpairs(covariance: np.ndarray, wanted: int) -> tuple[np.ndarray,
     values, vectors = np.empty(0), np.empty((size, 0))
     if not trace:
         return values, vectors
-    matrix = covariance / trace
-    inertia, noise = Inertia(matrix), 4 * (size + 8) * EPSILON * np.linalg.norm(matrix)
+    systems = ShiftedSystems(covariance / trace)
+    inertia, noise = Inertia(systems), 4 * (size + 8) * EPSILON * np.linalg.norm(systems.matrix)
     for low, high in _intervals(inertia, inertia.gap_between(4 * noise, 64 * noise), 1.5):
         inside, room = inertia.near(low, high), inertia.near(low, high, REACH)
-        more_values, more_vectors = eigenpairs_within(matrix, low, high, inside, room, vectors, noise)
+        more_values, more_vectors = eigenpairs_within(systems, low, high, inside, room, vectors, noise)
         values, vectors = np.append(values, more_values), np.hstack([vectors, more_vectors])
         if len(values) >= wanted:
             break
@@ -89,19 +77,19 @@ def leading_eigenpairs(covariance: np.ndarray, wanted: int) -> tuple[np.ndarray,
 
 
 def eigenpairs_within(
-    matrix: np.ndarray, low: float, high: float, inside: int, room: int, known: np.ndarray, noise: float
+    systems: ShiftedSystems, low: float, high: float, inside: int, room: int, known: np.ndarray, noise: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The eigenpairs of an interval, falling, from a subspace of `room` vectors orthogonal to the `known`.
 
     Fails unless exactly `inside` pairs of the interval reach a residual of `noise`.
     """
     spokes = (high - low) / 2 * np.exp(1j * np.pi * (np.arange(N_NODES) + 0.5) / N_NODES)
-    centred, identity = (low + high) / 2 * np.eye(len(matrix)) - matrix, np.eye(len(matrix))
-    projector = sum((spoke * np.linalg.solve(centred + spoke * identity, identity)).real for spoke in spokes) / N_NODES
+    matrix, nodes = systems.matrix, (low + high) / 2 + spokes
     basis = np.random.default_rng(0).standard_normal((len(matrix), room))
     converged_before = False
     for _ in range(PASSES_BEFORE_FAILING):
-        basis = np.linalg.qr(np.hstack([known, projector @ basis]))[0][:, known.shape[1] :]
+        projected = systems.weighted_solution(nodes, spokes / N_NODES, basis)
+        basis = np.linalg.qr(np.hstack([known, projected]))[0][:, known.shape[1] :]
         values, rotation = np.linalg.eigh(basis.T @ matrix @ basis)
         basis = basis @ rotation
         residuals = np.linalg.norm(matrix @ basis - basis * values, axis=0)

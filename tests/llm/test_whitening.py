@@ -7,6 +7,7 @@ import pytest
 
 from shelfcast.llm.contour_eigen import Inertia, eigenpairs_within, leading_eigenpairs
 from shelfcast.llm.reports import whitening_report
+from shelfcast.llm.shifted_systems import ShiftedSystems
 from shelfcast.llm.whitening import Whitening
 from shelfcast.session import small_table
 from tests.compare import physical_plan, rows_of
@@ -21,6 +22,7 @@ SPECTRA = {
     "single": np.array([7.0]),
     "huge": 1e200 * np.arange(1.0, 20),
     "wide": 1 / np.arange(1.0, 200),
+    "very wide": np.arange(1.0, 769) ** -0.7,
 }
 
 
@@ -72,10 +74,20 @@ def test_spectra_that_fade_into_rounding_noise_are_solved():
 
 
 def test_inertia_counts_the_eigenvalues_and_exposes_a_subspace_that_is_too_small():
-    matrix = with_spectrum(np.arange(1.0, 31))
-    assert Inertia(matrix).above(np.arange(31) + 0.5).tolist() == list(range(30, -1, -1))
+    systems = ShiftedSystems(with_spectrum(np.arange(1.0, 31)))
+    assert Inertia(systems).above(np.arange(31) + 0.5).tolist() == list(range(30, -1, -1))
     with pytest.raises(ArithmeticError, match="of the 5 eigenvalues"):
-        eigenpairs_within(matrix, 10.5, 15.5, 5, 3, np.empty((30, 0)), 1e-12)
+        eigenpairs_within(systems, 10.5, 15.5, 5, 3, np.empty((30, 0)), 1e-12)
+
+
+@pytest.mark.parametrize("size", [1, 2, 47, 48, 49, 150])
+def test_shifted_solves_equal_dense_ones(size):
+    matrix, targets = with_spectrum(np.linspace(0, 1, size)), np.random.default_rng(size).standard_normal((size, 3))
+    # The second shift makes the first pivot all but vanish.
+    shifts, weights = np.array([0.3 + 0.2j, matrix[0, 0] + 1e-9j]), np.array([1 - 2j, 0.5 + 1j])
+    dense = sum(w * np.linalg.solve(z * np.eye(size) - matrix, targets) for z, w in zip(shifts, weights, strict=True))
+    solved = ShiftedSystems(matrix).weighted_solution(shifts, weights, targets)
+    assert np.abs(solved - dense.real).max() < 1e-11 * np.abs(dense).max()
 
 
 def test_integers_far_from_the_origin_are_whitened_and_odd_rows_dropped(spark):
