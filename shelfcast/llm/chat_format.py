@@ -23,6 +23,9 @@ MESSAGE = ("conv_id", "turn", "message_id")
 EVENT = "struct(seq, kind = 'delta' AS adds, kind, text)"
 LATEST_ROLE = "max(struct(seq, role)) FILTER (WHERE role IS NOT NULL)"
 
+# The byte order mark. A decoder drops the first one, so a text that starts with U+FEFF needs another.
+UTF32_MARK = "\ufeff".encode("utf-32-be")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -75,8 +78,17 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_end)), ""), message)
 
     def masked_text(self, formatted: Column, spans: Column) -> Column:
-        """All that lies under the loss mask, unescaped and end to end."""
-        pieces = F.transform(spans, lambda span: F.substring(formatted, span.start + 1, span.end - span.start))
+        """All that lies under the loss mask, unescaped and end to end.
+
+        In UTF-8, each span would be sought from the start of the text. In UTF-32, its place is known.
+        """
+
+        def cut(wide: Column) -> Column:
+            stretches = F.transform(spans, lambda at: F.substring(wide, 4 * at.start + 1, 4 * (at.end - at.start)))
+            return F.transform(stretches, lambda stretch: F.decode(F.concat(F.lit(UTF32_MARK), stretch), "UTF-32"))
+
+        # As the argument of a function, the text is encoded once and not once per span.
+        pieces = F.flatten(F.transform(F.array(F.encode(formatted, "UTF-32")), cut))
         return F.array_join(F.transform(pieces, self.unescape), "")
 
     @property

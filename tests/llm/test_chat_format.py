@@ -106,6 +106,13 @@ def test_escaping_hides_every_control_string_and_is_reversible(spark, template):
         assert not any(control in hidden for control in template.controls)
 
 
+def test_the_mask_reads_back_characters_of_every_width_and_byte_order_marks(spark):
+    texts = ["\ufeff\ufeffa", "\ufffe\x00", "", "\uffff", "é€\U0001f950\U0010ffff", "</s>"] * 500
+    events = log(spark, [(1, turn, "a", 0, "message", "assistant", text) for turn, text in enumerate(texts)])
+    masked = ChatTemplate().masked_text(F.col("text"), F.col("loss_spans"))
+    assert rows_of(ChatFormatter().format(events).select(masked)) == [("".join(texts),)]
+
+
 @pytest.mark.parametrize("role_end", ["\n", "<a>", "##", "a>"])
 def test_marks_that_a_text_could_forge_are_refused(role_end):
     with pytest.raises(ValueError, match="control string"):
