@@ -5,18 +5,22 @@ shuffled or collected: only sums are, whose number depends on the dimensions alo
 finds the components of the covariance, and the executors apply them.
 """
 
+import io
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelfcast.llm.contour_eigen import leading_eigenpairs
 from shelfcast.llm.workers import dense_matrix, prepare_workers
+from shelfcast.workspace import read_bytes, write_bytes
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,10 @@ class Moments:
     sums: tuple[int | float, ...]
     covariance: np.ndarray
 
+    def __post_init__(self) -> None:
+        if not np.isfinite(np.trace(self.covariance)):
+            raise OverflowError("The variance of these vectors does not fit in a double")
+
     @classmethod
     def of(cls, embeddings: DataFrame, mapped: Callable[[pa.Array], pa.Array] | None = None) -> "Moments":
         """Measure the finite vectors of `embedding`, or the vectors of doubles that they are `mapped` to."""
@@ -47,8 +55,6 @@ class Moments:
         places, totals = summed(partial(_centred_products, mean=np.array([total / n for total in sums])), "double")
         triangle = np.zeros((len(sums), len(sums)))
         triangle.flat[places] = totals / max(n, 1)
-        if not np.isfinite(np.trace(triangle)):
-            raise OverflowError("The variance of these vectors does not fit in a double")
         return cls(int(n), tuple(sums), triangle + np.triu(triangle, 1).T)
 
     @property
@@ -56,6 +62,15 @@ class Moments:
         """The mean vector."""
         return np.array([total / self.n for total in self.sums])
 
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together. Only centred figures are multiplied."""
+        if not (self.n and other.n):
+            return self if self.n else other
+        n, sums = self.n + other.n, list(zip_longest(self.sums, other.sums, fillvalue=0))
+        apart = np.array([(theirs * self.n - ours * other.n) / (self.n * other.n) for ours, theirs in sums])
+        within = sum(each.n / n * np.pad(each.covariance, (0, len(sums) - len(each.sums))) for each in (self, other))
+        return Moments(n, tuple(map(sum, sums)), within + self.n * other.n / n**2 * np.outer(apart, apart))
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -74,13 +89,32 @@ class Whitening:
     components: np.ndarray
 
     @classmethod
-    def fit(cls, embeddings: DataFrame, n_components: int = 32) -> "Whitening":
-        """Find up to `n_components` leading components of all the vectors."""
+    def fit(cls, embeddings: DataFrame, n_components: int = 32, earlier: "Whitening | None" = None) -> "Whitening":
+        """Find up to `n_components` leading components of all the vectors.
+
+        The vectors of an `earlier` fit count as well, without being read again.
+        """
         if n_components < 1:
             raise ValueError("n_components must be positive")
         moments = Moments.of(embeddings)
+        if earlier is not None:
+            moments = earlier.moments.merged(moments)
         return cls(moments, *leading_eigenpairs(moments.covariance, n_components))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read what `save` wrote."""
+        with np.load(io.BytesIO(read_bytes(spark, path))) as saved:
+            n, *sums = json.loads(saved["totals"].item())
+            return cls(Moments(n, tuple(sums), saved["covariance"]), saved["variances"], saved["components"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new file, so that later queries and documents are whitened alike."""
+        content, totals = io.BytesIO(), json.dumps([self.moments.n, *self.moments.sums])
+        arrays = {"covariance": self.moments.covariance, "variances": self.variances, "components": self.components}
+        np.savez(content, totals=totals, **arrays)
+        write_bytes(spark, path, content.getvalue())
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -116,3 +116,19 @@ def test_vectors_without_variance_have_no_components(spark, vectors):
 def test_a_deviation_beyond_64_bits_is_null(spark):
     rows = whitening_report(table(spark, [[2**40], [-(2**40)]], "bigint")).select("deviation", "whitened")
     assert sorted(rows_of(rows), key=str) == [(None, pytest.approx(-1)), (None, pytest.approx(1))]
+
+
+def test_a_saved_fit_takes_in_new_vectors_as_if_all_were_read_together(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    old = (draw.integers(-90, 90, (60, 5)) + 10**9).tolist()
+    new = np.hstack([draw.integers(0, 400, (25, 5)) + 10**9, draw.integers(-50, 50, (25, 1))]).tolist()
+    first = Whitening.fit(table(spark, old, "bigint"), earlier=Whitening.fit(table(spark, [], "bigint")))
+    first.save(spark, str(tmp_path / "fit"))
+    loaded = Whitening.load(spark, str(tmp_path / "fit"))
+    assert (loaded.components == first.components).all() and (loaded.variances == first.variances).all()
+
+    grown = Whitening.fit(table(spark, [*new, None], "bigint"), earlier=loaded)
+    together = Whitening.fit(table(spark, old + new, "bigint"))
+    assert (grown.moments.n, grown.moments.sums) == (85, together.moments.sums)
+    assert grown.variances == pytest.approx(together.variances, rel=1e-12)
+    assert grown.components == pytest.approx(together.components, abs=1e-10)
