@@ -87,7 +87,7 @@ class FileGroup:
             fields = reader.csv(list(self.paths), schema, self.sep, self.encoding, header=True, mode=mode)
             fields = fields.selectExpr("*", *FILE_AND_BLOCK)
         else:
-            lines = file_blocks(reader, list(self.paths), self.encoding)
+            lines = _steady_blocks(self.files.sparkSession, list(self.paths), self.encoding)
             fields = self._parsed(whole_records(lines, self.sep, strict), schema, strict)
         record = F.struct(*(F.col(f"field{place}").alias(name) for name, place in places.items()))
         return fields.select(record.alias("record"), "file_name", "block", F.expr(f"{FAULT} AS fault"))
@@ -204,6 +204,19 @@ def number_blocks(placed: DataFrame, name: str, after: int = 0) -> DataFrame:
     return numbered.withColumn(name, F.col(name) + after).drop("block")
 
 
+def _steady_blocks(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+    """`file_blocks` that are cut alike in every scan, even if settings change or executors come and go.
+
+    Spark cuts files by the settings of the session that opened them, so they get a session of their own.
+    """
+    opener = spark.newSession()
+    settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    for name, value in settings.items() - opener.conf.getAll.items():
+        opener.conf.set(name, value)
+    lines = file_blocks(opener.read, paths, encoding)
+    return small_table(spark, [], lines.schema.toDDL()).limit(0).union(lines)
+
+
 def _read_inferred(path: str, groups: Sequence[FileGroup]) -> DataFrame:
     """Give each column the narrowest type that all its values fit.
 

@@ -2,23 +2,31 @@
 
 A task that starts in the middle of a file cannot see whether it is inside quotes. But a line either
 keeps that state or flips it, by the parity of its quotes, so each block can be summed up on its own,
-and a prefix sum over a file's blocks says how each of them starts. Lines that continue a record are
-then sent to the block in which that record began.
+and a prefix sum over a file's blocks says how each of them starts. Each task then joins the lines of
+its blocks as it reads them. Only the rest of a record that began in an earlier block changes tasks.
 
 As in Spark's reader, a quote opens a field only at the field's start. So a line such as ``7,12" PIZZA``
 ends outside quotes however it began. It settles the state, and the parity is counted from there.
 """
 
 import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import broadcast_limit
+from shelfcast.shipping import ship_package
 from shelfcast.workspace import materialize
 
 QUOTED_TEXT = '(?:[^"]++|"")*+'
 UNCLOSED = "ends inside a quoted field"
+EMPTY_LINES = (b"\n", b"\r\n", b"\r")
+PIECE_COLUMNS = "block_no bigint, piece_no bigint, piece binary, unfinished boolean"
 
 
 def ends_in_quotes(line: Column, separator: str) -> Column:
@@ -32,50 +40,108 @@ def ends_in_quotes(line: Column, separator: str) -> Column:
 def whole_records(lines: DataFrame, separator: str, strict: bool = True) -> DataFrame:
     """Join the `line_text` of files, cut at line feeds and as scanned, into each file's records.
 
+    `lines` is scanned more than once, and must come in the same blocks each time.
+
     The result has `file_name`, `block`, `record` and `is_header`. The records of a block come in
     order, from one task. Empty lines between records are left out. A quote that is never closed fails
     the job, naming the file. Unless `strict`, that file has one null record instead, and its lines are
     never gathered.
     """
+    ship_package(lines.sparkSession)
     text = F.col("line_text")
     ended = F.concat(text, F.lit("\n"))
-    pieces = F.when(text.contains("\r"), F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
-    placed = materialize(
-        lines.select("file_name", "block", F.explode(pieces).alias("line_text")).withColumns({
-            "place": F.monotonically_increasing_id(),
-            "opens": ends_in_quotes(text, separator),
-            "closes": text.contains('"') & ~ends_in_quotes(F.concat(F.lit('"'), text), separator),
-        })
+    cut = F.when(text.contains("\r"), F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    marked = lines.select("file_name", "block", F.explode(cut).alias("line_text")).withColumns({
+        "opens": ends_in_quotes(text, separator),
+        "closes": text.contains('"') & ~ends_in_quotes(F.concat(F.lit('"'), text), separator),
+    })
+    blocks = _block_states(marked.withColumn("place", F.monotonically_increasing_id()), strict)
+    begun = _pieces(marked, blocks).where("piece_no > 0 OR NOT starts_inside")
+    records = _with_rests(begun, marked, blocks.where("starts_inside")).select(
+        "file_name",
+        "block",
+        F.rtrim("piece", F.lit("\r\n")).alias("record"),
+        F.expr("block = 0 AND piece_no = 0 AS is_header"),
     )
-    continued = _continued_blocks(placed, strict)
     if strict:
-        return _joined_lines(placed, continued)
-    unclosed = continued.where("unclosed").select("file_name")
-    records = _joined_lines(lookup_join(placed, unclosed, ["file_name"], "left_anti", "place"), continued)
-    return records.union(unclosed.selectExpr("file_name", "0L", "NULL", "false"))
-
-
-def _joined_lines(lines: DataFrame, continued: DataFrame) -> DataFrame:
-    """Send each line to the block in which its record began, and join the lines of each record."""
-    home = F.expr("if(place > first_close, block, coalesce(home, block))")
-    homed = lookup_join(lines, continued, ["file_name", "block"]).withColumn("home", home)
-    in_order = Window.partitionBy("file_name", "home").orderBy("block", "place")
-    numbered = (
-        _with_starts_inside(homed.repartition("file_name", "home"), in_order)
-        .where(F.col("starts_inside") | ~F.col("line_text").isin("\n", "\r\n", "\r"))
-        .withColumn("record_no", F.count_if(~F.col("starts_inside")).over(in_order))
-    )
-    joined = F.expr("array_join(sort_array(collect_list(struct(block, place, line_text))).line_text, '')")
-    records = numbered.groupBy("file_name", "home", "record_no").agg(F.rtrim(joined, F.lit("\r\n")).alias("record"))
-    return records.sortWithinPartitions("file_name", "home", "record_no").selectExpr(
-        "file_name", "home AS block", "record", "home = 0 AND record_no = 1 AS is_header"
+        return records
+    return records.union(blocks.where("unclosed AND is_last").selectExpr("file_name", "0L", "NULL", "false"))
+
+
+def _with_rests(pieces: DataFrame, lines: DataFrame, continued: DataFrame) -> DataFrame:
+    """Complete each unfinished `piece` by the first pieces of the `continued` blocks that follow it."""
+    if continued.isEmpty():
+        return pieces
+    rest = F.expr("array_join(sort_array(collect_list(struct(block, piece))).piece, '') AS rest")
+    firsts = _pieces(lines, continued).where("piece_no = 0")
+    rests = materialize(firsts.groupBy("home").agg(rest).withColumnRenamed("home", "block_no"))
+    if rests.selectExpr("coalesce(sum(octet_length(rest)), 0)").first()[0] <= broadcast_limit(lines.sparkSession):
+        joined = pieces.join(F.broadcast(rests), "block_no", "left")
+    else:
+        joined = pieces.join(rests.withColumn("unfinished", F.lit(True)), ["block_no", "unfinished"], "left")
+        joined = joined.repartition("block_no").sortWithinPartitions("block_no", "piece_no")
+    return joined.withColumn("piece", F.expr("if(unfinished, piece || rest, piece)"))
+
+
+def _pieces(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """What these blocks hold of each record, in order, with the block's columns.
+
+    The blocks are no more than Spark's own list of file splits, so they can always be broadcast.
+    """
+    blocks = F.broadcast(blocks.where("NOT unclosed"))
+    steps = lines.join(blocks, ["file_name", "block"]).selectExpr(
+        "block_no", "starts_inside", "opens", "closes", "binary(line_text) AS line"
     )
+    pieces = steps.mapInArrow(_join_lines, PIECE_COLUMNS)
+    return pieces.join(blocks, "block_no").withColumn("piece", F.col("piece").cast("string"))
+
+
+def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn lines into `PIECE_COLUMNS`. Only the lines of an open record are held from batch to batch."""
+
+    def joined(lines: list[pa.Array], ends: Iterable[int]) -> pa.Array:
+        grouped = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), pa.concat_arrays(lines))
+        return pc.binary_join(grouped, pa.scalar(b"", lines[0].type))
+
+    def numbered(block_no: int, first: int, pieces: pa.Array, unfinished: bool) -> pa.RecordBatch:
+        n = len(pieces)
+        columns = [np.full(n, block_no), np.arange(first, first + n), pieces, np.full(n, unfinished)]
+        return pa.record_batch(columns, ["block_no", "piece_no", "piece", "unfinished"])
+
+    for (block_no, inside), runs in groupby(_runs(batches), lambda run: (run[0][0].as_py(), run[1][0].as_py())):
+        held, n_pieces = [], 0
+        for run in runs:
+            lines, ends_inside = run["line"], _ends_inside(run, inside)
+            if len(ends := np.flatnonzero(~ends_inside) + 1):
+                pieces = joined([*held, lines], ends + sum(map(len, held)))
+                pieces = pieces.filter(pc.invert(pc.is_in(pieces, pa.array(EMPTY_LINES, pieces.type))))
+                yield numbered(block_no, n_pieces, pieces, False)
+                held, n_pieces, lines = [], n_pieces + len(pieces), lines[ends[-1] :]
+            held.append(lines)
+            inside = ends_inside[-1]
+        if inside:
+            yield numbered(block_no, n_pieces, joined(held, [sum(map(len, held))]), True)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever a new block starts."""
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["block_no"].to_numpy(), prepend=-1))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    """Whether each of these consecutive lines ends inside quotes."""
+    opens, closes = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "closes"))
+    flipped = np.logical_xor.accumulate(opens & closes)
+    settling = np.maximum.accumulate(np.where(opens != closes, np.arange(len(lines)), -1))
+    return flipped ^ np.where(settling < 0, starts_inside, (opens ^ flipped)[settling])
 
 
-def _continued_blocks(lines: DataFrame, strict: bool) -> DataFrame:
-    """The blocks that start inside quotes: the `home` block of that record, and the line of its `first_close`.
+def _block_states(lines: DataFrame, strict: bool) -> DataFrame:
+    """Each block's `block_no`, whether it `starts_inside` quotes, and the number of that record's `home` block.
 
-    Unless `strict`, the last block of a file that ends inside quotes is among them, as `unclosed`.
+    Unless `strict`, the blocks of a file that ends inside quotes are `unclosed`, and one of them `is_last`.
     """
     summed = lines.groupBy("file_name", "block").agg(
         F.expr("max(struct(place, opens)) FILTER (WHERE opens != closes) AS settling"),
@@ -87,20 +153,22 @@ def _continued_blocks(lines: DataFrame, strict: bool) -> DataFrame:
         "opens": F.expr(f"coalesce(settling.opens, false) != ({odd})"),
         "closes": F.expr(f"coalesce(settling.opens, true) = ({odd})"),
     })
-    in_order = Window.partitionBy("file_name").orderBy("block")
-    starts_a_record = F.expr("if(starts_inside AND first_close IS NULL, NULL, block)")
-    states = _with_starts_inside(blocks.drop("flips"), in_order).withColumns({
-        "home": F.max(starts_a_record).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+    whole_file = Window.partitionBy("file_name")
+    in_order = whole_file.orderBy("block")
+    numbered = materialize(blocks.drop("flips").withColumn("block_no", F.monotonically_increasing_id()))
+    starts_a_record = F.expr("if(starts_inside AND first_close IS NULL, NULL, block_no)")
+    states = _with_starts_inside(numbered, in_order).withColumns({
+        "home": F.last(starts_a_record, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         "is_last": F.lead("block").over(in_order).isNull(),
     })
-    marked = states.withColumn("unclosed", F.expr("is_last AND if(starts_inside, NOT closes, opens)"))
     if_unclosed = f"raise_error(file_name || ' {UNCLOSED}')" if strict else "true"
-    continued = marked.where(f"if(unclosed, {if_unclosed}, starts_inside)")
-    return materialize(continued.select("file_name", "block", "home", "first_close", "unclosed"))
+    unclosed = F.expr(f"if(is_last AND if(starts_inside, NOT closes, opens), {if_unclosed}, false)")
+    marked = states.withColumn("unclosed", F.bool_or(unclosed).over(whole_file))
+    return materialize(marked.select("file_name", "block", "block_no", "starts_inside", "home", "is_last", "unclosed"))
 
 
 def _with_starts_inside(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add whether each line or block starts inside quotes, from what the earlier ones do.
+    """Add whether each block starts inside quotes, from what the earlier ones do.
 
     `opens` says that a step ends inside if it starts outside, and `closes` the reverse.
     """

@@ -96,3 +96,24 @@ def test_a_ragged_record_or_an_open_quote_fails_and_names_its_file(spark, tmp_pa
         query_csv_tables(spark, "SELECT a FROM t", [CsvTable("t", str(tmp_path))]).collect()
     with pytest.raises(Exception, match="ragged.csv"):
         read_csv(spark, str(tmp_path), {"a": "int"}).collect()
+
+
+def test_records_with_line_breaks_are_joined_where_they_are_read(spark, tmp_path, session_setting):
+    session_setting("spark.sql.files.maxPartitionBytes", "4096")
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    text = tangled_file(4, 250, "\n")
+    (tmp_path / "notes.csv").write_text(text, newline="")
+    notes = read_csv(spark, str(tmp_path), {"a": "string", "b": "string"})
+    assert "Exchange hashpartitioning" not in physical_plan(notes)
+    assert "FileScan text" in physical_plan(notes)
+
+    session_setting("spark.sql.files.maxPartitionBytes", "1500")
+    assert_same_rows(notes, records_of(text))
+
+
+def test_records_too_long_to_broadcast_keep_their_order(spark, tmp_path, session_setting, without_broadcasts):
+    session_setting("spark.sql.files.maxPartitionBytes", "900")
+    text = tangled_file(5, 120, "\n")
+    (tmp_path / "notes.csv").write_text(text, newline="")
+    expected = [(place, *record) for place, record in enumerate(records_of(text), start=1)]
+    assert_same_rows(read_csv(spark, str(tmp_path), NOTES, "place"), expected)
