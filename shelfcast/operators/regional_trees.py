@@ -13,15 +13,16 @@ one row per region and round, and is never collected.
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup_join
-from shelfcast.operators.trees import LEAF, Tree, between, grow_tree
+from shelfcast.operators.trees import LEAF, Tree, between, boost_trees
 from shelfcast.shipping import ship_package
 from shelfcast.workspace import materialize, read_text, write_text
 
@@ -60,10 +61,9 @@ class RegionalTrees:
             # Ties between cuts must not depend on the order in which the cells arrive.
             order = np.lexsort(matrix.T)
             matrix, weights, totals = matrix[order], *(region[name].to_numpy()[order] for name in ("weight", "total"))
-            residuals, depth_left, rows = totals / weights, max_depth - trunk.values[number], []
-            for done in range(n_rounds):
-                tree, gains = grow_tree(matrix, weights, residuals, depth_left, min_error, learning_rate if done else 1)
-                residuals = residuals - tree.predict(matrix)
+            depth_left, rows = max_depth - trunk.values[number], []
+            trees = boost_trees(matrix, weights, totals / weights, depth_left, min_error, learning_rate)
+            for done, (tree, gains) in enumerate(islice(trees, n_rounds)):
                 rows.append((np.int32(number), np.int32(done + 1), tree.features.astype(np.int32), tree.values, gains))
             columns = [pa.array(column) for column in zip(*rows, strict=True)]
             return pa.table(columns, ["region", "round_no", "splits", "values", "gains"])
@@ -88,15 +88,21 @@ class RegionalTrees:
         return replace(self, branches=self.branches.where(F.col("round_no") <= n_rounds))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace the `features` of rows or cells by their `prediction`. Only distinct ones meet the trees."""
+        """Replace the `features` of rows or cells by their `prediction`. Only distinct ones meet the trees.
+
+        Rows fetch their prediction by one number, a hash that is checked to tell all their features apart.
+        """
 
         def score(points: pa.Table, branches: pa.Table) -> pa.Table:
             return points.select(["features"]).append_column("prediction", [sum(_steps(points, branches))])
 
         schema = f"features {rows.schema['features'].dataType.simpleString()}, prediction double"
-        predictions = self._by_region(rows.select("features").distinct(), score, schema)
-        spread = rows.withColumn("_lot", F.xxhash64(F.struct(rows["*"])))
-        return lookup_join(spread, materialize(predictions), ["features"], spread_by="_lot").drop("features", "_lot")
+        distinct = rows.select("features.*").distinct().select(F.struct("*").alias("features"))
+        predictions = materialize(self._by_region(distinct, score, schema))
+        key = _unique_key(predictions)
+        keyed = rows.withColumns({"_key": key, "_lot": F.xxhash64(F.struct(rows["*"]))}).drop("features")
+        lookup = materialize(predictions.select(key.alias("_key"), "prediction"))
+        return lookup_join(keyed, lookup, ["_key"], spread_by="_lot").drop("_key", "_lot")
 
     def errors_by_round(self, cells: DataFrame) -> list[float]:
         """After each round, the squared error of the labelled cells' means, weighted by their rows."""
@@ -135,6 +141,18 @@ class RegionalTrees:
         return sliced.cogroup(copied).applyInArrow(compute, schema)
 
 
+def _unique_key(distinct: DataFrame) -> Column:
+    """The first seed's hash of `features` under which no two of these rows collide."""
+    keys = (_feature_hash(distinct.select("features.*").columns, seed) for seed in count())
+    return next(key for key in keys if distinct.select(F.count("*") == F.count_distinct(key)).first()[0])
+
+
+def _feature_hash(names: Sequence[str], seed: int) -> Column:
+    # Spark's hashes skip nulls, so their places are hashed as well.
+    fields = [F.col("features")[name] for name in names]
+    return F.xxhash64(F.lit(seed), *fields, *map(F.isnull, fields))
+
+
 def _grow_trunk(points: DataFrame, max_depth: int, region_cells: int) -> tuple[Tree, list[float]]:
     """Cut, a level per job, every node of more than `region_cells` points. Also returns each feature's gain.
 
@@ -188,10 +206,13 @@ def _n_tasks(points: DataFrame, trunk: Tree) -> int:
 
 
 def _steps(points: pa.Table, branches: pa.Table) -> Iterator[np.ndarray]:
-    """What each round adds to the prediction of each point."""
-    matrix, by_round = _matrix(points["point"]), branches.sort_by("round_no")
+    """What each round adds to the prediction of each point. Cuts that repeat are followed only once."""
+    matrix, by_round, followed = _matrix(points["point"]), branches.sort_by("round_no"), None
     for splits, values in zip(by_round["splits"], by_round["values"], strict=True):
-        yield Tree(splits.values.to_numpy(), values.values.to_numpy()).predict(matrix)
+        tree = Tree(splits.values.to_numpy(), values.values.to_numpy())
+        if not (followed and tree.cuts_like(followed)):
+            followed, leaves = tree, tree.leaves(matrix)
+        yield tree.values[leaves]
 
 
 def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:

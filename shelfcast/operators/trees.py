@@ -1,5 +1,6 @@
 """A regression tree over the few thousand weighted cells that one task holds."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -21,12 +22,19 @@ class Tree:
 
     def leaves(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each row of `points` ends in."""
-        first_children = 2 * np.cumsum(self.features != LEAF) - 1
-        nodes, moving = np.zeros(len(points), np.int32), np.arange(len(points))
-        while len(moving := moving[self.features[nodes[moving]] != LEAF]):
-            at = nodes[moving]
-            nodes[moving] = first_children[at] + (points[moving, self.features[at]] > self.values[at])
-        return nodes
+        splits = self.features != LEAF
+        # A leaf leads back to itself, as no value lies above infinity.
+        first_children = np.where(splits, 2 * splits.cumsum() - 1, np.arange(len(splits)))
+        features, thresholds = np.maximum(self.features, 0), np.where(splits, self.values, np.inf)
+        nodes, values, starts = np.zeros(len(points), np.intp), points.ravel(), np.arange(len(points)) * points.shape[1]
+        while splits[nodes].any():
+            nodes = first_children[nodes] + (values[starts + features[nodes]] > thresholds[nodes])
+        return nodes.astype(np.int32)
+
+    def cuts_like(self, other: "Tree") -> bool:
+        """Whether the trees differ in no more than the values of their leaves."""
+        splits = self.features != LEAF
+        return np.array_equal(self.features, other.features) and (self.values == other.values)[splits].all()
 
     def predict(self, points: np.ndarray) -> np.ndarray:
         """The value of each point's leaf."""
@@ -39,64 +47,120 @@ def between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
     return np.where(middle < upper, middle, lower)
 
 
+class Level:
+    """One level's nodes, with all that the search for their cuts needs besides the labels.
+
+    For each feature, `order` has the cells that are not yet in a leaf, by node and then by that feature.
+    `route` is the node that each cell of the level above went to.
+    """
+
+    def __init__(self, by_feature: np.ndarray, weights: np.ndarray, order: np.ndarray, sizes: np.ndarray):
+        self.order, self.sizes, self.starts, self.route = order, sizes, sizes.cumsum() - sizes, None
+        self.nodes = np.repeat(np.arange(len(sizes)), sizes)
+        self._values = _take_by_row(by_feature, order)
+        left = self._running(weights.take(order))
+        self._whole = np.repeat(left[0, self.starts + sizes - 1], sizes)
+        possible = left < self._whole
+        possible[:, :-1] &= self._values[:, :-1] < self._values[:, 1:]
+        # A cut lies between two values, which is at few of the places. They are listed by place, then feature.
+        self._places, self._features = np.divmod(np.flatnonzero(possible.T), len(order))
+        rows, self._cut_nodes = self._features * order.shape[1], self.nodes[self._places]
+        self._ends, self._firsts = rows + self._places, rows + self.starts[self._cut_nodes]
+        left, self._whole = left.take(self._ends), self._whole[self._places]
+        self._divisors = left * (self._whole - left)
+        self._first_cuts = np.flatnonzero(np.diff(self._cut_nodes, prepend=-1))
+
+    def best_cuts(self, excess: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gain, feature and threshold of each node's best cut; the gain is -1 if there is none.
+
+        The `excess` of a node's cells sums to zero.
+        """
+        n_nodes, terms = len(self.sizes), excess.take(self.order)
+        gain, feature, threshold = np.full(n_nodes, -1.0), np.zeros(n_nodes, np.intp), np.zeros(n_nodes)
+        if len(self._ends):
+            sums, nodes = terms.cumsum(1), self._cut_nodes[self._first_cuts]
+            left = sums.take(self._ends) - (sums.take(self._firsts) - terms.take(self._firsts))
+            gains = left**2 * self._whole / self._divisors
+            gain[nodes] = np.maximum.reduceat(gains, self._first_cuts)
+            tied = np.flatnonzero(gains == gain[self._cut_nodes])
+            best = tied[tied.searchsorted(self._first_cuts)]
+            feature[nodes] = self._features[best]
+            threshold[nodes] = between(self._values.take(self._ends[best]), self._values.take(self._ends[best] + 1))
+        return gain, feature, threshold
+
+    def _running(self, values: np.ndarray) -> np.ndarray:
+        sums = values.cumsum(1)
+        return sums - np.repeat(sums[:, self.starts] - values[:, self.starts], self.sizes, 1)
+
+
+def boost_trees(
+    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, max_depth: int, min_error: float, learning_rate: float
+) -> Iterator[tuple[Tree, np.ndarray]]:
+    """`grow_tree` round after round. The first tree fits the labels in full and the rest are shrunk."""
+    known: list[Level] = []
+    for done in count():
+        tree, gains = grow_tree(points, weights, labels, max_depth, min_error, learning_rate if done else 1, known)
+        yield tree, gains
+        labels = labels - tree.predict(points)
+
+
 def grow_tree(
-    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, max_depth: int, min_error: float, step: float
+    points: np.ndarray,
+    weights: np.ndarray,
+    labels: np.ndarray,
+    max_depth: int,
+    min_error: float,
+    step: float,
+    known: list[Level] | None = None,
 ) -> tuple[Tree, np.ndarray]:
     """Grow a tree whose leaves hold `step` times their mean label. Returns it with each feature's gain.
 
     A node is split for as long as its total squared error exceeds `min_error`, by the best of all cuts
     between two values of a feature. What that one cut gains does not decide: the first of the two that
     free a rare cell gains ever less as its neighbours grow, while the cell's error stays the same.
+
+    `known` carries the levels from one tree to the next over the same points and weights. They are used
+    again for as long as the cells are divided alike.
     """
     by_feature, gains, levels = np.ascontiguousarray(points.T), np.zeros(points.shape[1]), []
-    # For each feature, the cells that are not yet in a leaf, by node and then by that feature.
-    order, sizes = np.arange(len(points))[None], np.array([len(points)])
-    excess, children = np.empty(len(points)), np.empty(len(points), np.min_scalar_type(len(points)))
-    for depth in count():
-        cells, starts, nodes = order[0], sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        means = np.add.reduceat((weights * labels)[cells], starts) / np.add.reduceat(weights[cells], starts)
+    known = [] if known is None else known
+    if not known:
+        known.append(Level(by_feature, weights, np.argsort(by_feature, kind="stable"), np.array([len(points)])))
+    excess, totals = np.empty(len(points)), weights * labels
+    for depth, level in enumerate(known):
+        cells, starts, nodes = level.order[0] if depth else np.arange(len(points)), level.starts, level.nodes
+        cell_weights = weights[cells]
+        means = np.add.reduceat(totals[cells], starts) / np.add.reduceat(cell_weights, starts)
         deviations = labels[cells] - means[nodes]
-        excess[cells] = weights[cells] * deviations
-        unsettled = np.add.reduceat(excess[cells] * deviations, starts) > min_error
+        excess[cells] = cell_excess = cell_weights * deviations
+        unsettled = np.add.reduceat(cell_excess * deviations, starts) > min_error
         if depth >= max_depth or not unsettled.any():
-            levels.append((np.full(len(sizes), LEAF), step * means))
+            levels.append((np.full(len(starts), LEAF), step * means))
             break
-        if not depth:
-            order = np.argsort(by_feature, kind="stable")
-        gain, feature, threshold = _best_cuts(by_feature, order, weights, excess, sizes)
+        gain, feature, threshold = level.best_cuts(excess)
         splits = unsettled & (gain >= 0)
         levels.append((np.where(splits, feature, LEAF), np.where(splits, threshold, step * means)))
         gains += np.bincount(feature[splits], gain[splits], len(gains))
         if not (n_children := 2 * splits.sum()):
             break
-        child = 2 * (splits.cumsum() - 1)[nodes] + (by_feature[feature[nodes], cells] > threshold[nodes])
-        children[cells] = np.where(splits[nodes], child, n_children)
-        sizes = np.bincount(children[cells])[:n_children]
-        order = np.take_along_axis(order, np.argsort(children[order], kind="stable")[:, : sizes.sum()], 1)
+        above = by_feature.take((feature * len(points))[nodes] + cells) > threshold[nodes]
+        route = np.where(splits[nodes], (2 * splits.cumsum() - 2)[nodes] + above, LEAF)
+        if depth + 1 == len(known) or not np.array_equal(known[depth + 1].route, route):
+            known[depth + 1 :] = [_next_level(by_feature, weights, level.order, cells, route)]
     return Tree(*map(np.concatenate, zip(*levels, strict=True))), gains
 
 
-def _best_cuts(
-    by_feature: np.ndarray, order: np.ndarray, weights: np.ndarray, excess: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The gain, feature and threshold of each node's best cut; the gain is -1 if there is none.
+def _next_level(
+    by_feature: np.ndarray, weights: np.ndarray, order: np.ndarray, cells: np.ndarray, route: np.ndarray
+) -> Level:
+    sizes = np.bincount(route[route != LEAF])
+    children = np.empty(len(weights), np.min_scalar_type(len(sizes)))
+    children[cells] = np.where(route == LEAF, len(sizes), route)
+    places = np.argsort(children.take(order), kind="stable")[:, : sizes.sum()]
+    level = Level(by_feature, weights, _take_by_row(order, places), sizes)
+    level.route = route
+    return level
 
-    The `excess` of a node's cells sums to zero.
-    """
-    starts = sizes.cumsum() - sizes
 
-    def running(values: np.ndarray) -> np.ndarray:
-        sums = values.cumsum(1)
-        return sums - np.repeat(sums[:, starts] - values[:, starts], sizes, 1)
-
-    values, left = np.take_along_axis(by_feature, order, 1), running(weights[order])
-    whole = np.repeat(left[0, starts + sizes - 1], sizes)
-    possible = left < whole
-    possible[:, :-1] &= values[:, :-1] < values[:, 1:]
-    gains = np.full(left.shape, -1.0)
-    np.divide(running(excess[order]) ** 2 * whole, left * (whole - left), gains, where=possible)
-    by_place, places = gains.max(0), np.arange(order.shape[1])
-    gain = np.maximum.reduceat(by_place, starts)
-    place = np.minimum.reduceat(np.where(by_place == np.repeat(gain, sizes), places, len(places)), starts)
-    feature = gains[:, place].argmax(0)
-    return gain, feature, between(values[feature, place], values[feature, np.minimum(place + 1, places[-1])])
+def _take_by_row(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return matrix.take(places + np.arange(0, matrix.size, matrix.shape[1])[:, None])

@@ -1,16 +1,18 @@
 """Deep boosting by regions, against a recursive definition and against MLlib."""
 
 from dataclasses import replace
+from itertools import islice
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from shelfcast.operators import regional_trees
 from shelfcast.operators.boosting import Boosting, DeepTreeModel, Examples, TreeModel, fit_trees, load_trees
-from shelfcast.operators.trees import LEAF, grow_tree
+from shelfcast.operators.trees import LEAF, Level, boost_trees, grow_tree
 from shelfcast.plans.forecast.backtests import early_stopped_fit
 from shelfcast.session import small_table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 
 IN_REGIONS = Boosting(max_depth=24, n_rounds=3, region_cells=100)
 
@@ -121,3 +123,37 @@ def test_a_saved_model_scores_new_and_repeated_rows_alike_in_slices_and_without_
 def test_a_deep_fit_can_stop_early(spark, awkward_dir):
     result = early_stopped_fit(spark, awkward_dir, patience=2, settings=Boosting(32, 8)).first()
     assert result.stop_round == min(result.best_round + 2, 8)
+
+
+def test_rows_fetch_their_prediction_by_one_number_even_if_hashes_collide(spark, model, monkeypatch):
+    rows = spark.range(300).selectExpr("id", "struct(id % 6 AS a, 1 AS b, 0 AS c, id % 89 AS d) AS features")
+    scored = model.predict(rows)
+    joins = [line for line in physical_plan(scored).splitlines() if "Join" in line]
+    assert joins and not any("features" in line for line in joins)
+
+    sound = regional_trees._feature_hash
+    monkeypatch.setattr(regional_trees, "_feature_hash", lambda names, n: sound(names, n) % (2**60 if n else 3))
+    assert_same_rows(model.predict(rows), rows_of(scored))
+
+
+def test_points_that_share_no_value_are_binned_once_for_several_trees():
+    draw = np.random.default_rng(7)
+    points, weights = draw.random((200, 2)), draw.integers(1, 9, 200).astype(float)
+    known = []
+    for labels in (points.sum(1), points.prod(1)):
+        tree, _ = grow_tree(points, weights, labels, 7, 1e-9, 1, known)
+        assert tree.predict(points) == pytest.approx(fitted_by_recursion(points, weights, labels, 7, 1e-9))
+
+
+def test_cuts_that_would_come_out_the_same_are_not_searched_for_again():
+    points, weights, labels = np.arange(8.0)[:, None], np.ones(8), np.array([0, 0, 0, 0, 1, 30, 900, 27_000.0])
+    rounds = boost_trees(points, weights, labels, 3, 1e-6, 0.3)
+    boosted = [next(rounds)]
+    with patch("shelfcast.operators.trees.Level", side_effect=Level) as search:
+        boosted += islice(rounds, 29)
+    assert search.call_count < 6
+    for done, (tree, gains) in enumerate(boosted):
+        expected, expected_gains = grow_tree(points, weights, labels, 3, 1e-6, 0.3 if done else 1)
+        assert tree.cuts_like(expected) and tree.values.tolist() == expected.values.tolist()
+        assert gains.tolist() == expected_gains.tolist()
+        labels = labels - expected.predict(points)
