@@ -8,9 +8,11 @@ trees of moderate depth (`TreeModel`); very deep ones are grown region by region
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from itertools import islice
 
+import numpy as np
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.cells import CellTotals, cell_mean, cell_totals, labelled
 from shelfcast.operators.regional_trees import RegionalTrees
-from shelfcast.session import tasks_for_iterating
+from shelfcast.operators.residual_grid import MAX_GRID_DEPTH, ResidualGrid
+from shelfcast.operators.trees import LEAF, Tree
+from shelfcast.session import small_table, tasks_for_iterating
 from shelfcast.workspace import materialize
 
 MLLIB_MAX_DEPTH = 30
@@ -92,15 +96,17 @@ class Examples:
         features = self.cells.select("features.*")
         return list(features.select(*map(F.count_distinct, features.columns)).first())
 
-    def points(self) -> DataFrame:
-        """The cells as MLlib's weighted points."""
+    def dealt(self) -> DataFrame:
+        """The cells in partitions that suit many passes."""
         n_tasks = tasks_for_iterating(self.cells.sparkSession, self.totals.n_cells)
-        weight = F.col("n_known").alias("_weight")
         # MLlib pairs points with their checkpointed residuals by position. Sorting makes sure that a
         # partition recomputed after the loss of an executor comes back in the same order.
-        spread = self.cells.repartition(n_tasks, "features")
-        ordered = spread.sortWithinPartitions("features", "n_known", "total")
-        return _with_vector(ordered).select("_vector", cell_mean().alias("_label"), weight)
+        return self.cells.repartition(n_tasks, "features").sortWithinPartitions("features", "n_known", "total")
+
+    def points(self) -> DataFrame:
+        """The cells as MLlib's weighted points."""
+        weight = F.col("n_known").alias("_weight")
+        return _with_vector(self.dealt()).select("_vector", cell_mean().alias("_label"), weight)
 
 
 class TreeModel:
@@ -205,6 +211,37 @@ def grow_trees(examples: Examples, settings: Boosting) -> Iterator[WeightedTree]
     MLlib's own boosting can be neither paused nor resumed, so here each of its single trees is
     fitted to the residuals of those before.
     """
+    grow = _grow_on_grids if settings.max_depth <= MAX_GRID_DEPTH else _grow_on_cells
+    return grow(examples, settings)
+
+
+def _grow_on_grids(examples: Examples, settings: Boosting) -> Iterator[WeightedTree]:
+    spark, estimator = examples.cells.sparkSession, DecisionTreeRegressor(**_tree_options(examples, settings))
+    with closing(ResidualGrid(examples.dealt())) as grid:
+        for done in range(settings.n_rounds):
+            rows = [(row[:-2], *row[-2:]) for row in grid.points(settings.max_depth).tolist()]
+            points = small_table(spark, rows, "_vector array<double>, _label double, _weight double")
+            estimator.setMaxBins(max(estimator.getMaxBins(), math.isqrt(len(rows)) + 1))
+            tree = estimator.fit(points.withColumn("_vector", array_to_vector("_vector")))
+            weight = settings.learning_rate if done else 1.0
+            yield tree, weight
+            grid.subtract(_as_arrays(tree), weight)
+
+
+def _as_arrays(tree: DecisionTreeRegressionModel) -> Tree:
+    """MLlib shows a tree's nodes only in its Scala API."""
+    nodes, found = [tree._java_obj.rootNode()], []
+    for node in nodes:
+        if node.numDescendants():
+            split = node.split()
+            found.append((split.featureIndex(), split.threshold()))
+            nodes += [node.leftChild(), node.rightChild()]
+        else:
+            found.append((LEAF, node.prediction()))
+    return Tree(*map(np.array, zip(*found, strict=True)))
+
+
+def _grow_on_cells(examples: Examples, settings: Boosting) -> Iterator[WeightedTree]:
     estimator, points = DecisionTreeRegressor(**_tree_options(examples, settings)), examples.points()
     for done in range(settings.n_rounds):
         if done % CHECKPOINT_INTERVAL == 0:

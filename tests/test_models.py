@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
+from shelfcast.operators import residual_grid
 from shelfcast.operators.boosting import Boosting, Examples, TreeModel, fit_trees, grow_trees
 from shelfcast.operators.cells import fold_rows
 from shelfcast.plans.forecast import backtests, baselines, fitting, horizon
@@ -131,6 +132,18 @@ def test_trees_grown_one_at_a_time_equal_those_of_one_fit(examples):
     assert grown.rss_by_round(examples) == pytest.approx(TreeModel.fit(examples, settings).rss_by_round(examples))
 
 
+def test_shallow_trees_come_from_a_few_points_and_equal_those_of_all_cells(spark, monkeypatch):
+    monkeypatch.setattr(residual_grid, "TREES_PER_CHECKPOINT", 2)
+    features = "struct(id % 301 AS a, id % 17 / 4 AS b, id % 3 AS c) AS features"
+    label = "sqrt(id % 301) + id % 17 * (id % 3) / 3 + sin(id)"
+    rows = spark.range(6000).selectExpr("id", features, "1 + id % 4 AS n_known", f"(1 + id % 4) * ({label}) AS total")
+    examples, settings = Examples.of(rows.where("id < 3000").selectExpr("*", "0D AS spread")), Boosting(4, 5)
+    with patch.object(DecisionTreeRegressor, "fit", autospec=True, side_effect=DecisionTreeRegressor.fit) as fit:
+        grown = TreeModel.of_trees(list(grow_trees(examples, settings)))
+    assert max(call.args[1].count() for call in fit.call_args_list) < 500
+    assert_same_rows(grown.predict(rows), rows_of(TreeModel.fit(examples, settings).predict(rows)))
+
+
 def test_a_week_with_a_single_sale_is_still_described(spark, tmp_path):
     sales = [*(sale(row) for row in range(99)), sale(99, week=None, demand=50)]
     data_dir = write_tables(tmp_path, **AWKWARD_TABLES | {"weekly_sales": sales})
