@@ -5,7 +5,7 @@ Spark's CSV reader assumes one layout for all files, drops blank lines and accep
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ INFERRED_TYPES = ("empty", "int", "bigint", "double", "string")
 # The shapes of a field that can be read without guessing: bare, or quoted with inner quotes doubled.
 WELL_FORMED_FIELD_PATTERN = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
+# Java matches a pattern by recursion, so one pattern must not cover more fields than this.
+MAX_MATCHED_FIELDS = 1000
+
 
 def without_carriage_return(line: str) -> Column:
     """The named column without the one carriage return that a Windows line end leaves on it."""
@@ -63,6 +66,21 @@ def needed_type(value: Column) -> Column:
     )
 
 
+def surely_fits(line: Column, places: Sequence[int], separator: str) -> Column:
+    """Whether a look at the unparsed line shows that no field needs more than its place in `INFERRED_TYPES`.
+
+    It is false wherever that takes parsing, as for a whole number near the end of its range.
+    """
+    if len(places) > MAX_MATCHED_FIELDS or len(separator) != 1 or separator in f'0123456789-."{MISSING_TEXT}':
+        return F.lit(False)
+    mark = re.escape(separator)
+    numbers = ("", "-?[0-9]{1,9}+", "-?[0-9]{1,18}+", DECIMAL_NUMBER_PATTERN)
+    values = (f"(?:{number}|{MISSING_TEXT}|)" for number in numbers)
+    fields = [*(f'{value}|"{value}"' for value in values), f'"(?:[^"]++|"")*+"|[^{mark}"]*+']
+    ends = [*[mark] * (len(places) - 1), r"\z"]
+    return line.rlike(r"\A" + "".join(f"(?>(?:{fields[place]}){end})" for place, end in zip(places, ends, strict=True)))
+
+
 def parse_whole_number(field: str, data_type: str) -> Column:
     """The named field as an ``int`` or a ``bigint``; null unless it fits exactly."""
     value = f"""try_cast(btrim(`{field}`, '"') AS {data_type})"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfcast.functions.csv_fields import INFERRED_TYPES, MISSING_TEXT, needed_type
+from shelfcast.functions.csv_fields import INFERRED_TYPES, MISSING_TEXT, needed_type, surely_fits
 from shelfcast.functions.text import natural_order
 from shelfcast.operators.ranking import number_runs, place_rows
 from shelfcast.session import run_together, small_table
@@ -44,12 +44,16 @@ FAULT = "left(malformed, 200)"
 # `from_csv` takes U+FFFF for the end of its input, so that character passes through it in another form.
 STAND_INS = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
+# So many records give a first guess of the column types, against which all others are then checked.
+GUESSING_RECORDS = 1000
+
 
 @dataclass(frozen=True)
 class FileGroup:
     """Files with one `header`, and whether they are `plain`: one record per line.
 
-    `files` has the `file_name` and `n_lines` of each, and `example` names the first.
+    `files` has the `file_name` and `n_lines` of each, and `example` names the first. `title` is the hash of
+    the header's line.
     """
 
     header: tuple[str, ...]
@@ -59,6 +63,7 @@ class FileGroup:
     paths: Sequence[str]
     sep: str
     encoding: str
+    title: int | None
 
     def places(self, columns: Columns) -> dict[str, int]:
         """Where the header has each of these columns, by its own name or its delivered one."""
@@ -69,11 +74,12 @@ class FileGroup:
         """Those of the columns that the header lacks."""
         return [name for name in columns if name not in self.places(columns)]
 
-    def read(self, columns: Columns, strict: bool = True) -> DataFrame:
+    def read(self, columns: Columns, strict: bool = True, checked: bool = False) -> DataFrame:
         """Each record's typed columns as the struct `record`, with its `file_name`, `block` and `fault`.
 
         A missing column fails, naming the file. If `strict`, so does a value that does not fit, a wrong
         number of fields or a quote that is never closed; otherwise such a record has a `fault` that shows it.
+        Of plain files that are already `checked`, only the fields in use are parsed.
         """
         if missing := self.missing(columns):
             raise MissingColumnsError(self.example, missing)
@@ -82,7 +88,7 @@ class FileGroup:
         typed = (f"field{place} {types.get(place, 'string')}" for place in range(len(self.header)))
         schema = ", ".join([*typed, "malformed string"])
         if self.plain:
-            reader = reader.options(**DIALECT, **KEEP_MALFORMED, columnPruning=False, recursiveFileLookup=True)
+            reader = reader.options(**DIALECT, **KEEP_MALFORMED, columnPruning=checked, recursiveFileLookup=True)
             mode = "FAILFAST" if strict else "PERMISSIVE"
             fields = reader.csv(list(self.paths), schema, self.sep, self.encoding, header=True, mode=mode)
             fields = fields.selectExpr("*", *FILE_AND_BLOCK)
@@ -92,6 +98,26 @@ class FileGroup:
         record = F.struct(*(F.col(f"field{place}").alias(name) for name, place in places.items()))
         return fields.select(record.alias("record"), "file_name", "block", F.expr(f"{FAULT} AS fault"))
 
+    def needed_types(self) -> dict[str, int]:
+        """For plain files, the place in `INFERRED_TYPES` that all values of each column need.
+
+        Every line is matched against the types of the first records. Only lines that may not fit those
+        are parsed, and a malformed one fails, naming its file.
+        """
+        names = dict.fromkeys(self.header, "string")
+        guess = _needed_types(self.read(names).limit(GUESSING_RECORDS))
+        lines = file_blocks(self.files.sparkSession.read, list(self.paths), self.encoding, line_end=None)
+        text = F.col("line_text")
+        is_title = F.xxhash64(text) == self.title
+        doubtful = lines.where((text != "") & (is_title | ~surely_fits(text, list(guess.values()), self.sep)))
+        records = doubtful.withColumns({"record": text, "is_title": is_title, "is_header": F.lit(False)})
+        fields = [f"field{place}" for place in range(len(self.header))]
+        parsed = self._parsed(records, ", ".join(f"{name} string" for name in [*fields, "malformed"]), strict=True)
+        found = parsed.groupBy("is_title").agg(F.count("*"), F.array(*(F.max(needed_type(F.col(f))) for f in fields)))
+        # A header that a file repeats is a record like any other.
+        needs = [need for title, n_lines, need in found.collect() if not title or n_lines > self.files.count()]
+        return {name: max(places) for name, *places in zip(names, guess.values(), *needs, strict=True)}
+
     def _parsed(self, records: DataFrame, schema: str, strict: bool) -> DataFrame:
         record = reduce(lambda text, swap: F.replace(text, *map(F.lit, swap)), STAND_INS, F.col("record"))
         fields = F.inline(F.array(F.from_csv(record, schema, {**DIALECT, **KEEP_MALFORMED, "sep": self.sep})))
@@ -133,7 +159,7 @@ def group_files(spark: SparkSession, paths: Sequence[str], sep: str = ",", encod
         reader = spark.read.options(**DIALECT, sep=sep, encoding=encoding, header=True, multiLine=bool(kind.long_title))
         header = () if kind.title is None else tuple(reader.csv(reader_path(kind.example)).columns)
         named = members.select("file_name", "n_lines")
-        return FileGroup(header, kind.plain, named, kind.example, own_paths, sep, encoding)
+        return FileGroup(header, kind.plain, named, kind.example, own_paths, sep, encoding, kind.title)
 
     return run_together(spark, [partial(describe, kind) for kind in sorted(kinds, key=lambda kind: kind.example)])
 
@@ -227,12 +253,20 @@ def _read_inferred(path: str, groups: Sequence[FileGroup]) -> DataFrame:
         raise FileNotFoundError(f"{path} holds no CSV file with a header")
     names = dict.fromkeys((name for group in groups for name in group.header), "string")
 
-    def as_texts(group: FileGroup) -> DataFrame:
-        texts = group.read(names).select("record")
-        return texts if group.plain else materialize(texts)
+    def examine(group: FileGroup) -> tuple[DataFrame, dict[str, int]]:
+        texts = group.read(names, checked=True).select("record")
+        if group.plain:
+            return texts, group.needed_types()
+        stored = materialize(texts)
+        return stored, _needed_types(stored)
+
+    texts, needs = zip(*run_together(groups[0].files.sparkSession, [partial(examine, g) for g in groups]), strict=True)
+    widest = {name: max(need[name] for need in needs) for name in names}
+    typed = (F.col("record")[name].cast(INFERRED_TYPES[place] if place else "string") for name, place in widest.items())
+    return reduce(DataFrame.union, texts).select(*typed).toDF(*names)
+
 
-    texts = reduce(DataFrame.union, map(as_texts, groups))
-    values = [F.col("record")[name] for name in names]
-    widest = texts.select(*(F.max(needed_type(value)) for value in values)).first()
-    types = [INFERRED_TYPES[place] if place else "string" for place in widest]
-    return texts.select(*(value.cast(kind) for value, kind in zip(values, types, strict=True))).toDF(*names)
+def _needed_types(texts: DataFrame) -> dict[str, int]:
+    names = texts.schema["record"].dataType.names
+    widest = texts.select(*(F.max(needed_type(F.col("record")[name])) for name in names)).first()
+    return {name: place or 0 for name, place in zip(names, widest, strict=True)}

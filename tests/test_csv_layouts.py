@@ -11,7 +11,7 @@ import random
 import pytest
 
 from shelfcast.plans.ingest.querying import CsvTable, query_csv_tables
-from shelfcast.sources.csv_files import group_files, read_csv
+from shelfcast.sources.csv_files import GUESSING_RECORDS, group_files, read_csv
 from shelfcast.sources.schemas import MissingColumnsError
 from tests.compare import assert_same_rows, physical_plan
 from tests.test_csv import HARD_TEXTS
@@ -117,3 +117,25 @@ def test_records_too_long_to_broadcast_keep_their_order(spark, tmp_path, session
     (tmp_path / "notes.csv").write_text(text, newline="")
     expected = [(place, *record) for place, record in enumerate(records_of(text), start=1)]
     assert_same_rows(read_csv(spark, str(tmp_path), NOTES, "place"), expected)
+
+
+def test_one_late_value_widens_its_column_and_a_query_parses_only_what_it_uses(spark, tmp_path):
+    late = ['2147483647,2147483648,9223372036854775808,"1.5",+5,7,NA', '"-3",1,1,NA,"a,b",,""']
+    (tmp_path / "a.csv").write_text("\n".join(["a,b,c,d,e,f,g", *["1,1,1,1,1,NA,"] * 2 * GUESSING_RECORDS, *late]))
+    table = read_csv(spark, str(tmp_path))
+    assert [kind for _, kind in table.dtypes] == ["int", "bigint", "double", "double", "string", "int", "string"]
+    assert_same_rows(table.select("a", "d").distinct(), [(1, 1.0), (2147483647, 1.5), (-3, None)])
+    assert "ReadSchema: struct<field3:string>" in physical_plan(table.select("d"))
+
+    [group] = group_files(spark, [str(tmp_path)])
+    assert list(group.needed_types().values()) == [1, 2, 3, 3, 4, 1, 0]
+
+
+def test_a_late_second_header_is_a_record_and_a_late_ragged_record_fails(spark, tmp_path):
+    lines = ["a,b", *["1,2"] * 2 * GUESSING_RECORDS]
+    (tmp_path / "late.csv").write_text("\n".join([*lines, "a,b"]))
+    assert read_csv(spark, str(tmp_path)).dtypes == [("a", "string"), ("b", "string")]
+    for ragged in ("1", "1,2,3"):
+        (tmp_path / "late.csv").write_text("\n".join([*lines, ragged]))
+        with pytest.raises(Exception, match="late.csv"):
+            read_csv(spark, str(tmp_path))
