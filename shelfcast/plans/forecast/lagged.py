@@ -12,10 +12,10 @@ from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import hot_keys, lookup_join, match_join
 from shelfcast.operators.metrics import rmse
 from shelfcast.operators.stacking import stack_tables
 from shelfcast.plans.forecast.baselines import HISTORY_LEVELS
@@ -27,6 +27,9 @@ from shelfcast.workspace import materialize
 LAGGED_MODEL_FOLDER = "lagged_model"
 PAST_FIGURES = ("pair_rows", "pair_mean", "last_week", "last_mean", "product_mean", "client_mean")
 ROW_COLUMNS = ("week", "client_id", "product_id")
+PAIR, PRODUCT, CLIENT = (HISTORY_LEVELS[level] for level in ("pair", "product", "client"))
+CLIENT_LEVELS = ("client", "pair")
+IS_DATED = "week IS NOT NULL AND demand IS NOT NULL"
 
 # The terms of the linear model; one that is null counts as 0. A pair's own mean takes over from the
 # product's mean, scaled by the size of the client, as the pair's history grows.
@@ -53,6 +56,75 @@ FINEST_MEAN = "coalesce(pair_mean, product_mean, client_mean, 0)"
 PRIOR_ROWS = 1000
 
 
+def with_past_demand(rows: DataFrame, row_key: str) -> DataFrame:
+    """Add what `PastDemand.describe` adds, with those of `rows` that have a `demand` as the history.
+
+    The rows are shuffled once, before any figure widens them, and each task keeps running totals for its
+    clients and their pairs. Products, and the few clients and pairs that span tasks, are looked up.
+    """
+    marked = _mark_busy(rows, row_key)
+    spanning = {"product": rows} | {level: marked.where(f"_busy_{level}") for level in CLIENT_LEVELS}
+
+    def by_week(level: str) -> DataFrame:
+        keys = HISTORY_LEVELS[level]
+        weekly, names = _running_figures(_weekly(_as_totals(spanning[level]), keys), level, keys)
+        return materialize(weekly.select(*keys, "week", *names))
+
+    steps = [partial(by_week, level) for level in spanning]
+    tables = dict(zip(spanning, run_together(rows.sparkSession, steps), strict=True))
+    described = marked.repartition(*CLIENT, "_slice")
+    for level in CLIENT_LEVELS:
+        keys, kept = HISTORY_LEVELS[level], described.drop(f"_busy_{level}").columns
+        running, names = _running_figures(_as_totals(described), level, [*keys, "_slice"])
+        whole = F.broadcast(tables[level].withColumnsRenamed({name: f"_whole_{name}" for name in names}))
+        figures = (f"if(_busy_{level}, _whole_{name}, {name}) AS {name}" for name in names)
+        described = match_join(running, whole, [*keys, "week"]).selectExpr(*kept, *figures)
+    return lookup_join(described.drop("_slice"), tables["product"], [*PRODUCT, "week"], spread_by=row_key)
+
+
+def _mark_busy(rows: DataFrame, row_key: str) -> DataFrame:
+    """Add `_busy_client`, `_busy_pair` and a `_slice` that shares out a busy client but splits only busy pairs."""
+    steps = [partial(materialize, hot_keys(rows, HISTORY_LEVELS[level])) for level in CLIENT_LEVELS]
+    hot = dict(zip(CLIENT_LEVELS, run_together(rows.sparkSession, steps), strict=True))
+    marked = rows
+    for level, keys in hot.items():
+        slices = F.broadcast(keys.withColumnRenamed("_slices", f"_{level}_slices"))
+        marked = match_join(marked, slices, HISTORY_LEVELS[level])
+    lot = f"xxhash64(product_id, if(_pair_slices IS NULL, 0, pmod(xxhash64(`{row_key}`), _pair_slices)))"
+    marks = (
+        "_client_slices IS NOT NULL AS _busy_client",
+        "_pair_slices IS NOT NULL AS _busy_pair",
+        f"int(pmod({lot}, coalesce(_client_slices, 1))) AS _slice",
+    )
+    return marked.selectExpr(*rows.columns, *marks)
+
+
+def _running_figures(totals: DataFrame, level: str, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add a level's figures from the `n` and `total` of each key's earlier weeks, and return their names too."""
+    by_week = Window.partitionBy(*keys).orderBy("_week")
+    earlier, same = by_week.rangeBetween(Window.unboundedPreceding, -1), by_week.rangeBetween(0, 0)
+    totals = totals.withColumn("_week", F.expr("bigint(week)"))
+
+    def mean(weeks: WindowSpec) -> Column:
+        return F.sum("total").over(weeks) / F.sum("n").over(weeks)
+
+    figures = {f"{level}_rows": F.coalesce(F.sum("n").over(earlier), F.lit(0)), f"{level}_mean": mean(earlier)}
+    if level == "pair":
+        totals = totals.withColumn("_week_mean", mean(same))
+        figures["last_week"] = F.max(F.expr("nvl2(n, week, NULL)")).over(earlier)
+        figures["last_mean"] = F.last("_week_mean", ignorenulls=True).over(earlier)
+    return totals.withColumns(figures), list(figures)
+
+
+def _as_totals(sales: DataFrame) -> DataFrame:
+    """Add `n` and `total`, which are null for a row that is in nobody's past."""
+    return sales.withColumns({"n": F.expr(f"if({IS_DATED}, 1, NULL)"), "total": F.expr("nvl2(week, demand, NULL)")})
+
+
+def _weekly(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return totals.groupBy(*keys, "week").agg(F.expr("sum(n) n"), F.expr("sum(total) total"))
+
+
 @dataclass(frozen=True)
 class PastDemand:
     """For pairs, products and clients: a table with each one's ascending `weeks` of labelled sales."""
@@ -133,10 +205,10 @@ def lagged_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sale and request what was known before its week about its client and product."""
     inputs = Inputs(spark, data_dir)
     sources = {
-        "sale": inputs.sales.selectExpr("row_id AS source_id", *ROW_COLUMNS),
-        "request": inputs.requests.selectExpr("request_id AS source_id", *ROW_COLUMNS),
+        "sale": inputs.sales.selectExpr("row_id AS source_id", *ROW_COLUMNS, "demand"),
+        "request": inputs.requests.selectExpr("request_id AS source_id", *ROW_COLUMNS, "NULL::int AS demand"),
     }
-    described = PastDemand.of(inputs.sales).describe(stack_tables(sources, "source"), "source_id")
+    described = with_past_demand(stack_tables(sources, "source"), "source_id")
     return described.select("source", "source_id", "week", *PAST_FIGURES)
 
 
