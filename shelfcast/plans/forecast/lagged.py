@@ -125,6 +125,11 @@ def _weekly(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys, "week").agg(F.expr("sum(n) n"), F.expr("sum(total) total"))
 
 
+def _weeks(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    weeks = F.expr("sort_array(collect_list(struct(week, n, total))) AS weeks")
+    return _weekly(totals, keys).groupBy(*keys).agg(weeks)
+
+
 @dataclass(frozen=True)
 class PastDemand:
     """For pairs, products and clients: a table with each one's ascending `weeks` of labelled sales."""
@@ -133,17 +138,18 @@ class PastDemand:
 
     @classmethod
     def of(cls, sales: DataFrame) -> "PastDemand":
-        """Total the sales once by pair and week, and roll the coarser levels up from that."""
-        dated = sales.where("week IS NOT NULL AND demand IS NOT NULL")
-        weekly = materialize(dated.groupBy(*ROW_COLUMNS).agg(F.expr("count(*) n"), F.expr("sum(demand) total")))
+        """Total the sales by pair and week in one shuffle, and roll the coarser levels up from that.
 
-        def history(keys: Sequence[str]) -> DataFrame:
-            totals = weekly.groupBy(*keys, "week").agg(F.expr("sum(n) n"), F.expr("sum(total) total"))
-            weeks = F.expr("sort_array(collect_list(struct(week, n, total))) AS weeks")
-            return materialize(totals.groupBy(*keys).agg(weeks))
-
-        steps = [partial(history, keys) for keys in HISTORY_LEVELS.values()]
-        return cls(dict(zip(HISTORY_LEVELS, run_together(sales.sparkSession, steps), strict=True)))
+        The pairs of a client are stored together, so that the roll-up is all but done before its shuffle.
+        """
+        marked = _mark_busy(sales.where(IS_DATED).select(*ROW_COLUMNS, "demand"), "week")
+        dealt = marked.where("NOT _busy_pair").repartition(*CLIENT, "_slice")
+        ordinary = _weeks(_as_totals(dealt), [*PAIR, "_slice"]).drop("_slice")
+        pairs = materialize(ordinary.union(_weeks(_as_totals(marked.where("_busy_pair")), PAIR)))
+        weekly = pairs.select(*PAIR, F.inline("weeks"))
+        steps = [partial(materialize, _weeks(weekly, keys)) for keys in (PRODUCT, CLIENT)]
+        products, clients = run_together(sales.sparkSession, steps)
+        return cls({"pair": pairs, "product": products, "client": clients})
 
     def describe(self, rows: DataFrame, row_key: str) -> DataFrame:
         """Add `PAST_FIGURES`, `product_rows` and `client_rows`, from the weeks before each row's own.
@@ -196,8 +202,8 @@ def _terms() -> list[Column]:
 
 def describe_history(sales: DataFrame) -> tuple[PastDemand, DataFrame, int | None]:
     """The past demand, the stored sales with a week and a demand as it describes them, and their latest week."""
-    past, dated = PastDemand.of(sales), sales.where("week IS NOT NULL AND demand IS NOT NULL")
-    described = materialize(past.describe(dated.select("row_id", *ROW_COLUMNS, "demand"), "row_id"))
+    past, dated = PastDemand.of(sales), sales.where(IS_DATED)
+    described = materialize(with_past_demand(dated.select("row_id", *ROW_COLUMNS, "demand"), "row_id"))
     return past, described, described.select(F.max("week")).first()[0]
 
 

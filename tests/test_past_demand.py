@@ -1,12 +1,16 @@
 """Past demand where one client, and one of its products, hold much of the history."""
 
 import random
+import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from shelfcast.plans.forecast.lagged import lagged_demand_features
+from shelfcast.plans.forecast.lagged import PAST_FIGURES, PastDemand, describe_history, lagged_demand_features
+from shelfcast.sources.inputs import Inputs
 from shelfcast.statements import statement
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_rows
 from tests.tables import AWKWARD_TABLES, sale, write_tables
 
 
@@ -30,3 +34,27 @@ def test_sales_are_shuffled_once_and_busy_keys_get_their_whole_past(spark, lopsi
     [shuffle] = [line for line in physical_plan(features).splitlines() if "Exchange hashpartitioning" in line]
     assert "client_id" in shuffle and "_slice" in shuffle
     assert_matches_sql(features, lopsided_dir, statement("lagged_demand_features"))
+
+
+def stored_plans(job):
+    """What `job` returns, and the plans of the tables that it writes on the way."""
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        result = job()
+    return result, "".join(physical_plan(call.args[0]._df) for call in write.call_args_list)
+
+
+def test_pairs_are_totalled_client_by_client_and_give_the_figures_of_the_sales(spark, lopsided_dir):
+    sales = Inputs(spark, lopsided_dir).sales
+    past, plans = stored_plans(lambda: PastDemand.of(sales))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_slice", plans)) == 1
+    expected = f"SELECT * EXCLUDE (source) FROM ({statement('lagged_demand_features')}) WHERE source = 'sale'"
+    described = past.describe(sales, "row_id").select("row_id", "week", *PAST_FIGURES)
+    assert_same_rows(described, sql_rows(lopsided_dir, expected))
+
+
+def test_a_history_is_described_without_a_join_to_all_its_pairs_or_clients(spark, lopsided_dir):
+    sales = Inputs(spark, lopsided_dir).sales
+    (past, described, latest), plans = stored_plans(lambda: describe_history(sales))
+    assert latest == 12 and "filter(weeks" not in plans
+    looked_up = past.describe(sales.dropna(subset=["week", "demand"]), "row_id")
+    assert_same_rows(described, rows_of(looked_up.select(described.columns)))
