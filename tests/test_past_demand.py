@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shelfcast.plans.forecast.lagged import PAST_FIGURES, PastDemand, describe_history, lagged_demand_features
+from shelfcast.plans.forecast.replenishment import shelf_replenishment
 from shelfcast.sources.inputs import Inputs
 from shelfcast.statements import statement
 from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_rows
@@ -58,3 +59,10 @@ def test_a_history_is_described_without_a_join_to_all_its_pairs_or_clients(spark
     assert latest == 12 and "filter(weeks" not in plans
     looked_up = past.describe(sales.dropna(subset=["week", "demand"]), "row_id")
     assert_same_rows(described, rows_of(looked_up.select(described.columns)))
+
+
+def test_a_shelf_plan_joins_pair_histories_to_its_requests_only(spark, lopsided_dir):
+    plan, plans = stored_plans(lambda: shelf_replenishment(spark, lopsided_dir))
+    lookups = [line for line in plans.splitlines() if "filter(weeks" in line]
+    assert lookups and all("request_id" in line for line in lookups)
+    assert plan.where("source = 'request' AND units >= 0").count() == len(AWKWARD_TABLES["forecast_requests"])
