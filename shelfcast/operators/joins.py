@@ -75,14 +75,15 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: str, hot: DataFrame | None = None
 ) -> DataFrame:
     """Shuffle join that cuts each hot key into slices and copies its lookup rows to every slice.
 
     A row's slice is a hash of `spread_by`, never a random number, so a task that is run again
-    sends each row to the same place.
+    sends each row to the same place. Finding the `hot_keys` computes `rows` once more, unless they
+    are given as `hot`.
     """
-    hot = F.broadcast(materialize(hot_keys(rows, on)))
+    hot = F.broadcast(materialize(hot_keys(rows, on)) if hot is None else hot)
     salted_rows = match_join(rows, hot, on).withColumn(
         "_slice", F.expr(f"int(pmod(xxhash64(`{spread_by}`), coalesce(_slices, 1)))")
     )
@@ -94,15 +95,16 @@ def salted_join(
     return joined.drop("_slice")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_partitions: int = 1) -> DataFrame:
     """Estimate which keys would fill over a quarter of a shuffle partition, and their `_slices`.
 
     Shares sum to one, so there are at most four such keys per partition whatever the size of
     `rows`. The sample only steers how the work is divided; it cannot change a join's result.
+    A shuffle with more partitions than the session sets gives their number as `min_partitions`.
     """
     settings = rows.sparkSession.conf
     adaptive_start = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    n_slices = 4 * int(adaptive_start or settings.get("spark.sql.shuffle.partitions"))
+    n_slices = 4 * max(int(adaptive_start or settings.get("spark.sql.shuffle.partitions")), min_partitions)
     seen = rows.select(*keys).sample(HOT_KEY_SAMPLE_RATE, seed=0).groupBy(*keys).count()
     share = F.col("count") / seen.select(F.sum("count")).scalar()
     slices = F.ceil(share * n_slices).cast("int").alias("_slices")

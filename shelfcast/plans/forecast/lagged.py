@@ -6,6 +6,7 @@ linear model learns how to correct the finest of these means by the others. Its
 weeks 6 to 8.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import hot_keys, lookup_join, match_join
+from shelfcast.operators.joins import hot_keys, lookup_join, match_join, salted_join
 from shelfcast.operators.metrics import rmse
 from shelfcast.operators.stacking import stack_tables
 from shelfcast.plans.forecast.baselines import HISTORY_LEVELS
@@ -55,6 +56,10 @@ FINEST_MEAN = "coalesce(pair_mean, product_mean, client_mean, 0)"
 # The correction is shrunk as if so many more rows had needed none.
 PRIOR_ROWS = 1000
 
+# A task sorts this many sales in about half a GB. Spark would size tasks by shuffled bytes, and sales compress so
+# well that such a task spills.
+SORTED_ROWS_PER_TASK = 1_000_000
+
 
 def with_past_demand(rows: DataFrame, row_key: str) -> DataFrame:
     """Add what `PastDemand.describe` adds, with those of `rows` that have a `demand` as the history.
@@ -62,7 +67,8 @@ def with_past_demand(rows: DataFrame, row_key: str) -> DataFrame:
     The rows are shuffled once, before any figure widens them, and each task keeps running totals for its
     clients and their pairs. Products, and the few clients and pairs that span tasks, are looked up.
     """
-    marked = _mark_busy(rows, row_key)
+    n_tasks = _tasks_for_sorting(rows)
+    marked = _mark_busy(rows, row_key, n_tasks)
     spanning = {"product": rows} | {level: marked.where(f"_busy_{level}") for level in CLIENT_LEVELS}
 
     def by_week(level: str) -> DataFrame:
@@ -72,7 +78,7 @@ def with_past_demand(rows: DataFrame, row_key: str) -> DataFrame:
 
     steps = [partial(by_week, level) for level in spanning]
     tables = dict(zip(spanning, run_together(rows.sparkSession, steps), strict=True))
-    described = marked.repartition(*CLIENT, "_slice")
+    described = marked.repartition(n_tasks, *CLIENT, "_slice")
     for level in CLIENT_LEVELS:
         keys, kept = HISTORY_LEVELS[level], described.drop(f"_busy_{level}").columns
         running, names = _running_figures(_as_totals(described), level, [*keys, "_slice"])
@@ -82,12 +88,20 @@ def with_past_demand(rows: DataFrame, row_key: str) -> DataFrame:
     return lookup_join(described.drop("_slice"), tables["product"], [*PRODUCT, "week"], spread_by=row_key)
 
 
-def _mark_busy(rows: DataFrame, row_key: str) -> DataFrame:
+def _tasks_for_sorting(rows: DataFrame) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / SORTED_ROWS_PER_TASK), 2)
+
+
+def _busy_keys(rows: DataFrame, n_tasks: int = 1) -> dict[str, DataFrame]:
+    """The `hot_keys` among the clients and among the pairs."""
+    steps = [partial(materialize, hot_keys(rows, HISTORY_LEVELS[level], n_tasks)) for level in CLIENT_LEVELS]
+    return dict(zip(CLIENT_LEVELS, run_together(rows.sparkSession, steps), strict=True))
+
+
+def _mark_busy(rows: DataFrame, row_key: str, n_tasks: int) -> DataFrame:
     """Add `_busy_client`, `_busy_pair` and a `_slice` that shares out a busy client but splits only busy pairs."""
-    steps = [partial(materialize, hot_keys(rows, HISTORY_LEVELS[level])) for level in CLIENT_LEVELS]
-    hot = dict(zip(CLIENT_LEVELS, run_together(rows.sparkSession, steps), strict=True))
     marked = rows
-    for level, keys in hot.items():
+    for level, keys in _busy_keys(rows, n_tasks).items():
         slices = F.broadcast(keys.withColumnRenamed("_slices", f"_{level}_slices"))
         marked = match_join(marked, slices, HISTORY_LEVELS[level])
     lot = f"xxhash64(product_id, if(_pair_slices IS NULL, 0, pmod(xxhash64(`{row_key}`), _pair_slices)))"
@@ -130,6 +144,31 @@ def _weeks(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _weekly(totals, keys).groupBy(*keys).agg(weeks)
 
 
+def _for_pair_and_client(marked: DataFrame) -> DataFrame:
+    """Each sale's totals twice: `_of_pair`, and without the product for its client. That key may be `_busy`."""
+    twice = _as_totals(marked).withColumn("_of_pair", F.expr("explode(array(true, false))"))
+    product, busy = F.expr("if(_of_pair, product_id, NULL)"), F.expr("if(_of_pair, _busy_pair, _busy_client)")
+    return twice.withColumns({"product_id": product, "_busy": busy})
+
+
+def _sums(weeks: str) -> list[str]:
+    """The SQL for the `n` and the `total` of a list of weeks."""
+    return [f"aggregate({weeks}.{name}, 0L, (sum, more) -> sum + more)" for name in ("n", "total")]
+
+
+def _merge_early_weeks(table: DataFrame, first_week: int | None, keep_last: bool) -> DataFrame:
+    """Sum into one entry each key's `weeks` before `first_week`, or all but the last of them.
+
+    Rows of `first_week` or later get the same figures from that, so a long history costs no more to move than a
+    short one.
+    """
+    n_early = F.aggregate("weeks.week", F.lit(0), lambda count, week: count + (week < F.lit(first_week)).cast("int"))
+    n, total = _sums("slice(weeks, 1, _n_merged)")
+    merged = f"struct(weeks[0].week AS week, {n} AS n, {total} AS total)"
+    weeks = F.expr(f"if(_n_merged > 1, concat(array({merged}), slice(weeks, _n_merged + 1, size(weeks))), weeks)")
+    return table.withColumn("_n_merged", n_early - int(keep_last)).withColumn("weeks", weeks).drop("_n_merged")
+
+
 @dataclass(frozen=True)
 class PastDemand:
     """For pairs, products and clients: a table with each one's ascending `weeks` of labelled sales."""
@@ -138,34 +177,45 @@ class PastDemand:
 
     @classmethod
     def of(cls, sales: DataFrame) -> "PastDemand":
-        """Total the sales by pair and week in one shuffle, and roll the coarser levels up from that.
+        """Total the sales of pairs and of clients by week in one shuffle, and roll the products up from the pairs.
 
-        The pairs of a client are stored together, so that the roll-up is all but done before its shuffle.
+        The few clients and pairs that span tasks are totalled apart.
         """
-        marked = _mark_busy(sales.where(IS_DATED).select(*ROW_COLUMNS, "demand"), "week")
-        dealt = marked.where("NOT _busy_pair").repartition(*CLIENT, "_slice")
-        ordinary = _weeks(_as_totals(dealt), [*PAIR, "_slice"]).drop("_slice")
-        pairs = materialize(ordinary.union(_weeks(_as_totals(marked.where("_busy_pair")), PAIR)))
-        weekly = pairs.select(*PAIR, F.inline("weeks"))
-        steps = [partial(materialize, _weeks(weekly, keys)) for keys in (PRODUCT, CLIENT)]
-        products, clients = run_together(sales.sparkSession, steps)
+        dated = sales.where(IS_DATED).select(*ROW_COLUMNS, "demand")
+        n_tasks, keys = _tasks_for_sorting(dated), [*PAIR, "_of_pair"]
+        marked = _mark_busy(dated, "week", n_tasks)
+        dealt = marked.where("NOT (_busy_client AND _busy_pair)").repartition(n_tasks, *CLIENT, "_slice")
+        ordinary = _weeks(_for_pair_and_client(dealt).where("NOT _busy"), [*keys, "_slice"]).drop("_slice")
+        busy = _weeks(_for_pair_and_client(marked.where("_busy_client OR _busy_pair")).where("_busy"), keys)
+        both = materialize(ordinary.union(busy))
+        pairs = both.where("_of_pair").select(*PAIR, "weeks")
+        clients = both.where("NOT _of_pair").select(*CLIENT, "weeks")
+        products = materialize(_weeks(pairs.select(*PRODUCT, F.inline("weeks")), PRODUCT))
         return cls({"pair": pairs, "product": products, "client": clients})
 
     def describe(self, rows: DataFrame, row_key: str) -> DataFrame:
         """Add `PAST_FIGURES`, `product_rows` and `client_rows`, from the weeks before each row's own.
 
-        A key's weeks come as one value, so even the busiest client is a single lookup row.
+        A key's weeks come as one value, so even the busiest client is a single lookup row. Pairs and clients grow
+        with the sales, so they are shuffled rather than broadcast, with the weeks before all rows summed up.
         """
-        for level, keys in HISTORY_LEVELS.items():
-            joined = lookup_join(rows, self.tables[level], keys, spread_by=row_key, reused=level == "pair")
-            n, total = (f"aggregate(weeks.{name}, 0L, (sum, more) -> sum + more)" for name in ("n", "total"))
+        first_week, hot = rows.select(F.min("week")).first()[0], _busy_keys(rows)
+        for level in (*CLIENT_LEVELS, "product"):
+            keys = HISTORY_LEVELS[level]
+            if level in CLIENT_LEVELS:
+                histories = _merge_early_weeks(self.tables[level], first_week, keep_last=level == "pair")
+                joined = salted_join(rows, histories, keys, "left", row_key, hot[level])
+            else:
+                joined = lookup_join(rows, self.tables[level], keys, spread_by=row_key)
+            n, total = _sums("weeks")
             figures = [f"coalesce({n}, 0) AS {level}_rows", f"try_divide({total}, {n}) AS {level}_mean"]
             if level == "pair":
                 last = "try_element_at(weeks, -1)"
                 figures += [f"{last}.week AS last_week", f"{last}.total / {last}.n AS last_mean"]
             earlier = joined.withColumn("weeks", F.expr("filter(weeks, past -> past.week < week)"))
             rows = earlier.selectExpr(*rows.columns, *figures)
-        return rows
+        of_client = ("client_rows", "client_mean")
+        return rows.select(*rows.drop(*of_client).columns, *of_client)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfcast.plans.forecast import lagged
 from shelfcast.plans.forecast.lagged import PAST_FIGURES, PastDemand, describe_history, lagged_demand_features
 from shelfcast.plans.forecast.replenishment import shelf_replenishment
 from shelfcast.sources.inputs import Inputs
@@ -66,3 +67,39 @@ def test_a_shelf_plan_joins_pair_histories_to_its_requests_only(spark, lopsided_
     lookups = [line for line in plans.splitlines() if "filter(weeks" in line]
     assert lookups and all("request_id" in line for line in lookups)
     assert plan.where("source = 'request' AND units >= 0").count() == len(AWKWARD_TABLES["forecast_requests"])
+
+
+def test_more_sales_get_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    n_tasks = 4 * max(spark.sparkContext.defaultParallelism, 8)
+    monkeypatch.setattr(lagged, "SORTED_ROWS_PER_TASK", 5000, raising=False)
+    ids = ("if(id % 3 = 0, 1, id % 9001) AS client_id", "id % 499 AS product_id")
+    sales = spark.range(5000 * n_tasks).selectExpr("id AS row_id", "int(id % 7) AS week", *ids, "1 AS demand")
+    sizes = lagged.with_past_demand(sales, "row_id").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in rows_of(sizes)) < 2 * 5000
+
+
+def test_clients_are_totalled_in_the_shuffle_of_their_pairs(spark, lopsided_dir):
+    past, plans = stored_plans(lambda: PastDemand.of(Inputs(spark, lopsided_dir).sales))
+    assert not re.search(r"Exchange hashpartitioning\(client_id#\w+, week#", plans)
+    expected = f"SELECT client_id, week, count(*), sum(demand) FROM weekly_sales WHERE {lagged.IS_DATED} GROUP BY ALL"
+    assert_same_rows(past.tables["client"].selectExpr("client_id", "inline(weeks)"), sql_rows(lopsided_dir, expected))
+
+
+def test_a_long_history_reaches_later_rows_as_two_entries_at_most(spark):
+    ids = ("id % 5 AS client_id", "id % 3 AS product_id")
+    past = PastDemand.of(spark.range(15 * 52).selectExpr("int(id / 15) AS week", *ids, "int(id / 15) AS demand"))
+    requests = spark.range(15).selectExpr("id AS request_id", "int(52 + id % 2) AS week", *ids)
+    with patch.object(type(requests), "join", autospec=True, side_effect=type(requests).join) as join:
+        described = past.describe(requests, "request_id")
+    sides = [call.args[1] for call in join.call_args_list]
+    histories = [side for side in sides if {"weeks", "_right_client_id"} <= set(side.columns)]
+    assert sorted(side.selectExpr("max(size(weeks))").first()[0] for side in histories) == [1, 2]
+    assert_same_rows(described.select(*PAST_FIGURES), [(52, 25.5, 51, 51.0, 25.5, 25.5)] * 15)
+
+
+@pytest.mark.parametrize("chosen", ["week >= 4", "week >= 9 OR week IS NULL", "week = 12", "week IS NULL"])
+def test_summing_early_weeks_changes_no_figure(spark, lopsided_dir, chosen):
+    sales = Inputs(spark, lopsided_dir).sales
+    described = PastDemand.of(sales).describe(sales.where(chosen), "row_id").select("row_id", "week", *PAST_FIGURES)
+    expected = f"SELECT * EXCLUDE (source) FROM ({statement('lagged_demand_features')}) WHERE source = 'sale'"
+    assert_same_rows(described, sql_rows(lopsided_dir, f"{expected} AND ({chosen})"))
