@@ -84,19 +84,29 @@ def place_rows(df: DataFrame) -> DataFrame:
     return materialize(df.withColumn("_place", F.monotonically_increasing_id()))
 
 
+def count_runs(
+    placed: DataFrame, run: Sequence[str], within: Sequence[str] = (), run_order: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per run in the result of `place_rows`: its `first_place`, its `n_rows` and the `rows_before` it.
+
+    The `run` columns identify stretches of consecutive rows that one task produced, such as the blocks
+    of a file, and order them unless there is a `run_order`.
+    """
+    runs = placed.groupBy(*within, *run).agg(F.min("_place").alias("first_place"), F.count("*").alias("n_rows"))
+    in_order = Window.partitionBy(*within).orderBy(*run_order, *run)
+    return runs.withColumn("rows_before", F.sum("n_rows").over(in_order) - F.col("n_rows"))
+
+
 def number_runs(
-    placed: DataFrame, run: Sequence[str], name: str, within: Sequence[str] = (), run_order: Sequence[Column] = ()
+    placed: DataFrame, run: Sequence[str], name: str, within: Sequence[str] = (), counts: DataFrame | None = None
 ) -> DataFrame:
     """Number the result of `place_rows` in the order it came in, without shuffling it.
 
-    The `run` columns identify stretches of consecutive rows that one task produced, such as the blocks
-    of a file, and order them unless there is a `run_order`. A row's number is its place in its run
-    plus the rows of earlier runs, so whole runs may have been taken out.
+    A row's number is its place in its run plus the rows of earlier runs, so whole runs may have been
+    taken out. `count_runs` passes over the rows once more, unless its result is given as `counts`.
     """
     keys = [*within, *run]
-    runs = placed.groupBy(*keys).agg(F.min("_place").alias("_start"), F.count("*").alias("_size"))
-    in_order = Window.partitionBy(*within).orderBy(*run_order, *run)
-    rows_before = F.sum("_size").over(in_order) - F.col("_size")
-    shifts = runs.select(*keys, (rows_before + 1 - F.col("_start")).alias("_shift"))
+    counts = count_runs(placed, run, within) if counts is None else counts
+    shifts = counts.select(*keys, F.expr("rows_before + 1 - first_place AS _shift"))
     numbered = lookup_join(placed, shifts, keys).withColumn(name, F.expr("_place + _shift"))
     return numbered.drop("_place", "_shift")

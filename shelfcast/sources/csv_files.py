@@ -5,6 +5,7 @@ groups the files by their header and by whether each line is a record. Those whe
 reader, and the others through `csv_records`.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.csv_fields import INFERRED_TYPES, MISSING_TEXT, needed_type, surely_fits
 from shelfcast.functions.text import natural_order
-from shelfcast.operators.ranking import number_runs, place_rows
+from shelfcast.operators.ranking import count_runs, number_runs, place_rows
 from shelfcast.session import run_together, small_table
 from shelfcast.sources.csv_records import UNCLOSED, ends_in_quotes, whole_records
 from shelfcast.sources.listing import reader_path
@@ -152,10 +153,14 @@ def group_files(spark: SparkSession, paths: Sequence[str], sep: str = ",", encod
         )
     )
     kinds = files.groupBy("title", "long_title", "plain").agg(F.min("file_name").alias("example")).collect()
+    listed = defaultdict(list)
+    if len(kinds) > 1:
+        for file in files.collect():
+            listed[file.title, file.plain].append(reader_path(file.file_name))
 
     def describe(kind: Row) -> FileGroup:
         members = files.where(F.col("title").eqNullSafe(kind.title) & (F.col("plain") == kind.plain))
-        own_paths = paths if len(kinds) == 1 else [reader_path(row.file_name) for row in members.collect()]
+        own_paths = paths if len(kinds) == 1 else listed[kind.title, kind.plain]
         reader = spark.read.options(**DIALECT, sep=sep, encoding=encoding, header=True, multiLine=bool(kind.long_title))
         header = () if kind.title is None else tuple(reader.csv(reader_path(kind.example)).columns)
         named = members.select("file_name", "n_lines")
@@ -224,9 +229,18 @@ def file_blocks(
     return lines.select(*map(F.expr, FILE_AND_BLOCK), text.alias("line_text"))
 
 
-def number_blocks(placed: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number the `place_rows` of files without gaps, from ``after + 1``, taking day9 before day10."""
-    numbered = number_runs(placed, ["file_name", "block"], name, run_order=[natural_order("file_name")])
+def count_blocks(placed: DataFrame) -> DataFrame:
+    """`count_runs` for the `place_rows` of files, taking day9 before day10."""
+    return count_runs(placed, ["file_name", "block"], run_order=[natural_order("file_name")])
+
+
+def number_blocks(placed: DataFrame, name: str, after: int = 0, counts: DataFrame | None = None) -> DataFrame:
+    """Number the `place_rows` of files without gaps, from ``after + 1``, in the order of `count_blocks`.
+
+    A caller that has those `counts` already saves a pass over the rows by giving them.
+    """
+    counts = count_blocks(placed) if counts is None else counts
+    numbered = number_runs(placed, ["file_name", "block"], name, counts=counts)
     return numbered.withColumn(name, F.col(name) + after).drop("block")
 
 

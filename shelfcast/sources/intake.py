@@ -15,7 +15,7 @@ from shelfcast.operators.joins import lookup_join, match_join
 from shelfcast.operators.ranking import place_rows
 from shelfcast.operators.stacking import stack_tables
 from shelfcast.session import run_together, small_table
-from shelfcast.sources.csv_files import FileGroup, csv_blocks, group_files, number_blocks
+from shelfcast.sources.csv_files import FileGroup, count_blocks, csv_blocks, group_files, number_blocks
 from shelfcast.sources.inputs import without_nans
 from shelfcast.sources.listing import FILES_PER_BATCH, file_batches, list_files, reader_path
 from shelfcast.sources.schemas import CORE_TABLES, TABLES
@@ -137,17 +137,19 @@ class Intake:
     def _append(self, table: str, groups: Sequence[FileGroup], batch: Sequence[Row], strict: bool) -> None:
         """Parse the files once, and store the records of those without a fault. Refusals leave no gap in the ids."""
         stored, columns = self._outputs.table(table), DELIVERED[table]
-        n_stored = self.manifest([table]).select(F.sum("n_records")).first()[0] if stored.parts() else 0
+        n_stored = self.manifest([table]).selectExpr("coalesce(sum(n_records), 0)").first()[0] if stored.parts() else 0
         blocks = csv_blocks(self._spark, [group for group in groups if group.header], columns, strict)
         placed = place_rows(without_nans(blocks, columns))
         faulty = _faulty_files(placed)
         sound = lookup_join(placed, faulty.select("file_name"), ["file_name"], "left_anti", "_place")
-        records = number_blocks(sound.drop("fault"), "row_id", after=n_stored or 0)
+        block_counts = materialize(count_blocks(sound))
+        records = number_blocks(sound.drop("fault"), "row_id", n_stored, block_counts)
 
         def write(path: str) -> None:
             records.write.parquet(path)
-            written = self._spark.read.schema(records.schema).parquet(path).groupBy("file_name")
-            counts = written.agg(F.count("*").alias("n_records"), F.min("row_id").alias("first_row_id"))
+            counts = block_counts.groupBy("file_name").agg(
+                F.sum("n_rows").alias("n_records"), (F.min("rows_before") + n_stored + 1).alias("first_row_id")
+            )
             files = self._files(batch, [(group, table, "loaded", []) for group in groups])
             rows = files.join(counts, "file_name", "left").fillna({"n_records": 0}).join(faulty, "file_name", "left")
             rows = rows.withColumn("outcome", F.expr("nvl2(n_faults, 'refused', outcome)"))
@@ -170,10 +172,13 @@ class Intake:
 
 
 def _faulty_files(placed: DataFrame) -> DataFrame:
-    """The files with malformed records: how many they have, and the first."""
+    """The files with malformed records: how many they have, and the first.
+
+    They are one batch at most, so they are fetched. If there are none, Spark leaves out every join to them.
+    """
     by_file = placed.where("fault IS NOT NULL").groupBy("file_name")
-    first = F.expr("min_by(fault, struct(block, _place)) AS first_fault")
-    return materialize(by_file.agg(F.count("*").alias("n_faults"), first))
+    faulty = by_file.agg(F.count("*").alias("n_faults"), F.expr("min_by(fault, struct(block, _place)) AS first_fault"))
+    return small_table(placed.sparkSession, faulty.collect(), faulty.schema.toDDL())
 
 
 def recognise(group: FileGroup) -> str | None:

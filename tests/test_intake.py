@@ -8,6 +8,7 @@ from shelfcast.sources.intake import MANIFEST_FOLDER, Intake
 from shelfcast.sources.schemas import MissingColumnsError
 from shelfcast.sources.stored import Outputs
 from tests.compare import assert_same_rows, physical_plan
+from tests.counters import counted_rows
 from tests.stops import Stopped, stop_before_finishing
 from tests.tables import SALES_HEADER
 
@@ -119,3 +120,30 @@ def test_malformed_files_are_refused_whole_and_leave_no_gap_in_the_ids(spark, in
     (inbox / "day6.csv").write_text(f"{header}9,NUEVE\n10,DIEZ\n")
     assert_same_rows(load_inbox(spark, str(inbox), out_dir).where("altered").selectExpr(FILE), [("day6.csv",)])
     assert_same_rows(Inputs(spark, out_dir).client_list, [*first_load, (4, 7, "SIETE")])
+
+
+def test_stored_records_are_not_read_back_for_the_manifest(spark, inbox, out_dir):
+    n_records = 5000
+    (inbox / "a.csv").write_text("Cliente_ID,NombreCliente\n" + "7,TIENDA\n" * n_records)
+    with counted_rows(spark) as rows:
+        Intake(Outputs(spark, out_dir)).load_inbox(str(inbox))
+    assert rows["read"] // n_records == 4
+
+
+def test_the_manifest_agrees_with_the_stored_records(spark, inbox, out_dir, session_setting):
+    session_setting("spark.sql.files.maxPartitionBytes", "300")
+    intake, header = Intake(Outputs(spark, out_dir)), "Cliente_ID,NombreCliente\n"
+    # The damaged record is made up for the test.
+    runs = (
+        {"day9.csv": "7,UNO\n\n" * 100, "day10.csv": "NA,NA\n,\n", "day11.csv": ""},
+        {"day1.csv": "1,UNO\nx,DOS\n", "day2.csv": '7,"LA\nDOS"\n' * 50, "day3.csv": "7,UNO\n"},
+    )
+    for bodies in runs:
+        for name, body in bodies.items():
+            (inbox / name).write_text(header + body)
+        intake.load_inbox(str(inbox))
+    filled = [("day9.csv", 100, 1), ("day10.csv", 2, 101), ("day2.csv", 50, 103), ("day3.csv", 1, 153)]
+    listed = intake.manifest().selectExpr(FILE, "n_records", "first_row_id")
+    assert_same_rows(listed, [*filled, ("day11.csv", 0, None), ("day1.csv", 0, None)])
+    stored = [(name, first + place) for name, n_records, first in filled for place in range(n_records)]
+    assert_same_rows(intake.records("client_list").selectExpr(FILE, "row_id"), stored)
