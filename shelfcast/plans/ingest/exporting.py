csv_export_round_trip: find layout and quote state in one scan

Symptom: An export with line breaks in quoted text was scanned three times to read it back, and a fourth time as soon as one record spanned two blocks.
Evidence: On 6 million sales the profiler counted 24,984,107 rows read and 1,260 CPU seconds a GB, and its event log 1,286 MB read in 124 tasks. Two stages each read all 6,133,161 lines only to look at their quotes.
Fix: The export tells read_csv that its lines end in line feeds, so the first pass also sums up each block's quotes. Blocks keep their size whichever files are read, so the rest of a spanning record is fetched from its own file alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1017 -> 925 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 13.85 -> 9.41 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 441 -> 441 MB; at 6 GB of input CPU 4232 -> 4862 s, shuffle 6.40 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 84.44 -> 57.32 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 441 -> 441 MB; with hot keys, at 1 GB of input CPU 968 -> 1095 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 13.77 -> 9.36 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 441 -> 441 MB.

@@ -40,4 +40,4 @@ def csv_export_round_trip(
     columns = dict(rows.dtypes)
     exports = PartFolder(spark, Outputs(spark, out_dir).path("sales_export"))
     export = exports.add(lambda path: write_csv(rows, path), note=columns)
-    return read_csv(spark, export.path, columns)
+    return read_csv(spark, export.path, columns, line_feeds=True)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,7 +18,7 @@ from shelfcast.functions.csv_fields import INFERRED_TYPES, MISSING_TEXT, needed_
 from shelfcast.functions.text import natural_order
 from shelfcast.operators.ranking import count_runs, number_runs, place_rows
 from shelfcast.session import run_together, small_table
-from shelfcast.sources.csv_records import UNCLOSED, ends_in_quotes, whole_records
+from shelfcast.sources.csv_records import UNCLOSED, ends_in_quotes, sum_blocks, whole_records
 from shelfcast.sources.listing import reader_path
 from shelfcast.sources.schemas import HEADER_NAMES, Columns, MissingColumnsError, ddl
 from shelfcast.workspace import materialize
@@ -54,7 +54,7 @@ class FileGroup:
     """Files with one `header`, and whether they are `plain`: one record per line.
 
     `files` has the `file_name` and `n_lines` of each, and `example` names the first. `title` is the hash of
-    the header's line.
+    the header's line. If the first pass has `summed` the files' blocks, `lines` comes in those blocks.
     """
 
     header: tuple[str, ...]
@@ -65,6 +65,8 @@ class FileGroup:
     sep: str
     encoding: str
     title: int | None
+    lines: DataFrame | None = None
+    summed: DataFrame | None = None
 
     def places(self, columns: Columns) -> dict[str, int]:
         """Where the header has each of these columns, by its own name or its delivered one."""
@@ -84,18 +86,18 @@ class FileGroup:
         """
         if missing := self.missing(columns):
             raise MissingColumnsError(self.example, missing)
-        reader, places = self.files.sparkSession.read, self.places(columns)
+        spark, places = self.files.sparkSession, self.places(columns)
         types = {place: columns[name] for name, place in places.items()}
         typed = (f"field{place} {types.get(place, 'string')}" for place in range(len(self.header)))
         schema = ", ".join([*typed, "malformed string"])
         if self.plain:
-            reader = reader.options(**DIALECT, **KEEP_MALFORMED, columnPruning=checked, recursiveFileLookup=True)
+            reader = spark.read.options(**DIALECT, **KEEP_MALFORMED, columnPruning=checked, recursiveFileLookup=True)
             mode = "FAILFAST" if strict else "PERMISSIVE"
             fields = reader.csv(list(self.paths), schema, self.sep, self.encoding, header=True, mode=mode)
             fields = fields.selectExpr("*", *FILE_AND_BLOCK)
         else:
-            lines = _steady_blocks(self.files.sparkSession, list(self.paths), self.encoding)
-            fields = self._parsed(whole_records(lines, self.sep, strict), schema, strict)
+            lines = _steady_blocks(spark, list(self.paths), self.encoding) if self.lines is None else self.lines
+            fields = self._parsed(whole_records(lines, self.sep, strict, self.summed), schema, strict)
         record = F.struct(*(F.col(f"field{place}").alias(name) for name, place in places.items()))
         return fields.select(record.alias("record"), "file_name", "block", F.expr(f"{FAULT} AS fault"))
 
@@ -132,39 +134,44 @@ class FileGroup:
         return parsed
 
 
-def group_files(spark: SparkSession, paths: Sequence[str], sep: str = ",", encoding: str = "UTF-8") -> list[FileGroup]:
+def group_files(
+    spark: SparkSession, paths: Sequence[str], sep: str = ",", encoding: str = "UTF-8", line_feeds: bool = False
+) -> list[FileGroup]:
     """Group the files under `paths` so that each group can be read alike. The encoding must extend ASCII.
 
     Files are named one by one, as in Spark's own listing, only if there is more than one group.
+
+    If lines are known to end in `line_feeds`, this pass cuts them as `whole_records` does, and sums up the
+    blocks for it. That is not assumed, since a file with carriage returns alone would be one huge line.
     """
-    sep, text = sep.replace("\\t", "\t"), F.col("line_text")
-    place = F.when(F.expr("block = 0 AND line_text != ''"), F.monotonically_increasing_id())
-    lines = file_blocks(spark.read, list(paths), encoding, line_end=None)
-    is_record = ~ends_in_quotes(text, sep) & ~((text < "!") & text.rlike(UNPRINTED_LINE))
-    marked = lines.withColumns({"place": place, "is_record": is_record})
-    # A header that goes on in the next line is not known by this one, so its file stands alone.
-    title = F.expr("xxhash64(line_text, if(is_record, NULL, file_name))")
-    files = materialize(
-        marked.groupBy("file_name").agg(
-            F.min_by(title, "place").alias("title"),
-            F.min_by(~F.col("is_record"), "place").alias("long_title"),
-            F.bool_and("is_record").alias("plain"),
-            F.count_if(text != "").alias("n_lines"),
-        )
-    )
+    sep = sep.replace("\\t", "\t")
+    if line_feeds:
+        lines, whole_file = _steady_blocks(spark, list(paths), encoding), Window.partitionBy("file_name")
+        of_file = {"plain": F.bool_and("plain").over(whole_file), "n_lines": F.sum("n_lines").over(whole_file)}
+        summed = materialize(sum_blocks(lines, sep, _layout_figures()).withColumns(of_file))
+        reusable = [lines, summed]
+        files = summed.where("block = 0")
+    else:
+        lines = file_blocks(spark.read, list(paths), encoding, line_end=None)
+        marks = {"opens": ends_in_quotes(F.col("line_text"), sep), "place": F.monotonically_increasing_id()}
+        reusable = []
+        files = materialize(lines.withColumns(marks).groupBy("file_name").agg(*_layout_figures()))
     kinds = files.groupBy("title", "long_title", "plain").agg(F.min("file_name").alias("example")).collect()
     listed = defaultdict(list)
     if len(kinds) > 1:
         for file in files.collect():
-            listed[file.title, file.plain].append(reader_path(file.file_name))
+            listed[file.title, file.plain].append(file.file_name)
 
     def describe(kind: Row) -> FileGroup:
         members = files.where(F.col("title").eqNullSafe(kind.title) & (F.col("plain") == kind.plain))
-        own_paths = paths if len(kinds) == 1 else listed[kind.title, kind.plain]
+        own_paths, reused = paths, reusable
+        if file_names := listed.get((kind.title, kind.plain)):
+            own_paths = [reader_path(name) for name in file_names]
+            reused = [table.where(F.col("file_name").isin(file_names)) for table in reusable]
         reader = spark.read.options(**DIALECT, sep=sep, encoding=encoding, header=True, multiLine=bool(kind.long_title))
         header = () if kind.title is None else tuple(reader.csv(reader_path(kind.example)).columns)
         named = members.select("file_name", "n_lines")
-        return FileGroup(header, kind.plain, named, kind.example, own_paths, sep, encoding, kind.title)
+        return FileGroup(header, kind.plain, named, kind.example, own_paths, sep, encoding, kind.title, *reused)
 
     return run_together(spark, [partial(describe, kind) for kind in sorted(kinds, key=lambda kind: kind.example)])
 
@@ -189,6 +196,7 @@ def read_csv(
     position_column: str | None = None,
     sep: str = ",",
     encoding: str = "UTF-8",
+    line_feeds: bool = False,
 ) -> DataFrame:
     """Read CSV files, each by its own header. Empty text and ``NA`` are null; nothing else changes.
 
@@ -196,8 +204,11 @@ def read_csv(
     ignored. Without `columns`, all are read and their types inferred. If no file has
     `position_column`, it becomes each row's place from 1, taking the files in natural order.
     A file that lacks a column, or has a record that does not fit, fails the job by name.
+
+    Set `line_feeds` if lines end in them, as those of `write_csv` do. Files with line breaks in quoted
+    text then take one pass less.
     """
-    groups = [group for group in group_files(spark, [path], sep, encoding) if group.header]
+    groups = [group for group in group_files(spark, [path], sep, encoding, line_feeds) if group.header]
     if columns is None:
         return _read_inferred(path, groups)
     if position_column is None or any(position_column in group.header for group in groups):
@@ -244,8 +255,23 @@ def number_blocks(placed: DataFrame, name: str, after: int = 0, counts: DataFram
     return numbered.withColumn(name, F.col(name) + after).drop("block")
 
 
+def _layout_figures() -> list[Column]:
+    """Aggregates that describe a file, or a block of one, from each line's `line_text`, `opens` and `place`."""
+    text = F.col("line_text")
+    place = F.expr("if(block = 0 AND line_text != '', place, NULL)")
+    is_record = ~F.col("opens") & ~((text < "!") & text.rlike(UNPRINTED_LINE))
+    # A header that goes on in the next line is not known by this one, so its file stands alone.
+    title = F.xxhash64(text, F.when(~is_record, F.col("file_name")))
+    return [
+        F.min_by(title, place).alias("title"),
+        F.min_by(~is_record, place).alias("long_title"),
+        F.bool_and(is_record).alias("plain"),
+        F.count_if(text != "").alias("n_lines"),
+    ]
+
+
 def _steady_blocks(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
-    """`file_blocks` that are cut alike in every scan, even if settings change or executors come and go.
+    """`file_blocks` that are cut alike in every scan, whichever settings, executors and files that scan has.
 
     Spark cuts files by the settings of the session that opened them, so they get a session of their own.
     """
@@ -254,9 +280,19 @@ def _steady_blocks(spark: SparkSession, paths: list[str], encoding: str) -> Data
     for name, value in settings.items() - opener.conf.getAll.items():
         opener.conf.set(name, value)
     lines = file_blocks(opener.read, paths, encoding)
+    opener.conf.set("spark.sql.files.maxPartitionBytes", _block_bytes(lines))
+    opener.conf.set("spark.sql.files.minPartitionNum", 1)
     return small_table(spark, [], lines.schema.toDDL()).limit(0).union(lines)
 
 
+def _block_bytes(scan: DataFrame) -> int:
+    """The block size that Spark would choose for all files of a scan: a share for each core, within its limits."""
+    limits, files = scan.sparkSession._jconf, scan._jdf.queryExecution().analyzed().collectLeaves().head().relation()
+    n_bytes = files.sizeInBytes() + len(files.inputFiles()) * limits.filesOpenCostInBytes()
+    share = n_bytes // int(scan.sparkSession.conf.get("spark.sql.files.minPartitionNum"))
+    return min(max(share, limits.filesOpenCostInBytes()), limits.filesMaxPartitionBytes())
+
+
 def _read_inferred(path: str, groups: Sequence[FileGroup]) -> DataFrame:
     """Give each column the narrowest type that all its values fit.
 

@@ -10,7 +10,7 @@ ends outside quotes however it began. It settles the state, and the parity is co
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -37,10 +37,34 @@ def ends_in_quotes(line: Column, separator: str) -> Column:
     return line.contains('"') & line.rlike(pattern)
 
 
-def whole_records(lines: DataFrame, separator: str, strict: bool = True) -> DataFrame:
+def sum_blocks(lines: DataFrame, separator: str, figures: Sequence[Column] = ()) -> DataFrame:
+    """Whether each block of files, cut at line feeds and as scanned, `opens` and `closes` quotes as a whole.
+
+    Further `figures` share the scan. They may aggregate each line's `line_text`, `opens` and rising `place`.
+    """
+    text = F.col("line_text")
+    cut = F.when(text.contains("\r"), F.split(text, "\r")).otherwise(F.array(text))
+    # A `step` is drawn only for lines that can change the state, so the difference of two counts such lines.
+    marked = _marked_lines(lines, cut, separator).withColumns({
+        "place": F.monotonically_increasing_id(),
+        "step": F.when(F.expr("opens OR closes"), F.monotonically_increasing_id()),
+    })
+    settling = F.expr("if(opens != closes, step, NULL)")
+    settled_inside = F.max_by("opens", settling)
+    flipped_since = F.coalesce(F.max("step") - F.max(settling), F.count("step")) % 2 == 1
+    return marked.groupBy("file_name", "block").agg(
+        (F.coalesce(settled_inside, F.lit(False)) != flipped_since).alias("opens"),
+        (F.coalesce(settled_inside, F.lit(True)) == flipped_since).alias("closes"),
+        F.bool_or("closes").alias("ends_a_record"),
+        *figures,
+    )
+
+
+def whole_records(lines: DataFrame, separator: str, strict: bool = True, summed: DataFrame | None = None) -> DataFrame:
     """Join the `line_text` of files, cut at line feeds and as scanned, into each file's records.
 
-    `lines` is scanned more than once, and must come in the same blocks each time.
+    `lines` is scanned more than once, and must come in the same blocks each time, also if files are
+    filtered out. One scan is saved if its `sum_blocks` are given as `summed`.
 
     The result has `file_name`, `block`, `record` and `is_header`. The records of a block come in
     order, from one task. Empty lines between records are left out. A quote that is never closed fails
@@ -51,11 +75,8 @@ def whole_records(lines: DataFrame, separator: str, strict: bool = True) -> Data
     text = F.col("line_text")
     ended = F.concat(text, F.lit("\n"))
     cut = F.when(text.contains("\r"), F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
-    marked = lines.select("file_name", "block", F.explode(cut).alias("line_text")).withColumns({
-        "opens": ends_in_quotes(text, separator),
-        "closes": text.contains('"') & ~ends_in_quotes(F.concat(F.lit('"'), text), separator),
-    })
-    blocks = _block_states(marked.withColumn("place", F.monotonically_increasing_id()), strict)
+    marked = _marked_lines(lines, cut, separator)
+    blocks = _block_states(sum_blocks(lines, separator) if summed is None else summed, strict)
     begun = _pieces(marked, blocks).where("piece_no > 0 OR NOT starts_inside")
     records = _with_rests(begun, marked, blocks.where("starts_inside")).select(
         "file_name",
@@ -68,12 +89,25 @@ def whole_records(lines: DataFrame, separator: str, strict: bool = True) -> Data
     return records.union(blocks.where("unclosed AND is_last").selectExpr("file_name", "0L", "NULL", "false"))
 
 
+def _marked_lines(lines: DataFrame, cut: Column, separator: str) -> DataFrame:
+    """The lines as `cut` further, and whether each `opens` quotes from outside and `closes` them from inside."""
+    text = F.col("line_text")
+    return lines.select("file_name", "block", F.explode(cut).alias("line_text")).withColumns({
+        "opens": ends_in_quotes(text, separator),
+        "closes": text.contains('"') & ~ends_in_quotes(F.concat(F.lit('"'), text), separator),
+    })
+
+
 def _with_rests(pieces: DataFrame, lines: DataFrame, continued: DataFrame) -> DataFrame:
-    """Complete each unfinished `piece` by the first pieces of the `continued` blocks that follow it."""
-    if continued.isEmpty():
+    """Complete each unfinished `piece` by the first pieces of the `continued` blocks that follow it.
+
+    Only the files of those blocks are opened for it.
+    """
+    file_names = sorted({block.file_name for block in continued.select("file_name").collect()})
+    if not file_names:
         return pieces
     rest = F.expr("array_join(sort_array(collect_list(struct(block, piece))).piece, '') AS rest")
-    firsts = _pieces(lines, continued).where("piece_no = 0")
+    firsts = _pieces(lines.where(F.col("file_name").isin(file_names)), continued).where("piece_no = 0")
     rests = materialize(firsts.groupBy("home").agg(rest).withColumnRenamed("home", "block_no"))
     if rests.selectExpr("coalesce(sum(octet_length(rest)), 0)").first()[0] <= broadcast_limit(lines.sparkSession):
         joined = pieces.join(F.broadcast(rests), "block_no", "left")
@@ -138,26 +172,16 @@ def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
     return flipped ^ np.where(settling < 0, starts_inside, (opens ^ flipped)[settling])
 
 
-def _block_states(lines: DataFrame, strict: bool) -> DataFrame:
+def _block_states(summed: DataFrame, strict: bool) -> DataFrame:
     """Each block's `block_no`, whether it `starts_inside` quotes, and the number of that record's `home` block.
 
     Unless `strict`, the blocks of a file that ends inside quotes are `unclosed`, and one of them `is_last`.
     """
-    summed = lines.groupBy("file_name", "block").agg(
-        F.expr("max(struct(place, opens)) FILTER (WHERE opens != closes) AS settling"),
-        F.expr("collect_list(place) FILTER (WHERE opens AND closes) AS flips"),
-        F.expr("min(place) FILTER (WHERE closes) AS first_close"),
-    )
-    odd = "size(filter(flips, place -> place > coalesce(settling.place, -1))) % 2 = 1"
-    blocks = summed.withColumns({
-        "opens": F.expr(f"coalesce(settling.opens, false) != ({odd})"),
-        "closes": F.expr(f"coalesce(settling.opens, true) = ({odd})"),
-    })
     whole_file = Window.partitionBy("file_name")
     in_order = whole_file.orderBy("block")
-    numbered = materialize(blocks.drop("flips").withColumn("block_no", F.monotonically_increasing_id()))
-    starts_a_record = F.expr("if(starts_inside AND first_close IS NULL, NULL, block_no)")
-    states = _with_starts_inside(numbered, in_order).withColumns({
+    numbered = _with_starts_inside(summed, in_order).withColumn("block_no", F.monotonically_increasing_id())
+    starts_a_record = F.expr("if(starts_inside AND NOT ends_a_record, NULL, block_no)")
+    states = numbered.withColumns({
         "home": F.last(starts_a_record, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
         "is_last": F.lead("block").over(in_order).isNull(),
     })

@@ -10,10 +10,13 @@ import random
 
 import pytest
 
+from shelfcast.plans.ingest.exporting import csv_export_round_trip
 from shelfcast.plans.ingest.querying import CsvTable, query_csv_tables
 from shelfcast.sources.csv_files import GUESSING_RECORDS, group_files, read_csv
 from shelfcast.sources.schemas import MissingColumnsError
 from tests.compare import assert_same_rows, physical_plan
+from tests.counters import counted_rows
+from tests.tables import sale, write_tables
 from tests.test_csv import HARD_TEXTS
 
 NOTES = {"place": "bigint", "a": "string", "b": "string"}
@@ -139,3 +142,43 @@ def test_a_late_second_header_is_a_record_and_a_late_ragged_record_fails(spark,
         (tmp_path / "late.csv").write_text("\n".join([*lines, ragged]))
         with pytest.raises(Exception, match="late.csv"):
             read_csv(spark, str(tmp_path))
+
+
+def test_an_export_with_line_breaks_is_scanned_twice_and_keeps_odd_rows(spark, tmp_path):
+    names, n_sales = [*HARD_TEXTS[:-1], "", "NA", None], 3000
+    sales = [sale(n, week=None, client_id=n % len(names), product_id=None, demand=1) for n in range(n_sales)]
+    clients = [(place, place % len(names), name) for place, name in enumerate([*names, "LISTED AGAIN"])]
+    data_dir = write_tables(tmp_path, weekly_sales=sales, client_list=clients, products=[], depots=[])
+    read_back = [name if name in HARD_TEXTS else None for name in names]
+    expected = [(n, None, read_back[n % len(names)], None, None, None, 1) for n in range(n_sales)]
+    with counted_rows(spark) as rows:
+        assert_same_rows(csv_export_round_trip(spark, data_dir, tmp_path / "out"), expected)
+    n_lines = sum(file.read_bytes().count(b"\n") for file in tmp_path.rglob("*.csv"))
+    assert (rows["read"] - n_sales) // n_lines == 2
+
+
+def test_blocks_summed_in_the_first_pass_give_the_records_of_one_reader(spark, tmp_path, session_setting):
+    # Without a least size, Spark would cut a part of the files into other blocks than all of them.
+    session_setting("spark.sql.files.openCostInBytes", "1")
+    session_setting("spark.sql.files.minPartitionNum", "60")
+    texts = [tangled_file(6, 200, "\n"), "a,b\n" + "1,2\n" * 900, tangled_file(7, 80, "\r\n"), "a,b\n", "\n"]
+    for day, text in enumerate(texts, start=8):
+        (tmp_path / f"day{day} [a]%20.csv").write_text(text, newline="")
+    records = [record for text in texts for record in records_of(text)]
+    expected = [(place, *record) for place, record in enumerate(records, start=1)]
+    assert_same_rows(read_csv(spark, str(tmp_path), NOTES, "place", line_feeds=True), expected)
+
+    (tmp_path / "open.csv").write_text('a,b\n1,"open\n3,4\n')
+    with pytest.raises(Exception, match="open.csv ends inside"):
+        read_csv(spark, str(tmp_path), NOTES, "place", line_feeds=True)
+
+
+def test_only_files_with_a_record_across_blocks_are_opened_for_its_rest(spark, tmp_path, session_setting):
+    session_setting("spark.sql.files.maxPartitionBytes", "4096")
+    n_lines, long_text = 3000, "x" * 5000 + "\ny"
+    (tmp_path / "many.csv").write_text('a,b\n"1\n1",2\n' + "3,4\n" * n_lines)
+    (tmp_path / "long.csv").write_text(f'a,b\n"{long_text}",5\n')
+    with counted_rows(spark) as rows:
+        notes = read_csv(spark, str(tmp_path), {"a": "string", "b": "int"}, line_feeds=True)
+        assert_same_rows(notes, [("1\n1", 2), *[("3", 4)] * n_lines, (long_text, 5)])
+    assert rows["read"] // n_lines == 2
