@@ -79,9 +79,13 @@ def number_rows(
     return number_runs(place_rows(ordered), ["_run"], name, within).drop("_run")
 
 
-def place_rows(df: DataFrame) -> DataFrame:
-    """Write down each row's `_place` in its task, so that a retried task cannot shift it once it is counted."""
-    return materialize(df.withColumn("_place", F.monotonically_increasing_id()))
+def place_rows(df: DataFrame, steady: bool = False) -> DataFrame:
+    """Write down each row's `_place` in its task, so that a retried task cannot shift it once it is counted.
+
+    Rows that are `steady`, coming in the same tasks and order in every scan, need no copy for that.
+    """
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    return placed if steady else materialize(placed)
 
 
 def count_runs(

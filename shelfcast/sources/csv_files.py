@@ -6,7 +6,7 @@ reader, and the others through `csv_records`.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -77,12 +77,13 @@ class FileGroup:
         """Those of the columns that the header lacks."""
         return [name for name in columns if name not in self.places(columns)]
 
-    def read(self, columns: Columns, strict: bool = True, checked: bool = False) -> DataFrame:
+    def read(self, columns: Columns, strict: bool = True, checked: bool = False, steady: bool = False) -> DataFrame:
         """Each record's typed columns as the struct `record`, with its `file_name`, `block` and `fault`.
 
         A missing column fails, naming the file. If `strict`, so does a value that does not fit, a wrong
         number of fields or a quote that is never closed; otherwise such a record has a `fault` that shows it.
-        Of plain files that are already `checked`, only the fields in use are parsed.
+        Of plain files that are already `checked`, only the fields in use are parsed. If `steady`, their records
+        come in the same tasks and order in every scan.
         """
         if missing := self.missing(columns):
             raise MissingColumnsError(self.example, missing)
@@ -90,11 +91,15 @@ class FileGroup:
         types = {place: columns[name] for name, place in places.items()}
         typed = (f"field{place} {types.get(place, 'string')}" for place in range(len(self.header)))
         schema = ", ".join([*typed, "malformed string"])
-        if self.plain:
-            reader = spark.read.options(**DIALECT, **KEEP_MALFORMED, columnPruning=checked, recursiveFileLookup=True)
+
+        def plain_fields(reader: DataFrameReader) -> DataFrame:
+            reader = reader.options(**DIALECT, **KEEP_MALFORMED, columnPruning=checked, recursiveFileLookup=True)
             mode = "FAILFAST" if strict else "PERMISSIVE"
             fields = reader.csv(list(self.paths), schema, self.sep, self.encoding, header=True, mode=mode)
-            fields = fields.selectExpr("*", *FILE_AND_BLOCK)
+            return fields.selectExpr("*", *FILE_AND_BLOCK)
+
+        if self.plain:
+            fields = _steady_scan(spark, plain_fields) if steady else plain_fields(spark.read)
         else:
             lines = _steady_blocks(spark, list(self.paths), self.encoding) if self.lines is None else self.lines
             fields = self._parsed(whole_records(lines, self.sep, strict, self.summed), schema, strict)
@@ -217,12 +222,22 @@ def read_csv(
     return number_blocks(place_rows(csv_blocks(spark, groups, values)), position_column).select(*columns)
 
 
-def csv_blocks(spark: SparkSession, groups: Sequence[FileGroup], columns: Columns, strict: bool = True) -> DataFrame:
-    """The typed `columns` of all the groups' records, and each record's `file_name`, `block` and `fault`."""
+def csv_blocks(
+    spark: SparkSession, groups: Sequence[FileGroup], columns: Columns, strict: bool = True, steady: bool = False
+) -> DataFrame:
+    """The typed `columns` of all the groups' records, and each record's `file_name`, `block` and `fault`.
+
+    `steady` is for plain files that will be counted and then read in all `columns`. Both scans get the same
+    tasks. The count parses nothing, unless the files have further columns, whose fields must be checked too.
+    """
     if not groups:
         return small_table(spark, [], f"{ddl(columns)}, file_name string, block bigint, fault string")
-    records = (group.read(columns, strict).select("record.*", "file_name", "block", "fault") for group in groups)
-    return reduce(DataFrame.union, records)
+
+    def read(group: FileGroup) -> DataFrame:
+        records = group.read(columns, strict, checked=steady and len(group.header) == len(columns), steady=steady)
+        return records.select("record.*", "file_name", "block", "fault")
+
+    return reduce(DataFrame.union, map(read, groups))
 
 
 def file_blocks(
@@ -271,7 +286,12 @@ def _layout_figures() -> list[Column]:
 
 
 def _steady_blocks(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
-    """`file_blocks` that are cut alike in every scan, whichever settings, executors and files that scan has.
+    """`file_blocks` that are cut alike in every scan."""
+    return _steady_scan(spark, lambda reader: file_blocks(reader, paths, encoding))
+
+
+def _steady_scan(spark: SparkSession, read: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """The files that `read` opens, cut alike in every scan, whichever settings, executors and files that scan has.
 
     Spark cuts files by the settings of the session that opened them, so they get a session of their own.
     """
@@ -279,10 +299,10 @@ def _steady_blocks(spark: SparkSession, paths: list[str], encoding: str) -> Data
     settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
     for name, value in settings.items() - opener.conf.getAll.items():
         opener.conf.set(name, value)
-    lines = file_blocks(opener.read, paths, encoding)
-    opener.conf.set("spark.sql.files.maxPartitionBytes", _block_bytes(lines))
+    scan = read(opener.read)
+    opener.conf.set("spark.sql.files.maxPartitionBytes", _block_bytes(scan))
     opener.conf.set("spark.sql.files.minPartitionNum", 1)
-    return small_table(spark, [], lines.schema.toDDL()).limit(0).union(lines)
+    return small_table(spark, [], scan.schema.toDDL()).limit(0).union(scan)
 
 
 def _block_bytes(scan: DataFrame) -> int:

@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup_join, match_join
@@ -135,18 +135,26 @@ class Intake:
             self._append(table, [], [], strict=True)
 
     def _append(self, table: str, groups: Sequence[FileGroup], batch: Sequence[Row], strict: bool) -> None:
-        """Parse the files once, and store the records of those without a fault. Refusals leave no gap in the ids."""
+        """Parse the files once, and store the records of those without a fault. Refusals leave no gap in the ids.
+
+        A `strict` load has no faults to look for, since one fails it. Its plain files are therefore counted
+        where they lie and parsed straight into the table. Other loads go through a scratch copy.
+        """
         stored, columns = self._outputs.table(table), DELIVERED[table]
         n_stored = self.manifest([table]).selectExpr("coalesce(sum(n_records), 0)").first()[0] if stored.parts() else 0
-        blocks = csv_blocks(self._spark, [group for group in groups if group.header], columns, strict)
-        placed = place_rows(without_nans(blocks, columns))
-        faulty = _faulty_files(placed)
+        headed = [group for group in groups if group.header]
+        steady = strict and all(group.plain for group in headed)
+        placed = place_rows(without_nans(csv_blocks(self._spark, headed, columns, strict, steady), columns), steady)
+        faulty = _faulty_files(placed.limit(0) if strict else placed)
         sound = lookup_join(placed, faulty.select("file_name"), ["file_name"], "left_anti", "_place")
-        block_counts = materialize(count_blocks(sound))
+        counted, written = Observation(), Observation()
+        block_counts = materialize(count_blocks(sound).observe(counted, F.expr("coalesce(sum(n_rows), 0) AS n_rows")))
         records = number_blocks(sound.drop("fault"), "row_id", n_stored, block_counts)
 
         def write(path: str) -> None:
-            records.write.parquet(path)
+            records.observe(written, F.expr("count(*) AS n_rows")).write.parquet(path)
+            if steady and written.get != counted.get:
+                raise RuntimeError(f"A file of {table} changed while it was being loaded")
             counts = block_counts.groupBy("file_name").agg(
                 F.sum("n_rows").alias("n_records"), (F.min("rows_before") + n_stored + 1).alias("first_row_id")
             )

@@ -3,6 +3,7 @@
 import pytest
 
 from shelfcast.plans.ingest.loading import load_inbox
+from shelfcast.sources.csv_files import number_blocks
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.intake import MANIFEST_FOLDER, Intake
 from shelfcast.sources.schemas import MissingColumnsError
@@ -26,6 +27,20 @@ def out_dir(tmp_path):
     return tmp_path / "out"
 
 
+@pytest.fixture
+def once_counted(monkeypatch):
+    """A list of steps to take once, after a load has counted its records and before it stores them."""
+    steps = []
+
+    def step_then_number(*arguments):
+        while steps:
+            steps.pop()()
+        return number_blocks(*arguments)
+
+    monkeypatch.setattr("shelfcast.sources.intake.number_blocks", step_then_number)
+    return steps
+
+
 def test_files_find_their_tables_and_a_deficient_one_is_refused_alone(spark, inbox, out_dir):
     (inbox / "a.csv").write_text(",".join(SALES_HEADER.split(",")[::-1]) + "\n4,NaN,1,9.5,5,6,7,8,9,10,3\n")
     (inbox / "b.csv").write_text('NombreCliente,Nota,Cliente_ID\n"LA\nUNO",x,7\n')
@@ -147,3 +162,40 @@ def test_the_manifest_agrees_with_the_stored_records(spark, inbox, out_dir, sess
     assert_same_rows(listed, [*filled, ("day11.csv", 0, None), ("day1.csv", 0, None)])
     stored = [(name, first + place) for name, n_records, first in filled for place in range(n_records)]
     assert_same_rows(intake.records("client_list").selectExpr(FILE, "row_id"), stored)
+
+
+def test_plain_files_are_stored_without_a_copy_even_if_settings_change(
+    spark, inbox, out_dir, session_setting, once_counted
+):
+    session_setting("spark.sql.files.maxPartitionBytes", "9000")
+    session_setting("spark.sql.files.openCostInBytes", "1")
+    once_counted.append(lambda: session_setting("spark.sql.files.maxPartitionBytes", "5000"))
+    clients = [(number, "TIENDA") for number in range(5000)]
+    (inbox / "day9.csv").write_text("Cliente_ID,NombreCliente\n" + "".join(f"{n},{name}\n" for n, name in clients))
+    (inbox / "day10.csv").write_text('\nCliente_ID,NombreCliente\r\n7,NA\r\n\r\n7,NA\r,\rNA," a,""b"" "', newline="")
+    (inbox / "day11.csv").write_text("NombreCliente,Nota,Cliente_ID\nUNO,x,1\n")
+    (inbox / "day12.csv").write_text("Cliente_ID,NombreCliente\n")
+    with counted_rows(spark) as rows:
+        Intake(Outputs(spark, out_dir)).load_table("client_list", str(inbox))
+    records = [*clients, (7, None), (7, None), (None, None), (None, ' a,"b" '), (1, "UNO")]
+    assert_same_rows(Inputs(spark, out_dir).client_list, [(n, *record) for n, record in enumerate(records, start=1)])
+    assert (rows["read"] // len(records), rows["written"] // len(records)) == (3, 1)
+
+
+# The damaged records are made up for the test.
+@pytest.mark.parametrize("rest", ["\nx,UNO\n", "\n1\n", "\n1,UNO,EXTRA\n", ",Nota\n1,UNO\n"])
+def test_a_malformed_plain_file_fails_a_strict_load_by_name(spark, inbox, out_dir, rest):
+    (inbox / "damaged.csv").write_text(f"Cliente_ID,NombreCliente{rest}")
+    with pytest.raises(Exception, match="damaged.csv"):
+        Intake(Outputs(spark, out_dir)).load_table("client_list", str(inbox))
+    assert not Outputs(spark, out_dir).table("client_list").parts()
+
+
+def test_a_file_that_grows_while_it_is_loaded_is_left_for_the_next_run(spark, inbox, out_dir, once_counted):
+    intake, text = Intake(Outputs(spark, out_dir)), "Cliente_ID,NombreCliente\n7,UNO\n"
+    (inbox / "a.csv").write_text(text)
+    once_counted.append(lambda: (inbox / "a.csv").write_text(f"{text}8,DOS\n"))
+    with pytest.raises(RuntimeError, match="changed while"):
+        intake.load_table("client_list", str(inbox))
+    intake.load_table("client_list", str(inbox))
+    assert_same_rows(Inputs(spark, out_dir).client_list, [(1, 7, "UNO"), (2, 8, "DOS")])
