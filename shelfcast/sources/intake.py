@@ -18,7 +18,7 @@ from shelfcast.session import run_together, small_table
 from shelfcast.sources.csv_files import FileGroup, count_blocks, csv_blocks, group_files, number_blocks
 from shelfcast.sources.inputs import without_nans
 from shelfcast.sources.listing import FILES_PER_BATCH, file_batches, list_files, reader_path
-from shelfcast.sources.schemas import CORE_TABLES, TABLES
+from shelfcast.sources.schemas import CORE_TABLES, TABLES, Columns
 from shelfcast.sources.stored import Outputs
 from shelfcast.workspace import materialize
 
@@ -110,13 +110,7 @@ class Intake:
         columns = deliveries.withColumn("column_name", F.explode(names[F.col("table_name")]))
 
         def counted(table: str) -> DataFrame:
-            figures = (
-                f"struct('{name}' AS column_name, count({name}) AS n_values, count(DISTINCT {name}) AS n_distinct)"
-                for name in DELIVERED[table]
-            )
-            listed = F.array(*map(F.expr, figures)).alias("counts")
-            by_delivery = self.records(table).groupBy(delivery.alias("delivery")).agg(listed)
-            return by_delivery.select("delivery", F.inline("counts"))
+            return _column_counts(self.records(table).withColumn("delivery", delivery), DELIVERED[table])
 
         keys = ["table_name", "delivery", "column_name"]
         counts = stack_tables({table: counted(table) for table in CORE_TABLES}, "table_name")
@@ -179,6 +173,25 @@ class Intake:
         return files.join(F.broadcast(small_table(self._spark, batch, LISTED_COLUMNS)), "file_name")
 
 
+def _column_counts(records: DataFrame, columns: Columns) -> DataFrame:
+    """The `n_values` and `n_distinct` of each `delivery` and `column_name` that has values.
+
+    Values are stacked into narrow rows with one slot per type. Several distinct counts in one aggregate
+    would instead make a row as wide as the record for every value.
+    """
+    slots = {kind: f"{kind}_value" for kind in columns.values()}
+    rows = ", ".join(
+        ", ".join([str(place), *(name if slot == kind else "NULL" for slot in slots)])
+        for place, (name, kind) in enumerate(columns.items())
+    )
+    values = records.selectExpr("delivery", f"stack({len(columns)}, {rows}) AS (place, {', '.join(slots.values())})")
+    distinct = values.groupBy(*values.columns).count().dropna("all", subset=list(slots.values()))
+    counts = distinct.groupBy("delivery", "place").agg(
+        F.sum("count").alias("n_values"), F.count("*").alias("n_distinct")
+    )
+    return counts.withColumn("column_name", F.get(F.lit(list(columns)), "place")).drop("place")
+
+
 def _faulty_files(placed: DataFrame) -> DataFrame:
     """The files with malformed records: how many they have, and the first.
 

@@ -1,6 +1,7 @@
 """Taking in delivered files once each, through refusals, reruns and stops."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.plans.ingest.loading import load_inbox
 from shelfcast.sources.csv_files import number_blocks
@@ -199,3 +200,24 @@ def test_a_file_that_grows_while_it_is_loaded_is_left_for_the_next_run(spark, in
         intake.load_table("client_list", str(inbox))
     intake.load_table("client_list", str(inbox))
     assert_same_rows(Inputs(spark, out_dir).client_list, [(1, 7, "UNO"), (2, 8, "DOS")])
+
+
+def test_the_report_counts_odd_values_exactly_without_copying_whole_records(spark, inbox, out_dir):
+    sales = [(2**53, "0.0", "NaN"), (2**53 + 1, "-0.0", "1.5"), (2**53, "NA", "1.5")]
+    lines = [SALES_HEADER, *(f"NA,1,1,1,{client},1,1,{sold},1,{returned},1" for client, sold, returned in sales)]
+    (inbox / "sales.csv").write_text("\n".join(lines))
+    (inbox / "depots.csv").write_text("Agencia_ID,Town,State\n1,SUR,SUR\n1,sur,\nNA,SUR ,NA\n")
+    intake = Intake(Outputs(spark, out_dir))
+    intake.load_inbox(str(inbox))
+    report = intake.column_report(F.expr("if(file_name LIKE '%depots.csv', 1, NULL)"))
+    expected = [
+        (None, "week", 0, 0),
+        (None, "client_id", 3, 2),
+        (None, "sold_amount", 2, 1),
+        (None, "returned_amount", 2, 1),
+        (1, "town", 3, 3),
+        (1, "state", 1, 1),
+    ]
+    shown = report.where(F.col("column_name").isin([name for _, name, *_ in expected]))
+    assert_same_rows(shown.select("delivery", "column_name", "n_values", "n_distinct"), expected)
+    assert "Expand" not in physical_plan(report)
