@@ -144,9 +144,11 @@ class Intake:
         counted, written = Observation(), Observation()
         block_counts = materialize(count_blocks(sound).observe(counted, F.expr("coalesce(sum(n_rows), 0) AS n_rows")))
         records = number_blocks(sound.drop("fault"), "row_id", n_stored, block_counts)
+        if steady:
+            records = records.observe(written, F.expr("count(*) AS n_rows"))
 
         def write(path: str) -> None:
-            records.observe(written, F.expr("count(*) AS n_rows")).write.parquet(path)
+            records.write.parquet(path)
             if steady and written.get != counted.get:
                 raise RuntimeError(f"A file of {table} changed while it was being loaded")
             counts = block_counts.groupBy("file_name").agg(
